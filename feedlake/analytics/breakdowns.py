@@ -1,6 +1,6 @@
 """Recalls broken down by the reports' dimensions, by destination and by amount."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import tokens
@@ -40,9 +40,10 @@ def distribution_reach(recalls: DataFrame) -> DataFrame:
     A destination is 'nationwide' or a code that some firm has as its state, written in capitals.
     """
     recalls = recalls.where(F.col("state").isNotNull())
+    # There are at most 26 * 26 codes, so they fit in one value.
     codes = recalls.where(F.col("state").rlike(r"\A[A-Z]{2}\z")).agg(F.collect_set("state"))
 
-    def candidate(token):
+    def candidate(token: Column) -> Column:
         return F.when(F.octet_length(token) == 2, token).when(F.lower(token) == NATIONWIDE, NATIONWIDE)
 
     candidates = F.array_distinct(F.transform(tokens("distribution_pattern"), candidate))

@@ -59,7 +59,9 @@ def _distinct_texts(counts: DataFrame) -> DataFrame:
     """Each reason once, so that one large event cannot make its wording look common: its words and class shares."""
     stop_words = text_array(StopWordsRemover.loadDefaultStopWords("english"))
     classified = F.greatest(sum(map(F.sum, _CLASS_COLUMNS)), F.lit(1))
-    shares = counts.groupBy("text_id", "reason").agg(*((F.sum(name) / classified).alias(name) for name in _CLASS_COLUMNS))
+    shares = counts.groupBy("text_id", "reason").agg(
+        *((F.sum(name) / classified).alias(name) for name in _CLASS_COLUMNS)
+    )
     return materialize(shares.withColumn("words", F.array_except(words("reason"), stop_words)).drop("reason"))
 
 

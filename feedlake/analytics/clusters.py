@@ -13,5 +13,7 @@ def with_clusters(members: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     `roots` comes from `smallest_connected`. One cluster may hold most members.
     """
     members = materialize(members.join(roots, name, "left").withColumn("root", F.coalesce("root", name)))
-    sizes = members.groupBy("root").agg(F.count("*").alias("cluster_members"), F.sum("recalls").alias("cluster_recalls"))
+    sizes = members.groupBy("root").agg(
+        F.count("*").alias("cluster_members"), F.sum("recalls").alias("cluster_recalls")
+    )
     return attach(members, sizes, ["root"])

@@ -1,6 +1,6 @@
 """Recalling firms: the busiest, the repeaters, and the many spellings of one business."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.analytics.clusters import with_clusters
@@ -46,7 +46,7 @@ def firm_repeat_events(recalls: DataFrame) -> DataFrame:
     firm_day = ["recalling_firm", "initiated"]
     by_day = Window.partitionBy("recalling_firm").orderBy(F.unix_date("initiated"))
 
-    def events_until(days_back: int):
+    def events_until(days_back: int) -> Column:
         return F.coalesce(F.sum("count").over(by_day.rangeBetween(Window.unboundedPreceding, -days_back)), F.lit(0))
 
     days = events.groupBy(*firm_day).count()

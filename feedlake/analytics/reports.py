@@ -81,8 +81,9 @@ def compare_distributions(before: DataFrame, after: DataFrame) -> DataFrame:
         .selectExpr("dimension", "value", "recalls AS rows_before", "0L AS rows_after")
         .union(distributions(after).selectExpr("dimension", "value", "0L", "recalls"))
     )
-    counts = sides.groupBy("dimension", "value").agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
-    ranked = OrderedGroups.of(materialize(counts), ["dimension"], [-F.col("rows_after"), "value"]).numbered("rank_after")
+    totals = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
+    counts = materialize(sides.groupBy("dimension", "value").agg(*totals))
+    ranked = OrderedGroups.of(counts, ["dimension"], [-F.col("rows_after"), "value"]).numbered("rank_after")
     return ranked.rows.withColumn("rank_after", F.col("rank_after").cast("int"))
 
 

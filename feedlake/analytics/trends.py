@@ -84,10 +84,9 @@ def open_recalls_by_month(recalls: DataFrame) -> DataFrame:
 def termination_times(recalls: DataFrame) -> DataFrame:
     """Per hazard class and starting year: the exact mean, median, 90th percentile and maximum duration."""
     group = ["classification", "year"]
+    year = F.year(compact_date("recall_initiation_date"))
     histogram = (
-        recalls.select(
-            "classification", F.year(compact_date("recall_initiation_date")).alias("year"), duration_days().alias("days")
-        )
+        recalls.select("classification", year.alias("year"), duration_days().alias("days"))
         .dropna(subset=group)
         .groupBy(*group, "days")
         .agg(F.count("*").alias("recalls"), F.count("days").alias("terminated"))

@@ -6,10 +6,10 @@ The *versions* of a recall are its stored row, if any, followed by its deliverie
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import sql_text
+from feedlake.functions.columns import sql_text, string_columns, text_array
 from feedlake.functions.dates import compact_date, iso_midnight, utc_day
 from feedlake.operators.joins import attach
 from feedlake.operators.ordered import OrderedGroups
@@ -20,7 +20,7 @@ from feedlake.sync.changes import newest_deliveries
 LIFECYCLE_FIELDS = ("status", "classification", "termination_date")
 
 
-def _by_day(last: int = Window.currentRow):
+def _by_day(last: int = Window.currentRow) -> WindowSpec:
     """A window over one row per day, which the calendar keeps small."""
     return Window.orderBy("day").rowsBetween(Window.unboundedPreceding, last)
 
@@ -43,9 +43,9 @@ def with_previous_version(
 
 def high_water_mark(deliveries: DataFrame, saved_cursor: date) -> DataFrame:
     """Per UTC day of deliveries: its latest valid report date and the cursor that stands after it."""
-    dated = deliveries.select("delivery_id", utc_day("received_at").alias("day"), compact_date(CURSOR_FIELD).alias("mark"))
     days = (
-        dated.distinct()
+        deliveries.select("delivery_id", utc_day("received_at").alias("day"), compact_date(CURSOR_FIELD).alias("mark"))
+        .distinct()
         .groupBy("day")
         .agg(F.count("*").alias("deliveries"), F.count("mark").alias("dated"), F.max("mark").alias("mark"))
     )
@@ -62,7 +62,8 @@ def cursor_missed_changes(deliveries: DataFrame, recalls: DataFrame, saved_curso
     """The new recalls and lifecycle changes whose report date lay behind the cursor when they arrived."""
     deliveries = deliveries.withColumns({"day": utc_day("received_at"), "reported": compact_date(CURSOR_FIELD)})
     cursor_day = F.greatest(F.max("mark").over(_by_day(last=-1)), F.lit(saved_cursor))
-    cursors = deliveries.groupBy("day").agg(F.max("reported").alias("mark")).select("day", cursor_day.alias("cursor_day"))
+    marks = deliveries.groupBy("day").agg(F.max("reported").alias("mark"))
+    cursors = marks.select("day", cursor_day.alias("cursor_day"))
 
     versions = with_previous_version(deliveries, recalls, LIFECYCLE_FIELDS, keep=["day", "reported"])
     news = versions.where(~F.col("current").eqNullSafe(F.col("previous")))
@@ -102,8 +103,8 @@ def status_history(deliveries: DataFrame, fields: Sequence[str] = ("status", "cl
     numbered = in_order.running({"version": opens.cast("int")}).rows
 
     # The delivery that opens a period also tells the period before when it ended.
-    own = F.struct(F.col("version"), F.col("current").alias("held"), F.lit(True).alias("inside"))
-    ended = F.struct((F.col("version") - 1).alias("version"), F.col("previous").alias("held"), F.lit(False).alias("inside"))
+    own = F.expr("struct(version, current AS held, true AS inside)")
+    ended = F.expr("struct(version - 1 AS version, previous AS held, false AS inside)")
     periods = F.when(opens & F.col("previous").isNotNull(), F.array(own, ended)).otherwise(F.array(own))
     inside, received_at = F.col("inside"), F.col("received_at")
     return (
@@ -159,3 +160,25 @@ def reconcile_table(deliveries: DataFrame, recalls: DataFrame) -> DataFrame:
         "stored_at",
         "received_at",
     )
+
+
+def ignored_operations(recalls: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The updates and deletes that the stored table passes over in silence, each once and with the reason."""
+    writable = text_array(name for name in string_columns(recalls) if name != KEY)
+    operations = (
+        updates.selectExpr("'update' AS operation", "update_id AS operation_id", "issued_at", KEY, "field_name")
+        .union(deletes.selectExpr("'delete'", "delete_id", "issued_at", KEY, "NULL"))
+        .distinct()
+    )
+    unknown_keys = updates.select(KEY).union(deletes.select(KEY)).distinct().join(recalls, KEY, "left_anti")
+    names_a_column = F.array_contains(writable, F.col("field_name")).eqNullSafe(True)
+    reason = (
+        F.when(F.col(KEY).isNull(), "missing_key")
+        .when(F.col("is_unknown"), "unknown_key")
+        .when((F.col("operation") == "update") & ~names_a_column, "unknown_field")
+    )
+    return (
+        attach(operations, unknown_keys.withColumn("is_unknown", F.lit(True)), [KEY], "left")
+        .select("operation", "operation_id", "issued_at", KEY, "field_name", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

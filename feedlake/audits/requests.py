@@ -39,8 +39,8 @@ def _page_edges(pages: DataFrame) -> DataFrame:
 
     Working on edges keeps the cost independent of how many records a feed claims to have.
     """
-    edges = pages.selectExpr("run_id", "stack(3, page_skip, 1, try_add(page_skip, records), -1, 0L, 0) AS (edge, change)")
-    edges = edges.groupBy("run_id", "edge").agg(F.sum("change").alias("change"))
+    changes = "stack(3, page_skip, 1, try_add(page_skip, records), -1, 0L, 0) AS (edge, change)"
+    edges = pages.selectExpr("run_id", changes).groupBy("run_id", "edge").agg(F.sum("change").alias("change"))
     return OrderedGroups.of(materialize(edges), ["run_id"], ["edge"]).running({"depth": "change"}).rows
 
 
@@ -61,7 +61,7 @@ def request_rate_audit(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
     An account is named by its first run, so that no key appears in the result or in any stored step on the way.
     """
-    instants = materialize(_with_accounts(requests.select("run_id", "fetched_at"), runs).transform(_load_changes))
+    instants = materialize(_load_changes(_with_accounts(requests.select("run_id", "fetched_at"), runs)))
     loads = OrderedGroups.of(instants, ["account_run_id"], ["micros"]).running({"load": "change"}).rows
     daily_limit = F.when(F.col("has_key"), REQUESTS_PER_DAY).otherwise(KEYLESS_REQUESTS_PER_DAY)
     over_limit = F.when(F.col("load") > REQUESTS_PER_MINUTE, F.col("requests")).otherwise(0)
@@ -125,3 +125,24 @@ def retry_summary(requests: DataFrame) -> DataFrame:
             F.count_if(F.col("last_answer") > place).alias("recovered"),
         )
     )
+
+
+def page_drift(requests: DataFrame) -> DataFrame:
+    """Per offset that a run received more than once: how the keys of its last page differ from those of its first.
+
+    Resuming at a saved offset is safe only while the feed keeps its order. Lost or gained keys show that it did not.
+    """
+    place, keys = F.struct(*PAGE_ORDER), F.array_distinct("keys")
+    fetches = (
+        summarize_responses(requests)
+        .where("is_page")
+        .groupBy(*OFFSET_KEY)
+        .agg(F.count("*").alias("fetches"), F.min_by(keys, place).alias("first"), F.max_by(keys, place).alias("last"))
+    )
+    return fetches.where(F.col("fetches") > 1).select(
+        *OFFSET_KEY,
+        "fetches",
+        F.size(F.array_intersect("first", "last")).alias("keys_kept"),
+        F.size(F.array_except("first", "last")).alias("keys_lost"),
+        F.size(F.array_except("last", "first")).alias("keys_gained"),
+    )

@@ -18,9 +18,10 @@ from feedlake.functions.columns import ColumnOrName, as_column, bind, quoted
 from feedlake.functions.json_text import READER_OPTIONS, STRING_CONTENT, stored_list_text
 
 _LITERAL = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false"
-# Punctuation and nulls, strings with a harmless first character, and member names.
-_UNTAGGED = rf'[^"0-9tf-]+|"(?![\[{{~\\]){STRING_CONTENT}"|"{STRING_CONTENT}"\s*+:'
-_NEXT_TO_TAG = rf'\G((?:{_UNTAGGED})*+)(?:({_LITERAL})(?!\s*:)|"({STRING_CONTENT})")'
+# What is passed over: punctuation and nulls, strings with a harmless first character, and member names.
+_FILLER = r'(?>[^"0-9tf-]*)'
+_HARMLESS = rf'"(?:(?![\[{{~\\]){STRING_CONTENT}"|{STRING_CONTENT}"\s*+:)'
+_NEXT_TO_TAG = rf'\G({_FILLER}(?:{_HARMLESS}{_FILLER})*+)(?:({_LITERAL})(?!\s*:)|"({STRING_CONTENT})")'
 _TAG = rf'(?="~)(?<!\\)(?!"{STRING_CONTENT}":)(?:(")~~|"~([^~]+)~")'
 
 

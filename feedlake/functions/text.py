@@ -47,7 +47,9 @@ def has_phrase(text: ColumnOrName, phrase: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether a text is empty or only Unicode white space, tabs and no-break spaces included."""
-    return ~as_column(text).rlike(r"(?U)\S")
+    text = as_column(text)
+    # A text that starts with a visible ASCII character needs no closer look.
+    return ~(text.between("!", "~") | text.rlike(r"(?U)\S"))
 
 
 def is_digits(text: ColumnOrName, at_most: int | None = None) -> Column:

@@ -23,7 +23,7 @@ _MEMBER, _LINK = "a", "b"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Replace some edges by one edge from each of their nodes to the smallest node that they connect it with."""
     ends = pa.concat_arrays(edges.columns)
     nodes = ends.unique().sort()
@@ -38,13 +38,13 @@ def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(children), nodes.take(root[children])], edges.schema.names)
 
 
-def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_contract, batches)
+def _collapse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_collapse, batches)
 
 
-def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
-        yield _contract(pa.concat_batches(batches))
+        yield _collapse(pa.concat_batches(batches))
 
 
 def _join_parents(edges: DataFrame, edge_count: int) -> DataFrame:
@@ -52,7 +52,7 @@ def _join_parents(edges: DataFrame, edge_count: int) -> DataFrame:
     tasks = math.ceil(edge_count / EDGES_PER_TASK)
     enough = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= tasks
     by_node = edges.repartition("node") if enough else edges.repartition(tasks, "node")
-    return by_node.mapInArrow(_contract_partition, _EDGE_SCHEMA)
+    return by_node.mapInArrow(_collapse_partition, _EDGE_SCHEMA)
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -68,14 +68,14 @@ def smallest_connected(memberships: DataFrame, member: str, link: str) -> DataFr
     Both columns are strings; a null link connects nothing. Edges always point from a node to a smaller parent. Each
     pass first joins the parents of every node and then moves every edge up to its parent's parent, as in
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so long chains take few passes. Tasks also
-    contract whatever they hold, which leaves a hub one edge per task and never adds edges.
+    collapse whatever they hold, which leaves a hub one edge per task and never adds edges.
     """
     edges = memberships.select(
         F.concat(F.lit(_LINK), link).alias("node"), F.concat(F.lit(_MEMBER), member).alias("parent")
     ).dropna()
     edge_count = edges.count()
     # Once the members of a link are joined, the link has done its work.
-    edges = _join_parents(edges.mapInArrow(_contract_batches, _EDGE_SCHEMA), edge_count)
+    edges = _join_parents(edges.mapInArrow(_collapse_batches, _EDGE_SCHEMA), edge_count)
     edges = materialize(edges.where(F.col("node").startswith(_MEMBER)))
     while not _is_settled(edges):
         above = edges.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")

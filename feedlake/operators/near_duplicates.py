@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import as_column
+from feedlake.operators.frames import spread
 
 
 def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
@@ -20,7 +21,8 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     def gap(removed: int) -> Column:
         return F.xxhash64(place, F.left(text, place), F.substr(text, place + 1 + removed))
 
-    gaps = rows.select(text, identity.alias("id"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
+    places = F.explode(F.sequence(F.lit(0), F.length(text)))
+    gaps = spread(rows).select(text, identity.alias("id"), places.alias("place"))
     gaps = gaps.select("id", F.explode(F.array_distinct(F.array(gap(0), gap(1)))).alias("gap"))
     # Spark's size estimate overlooks the explosion and might broadcast a side that is far too large.
     sharing = gaps.toDF("a_id", "gap").join(gaps.toDF("b_id", "gap").hint("merge"), "gap")

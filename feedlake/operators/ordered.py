@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from feedlake.functions.columns import ColumnOrName, as_column
+from feedlake.functions.columns import ColumnOrName, as_column, bind
 
 MIN_SLICE_ROWS_SETTING = "spark.feedlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -69,15 +69,21 @@ class _Cuts:
         literal = F.from_json(F.lit(found.places), ArrayType(sample.schema["place"].dataType), _EXACT_JSON)
         return _Cuts(literal, found.cuts, found.chosen > found.cuts, found.hashes)
 
+    def divide(self, place: Column) -> Column:
+        """Whether a place lies in a group that is cut."""
+        return F.xxhash64(place["group"]).isin(self.group_hashes)
+
     def slice_of(self, place: Column) -> Column:
         """The number of cuts before a place, by binary search; -1 in a group that is not cut."""
         steps = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.places, passed + step - 1) < place, passed + step).otherwise(passed)
+        def search(sought: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.get(self.places, passed + step - 1) < sought, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
 
-        is_cut = F.xxhash64(place["group"]).isin(self.group_hashes)
-        return F.when(is_cut, F.aggregate(steps, F.lit(0), advance)).otherwise(-1)
+        return F.when(self.divide(place), bind(place, search)).otherwise(-1)
 
 
 @dataclass(frozen=True)
@@ -168,7 +174,7 @@ class OrderedGroups:
         earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slice_id = F.struct(*self._partition())
         handed_over = (
-            rows.where(F.col(_SLICE) >= 0)
+            rows.where(self._cuts.divide(self._place))
             .groupBy(*self._partition())
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(

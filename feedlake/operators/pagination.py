@@ -71,9 +71,9 @@ def take_pages(rows: DataFrame, key: str, requests: Sequence[PageRequest]) -> Da
     deepest = max(max(request.skip or 0, 0) for request in requests) + MAX_PAGE_LIMIT
     in_order = OrderedGroups.of(rows, [], [key])
     place_on_page = F.col("result_offset") - F.col("page_skip")
+    numbered = in_order.numbered("result_offset", up_to=deepest).rows
     return (
-        in_order.numbered("result_offset", up_to=deepest)
-        .rows.withColumns({"result_offset": F.col("result_offset") - 1, "total": F.lit(in_order.row_count).cast("long")})
-        .select("*", F.inline(pages))
+        numbered.withColumn("result_offset", F.col("result_offset") - 1)
+        .select("*", F.lit(in_order.row_count).cast("long").alias("total"), F.inline(pages))
         .where((place_on_page >= 0) & (place_on_page < F.col("page_limit")))
     )

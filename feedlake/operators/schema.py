@@ -59,18 +59,17 @@ def _conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.selectExpr(*map(column, types))
 
 
-def column_names(fields: Iterable[str], existing: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
+def column_names(fields: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
     """The column that stores each field.
 
-    That is the field's own name wherever possible. Spark ignores case in column names, so a field that is
-    nameless, reserved or differs from another column only by case gets a suffix made from its exact spelling.
+    That is the field's own name wherever possible. Spark ignores case in column names, and those that start with an
+    underscore are the library's. A field that would clash for either reason gets a suffix made from its spelling.
     """
-    reserved = set(reserved)
-    usable = set(existing) - reserved
-    taken = {name.lower() for name in usable | reserved} | {""}
+    existing = set(existing)
+    taken = {name.lower() for name in existing} | {""}
     names = {}
     for field in fields:
-        if field in usable or field.lower() not in taken:
+        if field in existing or not (field.startswith("_") or field.lower() in taken):
             names[field] = field
         else:
             names[field] = f"{field}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"

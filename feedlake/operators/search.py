@@ -43,7 +43,7 @@ class SavedSearches:
     unknown fields or without a usable term match nothing.
     """
 
-    def __init__(self, requests: DataFrame, fields: Sequence[str]):
+    def __init__(self, requests: DataFrame, fields: Sequence[str]) -> None:
         kind, term_words = F.col("kind"), words("term")
         longest_word = F.array_max(F.transform(term_words, lambda word: F.struct(F.length(word), word.alias("word"))))
         anchor = (

@@ -17,8 +17,10 @@ OVERALL = "all"
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # The least and the most words that a frequent-items sketch is asked to track. Spark allows no more.
-_MIN_TRACKED = 50_000
-_MAX_TRACKED = 1_000_000
+MIN_TRACKED_WORDS = 50_000
+MAX_TRACKED_WORDS = 1_000_000
+# These sketches are large, so the tasks' sketches are merged in two steps.
+SKETCHES_PER_MERGE = 1000
 # A sketch that tracks m items overcounts by at most this many times the stream's length over m.
 _OVERCOUNT_FACTOR = 3.5 * 0.75
 
@@ -52,12 +54,12 @@ def approx_frequent_words(
     """
     if not 0 < 2 * error < share <= 1:
         raise ValueError("The error must be positive and less than half the share")
-    sketched = _sketch_words(rows, fields, _MIN_TRACKED, share)
+    sketched = _sketch_words(rows, fields, MIN_TRACKED_WORDS, share)
     words_per_cell = sketched.agg(F.max(F.col("total_words") / F.col("total_rows"))).first()[0] or 0
     needed = math.ceil(_OVERCOUNT_FACTOR * words_per_cell / error)
-    if needed > _MAX_TRACKED:
+    if needed > MAX_TRACKED_WORDS:
         return _count_frequent_words(rows, fields, sketched.select("field_name", "total_rows"), share)
-    if needed > _MIN_TRACKED:
+    if needed > MIN_TRACKED_WORDS:
         sketched = _sketch_words(rows, fields, needed, share)
     return sketched.select("field_name", F.inline("frequent").alias("term", "estimate"), "total_rows").dropna()
 
@@ -66,10 +68,16 @@ def _sketch_words(rows: DataFrame, fields: Sequence[str], tracked: int, share: f
     terms = text_cells(rows, fields).select(
         F.col("column_name").alias("field_name"), F.posexplode_outer(distinct_words("value")).alias("place", "term")
     )
-    sketched = terms.groupBy("field_name").agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("total_rows"),
-        F.count("term").alias("total_words"),
-        F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("frequent"),
+    terms = terms.withColumn("task_group", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    partial = terms.groupBy("field_name", "task_group").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("cells"),
+        F.count("term").alias("words"),
+        F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
+    )
+    sketched = partial.groupBy("field_name").agg(
+        F.sum("cells").alias("total_rows"),
+        F.sum("words").alias("total_words"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})").alias("frequent"),
     )
     frequent = F.filter("frequent", lambda word: word["count"] / F.col("total_rows") >= share)
     return materialize(sketched.withColumn("frequent", frequent))
@@ -81,8 +89,8 @@ def _count_frequent_words(rows: DataFrame, fields: Sequence[str], totals: DataFr
 
 
 def approx_percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and `percent`: the exact `count` and one of the group's values, off by about 0.01% of the ranks."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy=10_000)
+    """Per group and `percent`: the exact `count` and one of the group's values, off by about 0.1% of the ranks."""
+    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy=1000)
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(group)

@@ -89,8 +89,9 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the estimated typical and slowest delays from a recall's start to its public report."""
-    lags = sketches.approx_percentiles(trends.report_lags(active_recalls(spark, data_dir)), "state", "lag_days", (50, 90, 99))
-    return lags.select("state", "percent", F.col("count").alias("recalls"), "lag_days")
+    lags = trends.report_lags(active_recalls(spark, data_dir))
+    estimates = sketches.approx_percentiles(lags, "state", "lag_days", percents=(50, 90, 99))
+    return estimates.select("state", "percent", F.col("count").alias("recalls"), "lag_days")
 
 
 def predict_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ used AS (
 ),
 calendar AS (
     SELECT classification,
-        unnest(generate_series(min(opens), (SELECT max(greatest(opens, closes)) FROM used), INTERVAL 1 MONTH))::DATE AS month
+        unnest(generate_series(min(opens), (SELECT max(greatest(opens, closes)) FROM used), INTERVAL 1 MONTH))::DATE
+            AS month
     FROM used GROUP BY classification
 )
 SELECT classification, month,

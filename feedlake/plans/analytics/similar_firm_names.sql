@@ -7,7 +7,8 @@ shortened AS (
     FROM (SELECT name, unnest(generate_series(1, length(name))) AS place FROM names)
 ),
 pairs AS (
-    SELECT a.name AS name_a, b.name AS name_b FROM shortened a JOIN shortened b USING (place, rest) WHERE a.name < b.name
+    SELECT a.name AS name_a,
+        b.name AS name_b FROM shortened a JOIN shortened b USING (place, rest) WHERE a.name < b.name
     UNION
     SELECT least(name, rest), greatest(name, rest) FROM shortened WHERE rest IN (SELECT name FROM names)
 )

@@ -1,7 +1,8 @@
 WITH
 ${versions},
 cursors AS (
-    SELECT day, greatest(DATE '2021-06-30', (SELECT max(reported_on) FROM deliveries WHERE day < days.day)) AS cursor_day
+    SELECT day,
+        greatest(DATE '2021-06-30', (SELECT max(reported_on) FROM deliveries WHERE day < days.day)) AS cursor_day
     FROM (SELECT DISTINCT day FROM deliveries) days
 )
 SELECT delivery_id, recall_number, CASE WHEN previous IS NULL THEN 'new' ELSE 'changed' END AS kind, cursor_day,

@@ -8,6 +8,7 @@ from feedlake.plans.inputs import STORED_CURSOR, active_recalls, logged_requests
 from feedlake.sources.storage import work_folder
 from feedlake.sources.tables import load_table
 from feedlake.sources.versioned import publish
+from feedlake.sync.settings import run_settings
 
 
 def _feed_and_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,6 +31,17 @@ def retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.retry_summary(logged_requests(spark, data_dir))
 
 
+def page_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For offsets that a run fetched again, the keys that vanished or appeared: is the feed's order stable?"""
+    return requests.page_drift(logged_requests(spark, data_dir))
+
+
+def validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged run, why its settings are refused or else the mode, cursor and budget that they amount to."""
+    settings = run_settings(load_table(spark, data_dir, "sync_runs"))
+    return settings.select("run_id", "outcome", "problem", "saved_day", "budget")
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery day's latest report date and the cursor that follows from it."""
     return deliveries.high_water_mark(load_table(spark, data_dir, "recall_feed"), STORED_CURSOR)
@@ -51,6 +63,12 @@ def reconcile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_table(*_feed_and_table(spark, data_dir))
 
 
+def ignored_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections and withdrawals that have no effect on the stored table, each with the reason."""
+    updates, deletes = load_table(spark, data_dir, "recall_updates"), load_table(spark, data_dir, "recall_deletes")
+    return deliveries.ignored_operations(load_table(spark, data_dir, "recalls"), updates, deletes)
+
+
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value of every field that a delivery overwrote."""
     return deliveries.field_changes(*_feed_and_table(spark, data_dir))

@@ -28,10 +28,11 @@ def named_jobs() -> dict[str, Job]:
 def result_sql(job: Job) -> str | None:
     """DuckDB SQL for a job's result, over views named like its tables; None if there is none."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return _expand(path) if path.exists() else None
+    return expand_sql(path) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
+def expand_sql(path: Path) -> str:
     """A statement with each ${name} replaced by the shared file of that name."""
     template = Template(path.read_text(encoding="utf-8").strip())
-    return template.safe_substitute({name: _expand(_SHARED_SQL / f"{name}.sql") for name in template.get_identifiers()})
+    shared = {name: expand_sql(_SHARED_SQL / f"{name}.sql") for name in template.get_identifiers()}
+    return template.safe_substitute(shared)

@@ -9,5 +9,6 @@ last_deletes AS (
     GROUP BY recall_number
 )
 SELECT updated.* EXCLUDE (received_at, updated_at) REPLACE (
-    coalesce(greatest(deleted_at, updated_at), _synced_at) AS _synced_at, _deleted OR deleted_at IS NOT NULL AS _deleted)
+    coalesce(greatest(deleted_at, updated_at), _synced_at) AS _synced_at,
+        _deleted OR deleted_at IS NOT NULL AS _deleted)
 FROM updated LEFT JOIN last_deletes USING (recall_number)

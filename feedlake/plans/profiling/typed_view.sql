@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT recall_number, CASE WHEN regexp_full_match(event_id, '[0-9]+') THEN try_cast(event_id AS BIGINT) END AS event_id,
+    SELECT recall_number,
+        CASE WHEN regexp_full_match(event_id, '[0-9]+') THEN try_cast(event_id AS BIGINT) END AS event_id,
         CASE WHEN regexp_full_match(COLUMNS('.*_date$'), '[0-9]{8}') AND COLUMNS('.*_date$') >= '0001'
              THEN try_strptime(COLUMNS('.*_date$'), '%Y%m%d')::DATE END AS "\0"
     FROM recalls

@@ -5,7 +5,8 @@ SELECT section, position::INT AS position, label, n, detail, classification, rea
 FROM (
     SELECT 'columns' AS section, ordinal AS position, column_name AS label, column_type AS detail FROM table_columns
     UNION ALL BY NAME
-    SELECT column_name AS section, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS position,
+    SELECT column_name AS section,
+        row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS position,
         value AS label, count(*) AS n
     FROM text_cells WHERE column_name IN ('state', 'product_type', 'voluntary_mandated') GROUP BY column_name, value
     QUALIFY section != 'state' OR position <= 10

@@ -12,7 +12,8 @@ FROM (
         count(*) OVER () AS n
     FROM table_columns WHERE starts_with(column_name, 'openfda_') QUALIFY position <= 10
     UNION ALL BY NAME
-    SELECT column_name AS section, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS position,
+    SELECT column_name AS section,
+        row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS position,
         value AS label, count(*) AS n
     FROM text_cells WHERE column_name IN ('classification', 'status') GROUP BY column_name, value
     UNION ALL BY NAME

@@ -11,7 +11,6 @@ from feedlake.sources.storage import work_folder
 from feedlake.sources.tables import load_table, table_path
 from feedlake.sync.configured import run_configured
 from feedlake.sync.landed import sync
-from feedlake.sync.load import is_wanted
 from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
 from feedlake.sync.store import FETCH_ID, LOAD, POSITION, scan_table
 
@@ -35,7 +34,7 @@ def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first sync in two invocations, the first cut off by a budget of half the records, and each row's origin."""
     source, target = table_path(data_dir, "feed_pages"), work_folder(spark, "sync-resume")
-    records = split_records(logged_requests(spark, data_dir)).where(is_wanted()).count()
+    records = split_records(logged_requests(spark, data_dir)).where("loads").count()
     sync(spark, source, target, SyncSettings(FULL, max_records=(records + 1) // 2))
     sync(spark, source, target, _EVERYTHING)
     return scan_table(spark, target).selectExpr(

@@ -89,10 +89,15 @@ def _announced_total() -> Column:
     return bind(members(paging, "total")["total"], integer_value)
 
 
-def summarize_responses(requests: DataFrame) -> DataFrame:
+def _loads(key: Column, report_date: Column, since: Column | None) -> Column:
+    """A record loads if it has a key and, where `since` (YYYYMMDD) is given and not null, was not reported before."""
+    return key.isNotNull() if since is None else key.isNotNull() & F.coalesce(report_date >= since, since.isNull())
+
+
+def summarize_responses(requests: DataFrame, since: Column | None = None) -> DataFrame:
     """Every answered request without its body, with what the body holds.
 
-    That is `is_page`, `records` (all elements), `loaded` and `keys` (of the loadable ones), `latest` (their latest
+    That is `is_page`, `records` (all elements), `loaded` and `keys` (of those that load), `latest` (their latest
     valid report date) and `announced` (the envelope's total).
     """
 
@@ -103,7 +108,7 @@ def summarize_responses(requests: DataFrame) -> DataFrame:
     heads = F.transform(F.transform(results, lambda element: members(element, KEY, CURSOR_FIELD)), key_and_date)
     answered = _decode(requests).where(F.col("envelope").isNotNull())
     return (
-        compute_once(answered, "loadable", F.filter(heads, lambda head: head["key"].isNotNull()))
+        compute_once(answered, "loadable", F.filter(heads, lambda head: _loads(head["key"], head["date"], since)))
         .withColumns(
             {
                 "is_page": F.col("envelope.results").isNotNull(),
@@ -118,12 +123,12 @@ def summarize_responses(requests: DataFrame) -> DataFrame:
     )
 
 
-def split_records(requests: DataFrame) -> DataFrame:
+def split_records(requests: DataFrame, since: Column | None = None) -> DataFrame:
     """One row per element of every page, plus one row (at WHOLE_PAGE) for each 200 response without elements.
 
     To the request's columns it adds `records` (null unless it is a page), `position` and the `element` cell.
-    Loadable records have their key and, if it is a string, their report date. What must be quarantined has a
-    `reason` and its `raw` text.
+    The key and the report date are filled where they are strings, and `loads` tells whether the record is to be
+    loaded. What must be quarantined has a `reason` and its `raw` text.
     """
     element, key = F.col("element"), F.col("head")[KEY]
     elements = _decode(requests).select(
@@ -151,6 +156,7 @@ def split_records(requests: DataFrame) -> DataFrame:
                 "reason": reason,
             }
         )
+        .withColumn("loads", _loads(F.col(KEY), F.col(CURSOR_FIELD), since))
         .withColumn("raw", F.when(F.col("reason").isNotNull(), raw))
         .drop("head", "unreadable")
     )

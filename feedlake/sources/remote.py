@@ -117,7 +117,7 @@ class RemoteFeed:
 class _Connection:
     """One task's requests, at least `pause` seconds apart."""
 
-    def __init__(self, feed: RemoteFeed, pause: float, limit: int, since: date | None):
+    def __init__(self, feed: RemoteFeed, pause: float, limit: int, since: date | None) -> None:
         self._feed, self._pause, self._limit, self._since = feed, pause, limit, since
         # The first request waits too: it may follow one by an earlier task or by a lost copy of this one.
         self._not_before = feed.clock() + pause

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,15 +35,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the actions of a block. A lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """A folder on any file system that Spark can read."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._root = self._hadoop.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _path(self, name: str):
+    @property
+    def address(self) -> str:
+        """The folder's full address, which holds from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
+    def _path(self, name: str) -> JavaObject:
         return self._hadoop.Path(self._root, name)
 
     def has(self, name: str) -> bool:
@@ -51,6 +68,10 @@ class Folder:
         """The number of files anywhere below a subfolder, 0 if there is none."""
         return self._files.getContentSummary(self._path(name)).getFileCount() if self.has(name) else 0
 
+    def total_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._path(name))

@@ -32,7 +32,7 @@ class Part:
 
     path: str
     schema: dict
-    rows: int
+    size: int
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def _commit_name(number: int) -> str:
 class VersionedTable:
     """A table as it was when it was opened, plus what was written through this object since."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
@@ -82,6 +82,10 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return self._assemble(self.version.parts)
 
+    def folders(self) -> list[str]:
+        """Where this version's rows lie. Other folders under `data/` belong to earlier versions or failed writes."""
+        return [part.path for part in self.version.parts]
+
     def column_types(self) -> dict[str, str]:
         """The columns of this version with their types; none before the first commit."""
         return widened_types(StructType.fromJson(part.schema) for part in self.version.parts)
@@ -90,8 +94,7 @@ class VersionedTable:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         if self.exists:
             raise FileExistsError(f"There is a table at {self.path} already")
-        rows = self.spark.read.parquet(parquet_path)
-        self._commit([Part(parquet_path, rows.schema.jsonValue(), rows.count())], state)
+        self._commit([self._part(parquet_path, self.spark.read.parquet(parquet_path).schema)], state)
 
     def replace(self, rows: DataFrame, state: Mapping[str, object] | None = None) -> None:
         """Make `rows`, which may be computed from this table, its next version."""
@@ -111,7 +114,11 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> Part:
         path = f"{self.path}/data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return Part(path, rows.schema.jsonValue(), self.spark.read.schema(rows.schema).parquet(path).count())
+        return self._part(path, rows.schema)
+
+    def _part(self, path: str, schema: StructType) -> Part:
+        folder = Folder(self.spark, path)
+        return Part(folder.address, schema.jsonValue(), folder.total_bytes())
 
     def _commit(self, parts: Sequence[Part], state: Mapping[str, object] | None) -> None:
         version = Version(self.version.number + 1, tuple(parts), self.version.state if state is None else state)
@@ -127,18 +134,20 @@ class KeyedTable(VersionedTable):
     steps it meets them; that is what lets a merge write only its changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         super().__init__(spark, path)
         self._keys = list(keys)
         self._combine = combine
 
-    def merge(self, changes: DataFrame, state: Mapping[str, object] | None = None, change_rows: int = 0) -> None:
-        """Commit the table with `changes` merged in. Giving their number lets a large merge rewrite it at once."""
+    def merge(self, changes: DataFrame, state: Mapping[str, object] | None = None, change_bytes: int = 0) -> None:
+        """Commit the table with `changes` merged in. Given their rough size, a large merge rewrites it at once."""
         if not self.exists:
             self.replace(self._combine(changes), state)
             return
         base, *waiting = self.version.parts
-        if change_rows + sum(part.rows for part in waiting) >= REWRITE_SHARE * base.rows:
+        if change_bytes + sum(part.size for part in waiting) >= REWRITE_SHARE * base.size:
             kept, folded = [], [base, *waiting]
         elif len(waiting) >= MAX_CHANGE_PARTS:
             kept, folded = [base], waiting
@@ -147,10 +156,16 @@ class KeyedTable(VersionedTable):
         merged = self._combine(union_widened(*map(self._scan, folded), changes))
         self._commit([*kept, self._write(merged)], state)
 
+    def rows_held_for(self, wanted: DataFrame) -> DataFrame:
+        """Every stored row whose key occurs in `wanted`, not yet combined. Few keys are found without a shuffle."""
+        rows = union_widened(*map(self._scan, self.version.parts))
+        return rows.join(wanted.select(*self._keys).distinct(), self._keys, "left_semi")
+
     def compact(self) -> None:
         """Fold waiting changes in, so that the table is one Parquet folder that any tool can read."""
+        rows = self.read()
         if len(self.version.parts) > 1:
-            self.replace(self.read())
+            self.replace(rows)
 
     def _assemble(self, parts: Sequence[Part]) -> DataFrame:
         base, *waiting = map(self._scan, parts)

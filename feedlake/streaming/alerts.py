@@ -28,9 +28,11 @@ def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataF
     stored = recalls.select(KEY, is_class_one().eqNullSafe(True).alias("was_class_one"))
 
     def raise_batch(deliveries: DataFrame, _: int) -> None:
-        earliest = first_per_key(deliveries, [KEY], DELIVERY_ORDER).join(stored, KEY, "left")
+        earliest = first_per_key(deliveries, [KEY], DELIVERY_ORDER)
+        # An outer join with the whole stored table would shuffle it for every batch, however small.
+        compared = earliest.join(stored.join(earliest, KEY, "left_semi"), KEY, "left")
         alerts.merge(
-            earliest.where(~F.col("was_class_one").eqNullSafe(True)).select(
+            compared.where(~F.col("was_class_one").eqNullSafe(True)).select(
                 KEY,
                 "delivery_id",
                 "received_at",
@@ -41,7 +43,7 @@ def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataF
         )
 
     grave = landing.parquet(spark, delivery_schema(CLASS_ONE_FIELDS)).where(F.col(KEY).isNotNull() & is_class_one())
-    catch_up(grave, f"{target}/_stream", raise_batch)
+    catch_up(grave, alerts, raise_batch)
 
 
 def search_hits(spark: SparkSession, target: str) -> KeyedTable:
@@ -62,7 +64,8 @@ def record_search_hits(spark: SparkSession, landing: Landing, searches: SavedSea
 
     def record_batch(deliveries: DataFrame, _: int) -> None:
         matches = searches.matches(spread(deliveries), [KEY, "received_at"])
-        hits.merge(matches.selectExpr("request_id", KEY, "received_at AS first_matched_at", "received_at AS last_matched_at"))
+        times = ("received_at AS first_matched_at", "received_at AS last_matched_at")
+        hits.merge(matches.selectExpr("request_id", KEY, *times))
 
     keyed = landing.parquet(spark, delivery_schema(searches.fields)).where(F.col(KEY).isNotNull())
-    catch_up(keyed, f"{target}/_stream", record_batch)
+    catch_up(keyed, hits, record_batch)

@@ -1,11 +1,22 @@
 """Reading a landing folder as a stream, and running such a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from feedlake.sources.versioned import VersionedTable
+
+# State that grows with the feed must not live on the executors' heaps, as it does by default.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -27,15 +38,36 @@ class Landing:
 
 
 def catch_up(
-    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, table: VersionedTable, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
-    """Process, batch by batch, everything that has landed since the checkpoint, then stop.
+    """Let `on_batch` write everything that has landed since the last call to `table`, batch by batch, then stop.
 
-    After a failure Spark hands over the last batch again under the same number, so `on_batch` must bear a repeat.
+    The checkpoint lies inside the table's folder, so the two cannot get out of step. After a failure Spark hands
+    over the last batch again under the same number, which `on_batch` must bear. If nothing has ever landed, it gets
+    one empty batch, so that there is a table to read.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/_stream")
+    with _state_defaults(spark):
+        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists:
+        on_batch(spark.createDataFrame([], stream.schema), -1)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A stream copies its settings when it starts."""
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = _STATE_SETTINGS | one_store_per_core
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""Small summary tables that follow the stream of deliveries. Each job keeps its checkpoint inside its target."""
+"""Small summary tables that follow the stream of deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.dates import compact_date, utc_day, week_start
 from feedlake.operators.frames import text_cells
 from feedlake.recall import CURSOR_FIELD, DELIVERY_ORDER, DIMENSIONS, KEY, STATUSES, with_year
+from feedlake.sources.storage import cached
 from feedlake.sources.versioned import KeyedTable, VersionedTable
 from feedlake.streaming.deliveries import delivery_schema
 from feedlake.streaming.landing import Landing, catch_up
@@ -24,34 +25,43 @@ def keep_current_counts(spark: SparkSession, landing: Landing, target: str) -> N
     versions = KeyedTable(spark, f"{target}/_versions", [KEY], newest_deliveries)
 
     def apply_batch(deliveries: DataFrame, number: int) -> None:
-        arrived = with_year(deliveries).select(KEY, *DELIVERY_ORDER, *DIMENSIONS)
-        # The counts go first, since they need the versions from before the batch. Only they cannot bear a repeat.
-        if counts.version.state.get("batch") != number:
-            changes = _count_changes(newest_deliveries(arrived), versions.read() if versions.exists else arrived.limit(0))
-            summed = (changes.union(counts.read()) if counts.exists else changes).groupBy("dimension", "value")
-            counts.replace(summed.agg(F.sum("recalls").alias("recalls")).where("recalls > 0"), {"batch": number})
-        versions.merge(arrived)
+        arrived = with_year(deliveries)
+        known = versions.rows_held_for(arrived) if versions.exists else arrived.limit(0)
+        with cached(_replacements(arrived, known)) as replaced:
+            # The counts go first, since they need the versions from before the batch. Only they cannot bear a repeat.
+            if counts.version.state.get("batch") != number:
+                counts.replace(_moved_counts(counts, replaced), {"batch": number})
+            versions.merge(replaced.select(KEY, "new.*"))
 
-    catch_up(landing.parquet(spark, delivery_schema(COUNTED_FIELDS)), f"{target}/_stream", apply_batch)
+    keyed = landing.parquet(spark, delivery_schema(COUNTED_FIELDS)).where(F.col(KEY).isNotNull())
+    catch_up(keyed, counts, apply_batch)
 
 
-def _count_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """+1 for the values of each version that is newer than the known one, and -1 for the values that it replaces."""
+def _replacements(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The keys whose newest version has just arrived, with that version (`new`) and the one before (`old`), if any."""
     version = F.struct(*DELIVERY_ORDER, *DIMENSIONS)
-    pairs = arrived.select(KEY, version.alias("new")).join(known.select(KEY, version.alias("old")), KEY, "left")
-    moves = (
-        pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .selectExpr("stack(2, new, 1L, old, -1L) AS (version, recalls)")
-        .select("version.*", "recalls")
+    return (
+        known.select(KEY, version.alias("new"), version.alias("old"))
+        .unionByName(arrived.select(KEY, version.alias("new")), allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
     )
-    return text_cells(moves, DIMENSIONS, ["recalls"]).select(F.col("column_name").alias("dimension"), "value", "recalls")
+
+
+def _moved_counts(counts: VersionedTable, replaced: DataFrame) -> DataFrame:
+    """The counts with one more for each value of a new version and one less for each value of an old one."""
+    moves = replaced.selectExpr("stack(2, new, 1L, old, -1L) AS (version, recalls)").select("version.*", "recalls")
+    changes = text_cells(moves, DIMENSIONS, ["recalls"]).selectExpr("column_name AS dimension", "value", "recalls")
+    terms = changes.union(counts.read()) if counts.exists else changes
+    return terms.groupBy("dimension", "value").agg(F.sum("recalls").alias("recalls")).where("recalls > 0")
 
 
 def keep_weekly_deliveries(spark: SparkSession, landing: Landing, target: str) -> None:
     """Keep the table at `target` equal to the feed's volume and quality per week, with each delivery counted once.
 
     A repeat may come at any time and no row may be dropped as late, so there is no watermark and the stream's state
-    holds one number per delivery. On a cluster, use the RocksDB state store for it.
+    holds one number per delivery.
     """
     weeks = VersionedTable(spark, target)
     facts = landing.parquet(spark, delivery_schema(WEEKLY_FIELDS)).select(
@@ -72,4 +82,4 @@ def keep_weekly_deliveries(spark: SparkSession, landing: Landing, target: str) -
             F.max("reported").alias("latest_report"),
         )
     )
-    catch_up(totals, f"{target}/_stream", lambda all_weeks, _: weeks.replace(all_weeks), output_mode="complete")
+    catch_up(totals, weeks, lambda all_weeks, _: weeks.replace(all_weeks), output_mode="complete")

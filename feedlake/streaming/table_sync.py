@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators.frames import spread
-from feedlake.sources.pages import SOURCE_FORMATS, files_as_requests, split_records
+from feedlake.sources.pages import SOURCE_FORMATS, files_as_requests
+from feedlake.sources.storage import cached
 from feedlake.sources.tables import REQUEST_LOG_SCHEMA
 from feedlake.streaming.landing import Landing, catch_up
-from feedlake.sync.load import flatten_records, is_wanted, load_records
+from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.store import RecallStore
 
 
@@ -26,10 +27,11 @@ def sync_stream(spark: SparkSession, landing: Landing, target: str, source_forma
         if number == store.state.last_stream_batch:
             return
         state = replace(store.state, last_stream_batch=number)
-        load_records(store, flatten_records(split_records(spread(requests)), is_wanted()), state.counted)
+        with cached(flatten_records(spread(requests))) as flat:
+            load_records(store, flat, state.counted)
 
     if source_format == "json":
         stream = files_as_requests(landing.whole_texts(spark))
     else:
         stream = landing.parquet(spark, REQUEST_LOG_SCHEMA)
-    catch_up(stream, f"{store.recalls.path}/_stream", merge_batch)
+    catch_up(stream, store.recalls, merge_batch)

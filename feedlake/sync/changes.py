@@ -5,7 +5,7 @@ Each function is a plan from tables to the next table, and may be repeated witho
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import pick
@@ -60,7 +60,7 @@ def apply_change_log(
         rows = upsert(recalls, _delivered_rows(deliveries).withColumn(_REPLACED_AT, F.col(SYNCED_AT)), [KEY])
     columns = [name for name in rows.columns if name != _REPLACED_AT]
 
-    def survives(issued_at):
+    def survives(issued_at: Column) -> Column:
         return F.col(_REPLACED_AT).isNull() | (issued_at >= F.col(_REPLACED_AT))
 
     touched_at = F.col(_REPLACED_AT)

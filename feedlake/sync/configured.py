@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.joins import attach
 from feedlake.recall import KEY
-from feedlake.sources.pages import PAGE_ORDER, split_records
-from feedlake.sources.storage import materialize
-from feedlake.sync.load import flatten_records, is_wanted, load_records
-from feedlake.sync.paging import OFFSET_KEY, last_fetches, within_budget
+from feedlake.sources.pages import PAGE_ORDER
+from feedlake.sources.storage import cached, materialize
+from feedlake.sync.load import flatten_records, load_records
+from feedlake.sync.paging import last_fetches, within_budget
 from feedlake.sync.settings import run_settings
 from feedlake.sync.store import RecallStore
 
@@ -22,27 +22,29 @@ def run_configured(store: RecallStore, runs: DataFrame, requests: DataFrame) ->
     """
     settings = run_settings(runs)
     accepted = settings.where(F.col("problem").isNull()).select("run_id", "since", "budget")
-    records = materialize(split_records(attach(requests, accepted, ["run_id"])))
-    wanted, is_page = is_wanted(F.col("since")), F.col("records").isNotNull()
+    with cached(flatten_records(attach(requests, accepted, ["run_id"]), F.col("since"))) as records:
+        taken = materialize(_taken_pages(records))
+        records = attach(records, taken.select("fetch_id", F.lit(True).alias("taken")), ["fetch_id"], "left")
+        # Responses that are no pages stay in, since the unreadable ones belong in the quarantine.
+        records = records.where(F.col("taken") | F.col("records").isNull())
 
-    pages = (
-        records.where(is_page)
-        .groupBy(*OFFSET_KEY, "fetch_id", "page_limit", "records", "budget")
-        .agg(F.count_if(wanted).alias("loaded"))
-    )
-    taken = materialize(within_budget(last_fetches(pages)))
-    records = attach(records, taken.select("fetch_id", F.lit(True).alias("taken")), ["fetch_id"], "left")
-    records = records.where(F.col("taken") | ~is_page)
-
-    state = store.state
-    known_keys = store.recalls.read().select(KEY) if store.recalls.exists else records.select(KEY).limit(0)
-    load_records(store, flatten_records(records, wanted), state.counted)
+        known_keys = (store.recalls.read() if store.recalls.exists else records.limit(0)).select(KEY)
+        won = materialize(_rows_won(records.where("loads"), known_keys))
+        load_records(store, records, store.state.counted)
 
     read = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("loaded").alias("loaded"))
-    won = _rows_won(records.where(wanted), known_keys)
     return settings.select("run_id", "outcome").join(read, "run_id", "left").join(won, "run_id", "left").fillna(0)
 
 
+def _taken_pages(records: DataFrame) -> DataFrame:
+    pages = (
+        records.where(F.col("records").isNotNull())
+        .groupBy("run_id", "page_skip", "fetch_id", "page_limit", "records", "budget")
+        .agg(F.count_if("loads").alias("loaded"))
+    )
+    return within_budget(last_fetches(pages))
+
+
 def _rows_won(loaded: DataFrame, known_keys: DataFrame) -> DataFrame:
     return (
         loaded.groupBy(KEY)

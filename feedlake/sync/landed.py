@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.ordered import OrderedGroups
-from feedlake.sources.pages import PAGE_ORDER, read_requests, split_records
-from feedlake.sources.storage import materialize
-from feedlake.sync.load import flatten_records, is_wanted, load_records
+from feedlake.sources.pages import PAGE_ORDER, read_requests, summarize_responses
+from feedlake.sources.storage import Folder, cached, materialize
+from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.settings import SyncSettings
 from feedlake.sync.state import LoadSummary, PageMark, SyncState
 from feedlake.sync.store import RecallStore
@@ -40,17 +40,17 @@ def sync(
     the following page, and the run that takes the last one advances the date cursor.
     """
     store = RecallStore(spark, target)
-    state = store.state.begin(settings.mode)
-    wanted = is_wanted(F.lit(state.since.isoformat().replace("-", "")) if state.since else None)
+    state = store.state.begin(Folder(spark, source).address, settings.mode)
+    since = F.lit(state.since.isoformat().replace("-", "")) if state.since else None
 
     requests = _unread(read_requests(spark, source, source_format), state, settings.landing_delay)
-    next_page = None if settings.max_records is None else _first_page_over(settings.max_records, requests, wanted)
+    next_page = None if settings.max_records is None else _first_page_over(settings.max_records, requests, since)
     if next_page:
         requests = requests.where(~_at_or_after(next_page))
 
     finished = next_page is None
-    flat = flatten_records(split_records(requests), wanted)
-    load = load_records(store, flat, lambda summary: state.after(summary, finished, next_page))
+    with cached(flatten_records(requests, since)) as flat:
+        load = load_records(store, flat, lambda summary: state.after(summary, finished, next_page))
     return SyncResult(load, finished, store.state)
 
 
@@ -69,7 +69,7 @@ def _unread(requests: DataFrame, state: SyncState, landing_delay: timedelta) ->
     return requests
 
 
-def _first_page_over(budget: int, requests: DataFrame, wanted: Column) -> PageMark | None:
+def _first_page_over(budget: int, requests: DataFrame, since: Column | None) -> PageMark | None:
     """The first page that the budget leaves out, if any. A small budget does not decode a large backlog."""
     capacity = requests.agg(F.sum(F.greatest("page_limit", F.lit(1)))).first()[0]
     if not capacity:
@@ -78,19 +78,14 @@ def _first_page_over(budget: int, requests: DataFrame, wanted: Column) -> PageMa
     while share < 1:
         horizon = requests.agg(F.percentile_approx(F.unix_micros("fetched_at"), share)).first()[0]
         earliest = requests.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(horizon)))
-        if mark := _count_up_to(budget, earliest, wanted):
+        if mark := _count_up_to(budget, earliest, since):
             return mark
         share *= _HORIZON_GROWTH
-    return _count_up_to(budget, requests, wanted)
+    return _count_up_to(budget, requests, since)
 
 
-def _count_up_to(budget: int, requests: DataFrame, wanted: Column) -> PageMark | None:
-    pages = (
-        split_records(requests)
-        .where(F.col("records").isNotNull())
-        .groupBy(*PAGE_ORDER)
-        .agg(F.count_if(wanted).alias("loaded"))
-    )
+def _count_up_to(budget: int, requests: DataFrame, since: Column | None) -> PageMark | None:
+    pages = summarize_responses(requests, since).where("is_page").select(*PAGE_ORDER, "loaded")
     progress = OrderedGroups.of(materialize(pages), [], PAGE_ORDER).running({"total": "loaded"}).rows
     left_out = progress.where(F.col("total") - F.col("loaded") >= budget)
     first = left_out.agg(F.min(F.struct(F.unix_micros("fetched_at"), "fetch_id"))).first()[0]

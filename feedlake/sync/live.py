@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.pagination import MAX_PAGE_LIMIT
-from feedlake.sources.pages import split_records
 from feedlake.sources.remote import RemoteFeed
-from feedlake.sync.load import flatten_records, is_wanted, load_records
+from feedlake.sources.storage import cached
+from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.settings import SyncSettings
 from feedlake.sync.state import LoadSummary, SyncState
 from feedlake.sync.store import RecallStore
@@ -48,14 +48,15 @@ def sync_live(
     limit = min(settings.page_limit, MAX_PAGE_LIMIT)
     budget = math.inf if settings.max_records is None else settings.max_records
     while budget > 0:
-        state = store.state.begin(settings.mode)
+        state = store.state.begin(feed.url, settings.mode)
         pages = math.ceil(min(budget / limit, pages_per_checkpoint))
         offsets = range(state.last_cursor, state.last_cursor + pages * limit, limit)
         requests = _land(feed.fetch(spark, state.loads + 1, offsets, state.since), store)
         stop = _first_stop(requests)
         budget -= _load(store, state, requests, stop, offsets.stop).loaded
         if stop and stop.records is None:
-            raise FeedUnavailable(f"No page at offset {stop.page_skip}; the last status was {stop.http_status}")
+            answer = f"status {stop.http_status}" if stop.http_status else "no answer"
+            raise FeedUnavailable(f"No page at offset {stop.page_skip}: the last attempt got {answer}")
         if stop:
             break
     return store.state
@@ -86,4 +87,5 @@ def _load(store: RecallStore, state: SyncState, requests: DataFrame, stop: _Stop
         return after if finished else replace(after, last_cursor=next_offset)
 
     unbroken = requests.where(F.col("page_skip") <= next_offset).drop("records")
-    return load_records(store, flatten_records(split_records(unbroken), is_wanted()), next_state)
+    with cached(flatten_records(unbroken)) as flat:
+        return load_records(store, flat, next_state)

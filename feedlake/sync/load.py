@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedlake.functions.columns import quoted, sql_text, text_array
+from feedlake.functions.columns import quoted, text_array
 from feedlake.functions.dates import compact_date
 from feedlake.functions.json_cells import column_type, flat_entries, stored_text
+from feedlake.functions.json_text import READER_OPTIONS
 from feedlake.operators.frames import literal_rows
 from feedlake.operators.schema import column_names, widest_type, widest_type_of
 from feedlake.recall import CURSOR_FIELD, DELETED, KEY, SYNCED_AT, TEXT_COLUMNS
-from feedlake.sources.pages import WHOLE_PAGE
+from feedlake.sources.pages import WHOLE_PAGE, split_records
 from feedlake.sync.state import LoadSummary, SyncState
 from feedlake.sync.store import FETCH_ID, LOAD, ORIGIN_COLUMNS, POSITION, RecallStore
 
@@ -24,25 +27,20 @@ MAX_COLUMNS = 1000
 OTHER_FIELDS = "_other_fields"
 _OWN_COLUMNS = (SYNCED_AT, DELETED, *ORIGIN_COLUMNS, OTHER_FIELDS)
 
-QUARANTINE_COLUMNS = ("fetch_id", "position", "run_id", "fetched_at", "reason", "raw")
+# Roughly what a record takes in Parquet. It only decides when a merge rewrites the table.
+_STORED_BYTES_PER_RECORD = 100
 
+QUARANTINE_COLUMNS = ("fetch_id", "position", "run_id", "fetched_at", "reason", "raw")
 
-def is_wanted(since: Column | None = None) -> Column:
-    """Whether a split record loads: it has a key and, where `since` (YYYYMMDD) is given, was not reported before."""
-    has_key = F.col(KEY).isNotNull()
-    return has_key if since is None else has_key & F.coalesce(F.col(CURSOR_FIELD) >= since, since.isNull())
 
-
-def flatten_records(records: DataFrame, wanted: Column) -> DataFrame:
-    """Split records with `cells`, the map from flat name to cell, in place of their text; null unless `wanted`."""
-    cells = F.when(wanted, F.map_from_entries(flat_entries(F.col("element"))))
-    return records.select(
-        *QUARANTINE_COLUMNS, "records", KEY, CURSOR_FIELD, wanted.alias("wanted"), cells.alias("cells")
-    )
+def flatten_records(requests: DataFrame, since: Column | None = None) -> DataFrame:
+    """The rows of `split_records`, where each record that loads has `cells`: a map from flat name to cell."""
+    cells = F.when(F.col("loads"), F.map_from_entries(flat_entries(F.col("element"))))
+    return split_records(requests, since).withColumn("cells", cells).drop("element")
 
 
 def field_types(flat: DataFrame) -> DataFrame:
-    """Per flat name in the wanted records: the `types` it needs, how often it is `filled`, and `first_seen_at`."""
+    """Per flat name in the records that load: the `types` it needs, how often it is `filled`, and `first_seen_at`."""
     return (
         flat.select("fetched_at", F.explode("cells").alias("column_name", "cell"))
         .groupBy("column_name", column_type(F.col("cell")).alias("type"))
@@ -78,25 +76,20 @@ def evolved_schema(flat: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_records(store: RecallStore, flat: DataFrame, next_state: Callable[[LoadSummary], SyncState]) -> LoadSummary:
-    """Load the result of `flatten_records` into a store.
+    """Load the result of `flatten_records`, which is read several times and should be cached, into a store.
 
     The quarantine is written first, then the table, and the state with the table's commit. Each step may be
     repeated, so a load that stops anywhere can simply be run again.
     """
-    flat.persist()
-    try:
-        summary = _summarize(flat)
-        state = next_state(summary)
-        if summary.quarantined:
-            rejected = flat.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-            store.quarantine().merge(rejected, change_rows=summary.quarantined)
-        if summary.loaded or not store.recalls.exists:
-            rows = _table_rows(flat.where("wanted"), _stored_types(store), state.loads)
-            store.recalls.merge(rows, state.to_dict(), summary.loaded)
-        else:
-            store.recalls.save_state(state.to_dict())
-    finally:
-        flat.unpersist()
+    summary = _summarize(flat)
+    state = next_state(summary)
+    if summary.quarantined:
+        store.quarantine().merge(flat.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
+    if summary.loaded or not store.recalls.exists:
+        rows = _table_rows(flat.where("loads"), _stored_types(store), state.loads)
+        store.recalls.merge(rows, state.to_dict(), summary.loaded * _STORED_BYTES_PER_RECORD)
+    else:
+        store.recalls.save_state(state.to_dict())
     logger.info("Committed version %d of %s: %s", store.recalls.version.number, store.path, summary)
     return summary
 
@@ -105,9 +98,9 @@ def _summarize(flat: DataFrame) -> LoadSummary:
     totals = flat.agg(
         F.count_if(F.col("records").isNotNull() & (F.col("position") <= 0)).alias("pages"),
         F.count_if(F.col("position") != WHOLE_PAGE).alias("elements"),
-        F.count_if("wanted").alias("loaded"),
+        F.count_if("loads").alias("loaded"),
         F.count("reason").alias("quarantined"),
-        F.max(F.when(F.col("wanted"), compact_date(CURSOR_FIELD))).alias("latest_report"),
+        F.max(F.when(F.col("loads"), compact_date(CURSOR_FIELD))).alias("latest_report"),
         F.max(F.unix_micros("fetched_at")).alias("latest_fetch_micros"),
     )
     return LoadSummary(**totals.first().asDict())
@@ -137,12 +130,12 @@ def _table_rows(flat: DataFrame, stored: Mapping[str, str], load_number: int) ->
     """Flattened records as rows of the table, under a schema wide enough for both."""
     incoming, has_more = _incoming_fields(flat, stored)
     fields = dict.fromkeys(TEXT_COLUMNS, ()) | incoming
-    names = column_names(fields, stored, _OWN_COLUMNS)
+    names = column_names(fields, stored.keys() - _OWN_COLUMNS)
 
-    def column(field: str) -> str:
+    def column(index: int, field: str) -> str:
         name = names[field]
         data_type = widest_type([*fields[field], stored[name]] if name in stored else fields[field])
-        return KEY if field == KEY else f"CAST(texts[{sql_text(field)}] AS {data_type}) AS {quoted(name)}"
+        return KEY if field == KEY else f"CAST(text_{index} AS {data_type}) AS {quoted(name)}"
 
     rows = flat.withColumn("texts", F.transform_values("cells", lambda _, cell: stored_text(cell)))
     own = {SYNCED_AT: "fetched_at", DELETED: "false", FETCH_ID: "fetch_id", POSITION: "position", LOAD: load_number}
@@ -150,4 +143,9 @@ def _table_rows(flat: DataFrame, stored: Mapping[str, str], load_number: int) ->
         with_column = text_array(fields)
         rows = rows.withColumn("others", F.map_filter("texts", lambda name, _: ~F.array_contains(with_column, name)))
         own[OTHER_FIELDS] = "others"
-    return rows.selectExpr(*map(column, fields), *(f"{source} AS {name}" for name, source in own.items()))
+    # The JSON reader deals a map out to columns in one pass, where a lookup per column would search it each time.
+    layout = StructType([StructField(field, StringType()) for field in fields])
+    texts = F.inline(F.array(F.from_json(F.to_json("texts"), layout, READER_OPTIONS)))
+    return rows.select("*", texts.alias(*(f"text_{index}" for index in range(len(fields))))).selectExpr(
+        *starmap(column, enumerate(fields)), *(f"{source} AS {name}" for name, source in own.items())
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.json_cells import cell_json
 from feedlake.recall import KEY
 from feedlake.sources.pages import split_records
+from feedlake.sources.storage import cached
 from feedlake.sources.versioned import publish
 
 
@@ -20,8 +21,7 @@ class SortedRecords(NamedTuple):
 
 def quarantine_malformed(requests: DataFrame, target: str) -> SortedRecords:
     """Write the loadable records to `target`/accepted and everything else, with a reason, to `target`/rejected."""
-    records = split_records(requests).persist()
-    try:
+    with cached(split_records(requests)) as records:
         accepted = records.where(F.col(KEY).isNotNull()).select(
             "fetch_id", "position", "run_id", "fetched_at", KEY, cell_json(F.col("element")).alias("record")
         )
@@ -37,5 +37,3 @@ def quarantine_malformed(requests: DataFrame, target: str) -> SortedRecords:
             "raw",
         )
         return SortedRecords(publish(accepted, f"{target}/accepted"), publish(rejected, f"{target}/rejected"))
-    finally:
-        records.unpersist()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 from feedlake.sync.settings import INCREMENTAL
 
+_Moment = TypeVar("_Moment", date, int)
 _DAYS = ("last_sync_date", "pending_max", "since")
 
 
@@ -42,17 +43,21 @@ class SyncState:
     last_sync_date: date | None = None
     total_processed: int = 0
     loads: int = 0
+    last_stream_batch: int | None = None
+    # Where pages were last read from, and when the newest of them was fetched.
+    source: str | None = None
     read_until_micros: int | None = None
-    last_stream_batch: int = -1
     # The unfinished pass: its date filter, its offset, its next landed page and its latest report date so far.
     since: date | None = None
     last_cursor: int = 0
     next_page: PageMark | None = None
     pending_max: date | None = None
 
-    def begin(self, mode: str) -> SyncState:
-        """The state to run with. Offsets count within one date filter, so a changed filter starts a new pass."""
+    def begin(self, source: str, mode: str) -> SyncState:
+        """The state to run with. Offsets count within one source and date filter; changing either starts a new pass."""
         since = self.last_sync_date if mode == INCREMENTAL else None
+        if source != self.source:
+            return replace(self, source=source, read_until_micros=None)._new_pass(since)
         return self if since == self.since else self._new_pass(since)
 
     def counted(self, load: LoadSummary) -> SyncState:
@@ -88,5 +93,5 @@ class SyncState:
         return SyncState(**{**saved, **days, "next_page": next_page})
 
 
-def _latest(*values):
+def _latest(*values: _Moment | None) -> _Moment | None:
     return max((value for value in values if value is not None), default=None)

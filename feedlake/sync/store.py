@@ -28,7 +28,7 @@ def newest_records(rows: DataFrame) -> DataFrame:
 class RecallStore:
     """The tables under one target folder."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str) -> None:
         if not target:
             raise ValueError("A sync needs a target folder")
         self.spark = spark

@@ -13,7 +13,9 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -28,6 +30,8 @@ def sample_data() -> Path:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Shrink the size limits until a few hundred rows take the paths that are meant for huge, skewed tables."""
-    limits = {MIN_SLICE_ROWS_SETTING: "2", BROADCAST_BYTES_SETTING: "1500", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        MIN_SLICE_ROWS_SETTING: "2", BROADCAST_BYTES_SETTING: "1500", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    }
     with session_settings(spark, limits):
         yield

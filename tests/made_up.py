@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.recall import DATE_FIELDS, FIELDS, IDENTIFIER_MEMBERS, TEXT_COLUMNS
 
@@ -70,6 +71,10 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table]))
 
 
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
 def write_file(path: Path, table: str, rows: Iterable[Mapping]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, rows), path)
@@ -88,7 +93,9 @@ def stored(key: str, **cells: object) -> dict:
 
 
 def delivery(number: int, key: str | None, second: float | None = None, **fields: object) -> dict:
-    return {"delivery_id": number, "received_at": at(number if second is None else second), "recall_number": key, **fields}
+    return {
+        "delivery_id": number, "received_at": at(number if second is None else second), "recall_number": key, **fields
+    }
 
 
 def record(key: object, report_date: object = "20240101", **fields: object) -> dict:
@@ -113,13 +120,19 @@ _VALUES = {
     "postal_code": [None, "1234", "12345", "12345-6789", "54321"],
     "state": [None, "", "N/A", "NC", "NM", "NMX", "OR", "IN", "or", *(f"A{letter}" for letter in "ABCDE")],
     "voluntary_mandated": [None, "", "N/A", "Voluntary: Firm initiated"],
-    "distribution_pattern": [None, "NATIONWIDE.", "Nation-wide", "𠀀nationwide", "in NC or OR, NC; ZZ", "éNC nationwide"],
+    "distribution_pattern": [
+        None, "NATIONWIDE.", "Nation-wide", "𠀀nationwide", "in NC or OR, NC; ZZ", "éNC nationwide"
+    ],
     "product_quantity": [None, "5", " 1,250.5 Cases", "12,34 lbs", "1234,567 lbs", "3lbs2", "about 5 cases", "\t4 kg"],
-    "reason_for_recall": [None, "Undeclared  MILK!", "undeclared milkfat", "milk undeclared", "Listeria", "salmonella_x"],
-    "code_info": [None, "\t ", "[see label", '{"a": 1}', "[1] x", " [1]", "[]", "café 🌶 " * 40, "N/A"],
+    "reason_for_recall": [
+        None, "Undeclared  MILK!", "undeclared milkfat", "milk undeclared", "Listeria", "salmonella_x"
+    ],
+    "code_info": [None, "\t\u00a0", "[see label", '{"a": 1}', "[1] x", " [1]", "[]", "cafe\u0301 🌶 " * 40, "N/A"],
 }
 _LISTS = [None, [], [None], ["a,b", "a,b", ""], ['q"\\/', "\\u00E9"], ["é🌶\x7f\x1f\n"], ["123456"], ["123456\n", "12"]]
-_LIST_TEXTS = [None, "[]", '["a", "a", null, 1, "1", ["b"], "[c", "~d~"]', '["Caf\\u00e9", ""]', '["cut', '{"a": 1}', '"a"']
+_LIST_TEXTS = [
+    None, "[]", '["a", "a", null, 1, "1", ["b"], "[c", "~d~"]', '["Caf\\u00e9", ""]', '["cut', '{"a": 1}', '"a"'
+]
 _WRONG_SHAPES = [7, -2.5, True, [], ["é", {"b": None, "a": [1]}], {}, {"deep": {"er": "x"}}, "[x", "~1~", 2**63]
 
 
@@ -186,7 +199,9 @@ class _Generator:
 
     def element(self) -> object:
         fields = {name: value for name, value in self.fields().items() if self.random.random() < 0.9}
-        for name in self.random.sample(["state", "report_date", "recall_number", "extra", "extra_deep_er", "a.b `c`"], 2):
+        for name in self.random.sample(
+            ["state", "report_date", "recall_number", "extra", "extra_deep_er", "a.b `c`"], 2
+        ):
             if self.random.random() < 0.3:
                 fields[name] = self.pick(_WRONG_SHAPES)
         fields |= {"openfda": self.pick([{}, [], {"upc": self.pick(_LISTS)}]), "share": self.pick([1, 0.5, None])}
@@ -207,7 +222,9 @@ class _Generator:
         for run in range(1, 22):
             limits = [2] if run == 1 else self.pick([[2], [3], [1, 2, 3], [2, 3], [0, 1]])
             step = limits[0] if len(limits) == 1 else 1
-            for skip in range(self.pick([0, 0, -step]), step * (60 if run == 1 else self.random.randrange(1, 13)), step):
+            for skip in range(
+                self.pick([0, 0, -step]), step * (60 if run == 1 else self.random.randrange(1, 13)), step
+            ):
                 for attempt in range(1, self.mostly(2, [1, 3, 3, 3, 6], 0.85)):
                     limit = self.pick(limits)
                     status = self.mostly(200, [None, 404, 429, 503], 0.92)
@@ -234,7 +251,10 @@ class _Generator:
 
     def searches(self) -> list[dict]:
         conditions = [
-            *(("match", "reason_for_recall", term) for term in ["milk", "UNDECLARED, milk", "milk milk", "--", "", None]),
+            *(
+                ("match", "reason_for_recall", term)
+                for term in ["milk", "UNDECLARED, milk", "milk milk", "--", "", None]
+            ),
             ("match", "classification", "class i"),
             ("match", "recall_number", "f"),
             ("match", "recalling_firm", "𠀀茶"),
@@ -246,7 +266,9 @@ class _Generator:
         ]
         ranges = [(None, None), ("2013", None), (None, "2014"), ("20210630", "20210701"), ("2021", "2021"), ("3", "2")]
         rows = [{"kind": kind, "field_name": field, "term": term} for kind, field, term in conditions]
-        rows += [{"kind": "range", "field_name": "report_date", "low_value": low, "high_value": high} for low, high in ranges]
+        rows += [
+            {"kind": "range", "field_name": "report_date", "low_value": low, "high_value": high} for low, high in ranges
+        ]
         return [
             row
             | {"request_id": number, "count_field": self.pick([None, "hue", "state", "recall_number", "status"])}

@@ -62,7 +62,9 @@ def _comparable(table: pa.Table, ordered: bool) -> list[tuple]:
         values = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
         columns.append(list(map(_parsed, values)) if name in _FREE_JSON else values)
     rows = list(zip(*columns, strict=True))
-    return rows if ordered else sorted(rows, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
+    return rows if ordered else sorted(
+        rows, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)])
+    )
 
 
 def _same(left: object, right: object) -> bool:
@@ -72,7 +74,9 @@ def _same(left: object, right: object) -> bool:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
