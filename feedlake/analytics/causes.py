@@ -6,7 +6,7 @@ hazard class. Each reason is filed under its strongest such word, so the number
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import text_array
@@ -18,6 +18,9 @@ from feedlake.sources.storage import materialize
 OTHER_CAUSE = "(other)"
 # A word's mix of hazard classes is pulled towards the overall mix as if by this many further texts.
 _PRIOR_TEXTS = 10
+# How well a word must fit a cause, relative to its lead word, to be part of its name and to be typical of it.
+_NAMING_FIT = 0.6
+_TYPICAL_FIT = 0.15
 _CLASS_COLUMNS = tuple(f"class_{index}" for index in range(len(HAZARD_CLASSES)))
 
 
@@ -36,22 +39,22 @@ def reason_topics(recalls: DataFrame, min_share: float = 0.005, typical_words: i
     counts = materialize(counts.withColumn("text_id", F.unhex(F.md5("reason"))))
 
     texts = _distinct_texts(counts)
-    mentions = texts.withColumn("word", F.explode("words")).drop("words")
+    mentions = texts.select("*", F.posexplode("words").alias("place", "word")).drop("words")
     causes = materialize(
         attach(mentions, _cause_words(texts, mentions, min_share), ["word"])
         .groupBy("text_id")
         .agg(
-            F.max(F.struct("strength", -F.col("texts"), "word"))["word"].alias("cause"),
-            F.collect_list(F.struct("word", "texts")).alias("recurring"),
+            F.max(F.struct("strength", -F.col("texts"), "word"))["word"].alias("lead_word"),
+            F.collect_list(F.struct("word", "texts", "place")).alias("recurring"),
         )
     )
-    per_year = (
+    return (
         counts.join(causes, "text_id", "left")
-        .groupBy(F.coalesce("cause", F.lit(OTHER_CAUSE)).alias("cause"), "year")
+        .groupBy("lead_word", "year")
         .agg(F.sum("recalls").alias("recalls"))
-    )
-    return per_year.join(_typical_words(causes, typical_words), "cause", "left").select(
-        "cause", F.coalesce("typical_words", F.lit("")).alias("typical_words"), "year", "recalls"
+        .join(_describe(causes, typical_words), "lead_word", "left")
+        .fillna({"cause": OTHER_CAUSE, "typical_words": ""})
+        .select("cause", "typical_words", "year", "recalls")
     )
 
 
@@ -86,14 +89,29 @@ def _cause_words(texts: DataFrame, mentions: DataFrame, min_share: float) -> Dat
     return recurring.select("word", "texts", strength.alias("strength"))
 
 
-def _typical_words(causes: DataFrame, count: int) -> DataFrame:
-    """Per cause, the words that are both common within it and seldom outside it, best first."""
-    within = causes.select("cause", F.inline("recurring")).groupBy("cause", "word", "texts").count()
-    best_first = Window.partitionBy("cause").orderBy(F.desc("fit"), "word")
+def _describe(causes: DataFrame, word_count: int) -> DataFrame:
+    """Per `lead_word`: the name of its `cause`, in reading order, and its `typical_words`, best first.
+
+    A word fits a cause if it is common within it and seldom outside it.
+    """
+    fits = (
+        causes.select("lead_word", F.inline("recurring"))
+        .groupBy("lead_word", "word", "texts")
+        .agg((F.count("*") / F.col("texts") * F.count("*")).alias("fit"), F.avg("place").alias("place"))
+    )
+    is_lead = F.col("word") == F.col("lead_word")
+    best_first = Window.partitionBy("lead_word").orderBy(is_lead.desc(), F.desc("fit"), "place", "word")
+    relative_fit = F.col("fit") / F.first("fit").over(best_first)
+    ranked = fits.withColumns({"rank": F.row_number().over(best_first), "relative_fit": relative_fit})
+
+    def joined(condition: Column, order: str, separator: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(condition, F.struct(order, "word"))))["word"], separator)
+
     return (
-        within.withColumn("fit", F.col("count") / F.col("texts") * F.col("count"))
-        .withColumns({"rank": F.row_number().over(best_first), "best_fit": F.first("fit").over(best_first)})
-        .where((F.col("rank") <= count) & (F.col("fit") * 10 >= F.col("best_fit")))
-        .groupBy("cause")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ").alias("typical_words"))
+        ranked.where(F.col("rank") <= word_count)
+        .groupBy("lead_word")
+        .agg(
+            joined(F.col("relative_fit") >= _NAMING_FIT, "place", " ").alias("cause"),
+            joined(F.col("relative_fit") >= _TYPICAL_FIT, "rank", ", ").alias("typical_words"),
+        )
     )

@@ -1,5 +1,7 @@
 """Dates as the feed writes them, and calendar arithmetic in UTC whatever the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def compact_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
+def compact_text(day: date) -> str:
+    """A day as the feed writes it. Such texts sort like their days."""
+    return day.isoformat().replace("-", "")
+
+
 def leading_iso_date(text: ColumnOrName) -> Column:
     """The real YYYY-MM-DD day that a text starts with, as saved cursors do; otherwise null."""
     text = as_column(text)

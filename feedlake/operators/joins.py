@@ -24,17 +24,22 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly_facts: bool = False
+) -> DataFrame:
     """Join facts to a lookup that has one row per key, of the same types. `how` is 'inner' or 'left'.
 
     A lookup that measures small is broadcast. Otherwise only its rows for the facts' frequent keys are, and the
     other facts are shuffled. Spark's own skew handling does not apply where the lookup is an aggregate on the
-    join keys, which is the usual case here.
+    join keys, which is the usual case here. That path reads the facts several times, so `costly_facts` are
+    materialised for it.
     """
     lookup, keys = materialize(lookup), list(keys)
     if lookup.agg(total_bytes(lookup)).first()[0] <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    if costly_facts:
+        facts = materialize(facts)
     key_hash = F.xxhash64(*keys)
     frequent = _frequent_values(facts.select(key_hash.alias("value")))
     if not frequent:

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import as_column, quoted, sql_text, string_columns, text_array
+from feedlake.functions.dates import compact_date, compact_text
 from feedlake.functions.text import distinct_words, padded_form, words
 from feedlake.operators.facets import rank_by_count
 from feedlake.operators.frames import text_cells
@@ -26,6 +28,11 @@ def in_range(value: Column, low: object = None, high: object = None) -> Column:
     return value.isNotNull() & (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
 
 
+def in_date_range(text: Column, low: date | None = None, high: date | None = None) -> Column:
+    """Whether a text is a real YYYYMMDD day between inclusive ends. The ends reach the scan as text bounds."""
+    return in_range(text, low and compact_text(low), high and compact_text(high)) & compact_date(text).isNotNull()
+
+
 def _common_start(low: Column, high: Column) -> Column:
     starts = (
         F.when(low.substr(1, length) == high.substr(1, length), low.substr(1, length))

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import string_columns, text_array
-from feedlake.functions.dates import compact_date
 from feedlake.functions.text import digits_to_long, has_phrase
 from feedlake.operators.facets import facet_values, facet_words, list_terms, rank_by_count
 from feedlake.operators.frames import spread
 from feedlake.operators.pagination import PageRequest, paginate, take_pages
-from feedlake.operators.search import answer_searches, facet_searches, in_range
+from feedlake.operators.search import answer_searches, facet_searches, in_date_range, in_range
 from feedlake.plans.inputs import active_recalls
 from feedlake.recall import IDENTIFIER_PREFIX, KEY, LIST_COLUMNS, is_class_one
 from feedlake.sources.storage import materialize
@@ -21,7 +20,7 @@ _WORD_FACETS = ("voluntary_mandated", "reason_for_recall", "product_description"
 
 
 def _in_first_decade() -> Column:
-    return in_range(compact_date("report_date"), date(2004, 1, 1), date(2013, 12, 31))
+    return in_date_range(F.col("report_date"), date(2004, 1, 1), date(2013, 12, 31))
 
 
 def _is_nationwide() -> Column:

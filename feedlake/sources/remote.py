@@ -60,6 +60,7 @@ class RemoteFeed:
     """An offset-paged JSON endpoint and the means of reaching it.
 
     `connections` tasks fetch at once, each within an equal share of `requests_per_minute`, retries included.
+    Keep `spark.speculation` off, since a second copy of a task would use its share twice.
     """
 
     url: str

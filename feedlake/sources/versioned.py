@@ -24,6 +24,8 @@ from feedlake.sources.storage import Folder
 # spread over many small merges. Beyond MAX_CHANGE_PARTS they are folded together without touching the table.
 REWRITE_SHARE = 0.5
 MAX_CHANGE_PARTS = 16
+# A table this small is quicker to rewrite than to combine on every reading.
+ALWAYS_REWRITE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,8 @@ class KeyedTable(VersionedTable):
             self.replace(self._combine(changes), state)
             return
         base, *waiting = self.version.parts
-        if change_bytes + sum(part.size for part in waiting) >= REWRITE_SHARE * base.size:
+        pending_bytes = change_bytes + sum(part.size for part in waiting)
+        if base.size <= ALWAYS_REWRITE_BYTES or pending_bytes >= REWRITE_SHARE * base.size:
             kept, folded = [], [base, *waiting]
         elif len(waiting) >= MAX_CHANGE_PARTS:
             kept, folded = [base], waiting

@@ -20,7 +20,10 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which complete files appear, at any depth, and how many of them one batch takes."""
+    """A folder in which complete files appear, at any depth, and how many of them one batch takes.
+
+    Spark ignores a file whose modification time lies more than a week before that of the newest one it has seen.
+    """
 
     path: str
     files_per_batch: int = 1000

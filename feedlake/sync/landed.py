@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.dates import compact_text
 from feedlake.operators.ordered import OrderedGroups
 from feedlake.sources.pages import PAGE_ORDER, read_requests, summarize_responses
 from feedlake.sources.storage import Folder, cached, materialize
@@ -41,7 +42,7 @@ def sync(
     """
     store = RecallStore(spark, target)
     state = store.state.begin(Folder(spark, source).address, settings.mode)
-    since = F.lit(state.since.isoformat().replace("-", "")) if state.since else None
+    since = F.lit(compact_text(state.since)) if state.since else None
 
     requests = _unread(read_requests(spark, source, source_format), state, settings.landing_delay)
     next_page = None if settings.max_records is None else _first_page_over(settings.max_records, requests, since)

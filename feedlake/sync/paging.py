@@ -38,7 +38,7 @@ def walk_offsets(requests: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:
     outcome = (
         F.when(records.isNull(), "failed").when(records >= F.col("step"), "full").when(records == 0, "empty")
     ).otherwise("short")
-    on_step = attach(tried, steps, ["run_id"]).where((skip >= 0) & (skip % F.col("step") == 0))
+    on_step = attach(tried, steps, ["run_id"], costly_facts=True).where((skip >= 0) & (skip % F.col("step") == 0))
     offsets = materialize(
         on_step.select(
             *OFFSET_KEY,
@@ -106,16 +106,15 @@ def record_budget(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages that fit the budget of each logged run, if every keyed record loads."""
     pages = _page_counts(summarize_responses(requests).where("is_page"))
     budgets = run_settings(runs).select("run_id", "budget")
-    taken = within_budget(attach(pages, budgets, ["run_id"]))
+    taken = within_budget(attach(pages, budgets, ["run_id"], costly_facts=True))
     return taken.select(*OFFSET_KEY, "fetch_id", "loaded", "total_loaded", "budget")
 
 
 def next_states(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Fold each run's pages into its saved state. A cut-off run keeps its date and saves its offset."""
     settings = run_settings(runs)
-    pages = attach(
-        _page_counts(summarize_responses(requests)), settings.select("run_id", "budget", "saved_offset"), ["run_id"]
-    )
+    starts = settings.select("run_id", "budget", "saved_offset")
+    pages = attach(_page_counts(summarize_responses(requests)), starts, ["run_id"], costly_facts=True)
     pages = pages.where(F.col("page_skip") >= F.col("saved_offset")).withColumn(
         "next_skip", F.when(~is_short(), F.try_add("page_skip", F.greatest("page_limit", F.lit(1))))
     )

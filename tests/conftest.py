@@ -5,16 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from feedlake.operators.joins import BROADCAST_BYTES_SETTING
-from feedlake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from feedlake.session import get_session
-from tests.support import session_settings
+from tests.support import shrunken_limits
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,9 +31,5 @@ def sample_data() -> Path:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Shrink the size limits until a few hundred rows take the paths that are meant for huge, skewed tables."""
-    limits = {
-        MIN_SLICE_ROWS_SETTING: "2", BROADCAST_BYTES_SETTING: "1500", "spark.sql.autoBroadcastJoinThreshold": "-1"
-    }
-    with session_settings(spark, limits):
+    with shrunken_limits(spark):
         yield

@@ -5,12 +5,17 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.operators.joins import BROADCAST_BYTES_SETTING
+from feedlake.operators.ordered import MIN_SLICE_ROWS_SETTING
+from feedlake.sources import versioned
+
 # Columns of JSON text whose spelling is free.
 _FREE_JSON = ("record", "raw")
 
@@ -30,6 +35,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shrunken_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink the size limits until a few hundred rows take the paths that are meant for huge, skewed tables."""
+    limits = {
+        MIN_SLICE_ROWS_SETTING: "2",
+        BROADCAST_BYTES_SETTING: "1500",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, limits), patch.object(versioned, "ALWAYS_REWRITE_BYTES", 0):
+        yield
+
+
 def read_rows(data_dir: Path, table: str) -> list[dict]:
     return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
 

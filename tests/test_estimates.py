@@ -168,6 +168,6 @@ def test_causes_are_found_beneath_the_boilerplate(spark, tmp_path):
         for number, (reason, hazard) in enumerate([*reasons, (None, "Class I")])
     ]
     found = rows_of(jobs.reason_topics(spark, str(write_tables(tmp_path, recalls=recalls))))
-    counts = {"peanut": 12, "listeria": 12, "soy": 12, "weight": 12, "(other)": 1}
+    counts = {"peanut": 12, "listeria": 12, "soy": 12, "net weight": 12, "(other)": 1}
     assert {row["cause"]: row["recalls"] for row in found} == counts
-    assert next(row for row in found if row["cause"] == "soy")["typical_words"].startswith("soy undeclared")
+    assert next(row for row in found if row["cause"] == "soy")["typical_words"].startswith("soy, undeclared")

@@ -1,48 +1,49 @@
 """Every named job that has SQL beside it must return exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from feedlake.plans.catalog import named_jobs, result_sql
 from tests.made_up import write_awkward_tables, write_tables
-from tests.support import assert_same_table, run_sql, session_settings
+from tests.support import assert_same_table, run_sql, session_settings, shrunken_limits
 
 JOBS = {name: job for name, job in named_jobs().items() if result_sql(job)}
 ORDERED = {"top_states", "recent_records", "recent_descriptions", "sample_rows"} | {
     name for name in JOBS if name.startswith("count_by_")
 }
-
-every_job = pytest.mark.parametrize("name", JOBS)
-
-
-def check(spark, name: str, data_dir: Path) -> None:
-    actual = JOBS[name](spark, str(data_dir)).toArrow()
-    assert_same_table(actual, run_sql(result_sql(JOBS[name]), data_dir), ordered=name in ORDERED)
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> list[Path]:
-    return [write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed) for seed in (1, 2)]
-
-
-@every_job
-def test_sample_tables(spark, sample_data, name):
-    check(spark, name, sample_data / "sf0.01")
-
-
-@every_job
-def test_awkward_tables_in_another_time_zone(spark, awkward, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        check(spark, name, awkward[0])
-
-
-@every_job
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_with_hot_groups_split(spark, awkward, name):
-    check(spark, name, awkward[1])
-
-
-@every_job
-def test_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path))
+UNUSUAL_SESSION = {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": "false"}
+
+
+def compare(spark, job_name: str, data_dir: Path) -> None:
+    actual = JOBS[job_name](spark, str(data_dir)).toArrow()
+    assert_same_table(actual, run_sql(result_sql(JOBS[job_name]), data_dir), ordered=job_name in ORDERED)
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward_in_unusual_session", "awkward_as_if_large", "empty"])
+def comparisons(request, spark, sample_data, tmp_path_factory) -> dict[str, Future]:
+    """The outcomes of the selected jobs on one set of tables. Jobs this small are run side by side to save time."""
+    folder, conditions = tmp_path_factory.mktemp(request.param), nullcontext()
+    match request.param:
+        case "sample":
+            folder = sample_data / "sf0.01"
+        case "awkward_in_unusual_session":
+            write_awkward_tables(folder, seed=1)
+            conditions = session_settings(spark, UNUSUAL_SESSION)
+        case "awkward_as_if_large":
+            write_awkward_tables(folder, seed=2)
+            conditions = shrunken_limits(spark)
+        case "empty":
+            write_tables(folder)
+
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = [case["job_name"] for case in cases if case["comparisons"] == request.param]
+    with conditions, ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, spark, name, folder) for name in selected}
+
+
+@pytest.mark.parametrize("job_name", JOBS)
+def test_job_equals_its_sql(comparisons, job_name):
+    comparisons[job_name].result()

@@ -7,7 +7,7 @@ import pytest
 from feedlake.plans.catalog import named_jobs
 from feedlake.sources.tables import load_table
 from feedlake.sync.changes import newest_deliveries
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 
 
 @pytest.fixture
@@ -42,5 +42,10 @@ def test_each_task_drops_superseded_versions_before_the_shuffle(spark, sample_da
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_date_range_reaches_the_scan(spark, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(report_date,20040101)" in plan_of("search_combined")
+
+
 def test_version_comparisons_shuffle_once(plan_of):
     assert plan_of("field_changes").count("Exchange") == 1
