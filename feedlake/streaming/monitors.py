@@ -29,7 +29,7 @@ def keep_current_counts(spark: SparkSession, landing: Landing, target: str) -> N
         known = versions.rows_held_for(arrived) if versions.exists else arrived.limit(0)
         with cached(_replacements(arrived, known)) as replaced:
             # The counts go first, since they need the versions from before the batch. Only they cannot bear a repeat.
-            if counts.version.state.get("batch") != number:
+            if not _holds_batch(counts, number):
                 counts.replace(_moved_counts(counts, replaced), {"batch": number})
             versions.merge(replaced.select(KEY, "new.*"))
 
@@ -61,25 +61,50 @@ def keep_weekly_deliveries(spark: SparkSession, landing: Landing, target: str) -
     """Keep the table at `target` equal to the feed's volume and quality per week, with each delivery counted once.
 
     A repeat may come at any time and no row may be dropped as late, so there is no watermark and the stream's state
-    holds one number per delivery.
+    holds one small row per delivery.
     """
     weeks = VersionedTable(spark, target)
-    facts = landing.parquet(spark, delivery_schema(WEEKLY_FIELDS)).select(
+    reported = compact_date(CURSOR_FIELD)
+    counted = {
+        "deliveries": F.lit(True),
+        "keyless": F.col(KEY).isNull(),
+        "bad_status": ~F.col("status").isin(*STATUSES),
+        "undated": reported.isNull(),
+    }
+    shares = landing.parquet(spark, delivery_schema(WEEKLY_FIELDS)).select(
         "delivery_id",
         week_start(utc_day("received_at")).alias("week_start"),
-        F.col(KEY).isNull().alias("keyless"),
-        (~F.col("status").isin(*STATUSES)).alias("bad_status"),
-        compact_date(CURSOR_FIELD).alias("reported"),
+        *(condition.eqNullSafe(True).cast("long").alias(name) for name, condition in counted.items()),
+        reported.alias("latest_report"),
     )
-    totals = (
-        facts.dropDuplicates(["delivery_id"])
-        .groupBy("week_start")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if("keyless").alias("keyless"),
-            F.count_if("bad_status").alias("bad_status"),
-            F.count_if(F.col("reported").isNull()).alias("undated"),
-            F.max("reported").alias("latest_report"),
-        )
+
+    def add_batch(fresh: DataFrame, number: int) -> None:
+        if _holds_batch(weeks, number):
+            # The stream's state advances only if the batch is computed.
+            fresh.write.format("noop").mode("append").save()
+            return
+        terms = fresh.unionByName(weeks.read(), allowMissingColumns=True) if weeks.exists else fresh
+        totals = [*(F.sum(name).alias(name) for name in counted), F.max("latest_report").alias("latest_report")]
+        weeks.replace(terms.groupBy("week_start").agg(*totals), {"batch": number})
+
+    catch_up(_first_sightings(shares), weeks, add_batch, output_mode="update")
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    A streaming `dropDuplicates` would send all copies of a row to one task, where an aggregate thins them out
+    before the shuffle. In a stream the current time is that of the batch, and stays the same when it is replayed.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
     )
-    catch_up(totals, weeks, lambda all_weeks, _: weeks.replace(all_weeks), output_mode="complete")
+
+
+def _holds_batch(table: VersionedTable, number: int) -> bool:
+    """Whether a batch was added to a table before the stream failed, and so must not be added again."""
+    return table.version.state.get("batch") == number

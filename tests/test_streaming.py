@@ -95,10 +95,11 @@ def test_counts_move_with_newer_versions_only(spark, landing, land, target, monk
     assert counts() == {"Pending": 1, "Completed": 1}
 
 
-def test_weeks_count_a_late_repeat_once(spark, landing, land, target):
+def test_weeks_count_a_late_repeat_once(spark, landing, land, target, monkeypatch):
     first = delivery(1, None, status="Ongoing", report_date="20211229")
-    land("recall_feed", first, delivery(2, "A", second=400 * 86_400))
-    monitors.keep_weekly_deliveries(spark, landing, target)
+    land("recall_feed", first, first, delivery(2, "A", second=400 * 86_400))
+    with stop_after_commit_to(monkeypatch, "/target"):
+        monitors.keep_weekly_deliveries(spark, landing, target)
     land("recall_feed", first, delivery(3, "B"))
     monitors.keep_weekly_deliveries(spark, landing, target)
     assert min(VersionedTable(spark, target).read().collect()) == (date(2021, 12, 27), 2, 1, 1, 1, date(2021, 12, 29))
