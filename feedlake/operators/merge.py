@@ -24,13 +24,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return first_per_key(rows, keys, [as_column(column).desc() for column in order])
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`."""
+    return pick(rows.join(others.select(*keys).distinct(), list(keys), "left_semi"), rows.columns)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`."""
+    return pick(rows.join(others.select(*keys).distinct(), list(keys), "left_anti"), rows.columns)
+
+
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows by `changes`, which has one row per non-null key, and add the new ones.
 
     The result has the columns of both sides.
     """
-    untouched = target.join(changes.select(*keys), list(keys), "left_anti")
-    return union_widened(pick(untouched, target.columns), changes)
+    return union_widened(without_keys(target, changes, keys), changes)
 
 
 def cell_updates(updates: DataFrame, target: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -1,0 +1,92 @@
+"""Versioned tables with one row per key, where a small change costs a small write."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlake.operators.merge import upsert, with_keys, without_keys
+from feedlake.operators.schema import union_widened
+from feedlake.sources.versioned import Part, VersionedTable
+
+# Changes wait beside a table until they amount to this share of it, so that the cost of rewriting it is spread over
+# many of them. Beyond MAX_CHANGE_PARTS they are folded together, still without rewriting the table.
+REWRITE_SHARE = 0.5
+MAX_CHANGE_PARTS = 16
+# A table this small is quicker to rewrite than to put together on every reading.
+ALWAYS_REWRITE_BYTES = 8 * 1024 * 1024
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per non-null key: its first part, with the changes in the later ones applied on reading.
+
+    `combine` reduces any rows of the table's kind to one per key. It must not matter in which order or in how many
+    steps it meets them; that is what lets a merge write its changes without reading the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Step) -> None:
+        super().__init__(spark, path)
+        self._keys = keys
+        self._combine = combine
+
+    def merge(self, changes: DataFrame, state: Mapping[str, object] | None = None, change_bytes: int = 0) -> None:
+        """Commit the table with `changes` combined in. Given their rough size, a large merge rewrites it at once."""
+        if self._rewrite_is_due(change_bytes):
+            held = [self._stack(self.version.parts)] if self.exists else []
+            self.replace(self._combine(union_widened(*held, changes)), state)
+        else:
+            self._add(self._write(self._combine(changes)), state)
+
+    def update(self, affected: DataFrame, change: Step) -> None:
+        """Commit `change` of the table. It may add any keys, but read or alter only rows with `affected` keys."""
+        if self._rewrite_is_due():
+            self.replace(change(self.read()))
+        else:
+            self._add(self._write_override(change(with_keys(self.read(), affected, self._keys))))
+
+    def rows_held_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in `wanted`, not yet combined. Few keys are found without shuffling the table."""
+        return with_keys(self._stack(self.version.parts), wanted, self._keys)
+
+    def compact(self) -> None:
+        """Fold waiting changes in, so that the table is one Parquet folder that any tool can read."""
+        rows = self.read()
+        if len(self.version.parts) > 1:
+            self.replace(rows)
+
+    def _rewrite_is_due(self, change_bytes: int = 0) -> bool:
+        bulk, *waiting = [part.size for part in self.version.parts] or [0]
+        return bulk <= ALWAYS_REWRITE_BYTES or change_bytes + sum(waiting) >= REWRITE_SHARE * bulk
+
+    def _write_override(self, rows: DataFrame) -> Part:
+        return replace(self._write(rows), overrides=True)
+
+    def _add(self, part: Part, state: Mapping[str, object] | None = None) -> None:
+        bulk, *waiting = parts = [*self.version.parts, part]
+        if len(waiting) > MAX_CHANGE_PARTS:
+            changes = union_widened(*map(self._scan, waiting))
+            if any(change.overrides for change in waiting):
+                folded = self._write_override(self._combine(with_keys(self._stack(parts), changes, self._keys)))
+            else:
+                folded = self._write(self._combine(changes))
+            parts = [bulk, folded]
+        self._commit(parts, state)
+
+    def _stack(self, parts: Sequence[Part]) -> DataFrame:
+        """All rows that no later part overrides."""
+        rows = self._scan(parts[0])
+        for part in parts[1:]:
+            changes = self._scan(part)
+            rows = upsert(rows, changes, self._keys) if part.overrides else union_widened(rows, changes)
+        return rows
+
+    def _assemble(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self._stack(parts)
+        merged = [self._scan(part) for part in parts[1:] if not part.overrides]
+        if not merged:
+            return rows
+        # Only the keys that were merged can have several rows.
+        changes = union_widened(*merged)
+        return without_keys(rows, changes, self._keys).unionByName(self._combine(with_keys(rows, changes, self._keys)))

@@ -10,31 +10,24 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlake.operators.frames import pick
-from feedlake.operators.schema import union_widened, widened_types
+from feedlake.operators.schema import widened_types
 from feedlake.sources.storage import Folder
 
-# Merged changes wait beside a table until they amount to this share of it, so that the cost of rewriting it is
-# spread over many small merges. Beyond MAX_CHANGE_PARTS they are folded together without touching the table.
-REWRITE_SHARE = 0.5
-MAX_CHANGE_PARTS = 16
-# A table this small is quicker to rewrite than to combine on every reading.
-ALWAYS_REWRITE_BYTES = 8 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder or file that never changes."""
+    """A Parquet folder or file that never changes. One that `overrides` hides earlier parts' rows of its keys."""
 
     path: str
     schema: dict
     size: int
+    overrides: bool = False
 
 
 @dataclass(frozen=True)
@@ -129,59 +122,6 @@ class VersionedTable:
         self.version = version
 
 
-class KeyedTable(VersionedTable):
-    """A table with one row per non-null key, into which changes are merged.
-
-    `combine` reduces any rows of the table's kind to one per key. It must not matter in which order or in how many
-    steps it meets them; that is what lets a merge write only its changes.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        super().__init__(spark, path)
-        self._keys = list(keys)
-        self._combine = combine
-
-    def merge(self, changes: DataFrame, state: Mapping[str, object] | None = None, change_bytes: int = 0) -> None:
-        """Commit the table with `changes` merged in. Given their rough size, a large merge rewrites it at once."""
-        if not self.exists:
-            self.replace(self._combine(changes), state)
-            return
-        base, *waiting = self.version.parts
-        pending_bytes = change_bytes + sum(part.size for part in waiting)
-        if base.size <= ALWAYS_REWRITE_BYTES or pending_bytes >= REWRITE_SHARE * base.size:
-            kept, folded = [], [base, *waiting]
-        elif len(waiting) >= MAX_CHANGE_PARTS:
-            kept, folded = [base], waiting
-        else:
-            kept, folded = [base, *waiting], []
-        merged = self._combine(union_widened(*map(self._scan, folded), changes))
-        self._commit([*kept, self._write(merged)], state)
-
-    def rows_held_for(self, wanted: DataFrame) -> DataFrame:
-        """Every stored row whose key occurs in `wanted`, not yet combined. Few keys are found without a shuffle."""
-        rows = union_widened(*map(self._scan, self.version.parts))
-        return rows.join(wanted.select(*self._keys).distinct(), self._keys, "left_semi")
-
-    def compact(self) -> None:
-        """Fold waiting changes in, so that the table is one Parquet folder that any tool can read."""
-        rows = self.read()
-        if len(self.version.parts) > 1:
-            self.replace(rows)
-
-    def _assemble(self, parts: Sequence[Part]) -> DataFrame:
-        base, *waiting = map(self._scan, parts)
-        if not waiting:
-            return base
-        # Only the rows that the changes touch are combined again.
-        changes = union_widened(*waiting)
-        changed_keys = changes.select(*self._keys)
-        touched = base.join(changed_keys, self._keys, "left_semi")
-        untouched = pick(base.join(changed_keys, self._keys, "left_anti"), base.columns)
-        return union_widened(untouched, self._combine(union_widened(touched, changes)))
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the next version of the table at `path` and return what was written."""
     table = VersionedTable(rows.sparkSession, path)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import spread
-from feedlake.operators.merge import first_per_key
+from feedlake.operators.merge import first_per_key, with_keys
 from feedlake.operators.search import SavedSearches
 from feedlake.recall import DELIVERY_ORDER, KEY, is_class_one
-from feedlake.sources.versioned import KeyedTable
+from feedlake.sources.keyed import KeyedTable
 from feedlake.streaming.deliveries import delivery_schema
 from feedlake.streaming.landing import Landing, catch_up
 
@@ -30,7 +30,7 @@ def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataF
     def raise_batch(deliveries: DataFrame, _: int) -> None:
         earliest = first_per_key(deliveries, [KEY], DELIVERY_ORDER)
         # An outer join with the whole stored table would shuffle it for every batch, however small.
-        compared = earliest.join(stored.join(earliest, KEY, "left_semi"), KEY, "left")
+        compared = earliest.join(with_keys(stored, deliveries, [KEY]), KEY, "left")
         alerts.merge(
             compared.where(~F.col("was_class_one").eqNullSafe(True)).select(
                 KEY,

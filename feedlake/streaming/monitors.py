@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.dates import compact_date, utc_day, week_start
 from feedlake.operators.frames import text_cells
 from feedlake.recall import CURSOR_FIELD, DELIVERY_ORDER, DIMENSIONS, KEY, STATUSES, with_year
+from feedlake.sources.keyed import KeyedTable
 from feedlake.sources.storage import cached
-from feedlake.sources.versioned import KeyedTable, VersionedTable
+from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.deliveries import delivery_schema
 from feedlake.streaming.landing import Landing, catch_up
 from feedlake.sync.changes import newest_deliveries

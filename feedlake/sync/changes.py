@@ -3,13 +3,12 @@
 Each function is a plan from tables to the next table, and may be repeated without changing its result.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import pick
 from feedlake.operators.merge import cell_updates, last_per_key, overwrite_cells, upsert
+from feedlake.operators.schema import union_widened
 from feedlake.operators.shape import flatten
 from feedlake.recall import DELETED, DELIVERY_ORDER, KEY, SYNCED_AT, add_sync_metadata
 from feedlake.sync.store import RecallStore
@@ -94,10 +93,13 @@ def commit_changes(
     deletes: DataFrame | None = None,
 ) -> DataFrame:
     """Set keyless operations aside, write the next version of the store's table and return it."""
-    given = {"delivery": deliveries, "update": updates, "delete": deletes}
-    keyless = [keyless_operations(operations, kind) for kind, operations in given.items() if operations is not None]
-    if not keyless:
+    by_kind = {"delivery": deliveries, "update": updates, "delete": deletes}
+    logs = {kind: log for kind, log in by_kind.items() if log is not None}
+    if not logs:
         raise ValueError("Give deliveries, updates or deletes")
-    store.rejected_operations().merge(reduce(DataFrame.union, keyless))
-    store.recalls.replace(apply_change_log(store.recalls.read(), deliveries, updates, deletes))
+    store.rejected_operations().merge(union_widened(*(keyless_operations(log, kind) for kind, log in logs.items())))
+    store.recalls.update(
+        affected=union_widened(*(log.select(KEY) for log in logs.values())),
+        change=lambda rows: apply_change_log(rows, deliveries, updates, deletes),
+    )
     return store.recalls.read()

@@ -1,32 +1,21 @@
 """The step that every sync shares: flatten records, widen the schema, quarantine, merge and save the state."""
 
 import logging
-from collections.abc import Callable, Mapping
-from itertools import starmap
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from feedlake.functions.columns import quoted, text_array
 from feedlake.functions.dates import compact_date
-from feedlake.functions.json_cells import column_type, flat_entries, stored_text
-from feedlake.functions.json_text import READER_OPTIONS
-from feedlake.operators.frames import literal_rows
-from feedlake.operators.schema import column_names, widest_type, widest_type_of
-from feedlake.recall import CURSOR_FIELD, DELETED, KEY, SYNCED_AT, TEXT_COLUMNS
+from feedlake.functions.json_cells import flat_entries
+from feedlake.recall import CURSOR_FIELD
 from feedlake.sources.pages import WHOLE_PAGE, split_records
+from feedlake.sync.evolution import table_rows
 from feedlake.sync.state import LoadSummary, SyncState
-from feedlake.sync.store import FETCH_ID, LOAD, ORIGIN_COLUMNS, POSITION, RecallStore
+from feedlake.sync.store import RecallStore
 
 logger = logging.getLogger(__name__)
 
-# A feed that uses data as member names would widen the table without end. Once it has this many columns, the
-# rarest new fields go into one map column instead.
-MAX_COLUMNS = 1000
-OTHER_FIELDS = "_other_fields"
-_OWN_COLUMNS = (SYNCED_AT, DELETED, *ORIGIN_COLUMNS, OTHER_FIELDS)
-
 # Roughly what a record takes in Parquet. It only decides when a merge rewrites the table.
 _STORED_BYTES_PER_RECORD = 100
 
@@ -39,42 +28,6 @@ def flatten_records(requests: DataFrame, since: Column | None = None) -> DataFra
     return split_records(requests, since).withColumn("cells", cells).drop("element")
 
 
-def field_types(flat: DataFrame) -> DataFrame:
-    """Per flat name in the records that load: the `types` it needs, how often it is `filled`, and `first_seen_at`."""
-    return (
-        flat.select("fetched_at", F.explode("cells").alias("column_name", "cell"))
-        .groupBy("column_name", column_type(F.col("cell")).alias("type"))
-        .agg(F.count("*").alias("cells"), F.min("fetched_at").alias("first_seen_at"))
-        .groupBy("column_name")
-        .agg(
-            F.collect_set("type").alias("types"),
-            F.sum(F.when(F.col("type").isNotNull(), F.col("cells")).otherwise(0)).alias("filled"),
-            F.min("first_seen_at").alias("first_seen_at"),
-        )
-    )
-
-
-def evolved_schema(flat: DataFrame, stored: DataFrame) -> DataFrame:
-    """Describe the schema that holds both the stored table and the flattened records, one row per column."""
-    stored_types = literal_rows(
-        stored.sparkSession,
-        ({"column_name": name, "stored_type": data_type} for name, data_type in stored.dtypes),
-        "column_name string, stored_type string",
-    )
-    types = F.array_compact(F.array_union(F.coalesce("types", F.array()), F.array("stored_type")))
-    return (
-        field_types(flat)
-        .join(stored_types, "column_name", "full")
-        .select(
-            "column_name",
-            widest_type_of(types).alias("column_type"),
-            F.col("stored_type").isNull().alias("is_new"),
-            F.coalesce("filled", F.lit(0)).alias("filled"),
-            "first_seen_at",
-        )
-    )
-
-
 def load_records(store: RecallStore, flat: DataFrame, next_state: Callable[[LoadSummary], SyncState]) -> LoadSummary:
     """Load the result of `flatten_records`, which is read several times and should be cached, into a store.
 
@@ -86,7 +39,7 @@ def load_records(store: RecallStore, flat: DataFrame, next_state: Callable[[Load
     if summary.quarantined:
         store.quarantine().merge(flat.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
     if summary.loaded or not store.recalls.exists:
-        rows = _table_rows(flat.where("loads"), _stored_types(store), state.loads)
+        rows = table_rows(flat.where("loads"), store.recalls.column_types(), state.loads)
         store.recalls.merge(rows, state.to_dict(), summary.loaded * _STORED_BYTES_PER_RECORD)
     else:
         store.recalls.save_state(state.to_dict())
@@ -104,48 +57,3 @@ def _summarize(flat: DataFrame) -> LoadSummary:
         F.max(F.unix_micros("fetched_at")).alias("latest_fetch_micros"),
     )
     return LoadSummary(**totals.first().asDict())
-
-
-def _stored_types(store: RecallStore) -> dict[str, str]:
-    """The table's columns. The documented fields are text from the start, whatever the first records hold."""
-    return dict.fromkeys(TEXT_COLUMNS, "string") | store.recalls.column_types()
-
-
-def _incoming_fields(flat: DataFrame, stored: Mapping[str, str]) -> tuple[dict[str, list[str]], bool]:
-    """The types of each field that gets a column, and whether there are further fields."""
-    is_stored = F.array_contains(text_array(stored), F.col("column_name"))
-    seen = (
-        field_types(flat)
-        .orderBy(is_stored.desc(), F.desc("filled"), "column_name")
-        .limit(max(MAX_COLUMNS, len(stored)) + 1)
-        .collect()
-    )
-    known = [row for row in seen if row.column_name in stored]
-    new = seen[len(known) :]
-    room = max(MAX_COLUMNS - len(stored), 0)
-    return {row.column_name: row.types for row in known + sorted(new[:room])}, len(new) > room
-
-
-def _table_rows(flat: DataFrame, stored: Mapping[str, str], load_number: int) -> DataFrame:
-    """Flattened records as rows of the table, under a schema wide enough for both."""
-    incoming, has_more = _incoming_fields(flat, stored)
-    fields = dict.fromkeys(TEXT_COLUMNS, ()) | incoming
-    names = column_names(fields, stored.keys() - _OWN_COLUMNS)
-
-    def column(index: int, field: str) -> str:
-        name = names[field]
-        data_type = widest_type([*fields[field], stored[name]] if name in stored else fields[field])
-        return KEY if field == KEY else f"CAST(text_{index} AS {data_type}) AS {quoted(name)}"
-
-    rows = flat.withColumn("texts", F.transform_values("cells", lambda _, cell: stored_text(cell)))
-    own = {SYNCED_AT: "fetched_at", DELETED: "false", FETCH_ID: "fetch_id", POSITION: "position", LOAD: load_number}
-    if has_more:
-        with_column = text_array(fields)
-        rows = rows.withColumn("others", F.map_filter("texts", lambda name, _: ~F.array_contains(with_column, name)))
-        own[OTHER_FIELDS] = "others"
-    # The JSON reader deals a map out to columns in one pass, where a lookup per column would search it each time.
-    layout = StructType([StructField(field, StringType()) for field in fields])
-    texts = F.inline(F.array(F.from_json(F.to_json("texts"), layout, READER_OPTIONS)))
-    return rows.select("*", texts.alias(*(f"text_{index}" for index in range(len(fields))))).selectExpr(
-        *starmap(column, enumerate(fields)), *(f"{source} AS {name}" for name, source in own.items())
-    )

@@ -151,7 +151,7 @@ def _chained_pages(pages: DataFrame) -> DataFrame:
     reached = entries.where(F.col("entry") == F.col("saved_offset")).drop("saved_offset")
     exits = pages.groupBy("run_id", "stretch").agg(F.max_by("next_skip", "page_skip").alias("entry"))
     targets = entries.select("run_id", "entry", F.struct("stretch", "entry").alias("target"))
-    jumps = materialize(attach(exits.dropna(), targets, ["run_id", "entry"]).drop("entry"))
+    jumps = materialize(exits.join(targets, ["run_id", "entry"]).drop("entry"))
 
     # Each pass doubles the length of the jumps, so a chain of n stretches takes log n passes.
     on_stretch = ["run_id", "stretch"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.merge import last_per_key
 from feedlake.recall import KEY, SYNCED_AT
-from feedlake.sources.versioned import KeyedTable
+from feedlake.sources.keyed import KeyedTable
 from feedlake.sync.state import SyncState
 
 # Where a row came from: its page, its position there, and the number of the load that wrote it.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators.joins import BROADCAST_BYTES_SETTING
 from feedlake.operators.ordered import MIN_SLICE_ROWS_SETTING
-from feedlake.sources import versioned
+from feedlake.sources import keyed
 
 # Columns of JSON text whose spelling is free.
 _FREE_JSON = ("record", "raw")
@@ -43,7 +43,7 @@ def shrunken_limits(spark: SparkSession) -> Iterator[None]:
         BROADCAST_BYTES_SETTING: "1500",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with session_settings(spark, limits), patch.object(versioned, "ALWAYS_REWRITE_BYTES", 0):
+    with session_settings(spark, limits), patch.object(keyed, "ALWAYS_REWRITE_BYTES", 0):
         yield
 
 

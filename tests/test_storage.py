@@ -1,5 +1,6 @@
 """Versioned tables and the shared folder."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedlake.operators.merge import last_per_key
-from feedlake.sources import versioned
+from feedlake.sources.keyed import KeyedTable
 from feedlake.sources.storage import SHARED_FOLDER_SETTING, shared_folder
-from feedlake.sources.versioned import KeyedTable, VersionedTable
+from feedlake.sources.versioned import VersionedTable
 
 
 def keyed(spark, path) -> KeyedTable:
@@ -60,7 +61,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, tmp_pat
 
 @pytest.mark.usefixtures("as_if_large")
 def test_small_merges_leave_the_bulk_of_the_table_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_PARTS", 2)
+    monkeypatch.setattr("feedlake.sources.keyed.MAX_CHANGE_PARTS", 2)
     table = keyed(spark, tmp_path)
     table.merge(spark.range(50_000).selectExpr("id", "1 AS age"))
     (bulk,) = table.folders()
@@ -73,3 +74,24 @@ def test_small_merges_leave_the_bulk_of_the_table_alone(spark, tmp_path, monkeyp
     table.compact()
     compacted = spark.read.parquet(*table.folders())
     assert (compacted.count(), sorted(compacted.where("id IN (-1, 7, 8)").collect())) == (50_001, expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_merges_and_updates_may_alternate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedlake.sources.keyed.MAX_CHANGE_PARTS", 3)
+    table, draw = keyed(spark, tmp_path), random.Random(2)
+    table.merge(spark.range(20_000).selectExpr("id", "50 AS age"))
+    (bulk,) = table.folders()
+
+    ages = {0: 50, 1: 50}
+    for _ in range(12):
+        key, age = draw.choice([-1, 0, 1]), draw.randrange(60)
+        row = spark.range(key, key + 1).withColumn("age", F.lit(age))
+        if draw.random() < 0.5:
+            table.merge(row)
+            ages[key] = max(ages.get(key, age), age)
+        else:
+            table.update(row, lambda rows, key=key: rows.withColumn("age", F.expr(f"IF(id = {key}, age - 30, age)")))
+            ages |= {key: ages[key] - 30} if key in ages else {}
+        assert sorted(table.read().where("id < 2").collect()) == sorted(ages.items())
+    assert table.folders()[0] == bulk

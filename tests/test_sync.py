@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.sources.storage import Folder
-from feedlake.sync import load
+from feedlake.sync import evolution
 from feedlake.sync.landed import sync
 from feedlake.sync.quarantine import quarantine_malformed
 from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
@@ -179,11 +179,11 @@ def test_awkward_field_names_lose_no_value(site):
 
 
 def test_fields_beyond_the_widest_table_are_kept_in_a_map(site, monkeypatch):
-    monkeypatch.setattr(load, "MAX_COLUMNS", 47)
+    monkeypatch.setattr(evolution, "MAX_COLUMNS", 47)
     site.land(request(1, [record("A", common=1, rare=2.50, seldom=["x"]), record("B", common=2)]))
     site.sync()
     row = site.rows()["A"]
-    assert (row["common"], dict(row[load.OTHER_FIELDS])) == (1, {"rare": "2.5", "seldom": '["x"]'})
+    assert (row["common"], dict(row[evolution.OTHER_FIELDS])) == (1, {"rare": "2.5", "seldom": '["x"]'})
 
 
 def test_pages_may_land_as_json_files(spark, site):
