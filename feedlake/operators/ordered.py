@@ -51,12 +51,16 @@ class _Cuts:
 
     @staticmethod
     def find(rows: DataFrame, row_count: int, place: Column) -> _Cuts | None:
+        """The cuts of all groups that are larger than a slice; None if there are no such groups."""
         sampled = sample_per_slice(rows.select(place.alias("place")), row_count)
         if not sampled:
             return None
         sample, step = sampled
+        place_type = sample.schema["place"].dataType
         number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        chosen = sample.withColumn("number", number).where(F.col("number") % step == 0)
+        # Cuts enter the plan as JSON text, so a place that JSON cannot spell exactly is passed over.
+        spelled_exactly = F.from_json(F.to_json("place", _EXACT_JSON), place_type, _EXACT_JSON) == F.col("place")
+        chosen = sample.withColumn("number", number).where((F.col("number") % step == 0) & spelled_exactly)
         places = F.sort_array(F.collect_set("place"))
         found = chosen.agg(
             F.to_json(places, _EXACT_JSON).alias("places"),
@@ -66,7 +70,7 @@ class _Cuts:
         ).first()
         if not found.cuts:
             return None
-        literal = F.from_json(F.lit(found.places), ArrayType(sample.schema["place"].dataType), _EXACT_JSON)
+        literal = F.from_json(F.lit(found.places), ArrayType(place_type), _EXACT_JSON)
         return _Cuts(literal, found.cuts, found.chosen > found.cuts, found.hashes)
 
     def divide(self, place: Column) -> Column:

@@ -12,8 +12,7 @@ from feedlake.plans.inputs import logged_requests, working_store
 from feedlake.sources import pages
 from feedlake.sources.storage import cached, materialize, work_folder
 from feedlake.sources.tables import load_table
-from feedlake.sources.versioned import publish
-from feedlake.sync import load, paging, quarantine
+from feedlake.sync import evolution, load, paging, quarantine, run_states
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the stored table needs for all landed records, which are then merged into it."""
     store = working_store(spark, data_dir, "evolve-schema")
     with cached(load.flatten_records(logged_requests(spark, data_dir))) as flat:
-        columns = materialize(load.evolved_schema(flat, store.recalls.read()))
+        columns = materialize(evolution.evolved_schema(flat, store.recalls.read()))
         load.load_records(store, flat, store.state.counted)
     return columns
 
@@ -89,5 +88,5 @@ def record_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each run leaves for the next: an offset if it was cut off, a later date if it finished."""
-    states = paging.next_states(logged_requests(spark, data_dir), load_table(spark, data_dir, "sync_runs"))
-    return publish(states, work_folder(spark, "sync-states"))
+    requests, runs = logged_requests(spark, data_dir), load_table(spark, data_dir, "sync_runs")
+    return run_states.advance_states(requests, runs, work_folder(spark, "sync-states"))

@@ -71,13 +71,14 @@ def is_short() -> Column:
     return F.col("records") < F.col("page_limit")
 
 
-def _page_counts(responses: DataFrame) -> DataFrame:
+def page_counts(responses: DataFrame) -> DataFrame:
+    """What paging needs to know of the last of the summarised responses at each offset."""
     return last_fetches(responses.select(*OFFSET_KEY, "fetch_id", "page_limit", "records", "loaded", "latest"))
 
 
 def page_checkpoints(requests: DataFrame) -> DataFrame:
     """The checkpoint after each page of each run: records so far, latest report date and next offset."""
-    pages = materialize(_page_counts(summarize_responses(requests).where("is_page")))
+    pages = materialize(page_counts(summarize_responses(requests).where("is_page")))
     in_order = OrderedGroups.of(pages, ["run_id"], ["page_skip"])
     return in_order.running({"total_processed": "loaded"}, maxima={"latest_so_far": "latest"}).rows.select(
         *OFFSET_KEY,
@@ -104,60 +105,7 @@ def within_budget(pages: DataFrame) -> DataFrame:
 
 def record_budget(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages that fit the budget of each logged run, if every keyed record loads."""
-    pages = _page_counts(summarize_responses(requests).where("is_page"))
+    pages = page_counts(summarize_responses(requests).where("is_page"))
     budgets = run_settings(runs).select("run_id", "budget")
     taken = within_budget(attach(pages, budgets, ["run_id"], costly_facts=True))
     return taken.select(*OFFSET_KEY, "fetch_id", "loaded", "total_loaded", "budget")
-
-
-def next_states(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """Fold each run's pages into its saved state. A cut-off run keeps its date and saves its offset."""
-    settings = run_settings(runs)
-    starts = settings.select("run_id", "budget", "saved_offset")
-    pages = attach(_page_counts(summarize_responses(requests)), starts, ["run_id"], costly_facts=True)
-    pages = pages.where(F.col("page_skip") >= F.col("saved_offset")).withColumn(
-        "next_skip", F.when(~is_short(), F.try_add("page_skip", F.greatest("page_limit", F.lit(1))))
-    )
-    read = within_budget(_chained_pages(pages)).groupBy("run_id")
-    read = read.agg(
-        F.bool_or(is_short()).alias("finished"),
-        F.sum("loaded").alias("loaded"),
-        F.max("latest").alias("pending_max"),
-        F.max("next_skip").alias("next_skip"),
-    )
-    finished, loaded = F.coalesce("finished", F.lit(False)), F.coalesce("loaded", F.lit(0))
-    return settings.join(read, "run_id", "left").select(
-        "run_id",
-        finished.alias("finished"),
-        loaded.alias("loaded"),
-        "pending_max",
-        F.try_add("saved_total", loaded).alias("total_processed"),
-        F.when(finished, 0).otherwise(F.coalesce("next_skip", "saved_offset")).alias("last_cursor"),
-        F.greatest("saved_day", F.when(finished, F.col("pending_max"))).alias("last_sync_date"),
-    )
-
-
-def _chained_pages(pages: DataFrame) -> DataFrame:
-    """The pages that a run meets when it starts at `saved_offset` and follows each page's `next_skip`.
-
-    Neighbouring pages that lead straight to each other form a *stretch*, and most runs never leave their first.
-    Only a page that jumps over others leads to another stretch.
-    """
-    in_order = OrderedGroups.of(materialize(pages), ["run_id"], ["page_skip"]).with_previous("due", F.col("next_skip"))
-    starts_stretch = ~F.col("due").eqNullSafe(F.col("page_skip"))
-    pages = materialize(in_order.running({"stretch": starts_stretch.cast("int")}).rows.drop("due"))
-
-    entries = pages.select("run_id", "stretch", F.col("page_skip").alias("entry"), "saved_offset")
-    reached = entries.where(F.col("entry") == F.col("saved_offset")).drop("saved_offset")
-    exits = pages.groupBy("run_id", "stretch").agg(F.max_by("next_skip", "page_skip").alias("entry"))
-    targets = entries.select("run_id", "entry", F.struct("stretch", "entry").alias("target"))
-    jumps = materialize(exits.join(targets, ["run_id", "entry"]).drop("entry"))
-
-    # Each pass doubles the length of the jumps, so a chain of n stretches takes log n passes.
-    on_stretch = ["run_id", "stretch"]
-    while not jumps.isEmpty():
-        reached = materialize(reached.union(reached.join(jumps, on_stretch).select("run_id", "target.*")))
-        halfway = jumps.select("run_id", F.col("stretch").alias("origin"), "target.stretch")
-        doubled = attach(halfway, jumps, on_stretch).select("run_id", F.col("origin").alias("stretch"), "target")
-        jumps = materialize(doubled)
-    return attach(pages, reached, on_stretch).where(F.col("page_skip") >= F.col("entry")).drop("stretch", "entry")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.operators.joins import attach
 from feedlake.operators.ordered import OrderedGroups
 from feedlake.operators.pagination import PageRequest, paginate, take_pages
-from feedlake.sync.paging import next_states
+from feedlake.sync.run_states import advance_states
 from tests.made_up import START, frame, record, request
 from tests.support import assert_same_rows, session_settings
 
@@ -88,7 +88,7 @@ def test_pages_of_any_depth(spark):
     ]
 
 
-def test_a_run_follows_a_long_chain_of_jumping_pages(spark):
+def test_a_run_follows_a_long_chain_of_jumping_pages(spark, tmp_path):
     draw = random.Random(5)
     limits = [draw.choice([2, 3, 4]) for _ in range(120)]
     pages = [
@@ -99,5 +99,5 @@ def test_a_run_follows_a_long_chain_of_jumping_pages(spark):
         offset += limits[offset]
 
     runs = frame(spark, "sync_runs", [{"run_id": 1, "started_at": START}])
-    state = next_states(frame(spark, "feed_pages", pages), runs).first()
+    state = advance_states(frame(spark, "feed_pages", pages), runs, str(tmp_path)).first()
     assert (state.finished, state.loaded, state.last_cursor) == (False, offset, offset)

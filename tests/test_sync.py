@@ -11,6 +11,7 @@ from feedlake.sources.storage import Folder
 from feedlake.sync import evolution
 from feedlake.sync.landed import sync
 from feedlake.sync.quarantine import quarantine_malformed
+from feedlake.sync.run_states import advance_states
 from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
 from feedlake.sync.state import LoadSummary, PageMark, SyncState
 from feedlake.sync.store import RecallStore, scan_table
@@ -88,6 +89,14 @@ def test_a_budget_takes_whole_pages_and_the_next_run_resumes(site):
     assert (state.last_sync_date, state.total_processed, state.last_cursor) == (date(2024, 1, 10), 5, 0)
 
 
+def test_logged_runs_resume_from_their_written_states(spark, tmp_path):
+    requests = frame(spark, "feed_pages", THREE_PAGES)
+    runs = frame(spark, "sync_runs", [{"run_id": 1, "max_records": "3", "total_processed": 100}])
+    first, second = (advance_states(requests, runs, str(tmp_path)).first() for _ in range(2))
+    assert first == (1, False, 4, date(2024, 1, 10), 104, 4, None)
+    assert second == (1, True, 1, date(2024, 1, 10), 105, 0, date(2024, 1, 10))
+
+
 def test_a_budget_is_filled_however_many_pages_hold_nothing(site):
     site.land(*(request(number, [record(str(number))] if number % 20 == 19 else [42]) for number in range(200)))
     assert site.sync(budget=2).state.next_page.fetch_id == 40
