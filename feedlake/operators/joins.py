@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.ordered import sample_per_slice
+from feedlake.operators.slicing import frequent_values
 from feedlake.sources.storage import materialize
 
 BROADCAST_BYTES_SETTING = "spark.feedlake.broadcastBytes"
@@ -41,18 +41,9 @@ def attach(
     if costly_facts:
         facts = materialize(facts)
     key_hash = F.xxhash64(*keys)
-    frequent = _frequent_values(facts.select(key_hash.alias("value")))
+    frequent = frequent_values(facts, key_hash)
     if not frequent:
         return facts.join(lookup, keys, how)
     is_hot = key_hash.isin(frequent)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return hot.unionByName(facts.where(~is_hot).join(lookup, keys, how))
-
-
-def _frequent_values(values: DataFrame) -> list[int]:
-    """The values that fill a slice of their own. There are no more of them than there are slices."""
-    sampled = sample_per_slice(values, values.count())
-    if not sampled:
-        return []
-    sample, step = sampled
-    return [row.value for row in sample.groupBy("value").count().where(F.col("count") >= step).collect()]

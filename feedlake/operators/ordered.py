@@ -1,9 +1,8 @@
 """Ranks, running totals and previous rows within groups of any size.
 
-A window sends each group to one task, which fails when one key holds a third of the rows. Here a sample finds the
-groups that are too large for a task and picks *cuts*: rows at even steps of their order. The cuts divide such a
-group into slices that are windowed apart, and what a slice needs from earlier ones is handed over separately.
-The sample decides only where the work is split, never a result. Without large groups this is a plain window.
+A window sends each group to one task, which fails when one key holds a third of the rows. Here such groups are cut
+into slices that are windowed apart, and what a slice needs from earlier ones is handed over separately. Without
+large groups this is a plain window.
 """
 
 from __future__ import annotations
@@ -13,81 +12,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from feedlake.functions.columns import ColumnOrName, as_column, bind
-
-MIN_SLICE_ROWS_SETTING = "spark.feedlake.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 20
-# Bounds the sample, the list of cuts and the totals that are broadcast, however large the input.
-MAX_SLICES = 100_000
-
-_SLICE = "_slice"
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
-
-def sample_per_slice(rows: DataFrame, row_count: int) -> tuple[DataFrame, int] | None:
-    """A bounded sample, and how many of its rows stand for one slice; None if one task can take all rows."""
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if row_count <= SLICES_PER_TASK * smallest:
-        return None
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slice_rows = max(smallest, row_count // min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    return rows.sample(step / slice_rows, seed=0), step
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The last row of each slice, as a sorted literal array of places (a row's group and order values)."""
-
-    places: Column
-    count: int
-    has_copies: bool
-    group_hashes: list[int]
-
-    @staticmethod
-    def find(rows: DataFrame, row_count: int, place: Column) -> _Cuts | None:
-        """The cuts of all groups that are larger than a slice; None if there are no such groups."""
-        sampled = sample_per_slice(rows.select(place.alias("place")), row_count)
-        if not sampled:
-            return None
-        sample, step = sampled
-        place_type = sample.schema["place"].dataType
-        number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        # Cuts enter the plan as JSON text, so a place that JSON cannot spell exactly is passed over.
-        spelled_exactly = F.from_json(F.to_json("place", _EXACT_JSON), place_type, _EXACT_JSON) == F.col("place")
-        chosen = sample.withColumn("number", number).where((F.col("number") % step == 0) & spelled_exactly)
-        places = F.sort_array(F.collect_set("place"))
-        found = chosen.agg(
-            F.to_json(places, _EXACT_JSON).alias("places"),
-            F.size(places).alias("cuts"),
-            F.count("*").alias("chosen"),
-            F.collect_set(F.xxhash64("place.group")).alias("hashes"),
-        ).first()
-        if not found.cuts:
-            return None
-        literal = F.from_json(F.lit(found.places), ArrayType(place_type), _EXACT_JSON)
-        return _Cuts(literal, found.cuts, found.chosen > found.cuts, found.hashes)
-
-    def divide(self, place: Column) -> Column:
-        """Whether a place lies in a group that is cut."""
-        return F.xxhash64(place["group"]).isin(self.group_hashes)
-
-    def slice_of(self, place: Column) -> Column:
-        """The number of cuts before a place, by binary search; -1 in a group that is not cut."""
-        steps = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
-
-        def search(sought: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                return F.when(F.get(self.places, passed + step - 1) < sought, passed + step).otherwise(passed)
-
-            return F.aggregate(steps, F.lit(0), advance)
-
-        return F.when(self.divide(place), bind(place, search)).otherwise(-1)
+from feedlake.functions.columns import ColumnOrName, as_column
+from feedlake.operators.slicing import SLICE, Cuts
 
 
 @dataclass(frozen=True)
@@ -101,8 +28,7 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column]
-    _place: Column
-    _cuts: _Cuts | None
+    _cuts: Cuts | None
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
@@ -111,17 +37,16 @@ class OrderedGroups:
         group = F.struct(*keys) if keys else F.lit(0)
         place = F.struct(group.alias("group"), *(column.alias(f"by_{index}") for index, column in enumerate(order)))
         row_count = rows.count()
-        cuts = _Cuts.find(rows, row_count, place)
-        sliced = rows.withColumn(_SLICE, cuts.slice_of(place)) if cuts else rows
-        return OrderedGroups(row_count, sliced, keys, order, place, cuts)
+        cuts = Cuts.find(rows, row_count, place)
+        return OrderedGroups(row_count, cuts.with_slices(rows) if cuts else rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns that the steps added."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(SLICE)
 
     def _partition(self) -> list[str]:
-        return [*self._keys, _SLICE] if self._cuts else list(self._keys)
+        return [*self._keys, SLICE] if self._cuts else list(self._keys)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition()).orderBy(*self._order)
@@ -130,13 +55,12 @@ class OrderedGroups:
         """Add `value` of the group's preceding row, null for its first. Exact copies of a row count once."""
         rows, cuts = self._rows.withColumn("_lent", F.lit(False)), self._cuts
         if cuts:
-            if cuts.has_copies:
-                # Copies cannot be cut apart, and these fill a slice: thin them out before they meet.
+            if cuts.copies_fill_a_slice:
+                # Copies cannot be cut apart, so they are thinned out before they meet.
                 rows = rows.distinct()
             # A cut is the last row of its slice. Lending it to the next one gives that slice its predecessor.
-            is_cut = F.get(cuts.places, F.col(_SLICE)) == self._place
-            rows = rows.withColumn("_lent", F.explode(F.when(is_cut, F.lit([False, True])).otherwise(F.lit([False]))))
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.col("_lent").cast("int"))
+            lent = F.explode(F.when(cuts.ends_slice(), F.lit([False, True])).otherwise(F.lit([False])))
+            rows = rows.withColumn("_lent", lent).withColumn(SLICE, F.col(SLICE) + F.col("_lent").cast("int"))
         window, position = self._window(), F.struct(*self._order)
         rows = rows.withColumns(
             {name: F.lag(value).over(window), "_copy": F.lag(position).over(window).eqNullSafe(position)}
@@ -175,10 +99,10 @@ class OrderedGroups:
 
     def _with_earlier_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add `_before`, the totals of the group's earlier slices. There are at most two such rows per cut."""
-        earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self._keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         slice_id = F.struct(*self._partition())
         handed_over = (
-            rows.where(self._cuts.divide(self._place))
+            rows.where(self._cuts.in_cut_group())
             .groupBy(*self._partition())
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(

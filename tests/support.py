@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators.joins import BROADCAST_BYTES_SETTING
-from feedlake.operators.ordered import MIN_SLICE_ROWS_SETTING
+from feedlake.operators.slicing import MIN_SLICE_ROWS_SETTING
 from feedlake.sources import keyed
 
 # Columns of JSON text whose spelling is free.
