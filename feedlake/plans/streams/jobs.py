@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import string_columns
-from feedlake.operators.frames import pick
+from feedlake.operators.frames import pick, spread
 from feedlake.operators.search import SavedSearches
-from feedlake.plans.inputs import working_store
+from feedlake.plans.inputs import logged_requests, working_store
 from feedlake.recall import TABLE_COLUMNS
 from feedlake.sources.storage import work_folder
 from feedlake.sources.tables import load_table
@@ -20,7 +20,7 @@ from feedlake.sync.store import scan_table
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after a stream of landed pages has been merged into it."""
     target = working_store(spark, data_dir, "sync-stream").path
-    requests = load_table(spark, data_dir, "feed_pages")
+    requests = logged_requests(spark, data_dir)
     backfill(requests, "fetch_id", lambda landing: table_sync.sync_stream(spark, landing, target))
     return pick(scan_table(spark, target), TABLE_COLUMNS)
 
@@ -54,6 +54,6 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, feed = work_folder(spark, "search-alerts"), load_table(spark, data_dir, "recall_feed")
     requests = load_table(spark, data_dir, "search_requests").where(F.col("kind") == "match")
     searches = SavedSearches(requests, string_columns(feed))
-    deliveries = pick(feed, delivery_columns(searches.fields))
+    deliveries = spread(pick(feed, delivery_columns(searches.fields)))
     backfill(deliveries, "delivery_id", lambda landing: alerts.record_search_hits(spark, landing, searches, target))
     return alerts.search_hits(spark, target).read()

@@ -6,13 +6,12 @@ Both keep a least or greatest value per key, so repeats, replays and late delive
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.frames import spread
 from feedlake.operators.merge import first_per_key, with_keys
 from feedlake.operators.search import SavedSearches
 from feedlake.recall import DELIVERY_ORDER, KEY, is_class_one
 from feedlake.sources.keyed import KeyedTable
 from feedlake.streaming.deliveries import delivery_schema
-from feedlake.streaming.landing import Landing, catch_up
+from feedlake.streaming.landing import Landing
 
 CLASS_ONE_FIELDS = ("classification", "recalling_firm", "reason_for_recall")
 
@@ -43,7 +42,7 @@ def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataF
         )
 
     grave = landing.parquet(spark, delivery_schema(CLASS_ONE_FIELDS)).where(F.col(KEY).isNotNull() & is_class_one())
-    catch_up(grave, alerts, raise_batch)
+    landing.catch_up(grave, alerts, raise_batch)
 
 
 def search_hits(spark: SparkSession, target: str) -> KeyedTable:
@@ -61,11 +60,8 @@ def search_hits(spark: SparkSession, target: str) -> KeyedTable:
 def record_search_hits(spark: SparkSession, landing: Landing, searches: SavedSearches, target: str) -> None:
     """Run the saved searches on every arriving delivery. A hit stays even if a later version no longer matches."""
     hits = search_hits(spark, target)
-
-    def record_batch(deliveries: DataFrame, _: int) -> None:
-        matches = searches.matches(spread(deliveries), [KEY, "received_at"])
-        times = ("received_at AS first_matched_at", "received_at AS last_matched_at")
-        hits.merge(matches.selectExpr("request_id", KEY, *times))
-
     keyed = landing.parquet(spark, delivery_schema(searches.fields)).where(F.col(KEY).isNotNull())
-    catch_up(keyed, hits, record_batch)
+    matches = searches.matches(keyed, [KEY, "received_at"]).selectExpr(
+        "request_id", KEY, "received_at AS first_matched_at", "received_at AS last_matched_at"
+    )
+    landing.catch_up(matches, hits, lambda batch, _: hits.merge(batch))

@@ -1,32 +1,39 @@
 """Reading a landing folder as a stream, and running such a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from feedlake.session import session_settings
 from feedlake.sources.versioned import VersionedTable
 
 # State that grows with the feed must not live on the executors' heaps, as it does by default.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which complete files appear, at any depth, and how many of them one batch takes.
+    """A folder in which complete files appear, at any depth, and how they are taken in.
 
-    Spark ignores a file whose modification time lies more than a week before that of the newest one it has seen.
+    A batch takes up to `files_per_batch` files and is shuffled into `partitions`, by default one per core. For a
+    stream with state, its first run fixes that number. Spark ignores a file whose modification time lies more than
+    a week before that of the newest one it has seen.
     """
 
     path: str
     files_per_batch: int = 1000
+    partitions: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
@@ -39,38 +46,23 @@ class Landing:
         """One row per new text file."""
         return self._reader(spark).text(self.path, wholetext=True)
 
-
-def catch_up(
-    stream: DataFrame, table: VersionedTable, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
-    """Let `on_batch` write everything that has landed since the last call to `table`, batch by batch, then stop.
-
-    The checkpoint lies inside the table's folder, so the two cannot get out of step. After a failure Spark hands
-    over the last batch again under the same number, which `on_batch` must bear. If nothing has ever landed, it gets
-    one empty batch, so that there is a table to read.
-    """
-    spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/_stream")
-    with _state_defaults(spark):
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not table.exists:
-        on_batch(spark.createDataFrame([], stream.schema), -1)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies its settings when it starts."""
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    settings = _STATE_SETTINGS | one_store_per_core
-    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in added.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    def catch_up(self, stream: DataFrame, table: VersionedTable, write: BatchWriter, mode: str = "append") -> None:
+        """Let `write` bring everything that has landed since the last call into `table`, batch by batch, then stop.
+
+        The checkpoint lies inside the table's folder, so the two cannot get out of step. After a failure Spark hands
+        over the last batch again under the same number, which `write` must bear. If nothing has ever landed, it gets
+        one empty batch, so that there is a table to read.
+        """
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(self.partitions or spark.sparkContext.defaultParallelism)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
+        # A stream copies the session's settings as it starts, so streams that share a session start in turn.
+        with _STARTING, session_settings(spark, settings):
+            query = writer.foreachBatch(write).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not table.exists:
+            write(spark.createDataFrame([], stream.schema), -1)

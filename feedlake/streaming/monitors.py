@@ -10,7 +10,7 @@ from feedlake.sources.keyed import KeyedTable
 from feedlake.sources.storage import cached
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.deliveries import delivery_schema
-from feedlake.streaming.landing import Landing, catch_up
+from feedlake.streaming.landing import Landing
 from feedlake.sync.changes import newest_deliveries
 
 COUNTED_FIELDS = ("classification", "status", "state", "product_type", "voluntary_mandated", CURSOR_FIELD)
@@ -35,7 +35,7 @@ def keep_current_counts(spark: SparkSession, landing: Landing, target: str) -> N
             versions.merge(replaced.select(KEY, "new.*"))
 
     keyed = landing.parquet(spark, delivery_schema(COUNTED_FIELDS)).where(F.col(KEY).isNotNull())
-    catch_up(keyed, counts, apply_batch)
+    landing.catch_up(keyed, counts, apply_batch)
 
 
 def _replacements(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def keep_weekly_deliveries(spark: SparkSession, landing: Landing, target: str) -
     shares = landing.parquet(spark, delivery_schema(WEEKLY_FIELDS)).select(
         "delivery_id",
         week_start(utc_day("received_at")).alias("week_start"),
-        *(condition.eqNullSafe(True).cast("long").alias(name) for name, condition in counted.items()),
+        *(F.when(condition, 1).otherwise(0).alias(name) for name, condition in counted.items()),
         reported.alias("latest_report"),
     )
 
@@ -88,7 +88,7 @@ def keep_weekly_deliveries(spark: SparkSession, landing: Landing, target: str) -
         totals = [*(F.sum(name).alias(name) for name in counted), F.max("latest_report").alias("latest_report")]
         weeks.replace(terms.groupBy("week_start").agg(*totals), {"batch": number})
 
-    catch_up(_first_sightings(shares), weeks, add_batch, output_mode="update")
+    landing.catch_up(_first_sightings(shares), weeks, add_batch, mode="update")
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.operators.frames import spread
 from feedlake.sources.pages import SOURCE_FORMATS, files_as_requests
 from feedlake.sources.storage import cached
 from feedlake.sources.tables import REQUEST_LOG_SCHEMA
-from feedlake.streaming.landing import Landing, catch_up
+from feedlake.streaming.landing import Landing
 from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.store import RecallStore
 
@@ -23,15 +22,15 @@ def sync_stream(spark: SparkSession, landing: Landing, target: str, source_forma
         raise ValueError(f"The source format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     store = RecallStore(spark, target)
 
-    def merge_batch(requests: DataFrame, number: int) -> None:
+    def merge_batch(flat: DataFrame, number: int) -> None:
         if number == store.state.last_stream_batch:
             return
         state = replace(store.state, last_stream_batch=number)
-        with cached(flatten_records(spread(requests))) as flat:
+        with cached(flat):
             load_records(store, flat, state.counted)
 
     if source_format == "json":
-        stream = files_as_requests(landing.whole_texts(spark))
+        requests = files_as_requests(landing.whole_texts(spark))
     else:
-        stream = landing.parquet(spark, REQUEST_LOG_SCHEMA)
-    catch_up(stream, store.recalls, merge_batch)
+        requests = landing.parquet(spark, REQUEST_LOG_SCHEMA)
+    landing.catch_up(flatten_records(requests), store.recalls, merge_batch)

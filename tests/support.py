@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -14,27 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators.joins import BROADCAST_BYTES_SETTING
 from feedlake.operators.slicing import MIN_SLICE_ROWS_SETTING
+from feedlake.session import session_settings
 from feedlake.sources import keyed
 
 # Columns of JSON text whose spelling is free.
 _FREE_JSON = ("record", "raw")
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def shrunken_limits(spark: SparkSession) -> Iterator[None]:
     """Shrink the size limits until a few hundred rows take the paths that are meant for huge, skewed tables."""

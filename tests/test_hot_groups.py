@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from feedlake.operators.joins import attach
 from feedlake.operators.ordered import OrderedGroups
 from feedlake.operators.pagination import PageRequest, paginate, take_pages
+from feedlake.session import session_settings
 from feedlake.sync.run_states import advance_states
 from tests.made_up import START, frame, record, request
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 ORDER = ["at", "label"]
 

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from feedlake.plans.catalog import named_jobs, result_sql
+from feedlake.session import session_settings
 from tests.made_up import write_awkward_tables, write_tables
-from tests.support import assert_same_table, run_sql, session_settings, shrunken_limits
+from tests.support import assert_same_table, run_sql, shrunken_limits
 
 JOBS = {name: job for name, job in named_jobs().items() if result_sql(job)}
 ORDERED = {"top_states", "recent_records", "recent_descriptions", "sample_rows"} | {

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from feedlake.plans.catalog import named_jobs
+from feedlake.session import session_settings
 from feedlake.sources.tables import load_table
 from feedlake.sync.changes import newest_deliveries
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture
