@@ -17,11 +17,13 @@ from feedlake.sources.pages import SOURCE_FORMATS
 from feedlake.sources.remote import RemoteFeed
 from feedlake.streaming.landing import Landing
 from feedlake.streaming.table_sync import sync_stream
+from feedlake.sync.changes import commit_changes
 from feedlake.sync.landed import sync
 from feedlake.sync.live import FeedUnavailable, sync_live
 from feedlake.sync.settings import DEFAULT_MAX_RECORDS, INCREMENTAL, MODES, SyncSettings
 from feedlake.sync.store import RecallStore, scan_table
 
+_CHANGE_LOGS = ("deliveries", "updates", "deletes")
 _REPORTS = {"overview": overview_report, "detail": detail_report}
 
 
@@ -63,6 +65,13 @@ def _stream(arguments: argparse.Namespace) -> None:
     _print_state(arguments)
 
 
+def _apply(arguments: argparse.Namespace) -> None:
+    """Apply deliveries, cell updates and deletes to the recall table, in time order."""
+    spark = get_session()
+    logs = {name: spark.read.parquet(path) for name in _CHANGE_LOGS if (path := getattr(arguments, name))}
+    commit_changes(RecallStore(spark, arguments.target), **logs)
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite the recall table as one Parquet folder and print its path."""
     table = RecallStore(get_session(), arguments.target).recalls
@@ -119,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
     stream = command("stream", _stream, source, target)
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
+    apply = command("apply", _apply, target)
+    for log in _CHANGE_LOGS:
+        apply.add_argument(f"--{log}", metavar="PARQUET")
     command("compact", _compact, target)
     report = command("report", _report, output)
     report.add_argument("report", choices=_REPORTS)

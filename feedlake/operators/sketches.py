@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import quoted, text_array
+from feedlake.functions.columns import quoted, sql_text
 from feedlake.functions.text import distinct_words
 from feedlake.operators.facets import facet_words
 from feedlake.operators.frames import text_cells
@@ -27,16 +27,18 @@ _OVERCOUNT_FACTOR = 3.5 * 0.75
 
 def approx_cardinality(rows: DataFrame, fields: Sequence[str], period: str) -> DataFrame:
     """Per field, for each value of the text column `period` and for OVERALL: `non_null` and `distinct_estimate`."""
-    # Hashed beforehand because the sketch ignores empty strings.
-    hashes = ", ".join(f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, fields))
-    sketches = (
-        rows.selectExpr(quoted(period), f"posexplode(array({hashes})) AS (field, hash)")
-        .groupBy(period, "field")
-        .agg(F.count("hash").alias("non_null"), F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch"))
-    )
+
+    def summary(field: str) -> str:
+        # Hashed beforehand because the sketch ignores empty strings.
+        value = quoted(field)
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
+        return f"struct({sql_text(field)} AS field_name, count({value}) AS non_null, {sketch} AS sketch)"
+
+    per_period = rows.groupBy(period).agg(F.expr(f"array({', '.join(map(summary, fields))})").alias("fields"))
     return (
-        sketches.withColumn(period, F.explode(F.array(period, F.lit(OVERALL))))
-        .groupBy(period, text_array(fields)[F.col("field")].alias("field_name"))
+        per_period.select(period, F.inline("fields"))
+        .withColumn(period, F.explode(F.array(period, F.lit(OVERALL))))
+        .groupBy(period, "field_name")
         .agg(
             F.sum("non_null").alias("non_null"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),

@@ -42,8 +42,8 @@ def _replacements(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The keys whose newest version has just arrived, with that version (`new`) and the one before (`old`), if any."""
     version = F.struct(*DELIVERY_ORDER, *DIMENSIONS)
     return (
-        known.select(KEY, version.alias("new"), version.alias("old"))
-        .unionByName(arrived.select(KEY, version.alias("new")), allowMissingColumns=True)
+        arrived.select(KEY, version.alias("new"))
+        .unionByName(known.select(KEY, version.alias("new"), version.alias("old")), allowMissingColumns=True)
         .groupBy(KEY)
         .agg(F.max("new").alias("new"), F.max("old").alias("old"))
         .where(~F.col("new").eqNullSafe(F.col("old")))

@@ -98,6 +98,7 @@ def commit_changes(
     if not logs:
         raise ValueError("Give deliveries, updates or deletes")
     store.rejected_operations().merge(union_widened(*(keyless_operations(log, kind) for kind, log in logs.items())))
+    store.start_empty()
     store.recalls.update(
         affected=union_widened(*(log.select(KEY) for log in logs.values())),
         change=lambda rows: apply_change_log(rows, deliveries, updates, deletes),

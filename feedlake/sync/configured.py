@@ -20,6 +20,7 @@ def run_configured(store: RecallStore, runs: DataFrame, requests: DataFrame) ->
     (`rows_won`) and those of them that the table lacked (`rows_added`). The runs bring their own cursors, so the
     store's date cursor stays as it is.
     """
+    store.start_empty()
     settings = run_settings(runs)
     accepted = settings.where(F.col("problem").isNull()).select("run_id", "since", "budget")
     with cached(flatten_records(attach(requests, accepted, ["run_id"]), F.col("since"))) as records:
@@ -28,8 +29,7 @@ def run_configured(store: RecallStore, runs: DataFrame, requests: DataFrame) ->
         # Responses that are no pages stay in, since the unreadable ones belong in the quarantine.
         records = records.where(F.col("taken") | F.col("records").isNull())
 
-        known_keys = (store.recalls.read() if store.recalls.exists else records.limit(0)).select(KEY)
-        won = materialize(_rows_won(records.where("loads"), known_keys))
+        won = materialize(_rows_won(records.where("loads"), store.recalls.read().select(KEY)))
         load_records(store, records, store.state.counted)
 
     read = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("loaded").alias("loaded"))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators.frames import literal_rows
 from feedlake.operators.merge import last_per_key
-from feedlake.recall import KEY, SYNCED_AT
+from feedlake.recall import DELETED, KEY, SYNCED_AT, TEXT_COLUMNS
 from feedlake.sources.keyed import KeyedTable
 from feedlake.sync.state import SyncState
 
@@ -44,6 +45,12 @@ class RecallStore:
         """Take over a flat table that earlier syncs left, along with their date cursor."""
         self.recalls.adopt(parquet_path, SyncState(last_sync_date=cursor).to_dict())
 
+    def start_empty(self) -> None:
+        """Give a target without a table an empty one with the documented columns."""
+        if not self.recalls.exists:
+            texts = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
+            self.recalls.replace(literal_rows(self.spark, [], f"{texts}, {SYNCED_AT} timestamp, {DELETED} boolean"))
+
     def quarantine(self) -> KeyedTable:
         """Unreadable pages and unloadable records, each once however often it was met."""
         return self._set_aside("quarantine", ["fetch_id", "position"])

@@ -6,7 +6,8 @@ import pytest
 
 from feedlake.cli import main
 from feedlake.plans.catalog import named_jobs
-from tests.made_up import record, request, stored, write_tables
+from feedlake.sync.store import scan_table
+from tests.made_up import at, delivery, record, request, stored, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,6 +28,15 @@ def test_adopt_sync_compact_and_report(spark, tmp_path, capsys):
     assert "Acme" in capsys.readouterr().out
 
 
+def test_changes_apply_to_a_new_target(spark, tmp_path):
+    deletes = [{"delete_id": 1, "issued_at": at(9), "recall_number": "A"}]
+    data = write_tables(tmp_path / "data", recall_feed=[delivery(1, "A"), delivery(2, "B")], recall_deletes=deletes)
+    logs = ["--deliveries", f"{data}/recall_feed.parquet", "--deletes", f"{data}/recall_deletes.parquet"]
+    main(["apply", "--target", str(tmp_path / "target"), *logs])
+    flags = scan_table(spark, str(tmp_path / "target")).select("recall_number", "_deleted")
+    assert dict(flags.collect()) == {"A": True, "B": False}
+
+
 def test_a_named_job_writes_its_result(spark, tmp_path):
     data = write_tables(tmp_path / "data", recalls=[stored("A", state="NC")])
     main(["run", "top_states", "--data", str(data), "--output", str(tmp_path / "out")])
