@@ -61,7 +61,8 @@ def _sync_live(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Merge the page files that have landed since the last call."""
-    sync_stream(get_session(), Landing(arguments.source, arguments.files_per_batch), arguments.target, arguments.format)
+    landing = Landing(arguments.source, arguments.files_per_batch, poll_seconds=arguments.poll_seconds)
+    sync_stream(get_session(), landing, arguments.target, arguments.format)
     _print_state(arguments)
 
 
@@ -128,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
     stream = command("stream", _stream, source, target)
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
+    stream.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
     apply = command("apply", _apply, target)
     for log in _CHANGE_LOGS:
         apply.add_argument(f"--{log}", metavar="PARQUET")

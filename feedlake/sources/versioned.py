@@ -22,7 +22,10 @@ from feedlake.sources.storage import Folder
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder or file that never changes. One that `overrides` hides earlier parts' rows of its keys."""
+    """A Parquet folder or file that never changes. One that `overrides` hides earlier parts' rows of its keys.
+
+    The `path` of a table's own part is relative, so that the table can be moved.
+    """
 
     path: str
     schema: dict
@@ -79,7 +82,7 @@ class VersionedTable:
 
     def folders(self) -> list[str]:
         """Where this version's rows lie. Other folders under `data/` belong to earlier versions or failed writes."""
-        return [part.path for part in self.version.parts]
+        return [self._address(part) for part in self.version.parts]
 
     def column_types(self) -> dict[str, str]:
         """The columns of this version with their types; none before the first commit."""
@@ -89,7 +92,8 @@ class VersionedTable:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         if self.exists:
             raise FileExistsError(f"There is a table at {self.path} already")
-        self._commit([self._part(parquet_path, self.spark.read.parquet(parquet_path).schema)], state)
+        files, schema = Folder(self.spark, parquet_path), self.spark.read.parquet(parquet_path).schema
+        self._commit([Part(files.address, schema.jsonValue(), files.total_bytes())], state)
 
     def replace(self, rows: DataFrame, state: Mapping[str, object] | None = None) -> None:
         """Make `rows`, which may be computed from this table, its next version."""
@@ -103,17 +107,16 @@ class VersionedTable:
         (part,) = parts
         return self._scan(part)
 
+    def _address(self, part: Part) -> str:
+        return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
+
     def _scan(self, part: Part) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(part.schema)).parquet(part.path)
+        return self.spark.read.schema(StructType.fromJson(part.schema)).parquet(self._address(part))
 
     def _write(self, rows: DataFrame) -> Part:
-        path = f"{self.path}/data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._part(path, rows.schema)
-
-    def _part(self, path: str, schema: StructType) -> Part:
-        folder = Folder(self.spark, path)
-        return Part(folder.address, schema.jsonValue(), folder.total_bytes())
+        name = f"data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{name}")
+        return Part(name, rows.schema.jsonValue(), Folder(self.spark, f"{self.path}/{name}").total_bytes())
 
     def _commit(self, parts: Sequence[Part], state: Mapping[str, object] | None) -> None:
         version = Version(self.version.number + 1, tuple(parts), self.version.state if state is None else state)

@@ -27,13 +27,15 @@ class Landing:
     """A folder in which complete files appear, at any depth, and how they are taken in.
 
     A batch takes up to `files_per_batch` files and is shuffled into `partitions`, by default one per core. For a
-    stream with state, its first run fixes that number. Spark ignores a file whose modification time lies more than
-    a week before that of the newest one it has seen.
+    stream with state, its first run fixes that number. With `poll_seconds`, a job does not stop when it has caught
+    up but keeps looking for new files. Spark ignores a file whose modification time lies more than a week before
+    that of the newest one it has seen.
     """
 
     path: str
     files_per_batch: int = 1000
     partitions: int | None = None
+    poll_seconds: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
@@ -47,7 +49,7 @@ class Landing:
         return self._reader(spark).text(self.path, wholetext=True)
 
     def catch_up(self, stream: DataFrame, table: VersionedTable, write: BatchWriter, mode: str = "append") -> None:
-        """Let `write` bring everything that has landed since the last call into `table`, batch by batch, then stop.
+        """Let `write` bring everything that has landed since the last call into `table`, batch by batch.
 
         The checkpoint lies inside the table's folder, so the two cannot get out of step. After a failure Spark hands
         over the last batch again under the same number, which `write` must bear. If nothing has ever landed, it gets
@@ -56,10 +58,11 @@ class Landing:
         spark = stream.sparkSession
         settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
         settings["spark.sql.shuffle.partitions"] = str(self.partitions or spark.sparkContext.defaultParallelism)
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
         # A stream copies the session's settings as it starts, so streams that share a session start in turn.
         with _STARTING, session_settings(spark, settings):
-            query = writer.foreachBatch(write).trigger(availableNow=True).start()
+            query = writer.foreachBatch(write).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

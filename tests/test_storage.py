@@ -39,6 +39,12 @@ def test_a_reopened_table_is_at_its_last_commit(spark, tmp_path):
     assert reopened.read().count() == 3
 
 
+def test_a_table_can_be_moved(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path / "here")).replace(spark.range(3))
+    (tmp_path / "here").rename(tmp_path / "over there")
+    assert VersionedTable(spark, str(tmp_path / "over there")).read().count() == 3
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(3), {"step": 1})

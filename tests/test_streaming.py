@@ -1,7 +1,10 @@
 """Streams with late rows, repeats across batches, restarts and failures in mid-batch."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -28,7 +31,8 @@ def landing(tmp_path) -> Landing:
 def land(tmp_path, landing):
     def write(table: str, *rows: dict) -> None:
         folder = tmp_path / "landing"
-        write_file(folder / f"{len(list(folder.iterdir()))}.parquet", table, rows)
+        write_file(tmp_path / "arriving.parquet", table, rows)
+        (tmp_path / "arriving.parquet").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return write
 
@@ -74,6 +78,26 @@ def test_pages_may_stream_in_as_json_files(spark, landing, target, tmp_path):
     assert RecallStore(spark, target).recalls.read().count() == 2
 
 
+def test_a_polling_stream_takes_files_as_they_land(spark, landing, land, target):
+    def wait_for(deliveries: int) -> None:
+        deadline = time.monotonic() + 120
+        while not ((weeks := VersionedTable(spark, target)).exists and weeks.read().first().deliveries == deliveries):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(monitors.keep_weekly_deliveries, spark, replace(landing, poll_seconds=1), target)
+        try:
+            for number in (1, 2):
+                land("recall_feed", delivery(number, "A"))
+                wait_for(number)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()
+
+
 def test_counts_move_with_newer_versions_only(spark, landing, land, target, monkeypatch):
     def counts() -> dict:
         return {row.value: row.recalls for row in VersionedTable(spark, target).read().collect()}
