@@ -29,12 +29,13 @@ def approx_cardinality(rows: DataFrame, fields: Sequence[str], period: str) -> D
     """Per field, for each value of the text column `period` and for OVERALL: `non_null` and `distinct_estimate`."""
 
     def summary(field: str) -> str:
-        # Hashed beforehand because the sketch ignores empty strings.
-        value = quoted(field)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
-        return f"struct({sql_text(field)} AS field_name, count({value}) AS non_null, {sketch} AS sketch)"
+        sketch = f"hll_sketch_agg({quoted(field)}, {_REGISTER_BITS})"
+        return f"struct({sql_text(field)} AS field_name, count({quoted(field)}) AS non_null, {sketch} AS sketch)"
 
-    per_period = rows.groupBy(period).agg(F.expr(f"array({', '.join(map(summary, fields))})").alias("fields"))
+    # Hashed beforehand because the sketch ignores empty strings.
+    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, fields))
+    hashed = rows.selectExpr(quoted(period), *hashes)
+    per_period = hashed.groupBy(period).agg(F.expr(f"array({', '.join(map(summary, fields))})").alias("fields"))
     return (
         per_period.select(period, F.inline("fields"))
         .withColumn(period, F.explode(F.array(period, F.lit(OVERALL))))

@@ -74,8 +74,8 @@ class RemoteFeed:
     def __post_init__(self) -> None:
         if not self.api_key:
             raise ValueError("The remote feed needs an api_key")
-        if not self.url.startswith("https://"):
-            raise ValueError("The key may only be sent to an https:// address")
+        if not self.url.startswith("https://") or "?" in self.url:
+            raise ValueError("The feed's url must start with https:// and have no query")
         if not 1 <= self.connections <= self.requests_per_minute:
             raise ValueError("connections must lie between 1 and requests_per_minute")
 

@@ -17,6 +17,8 @@ from feedlake.sync.store import RecallStore
 
 # A failure costs at most this many pages, four minutes of the quota.
 PAGES_PER_CHECKPOINT = 960
+# A full page is about a megabyte. Small files bound a reader's memory and let more tasks decode than have fetched.
+_RESPONSES_PER_FILE = 16
 
 
 class FeedUnavailable(RuntimeError):
@@ -41,8 +43,8 @@ def sync_live(
 ) -> SyncState:
     """Fetch pages from the saved offset until the feed or the budget ends, and merge them into `target`.
 
-    The feed applies the date filter. Responses first land under `target`/landed as a request log, so no page is
-    fetched twice because of Spark's retries, and the request audits can be run on them.
+    The feed applies the date filter. Responses first land under `target`/landed as a request log, so that a
+    retry of any later step asks the feed for nothing, and the request audits can be run on them.
     """
     store = RecallStore(spark, target)
     limit = min(settings.page_limit, MAX_PAGE_LIMIT)
@@ -64,7 +66,7 @@ def sync_live(
 
 def _land(requests: DataFrame, store: RecallStore) -> DataFrame:
     path = f"{store.path}/landed/fetch={uuid.uuid4().hex}"
-    requests.write.parquet(path)
+    requests.write.option("maxRecordsPerFile", _RESPONSES_PER_FILE).parquet(path)
     return store.spark.read.schema(requests.schema).parquet(path)
 
 

@@ -52,7 +52,9 @@ def keys(spark, target: Path) -> str:
     return "".join(sorted(row.recall_number for row in scan_table(spark, str(target)).collect()))
 
 
-@pytest.mark.parametrize(("url", "key"), [(URL, ""), (URL, None), ("http://feed.invalid", API_KEY)])
+@pytest.mark.parametrize(
+    ("url", "key"), [(URL, ""), (URL, None), ("http://feed.invalid", API_KEY), (f"{URL}?limit=5", API_KEY)]
+)
 def test_a_key_and_a_secure_address_are_required(url, key):
     with pytest.raises(ValueError):
         RemoteFeed(url, key)
