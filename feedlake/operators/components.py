@@ -8,14 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import attach
+from feedlake.operators.joins import salted_join
+from feedlake.session import shuffle_partitions
 from feedlake.sources.storage import materialize
 
 EDGES_PER_TASK = 1_000_000
-_EDGE_SCHEMA = "node string, parent string"
 # Members sort before links, so the smallest node of a component is always a member.
 _MEMBER, _LINK = "a", "b"
 
@@ -50,9 +50,9 @@ def _collapse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _join_parents(edges: DataFrame, edge_count: int) -> DataFrame:
     """Bring each node's edges together and connect its parents with each other."""
     tasks = math.ceil(edge_count / EDGES_PER_TASK)
-    enough = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= tasks
+    enough = shuffle_partitions(edges.sparkSession) >= tasks
     by_node = edges.repartition("node") if enough else edges.repartition(tasks, "node")
-    return by_node.mapInArrow(_collapse_partition, _EDGE_SCHEMA)
+    return by_node.mapInArrow(_collapse_partition, edges.schema)
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -62,24 +62,33 @@ def _is_settled(edges: DataFrame) -> bool:
     return nodes.agg(F.coalesce(F.max("roles"), F.lit(1))).first()[0] == 1
 
 
-def smallest_connected(memberships: DataFrame, member: str, link: str) -> DataFrame:
-    """Map each member to the smallest member (`root`) that it is connected with. Roots themselves get no row.
+def connected_roots(edges: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Point each `node` at the smallest node (`parent`) that edges connect it with. Roots themselves get no row.
 
-    Both columns are strings; a null link connects nothing. Edges always point from a node to a smaller parent. Each
-    pass first joins the parents of every node and then moves every edge up to its parent's parent, as in
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so long chains take few passes. Tasks also
-    collapse whatever they hold, which leaves a hub one edge per task and never adds edges.
+    `edges` has the non-null columns `node` and `parent` of one type, and is read twice. Nodes that are nobody's parent
+    can be left out by `wanted`. Each pass first joins the parents of every node and then moves every edge up to its
+    parent's parent, as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so long chains take
+    few passes. Tasks also collapse whatever they hold, which leaves a hub one edge per task and never adds edges.
     """
-    edges = memberships.select(
-        F.concat(F.lit(_LINK), link).alias("node"), F.concat(F.lit(_MEMBER), member).alias("parent")
-    ).dropna()
+    edges = edges.select("node", "parent")
     edge_count = edges.count()
-    # Once the members of a link are joined, the link has done its work.
-    edges = _join_parents(edges.mapInArrow(_collapse_batches, _EDGE_SCHEMA), edge_count)
-    edges = materialize(edges.where(F.col("node").startswith(_MEMBER)))
+    edges = _join_parents(edges.mapInArrow(_collapse_batches, edges.schema), edge_count)
+    edges = materialize(edges if wanted is None else edges.where(wanted))
     while not _is_settled(edges):
         above = edges.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-        lifted = attach(edges, above, ["parent"], "left")
+        lifted = salted_join(edges, above, ["parent"], spread_by="node", how="left")
         lifted = lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
         edges = materialize(_join_parents(lifted, edge_count))
-    return edges.select(F.substr("node", F.lit(2)).alias(member), F.substr("parent", F.lit(2)).alias("root"))
+    return edges
+
+
+def smallest_connected(memberships: DataFrame, member: str, link: str) -> DataFrame:
+    """Map each member to the smallest member (`root`) that it is connected with. Roots themselves get no row.
+
+    Both columns are strings; a null link connects nothing.
+    """
+    edges = memberships.select(
+        F.concat(F.lit(_LINK), link).alias("node"), F.concat(F.lit(_MEMBER), member).alias("parent")
+    ).dropna()
+    roots = connected_roots(edges, wanted=F.col("node").startswith(_MEMBER))
+    return roots.select(F.substr("node", F.lit(2)).alias(member), F.substr("parent", F.lit(2)).alias("root"))

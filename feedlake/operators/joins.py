@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.slicing import frequent_values
+from feedlake.session import shuffle_partitions
 from feedlake.sources.storage import materialize
 
 BROADCAST_BYTES_SETTING = "spark.feedlake.broadcastBytes"
@@ -47,3 +48,21 @@ def attach(
     is_hot = key_hash.isin(frequent)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return hot.unionByName(facts.where(~is_hot).join(lookup, keys, how))
+
+
+def salt_of(rows: DataFrame, spread_by: str) -> Column:
+    """A repeatable number that deals the rows of one key out over as many groups as there are shuffle partitions."""
+    return F.pmod(F.hash(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join facts to a lookup that has few rows per key, with nothing broadcast. `how` is 'inner' or 'left'.
+
+    The facts of a key are salted by their column `spread_by`, and a lookup row is copied only for the salts that its
+    facts have. The facts are read twice.
+    """
+    salted = facts.withColumn("_salt", salt_of(facts, spread_by))
+    copies = lookup.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +33,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffles behind a checkpoint again, so Spark is told to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return rows.select("*").checkpoint()
 
 
 @contextmanager
