@@ -100,13 +100,14 @@ def _entries(cell: Column) -> Column:
 
 
 def _last_of_each_name(entries: Column) -> Column:
-    def without_shadowed(names_from_end: Column) -> Column:
-        count = F.size(entries)
-        return F.filter(entries, lambda entry, index: F.array_position(names_from_end, entry["key"]) == count - index)
+    def without_shadowed(by_name: Column) -> Column:
+        last = F.filter(by_name, lambda entry, i: ~entry["key"].eqNullSafe(F.get(by_name, i + 1)["key"]))
+        return F.transform(F.sort_array(last["index"]), lambda index: entries[index])
 
     names = entries["key"]
+    numbered = F.transform(names, lambda name, index: F.struct(name.alias("key"), index.alias("index")))
     return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(
-        bind(F.reverse(names), without_shadowed)
+        bind(F.sort_array(numbered), without_shadowed)
     )
 
 
@@ -123,12 +124,23 @@ def flat_entries(cell: Column, separator: str = "_") -> Column:
         value = entry["value"]
         return F.when(value.startswith('{"'), F.transform(_entries(value), under_parent)).otherwise(F.array(entry))
 
-    def lift_one_level(entries: Column, _: Column) -> Column:
-        nested = F.exists(entries["value"], lambda value: value.startswith('{"'))
-        return F.when(nested, F.flatten(F.transform(entries, lifted))).otherwise(entries)
+    def progress(entries: Column) -> Column:
+        is_nested = F.exists(entries["value"], lambda value: value.startswith('{"'))
+        return F.struct(entries.alias("entries"), is_nested.alias("is_nested"))
 
-    # A record is no deeper than it has members that open a non-empty object. Most have none.
+    def lift_one_level(state: Column, _: Column) -> Column:
+        next_level = bind(F.flatten(F.transform(state["entries"], lifted)), progress)
+        return F.when(state["is_nested"], next_level).otherwise(state)
+
+    def lift_levels(state: Column, levels: Column) -> Column:
+        deeper = F.aggregate(F.array_repeat(F.lit(0), levels), state, lift_one_level)
+        return F.when(state["is_nested"], deeper).otherwise(state)
+
+    # A record is no deeper than it has members that open a non-empty object, but may be far less deep. Even an idle
+    # step copies all entries, so levels are lifted in runs of 1, 2, 4 and so on, and needless runs are skipped whole.
     opening = '":{"'
-    levels = (F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(opening)))) / len(opening)
-    leaves = F.aggregate(F.array_repeat(F.lit(0), levels.cast("int")), _entries(cell), lift_one_level)
+    openings = (F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(opening)))) / len(opening)
+    runs = F.array_repeat(F.lit(2), F.ceil(F.log2(openings + 1)).cast("int"))
+    runs = F.transform(runs, lambda two, run: F.pow(two, run).cast("int"))
+    leaves = F.aggregate(runs, bind(_entries(cell), progress), lift_levels)["entries"]
     return bind(F.filter(leaves, lambda entry: ~entry["value"].eqNullSafe("{}")), _last_of_each_name)

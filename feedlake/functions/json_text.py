@@ -16,20 +16,21 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The value of a text that is, as a whole, one valid JSON value of `data_type`; otherwise null.
 
     `from_json` alone ignores whatever follows the first value and salvages parts of broken text. So the text is
-    read as the first member of a wrapper, and counts only if the reader arrives cleanly at the second.
+    read as the first member of a wrapper, and counts only if the reader arrives cleanly at the second. That member is
+    named by the text's digest, which no text can contain in order to close the wrapper early.
     """
-    wrapped = F.concat(F.lit('{"wrapper":{"~value":'), as_column(text), F.lit(',"~end":null}}'))
-    parsed = F.from_json(
-        wrapped,
-        f"wrapper map<string, {data_type}>, broken string",
-        {**READER_OPTIONS, "columnNameOfCorruptRecord": "broken"},
-    )
-
-    def checked(result: Column) -> Column:
-        whole = F.map_keys(result["wrapper"]) == F.expr("array('~value', '~end')")
-        return F.when(result["broken"].isNull() & whole, result["wrapper"]["~value"])
-
-    return bind(parsed, checked)
+
+    def read(own_text: Column, end: Column) -> Column:
+        wrapped = F.concat(F.lit('{"wrapper":{"value":'), own_text, F.lit(',"'), end, F.lit('":null}}'))
+        options = {**READER_OPTIONS, "columnNameOfCorruptRecord": "broken"}
+
+        def checked(result: Column) -> Column:
+            whole = F.map_keys(result["wrapper"]) == F.array(F.lit("value"), end)
+            return F.when(result["broken"].isNull() & whole, result["wrapper"]["value"])
+
+        return bind(F.from_json(wrapped, f"wrapper map<string, {data_type}>, broken string", options), checked)
+
+    return bind(as_column(text), lambda own_text: bind(F.sha1(own_text), lambda end: read(own_text, end)))
 
 
 def escape_non_ascii(json_text: Column) -> Column:

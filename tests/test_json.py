@@ -1,6 +1,7 @@
 """JSON handling against Python's parser. The broken texts here are made up for the tests."""
 
 import json
+import time
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -131,6 +132,7 @@ def test_only_strictly_valid_objects_are_answers(spark):
     invalid = [
         *("", " ", "null", "[]", '"{}"', '""', "7", "{", "\ufeff{}"),
         *("{} x", "{}{}", "{},{}", '{},"a":{}', "{}}", '{}},"a":{"b":{}', '{"results": []}]'),
+        *('{"results":[{"recall_number":"X"}]},"~end":null}} <html>', '{},"end":null}}', '{},"value":null}}'),
         *("{'a': 1}", "{a: 1}", "{1: 2}", "{true: 2}", '{"a": 1,}', '{"results": [1,]}', '{"a": /* c */ 1}'),
         *('{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": -}', '{"a": truex}', '{"a": 1 2}'),
         *('{"a": "line\nbreak"}', r'{"a": "\x"}', r'{"a": "x \1}', '{"results": [{"a": [}]}'),
@@ -145,6 +147,23 @@ def test_only_strictly_valid_objects_are_answers(spark):
     assert bodies(split_records(requests).where("reason = 'unreadable_page'")) == set(invalid)
 
 
+def test_a_text_cannot_close_the_wrapper_that_it_is_read_in(spark):
+    texts = spark.createDataFrame([('[1],"~end":null}} junk',), ("[1]}}",), ("[1]",)], "text string")
+    assert [row[0] for row in texts.select(parse_json("text", "array<int>")).collect()] == [None, None, [1]]
+
+
+def test_flattening_takes_time_in_proportion_to_sibling_objects(spark):
+    def seconds(records: int, siblings: int) -> float:
+        wide = {f"o{number}": {"x": number} for number in range(siblings)} | {"o0_x": "clash"}
+        cells = record_cells(frame(spark, "feed_pages", [request(1, [wide] * records)]))
+        started = time.perf_counter()
+        assert cells.count() == records * siblings
+        return time.perf_counter() - started
+
+    # The same number of objects either way. Work that grew with the square of a record would take 16 times as long.
+    assert seconds(16, 1000) * 4 > seconds(1, 16_000)
+
+
 def test_summaries_and_loads_agree_on_what_a_record_is(spark):
     elements = [
         '{"recall_number": "A", "report_date": "20240101"}',
@@ -163,8 +182,8 @@ def test_summaries_and_loads_agree_on_what_a_record_is(spark):
         (["A", "[B"], "2024-01-01"),
         (["A", "[B", "C"], "2024-01-01"),
     ]
-    loaded = split_records(requests).dropna(subset="recall_number").orderBy("fetch_id", "position").collect()
-    assert [row.recall_number for row in loaded] == ["A", "[B", "A", "[B", "C"]
+    loaded = split_records(requests).where("loads").orderBy("fetch_id", "position").collect()
+    assert [row.record_key for row in loaded] == ["A", "[B", "A", "[B", "C"]
 
 
 def test_structs_flatten_to_columns(spark):
