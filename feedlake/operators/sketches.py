@@ -3,22 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import quoted, sql_text
 from feedlake.functions.text import distinct_words
-from feedlake.operators.facets import facet_words
 from feedlake.operators.frames import text_cells
-from feedlake.operators.joins import attach
 from feedlake.sources.storage import materialize
 
 OVERALL = "all"
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# The least and the most words that a frequent-items sketch is asked to track. Spark allows no more.
-MIN_TRACKED_WORDS = 50_000
-MAX_TRACKED_WORDS = 1_000_000
+# A frequent-items sketch is sized for this many words per cell. Spark lets one track at most a million.
+WORDS_PER_CELL = 32
+_MAX_TRACKED_WORDS = 1_000_000
 # These sketches are large, so the tasks' sketches are merged in two steps.
 SKETCHES_PER_MERGE = 1000
 # A sketch that tracks m items overcounts by at most this many times the stream's length over m.
@@ -53,44 +51,44 @@ def approx_frequent_words(
     """The words in at least `share` of a field's `total_rows` non-null cells, each with an `estimate` of its rows.
 
     No such word is missed, and an estimate is too high by at most `error` times `total_rows`. That bound depends on
-    the words per cell, so it is checked after the scan, and wordy fields are scanned again with a larger sketch.
+    the words per cell that a sketch receives. It is checked after the scan, and words are hashed over more sketches
+    until it holds.
     """
-    if not 0 < 2 * error < share <= 1:
-        raise ValueError("The error must be positive and less than half the share")
-    sketched = _sketch_words(rows, fields, MIN_TRACKED_WORDS, share)
-    words_per_cell = sketched.agg(F.max(F.col("total_words") / F.col("total_rows"))).first()[0] or 0
-    needed = math.ceil(_OVERCOUNT_FACTOR * words_per_cell / error)
-    if needed > MAX_TRACKED_WORDS:
-        return _count_frequent_words(rows, fields, sketched.select("field_name", "total_rows"), share)
-    if needed > MIN_TRACKED_WORDS:
-        sketched = _sketch_words(rows, fields, needed, share)
-    return sketched.select("field_name", F.inline("frequent").alias("term", "estimate"), "total_rows").dropna()
-
-
-def _sketch_words(rows: DataFrame, fields: Sequence[str], tracked: int, share: float) -> DataFrame:
+    tracked = math.ceil(_OVERCOUNT_FACTOR * WORDS_PER_CELL / error) if error > 0 else math.inf
+    if tracked > _MAX_TRACKED_WORDS or not 2 * error < share <= 1:
+        least = _OVERCOUNT_FACTOR * WORDS_PER_CELL / _MAX_TRACKED_WORDS
+        raise ValueError(f"The error must be at least {least} and less than half the share")
+    sketches = 1
+    while True:
+        sketched = _sketch_words(rows, fields, tracked, sketches, share)
+        fullest = sketched.agg(F.max(F.col("words") / F.col("total_rows"))).first()[0] or 0
+        if fullest <= WORDS_PER_CELL:
+            return sketched.select("field_name", F.inline("frequent").alias("term", "estimate"), "total_rows").dropna()
+        sketches *= math.ceil(2 * fullest / WORDS_PER_CELL)
+
+
+def _sketch_words(rows: DataFrame, fields: Sequence[str], tracked: int, sketches: int, share: float) -> DataFrame:
+    """One row per field and sketch: the `words` that it received, the `frequent` ones, and the field's `total_rows`."""
     terms = text_cells(rows, fields).select(
         F.col("column_name").alias("field_name"), F.posexplode_outer(distinct_words("value")).alias("place", "term")
     )
-    terms = terms.withColumn("task_group", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-    partial = terms.groupBy("field_name", "task_group").agg(
+    task_group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    terms = terms.withColumns({"shard": F.pmod(F.hash("term"), F.lit(sketches)), "task_group": task_group})
+    partial = terms.groupBy("field_name", "shard", "task_group").agg(
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("cells"),
         F.count("term").alias("words"),
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
     )
-    sketched = partial.groupBy("field_name").agg(
-        F.sum("cells").alias("total_rows"),
-        F.sum("words").alias("total_words"),
+    sketched = partial.groupBy("field_name", "shard").agg(
+        F.sum("cells").alias("cells"),
+        F.sum("words").alias("words"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})").alias("frequent"),
     )
+    sketched = sketched.withColumn("total_rows", F.sum("cells").over(Window.partitionBy("field_name")))
     frequent = F.filter("frequent", lambda word: word["count"] / F.col("total_rows") >= share)
     return materialize(sketched.withColumn("frequent", frequent))
 
 
-def _count_frequent_words(rows: DataFrame, fields: Sequence[str], totals: DataFrame, share: float) -> DataFrame:
-    counts = attach(facet_words(rows, fields), totals, ["field_name"])
-    return counts.where(F.col("count") / F.col("total_rows") >= share).withColumnRenamed("count", "estimate")
-
-
 def approx_percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
     """Per group and `percent`: the exact `count` and one of the group's values, off by about 0.1% of the ranks."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy=1000)

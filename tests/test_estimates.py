@@ -71,10 +71,9 @@ def test_frequent_words_are_within_their_bounds(spark, data_dir):
             assert abs(row.estimate - counts[row.term]) <= 0.002 * len(cells)
 
 
-@pytest.mark.parametrize("largest_sketch", [1_000_000, 100])
-def test_wordy_cells_keep_the_bounds(spark, monkeypatch, largest_sketch):
-    monkeypatch.setattr(sketches, "MIN_TRACKED_WORDS", 50)
-    monkeypatch.setattr(sketches, "MAX_TRACKED_WORDS", largest_sketch)
+@pytest.mark.parametrize("words_per_cell", [100, 32, 2])
+def test_wordy_cells_keep_the_bounds(spark, monkeypatch, words_per_cell):
+    monkeypatch.setattr(sketches, "WORDS_PER_CELL", words_per_cell)
     monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     noise = "array_join(transform(sequence(1, 60), n -> concat('w', id, 'x', n)), ' ')"
     cells = spark.range(3000).selectExpr(
