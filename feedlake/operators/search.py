@@ -1,25 +1,26 @@
-"""Searching text columns: single conditions, and whole tables of saved searches in one scan."""
+"""Searching text columns: single conditions, and whole tables of saved searches at once."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import as_column, quoted, sql_text, string_columns, text_array
+from feedlake.functions.columns import as_column, bind, quoted, string_columns, text_array
 from feedlake.functions.dates import compact_date, compact_text
 from feedlake.functions.text import distinct_words, padded_form, words
 from feedlake.operators.facets import rank_by_count
 from feedlake.operators.frames import text_cells
-from feedlake.operators.joins import broadcast_limit, total_bytes
-from feedlake.operators.ordered import OrderedGroups
+from feedlake.operators.joins import attach, broadcast_limit, salted_join, total_bytes
 from feedlake.operators.pagination import granted_limit, granted_skip
+from feedlake.operators.slicing import SLICE, Cuts
 from feedlake.sources.storage import materialize
 
-# A range is looked up by at most this many of the characters that both its ends start with.
-_RANGE_ANCHOR_LENGTH = 6
+# Ranges are looked up by this many leading bytes. A cell that shares them all with an end is compared with it in full.
+_RANGE_BYTES = 32
+_HEX_DIGITS = "0123456789ABCDEF"
+# The codes of open ends, which sort before and after every other.
+_LOWEST, _HIGHEST = "", "G"
 
 
 def in_range(value: Column, low: object = None, high: object = None) -> Column:
@@ -33,120 +34,178 @@ def in_date_range(text: Column, low: date | None = None, high: date | None = Non
     return in_range(text, low and compact_text(low), high and compact_text(high)) & compact_date(text).isNotNull()
 
 
-def _common_start(low: Column, high: Column) -> Column:
-    starts = (
-        F.when(low.substr(1, length) == high.substr(1, length), low.substr(1, length))
-        for length in range(_RANGE_ANCHOR_LENGTH, 0, -1)
-    )
-    return F.coalesce(*starts, F.lit(""))
+def _code(text: Column) -> Column:
+    """A text's leading bytes in hexadecimal, padded with zeros. Codes sort as their texts do."""
+    return F.rpad(F.hex(text.cast("binary").substr(1, _RANGE_BYTES)), 2 * _RANGE_BYTES, "0")
+
+
+def _range_anchors(low_value: Column, high_value: Column) -> Column:
+    """Starts of codes that cut a range into disjoint intervals, so that each value within has exactly one of them.
+
+    They are the branches that leave the two ends' paths towards each other, and at last the ends themselves.
+    """
+    low, high = F.coalesce(_code(low_value), F.lit(_LOWEST)), F.coalesce(_code(high_value), F.lit(_HIGHEST))
+    longest = F.greatest(F.octet_length(low_value), F.octet_length(high_value), F.lit(0))
+    deepest = 2 * F.least(longest + 1, F.lit(_RANGE_BYTES))
+
+    def branches(depth: Column) -> Column:
+        first, last = F.left(low, depth), F.left(high, depth)
+        parents = F.filter(F.array(low, high), lambda end: F.length(F.left(end, depth - 1)) == depth - 1)
+        children = F.transform(
+            F.array_distinct(F.transform(parents, lambda end: F.left(end, depth - 1))),
+            lambda parent: F.transform(text_array(_HEX_DIGITS), lambda digit: F.concat(parent, digit)),
+        )
+        return F.filter(
+            F.flatten(children),
+            lambda child: child.between(first, last) & ((depth == deepest) | ~child.isin(first, last)),
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), deepest), branches))
 
 
 class SavedSearches:
     """A table of searches (`request_id`, `kind`, `field_name`, `term`, `low_value`, `high_value`), ready to run.
 
-    Rows are not compared with every search. Each search has an *anchor* that any matching cell must offer: the
-    whole value for kind 'exact', the phrase's longest word for 'match', the common start of both ends for 'range'.
-    Cells are joined to searches on anchors, and only those pairs are tested in full. Searches of other kinds, of
+    Rows are not compared with every search. Each search has *anchors*, of which any matching cell offers exactly one:
+    the whole value for kind 'exact', the phrase's longest word for 'match', and the intervals that a 'range' is cut
+    into. Cells are joined to searches on anchors, and only those pairs are tested in full. Searches of other kinds, of
     unknown fields or without a usable term match nothing.
     """
 
     def __init__(self, requests: DataFrame, fields: Sequence[str]) -> None:
         kind, term_words = F.col("kind"), words("term")
         longest_word = F.array_max(F.transform(term_words, lambda word: F.struct(F.length(word), word.alias("word"))))
-        anchor = (
-            F.when(kind == "exact", F.col("term"))
-            .when(kind == "match", longest_word["word"])
-            .when(kind == "range", _common_start(F.col("low_value"), F.col("high_value")))
+        anchors = (
+            F.when(kind == "exact", F.array("term"))
+            .when(kind == "match", F.array(longest_word["word"]))
+            .when(kind == "range", _range_anchors(F.col("low_value"), F.col("high_value")))
         )
+        phrase = F.when((kind == "match") & (F.size(term_words) > 1), padded_form("term"))
+        known = requests.where(F.array_contains(text_array(fields), F.col("field_name"))).withColumn("phrase", phrase)
         self._request_columns = requests.columns
-        self._searches = requests.withColumns(
-            {"anchor": anchor, "phrase": F.when((kind == "match") & (F.size(term_words) > 1), padded_form("term"))}
-        ).where(F.col("anchor").isNotNull() & F.array_contains(text_array(fields), F.col("field_name")))
+        self._searches = materialize(known.withColumn("anchor", F.explode(anchors)).dropna(subset="anchor"))
 
         # What cells have to offer is bounded by the table's width, not by the number of searches.
         usage = F.struct("field_name", "kind", F.when(kind == "range", F.length("anchor")).alias("length"))
         self._usages, size = self._searches.agg(F.collect_set(usage), total_bytes(self._searches)).first()
-        self._portions = max(math.ceil(size / broadcast_limit(requests.sparkSession)), 1)
+        self._is_small = size <= broadcast_limit(requests.sparkSession)
 
     @property
     def fields(self) -> list[str]:
         """The columns that at least one search looks at."""
         return sorted({usage.field_name for usage in self._usages})
 
-    def matches(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per search and matching row: the search's columns and the row's `keep` columns.
+    def candidates(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each search beside every cell (`value`, with its row's `keep` columns) that offers one of its anchors.
 
-        The searches are broadcast, so no text is shuffled and no common word makes a task hot. If they measure
-        more than may be broadcast, they are run in portions that do not.
+        Searches that measure small are broadcast, so no text is shuffled. Otherwise the cells of an anchor are salted,
+        so no common word makes a task hot.
         """
-        offers, value = self._offers(rows, keep), F.col("value")
+        offers, on = self._offers(rows, keep), ["field_name", "kind", "anchor"]
+        if self._is_small:
+            return offers.join(F.broadcast(self._searches), on)
+        return salted_join(offers.withColumn("_cell", F.xxhash64("value", *keep)), self._searches, on, "_cell")
+
+    def matches(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per search and matching row: the search's columns and the row's `keep` columns."""
+        value = F.col("value")
         holds = (
             F.when(F.col("kind") == "range", in_range(value, F.col("low_value"), F.col("high_value")))
             .when(F.col("phrase").isNotNull(), padded_form(value).contains(F.col("phrase")))
             .otherwise(True)
         )
-        portion = F.pmod(F.xxhash64("request_id"), F.lit(self._portions))
-        candidates = (
-            offers.join(F.broadcast(self._searches.where(portion == number)), ["field_name", "kind", "anchor"])
-            for number in range(self._portions)
-        )
-        return reduce(DataFrame.union, candidates).where(holds).select(*self._request_columns, *keep)
+        return self.candidates(rows, keep).where(holds).select(*self._request_columns, *map(as_column, keep))
 
     def _offers(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each searched cell once for every anchor that it could be found by."""
         value, kind = F.col("value"), F.col("kind")
 
-        def kinds_of(field: str) -> Column:
-            return text_array(sorted({usage.kind for usage in self._usages if usage.field_name == field}))
+        def of_field(attribute: str, data_type: str) -> Column:
+            """The values of an attribute of the usages of the cell's field."""
+            used = ({use[attribute] for use in self._usages if use.field_name == name} - {None} for name in self.fields)
+            lists = F.array(*(text_array(sorted(map(str, values))) for values in used))
+            return lists.cast(f"array<array<{data_type}>>")[F.col("column_index")]
+
+        def starts(code: Column) -> Column:
+            return F.transform(of_field("length", "int"), lambda length: F.left(code, length))
 
-        lengths = sorted({usage.length for usage in self._usages if usage.kind == "range"})
         anchors = (
             F.when(kind == "match", distinct_words(value))
-            .when(kind == "range", F.array_distinct(F.array(*(value.substr(1, length) for length in lengths))))
+            .when(kind == "range", bind(_code(value), starts))
             .otherwise(F.array(value))
         )
-        kinds = F.array(*map(kinds_of, self.fields)).cast("array<array<string>>")[F.col("column_index")]
-        return (
-            text_cells(rows, self.fields, keep)
-            .withColumn("kind", F.explode(kinds))
-            .select(*keep, F.col("column_name").alias("field_name"), kind, value, F.explode(anchors).alias("anchor"))
-        )
+        cells = text_cells(rows, self.fields, keep).withColumn("kind", F.explode(of_field("kind", "string")))
+        field_name = F.col("column_name").alias("field_name")
+        return cells.select(*map(as_column, keep), field_name, kind, value, F.explode(anchors).alias("anchor"))
 
 
 def answer_searches(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """Each search's `total` and the keys on its page (`page_skip`, `page_limit`), with their `result_offset`.
 
-    A search whose page is empty still reports its total, in one row with offset -1 and no key.
+    A search whose page is empty still reports its total, in one row with offset -1 and no key. Matches are never
+    stored: one scan counts them per slice of the keys, and a second keeps only those in slices that a page touches.
     """
     skip = granted_skip(F.col("page_skip")).cast("long")
     requests = requests.withColumns({"page_start": skip, "page_end": skip + granted_limit(F.col("page_limit"))})
-    matches = SavedSearches(requests, string_columns(rows)).matches(rows, [key])
-    matches = materialize(matches.select("request_id", "page_start", "page_end", key))
-
-    numbered = OrderedGroups.of(matches, ["request_id"], [key]).numbered("number", up_to=F.col("page_end")).rows
-    on_page = numbered.where(F.col("number") > F.col("page_start"))
-    totals = matches.groupBy("request_id").count()
-    return (
-        requests.select("request_id")
-        .join(totals, "request_id", "left")
-        .join(on_page, "request_id", "left")
-        .select(
-            "request_id",
-            F.coalesce(F.col("number") - 1, F.lit(-1)).alias("result_offset"),
-            F.coalesce("count", F.lit(0)).alias("total"),
-            as_column(key),
-        )
+    searches, rows = SavedSearches(requests, string_columns(rows)), rows.withColumn("_key", as_column(key))
+    cuts = Cuts.find(rows, rows.count(), F.struct(F.lit(0).alias("group"), "_key"))
+    matches = searches.matches(cuts.with_slices(rows) if cuts else rows.withColumn(SLICE, F.lit(0)), ["_key", SLICE])
+
+    of_search, count, before = Window.partitionBy("request_id"), F.col("count"), F.col("before")
+    slices = matches.groupBy("request_id", "page_start", "page_end", SLICE).count()
+    slices = materialize(slices.withColumn("before", F.sum(count).over(of_search.orderBy(SLICE)) - count))
+    touched = slices.where(F.greatest(before, "page_start") < F.least(before + count, "page_end"))
+    offset = before + F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy("_key")) - 1
+    on_page = (
+        attach(matches, touched.select("request_id", SLICE, "before"), ["request_id", SLICE])
+        .withColumn("result_offset", offset)
+        .where("result_offset >= page_start AND result_offset < page_end")
     )
+    totals = slices.groupBy("request_id").agg(F.sum(count).alias("total"))
+    answers = requests.select("request_id").join(totals, "request_id", "left").join(on_page, "request_id", "left")
+    answers = answers.fillna({"result_offset": -1, "total": 0})
+    return answers.select("request_id", "result_offset", "total", F.col("_key").alias(key))
+
+
+def _matched_values(rows: DataFrame, requests: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Each match's `request_id`, `keep` columns and `value` in the search's `count_field`, null if that is unknown."""
+    is_known = F.array_contains(text_array(fields), F.col("count_field"))
+    counted = sorted(requests.where(is_known).agg(F.collect_set("count_field")).first()[0])
+    rows = rows.withColumn("_counted", F.expr(f"CAST(array({', '.join(map(quoted, counted))}) AS array<string>)"))
+    value = F.get("_counted", F.array_position(text_array(counted), F.col("count_field")).cast("int") - 1)
+    matches = SavedSearches(requests, fields).matches(rows, [*keep, "_counted"])
+    return matches.select("request_id", *map(as_column, keep), value.alias("value"))
 
 
-def facet_searches(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def facet_searches(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """Per search, the `count` and `rank` of each `value` that its matches hold in the column `count_field`."""
     fields = string_columns(rows)
     requests = requests.where(F.array_contains(text_array(fields), F.col("count_field")))
-    counted = sorted(requests.agg(F.collect_set("count_field")).first()[0])
-    cells = ", ".join(f"{sql_text(name)}, {quoted(name)}" for name in counted)
-    rows = rows.withColumn("_counted", F.expr(f"CAST(map({cells}) AS map<string, string>)"))
-
-    matches = SavedSearches(requests, fields).matches(rows, ["_counted"])
-    values = matches.select("request_id", F.col("_counted")[F.col("count_field")].alias("value")).dropna()
+    values = _matched_values(rows, requests, fields, [key]).dropna(subset="value")
     return rank_by_count(values.groupBy("request_id", "value").count(), "request_id", "value", "count")
+
+
+def compare_searches(before: DataFrame, after: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """How each search's matches change between two versions of a table, over the text columns of the first.
+
+    Returns `matches_before`, `matches_after`, the keys `gained` and `lost`, and for the `count_field` of the matches
+    after: the number of `facet_values`, the commonest (`top_value`, the smallest on a tie) and its `top_count`.
+    """
+    fields, is_after = string_columns(before), F.col("_is_after")
+    first, second = (rows.select(*map(as_column, fields)) for rows in (before, after))
+    both = first.withColumn("_is_after", F.lit(False)).union(second.withColumn("_is_after", F.lit(True)))
+    by_key = _matched_values(both, requests, fields, [key, "_is_after"]).groupBy("request_id", as_column(key))
+    sides = by_key.agg(
+        F.bool_or(~is_after).alias("was"), F.bool_or(is_after).alias("is"), F.max(F.when(is_after, F.col("value")))
+    ).toDF("request_id", "key", "was", "is", "value")
+    was, is_now = F.col("was"), F.col("is")
+    counted = {"matches_before": was, "matches_after": is_now, "gained": ~was, "lost": ~is_now}
+    by_value = sides.groupBy("request_id", "value").agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("matches_after")).alias("fewer"), "value")))
+    totals = by_value.groupBy("request_id").agg(
+        *(F.sum(name).alias(name) for name in counted),
+        F.count("value").alias("facet_values"),
+        top["value"].alias("top_value"),
+        (-top["fewer"]).alias("top_count"),
+    )
+    return requests.select("request_id").join(totals, "request_id", "left").fillna(0)

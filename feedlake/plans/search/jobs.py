@@ -109,11 +109,11 @@ def facet_list_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved searches answered in one scan, each with its total and its page of recalls."""
+    """All saved searches answered together, each with its total and its page of recalls."""
     return answer_searches(spread(active_recalls(spark, data_dir)), load_table(spark, data_dir, "search_requests"), KEY)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved search, its matching recalls per whole value of the field that it counts by."""
-    counts = facet_searches(spread(active_recalls(spark, data_dir)), load_table(spark, data_dir, "search_requests"))
-    return counts.withColumnRenamed("count", "recalls")
+    recalls, requests = spread(active_recalls(spark, data_dir)), load_table(spark, data_dir, "search_requests")
+    return facet_searches(recalls, requests, KEY).withColumnRenamed("count", "recalls")
