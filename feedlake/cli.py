@@ -2,33 +2,55 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.analytics.reports import detail_report, overview_report
-from feedlake.operators.pagination import MAX_PAGE_LIMIT
+from feedlake.functions.columns import as_column, string_columns
+from feedlake.functions.text import has_phrase
+from feedlake.operators.facets import facet_values, facet_words
+from feedlake.operators.pagination import MAX_PAGE_LIMIT, PageRequest, take_pages
+from feedlake.operators.search import in_range
 from feedlake.plans.catalog import named_jobs
+from feedlake.recall import active
 from feedlake.session import get_session
+from feedlake.sources.layout import FeedLayout
 from feedlake.sources.pages import SOURCE_FORMATS
 from feedlake.sources.remote import RemoteFeed
 from feedlake.streaming.landing import Landing
 from feedlake.streaming.table_sync import sync_stream
 from feedlake.sync.changes import commit_changes
-from feedlake.sync.landed import sync
+from feedlake.sync.landed import SyncResult, sync
 from feedlake.sync.live import FeedUnavailable, sync_live
 from feedlake.sync.settings import DEFAULT_MAX_RECORDS, INCREMENTAL, MODES, SyncSettings
-from feedlake.sync.store import RecallStore, scan_table
+from feedlake.sync.store import BOOKKEEPING_COLUMNS, RecallStore, scan_table
 
 _CHANGE_LOGS = ("deliveries", "updates", "deletes")
 _REPORTS = {"overview": overview_report, "detail": detail_report}
 
 
-def _print_state(arguments: argparse.Namespace) -> None:
-    print(json.dumps(RecallStore(get_session(), arguments.target).state.to_dict()))
+def _print_state(arguments: argparse.Namespace, **outcome: object) -> None:
+    state = RecallStore(get_session(), arguments.target).state.to_dict()
+    print(json.dumps(outcome | {name: state[name] for name in ("last_sync_date", "total_processed", "last_cursor")}))
+
+
+def _print_result(result: SyncResult, arguments: argparse.Namespace) -> None:
+    counts = {name: getattr(result.load, name) for name in ("pages", "loaded", "skipped", "quarantined", "new_fields")}
+    _print_state(arguments, finished=result.finished, **counts)
+    if not result.finished:
+        print(f"The budget of {arguments.max_records} records cut this run short. Run it again to go on.", file=sys.stderr)
+
+
+def _layout(arguments: argparse.Namespace) -> FeedLayout | None:
+    if (arguments.key is None) != (arguments.cursor_field is None):
+        raise ValueError("Give both --key and --cursor-field, or neither")
+    return None if arguments.key is None else FeedLayout(arguments.key, arguments.cursor_field)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -40,29 +62,28 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _adopt(arguments: argparse.Namespace) -> None:
     """Start a target from an existing flat Parquet table."""
-    RecallStore(get_session(), arguments.target).start_from(arguments.table, arguments.cursor)
+    RecallStore(get_session(), arguments.target, _layout(arguments)).start_from(arguments.table, arguments.cursor)
     _print_state(arguments)
 
 
 def _sync(arguments: argparse.Namespace) -> None:
     """Merge landed pages into the recall table."""
     settings = SyncSettings(arguments.mode, arguments.max_records)
-    sync(get_session(), arguments.source, arguments.target, settings, arguments.format)
-    _print_state(arguments)
+    result = sync(get_session(), arguments.source, arguments.target, settings, arguments.format, _layout(arguments))
+    _print_result(result, arguments)
 
 
 def _sync_live(arguments: argparse.Namespace) -> None:
     """Fetch pages from the remote feed and merge them."""
     settings = SyncSettings(arguments.mode, arguments.max_records, arguments.page_limit)
     feed = RemoteFeed(arguments.url, arguments.api_key_file.read_text(encoding="utf-8").strip())
-    sync_live(get_session(), feed, arguments.target, settings)
-    _print_state(arguments)
+    _print_result(sync_live(get_session(), feed, arguments.target, settings, layout=_layout(arguments)), arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Merge the page files that have landed since the last call."""
     landing = Landing(arguments.source, arguments.files_per_batch, poll_seconds=arguments.poll_seconds)
-    sync_stream(get_session(), landing, arguments.target, arguments.format)
+    sync_stream(get_session(), landing, arguments.target, arguments.format, _layout(arguments))
     _print_state(arguments)
 
 
@@ -73,11 +94,9 @@ def _apply(arguments: argparse.Namespace) -> None:
     commit_changes(RecallStore(spark, arguments.target), **logs)
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    """Rewrite the recall table as one Parquet folder and print its path."""
-    table = RecallStore(get_session(), arguments.target).recalls
-    table.compact()
-    print(*table.folders())
+def _locate(arguments: argparse.Namespace) -> None:
+    """Print the plain Parquet folder that holds the table's current version."""
+    print(RecallStore(get_session(), arguments.target).recalls.location())
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -86,6 +105,36 @@ def _report(arguments: argparse.Namespace) -> None:
     _deliver(report.orderBy("section", "position"), arguments)
 
 
+def _matching_rows(arguments: argparse.Namespace, *other_fields: str) -> DataFrame:
+    """The rows of --table that are not deleted and meet every --match, --exact and --range."""
+    rows = active(scan_table(get_session(), arguments.table)).drop(*BOOKKEEPING_COLUMNS)
+    fields = {*other_fields, *(field for field, *_ in arguments.match + arguments.exact + arguments.range)}
+    if unknown := fields - set(string_columns(rows)):
+        raise ValueError(f"The table has no text column {min(unknown)}")
+    for field, phrase in arguments.match:
+        rows = rows.where(has_phrase(field, phrase))
+    for field, value in arguments.exact:
+        rows = rows.where(as_column(field) == value)
+    for field, *ends in arguments.range:
+        rows = rows.where(in_range(as_column(field), *(None if end == "*" else end for end in ends)))
+    return rows
+
+
+def _search(arguments: argparse.Namespace) -> None:
+    """Show one page of the rows of a synced table that meet some conditions, with their total."""
+    key = RecallStore(get_session(), arguments.table).state.layout.key
+    page = take_pages(_matching_rows(arguments), key, [PageRequest(arguments.skip, arguments.limit)])
+    shown = page.select("result_offset", "total", *map(as_column, arguments.show)) if arguments.show else page
+    _deliver(shown.drop("request").orderBy("result_offset"), arguments)
+
+
+def _facet(arguments: argparse.Namespace) -> None:
+    """Count the rows of a synced table that meet some conditions per value or word of a field."""
+    facet = facet_words if arguments.by == "word" else facet_values
+    counts = facet(_matching_rows(arguments, arguments.field), [arguments.field])
+    _deliver(counts.select("term", "count").orderBy(F.desc("count"), "term"), arguments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a named job on a data folder."""
     _deliver(named_jobs()[arguments.job](get_session(), arguments.data), arguments)
@@ -102,12 +151,23 @@ def _budget(text: str) -> int | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, source, settings, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    target, layout, source, settings, table, conditions, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     target.add_argument("--target", required=True, help="folder for the table, its state and the quarantine")
+    layout.add_argument("--key", help="for a new target of other records than recalls: the field that identifies one")
+    layout.add_argument("--cursor-field", help="with --key: the field with the YYYYMMDD day that the cursor follows")
     source.add_argument("--source", required=True, help="where the pages have landed")
     source.add_argument("--format", choices=SOURCE_FORMATS, default="parquet", help="a request log, or a file per page")
     settings.add_argument("--mode", choices=MODES, default=INCREMENTAL)
     settings.add_argument("--max-records", type=_budget, default=DEFAULT_MAX_RECORDS, help="budget per run, or 'all'")
+    table.add_argument("--table", required=True, help="a sync's target folder, or plain Parquet")
+    for option, values, meaning in (
+        ("--match", ("FIELD", "PHRASE"), "the field has these words in a row"),
+        ("--exact", ("FIELD", "VALUE"), "the field is this value"),
+        ("--range", ("FIELD", "LOW", "HIGH"), "the field lies between inclusive ends, of which * is open"),
+    ):
+        conditions.add_argument(option, nargs=len(values), metavar=values, action="append", default=[], help=meaning)
     output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     output.add_argument("--rows", type=int, default=200, help="rows to print if there is no --output")
 
@@ -119,24 +179,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    adopt = command("adopt", _adopt, target)
+    adopt = command("adopt", _adopt, target, layout)
     adopt.add_argument("--table", required=True)
     adopt.add_argument("--cursor", type=date.fromisoformat, help="the day up to which the table is synced")
-    command("sync", _sync, source, target, settings)
-    live = command("sync-live", _sync_live, target, settings)
+    command("sync", _sync, source, target, layout, settings)
+    live = command("sync-live", _sync_live, target, layout, settings)
     live.add_argument("--url", required=True)
     live.add_argument("--api-key-file", required=True, type=Path)
     live.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
-    stream = command("stream", _stream, source, target)
+    stream = command("stream", _stream, source, target, layout)
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     stream.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
     apply = command("apply", _apply, target)
     for log in _CHANGE_LOGS:
         apply.add_argument(f"--{log}", metavar="PARQUET")
-    command("compact", _compact, target)
-    report = command("report", _report, output)
+    command("locate", _locate, target)
+    report = command("report", _report, table, output)
     report.add_argument("report", choices=_REPORTS)
-    report.add_argument("--table", required=True, help="a sync's target folder, or plain Parquet")
+    search = command("search", _search, table, conditions, output)
+    search.add_argument("--skip", type=int, default=0)
+    search.add_argument("--limit", type=int, default=20, help=f"rows on the page, at most {MAX_PAGE_LIMIT}")
+    search.add_argument("--show", nargs="+", metavar="COLUMN", help="the columns to show instead of all")
+    facet = command("facet", _facet, table, conditions, output)
+    facet.add_argument("field")
+    facet.add_argument("--by", choices=("value", "word"), default="value")
     run = command("run", _run, output)
     run.add_argument("job", choices=named_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the tables as NAME.parquet")

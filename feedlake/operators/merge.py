@@ -26,20 +26,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
-    return pick(rows.join(others.select(*keys).distinct(), list(keys), "left_semi"), rows.columns)
+    return pick(rows.join(pick(others, keys).distinct(), list(keys), "left_semi"), rows.columns)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
-    return pick(rows.join(others.select(*keys).distinct(), list(keys), "left_anti"), rows.columns)
+    return pick(rows.join(pick(others, keys).distinct(), list(keys), "left_anti"), rows.columns)
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], changed_keys: DataFrame | None = None
+) -> DataFrame:
     """Replace whole rows by `changes`, which has one row per non-null key, and add the new ones.
 
-    The result has the columns of both sides.
+    The result has the columns of both sides. `changed_keys` may be any cheaper table with the same keys, repeated or
+    not, so that costly changes are computed only once.
     """
-    return union_widened(without_keys(target, changes, keys), changes)
+    return union_widened(without_keys(target, changes if changed_keys is None else changed_keys, keys), changes)
 
 
 def cell_updates(updates: DataFrame, target: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

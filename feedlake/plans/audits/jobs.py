@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.audits import deliveries, fields, requests
+from feedlake.audits import deliveries, fields, keys, requests
 from feedlake.operators import constraints
 from feedlake.plans.inputs import STORED_CURSOR, active_recalls, logged_requests
 from feedlake.sources.storage import work_folder
@@ -94,3 +94,8 @@ def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dates that are unusable or contradict each other, and so mislead the cursor and yearly counts."""
     return fields.date_audit(active_recalls(spark, data_dir))
+
+
+def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recall numbers under which different recalls overwrite each other, and spellings that split one recall."""
+    return keys.key_collisions(load_table(spark, data_dir, "recalls"), load_table(spark, data_dir, "recall_feed"))

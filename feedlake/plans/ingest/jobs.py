@@ -10,7 +10,7 @@ from feedlake.functions.columns import quoted
 from feedlake.operators import shape
 from feedlake.plans.inputs import logged_requests, working_store
 from feedlake.sources import pages
-from feedlake.sources.storage import cached, materialize, work_folder
+from feedlake.sources.storage import materialize, staged, work_folder
 from feedlake.sources.tables import load_table
 from feedlake.sync import evolution, load, paging, quarantine, run_states
 
@@ -70,7 +70,7 @@ def compact_date_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the stored table needs for all landed records, which are then merged into it."""
     store = working_store(spark, data_dir, "evolve-schema")
-    with cached(load.flatten_records(logged_requests(spark, data_dir))) as flat:
+    with staged(load.flatten_records(logged_requests(spark, data_dir))) as flat:
         columns = materialize(evolution.evolved_schema(flat, store.recalls.read()))
         load.load_records(store, flat, store.state.counted)
     return columns

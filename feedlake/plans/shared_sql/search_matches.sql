@@ -3,11 +3,5 @@ ${stored_cells},
 matches AS (
     SELECT request_id, count_field, recall_number
     FROM search_requests JOIN text_cells ON column_name = field_name
-    WHERE NOT is_deleted AND CASE kind
-        WHEN 'exact' THEN value = term
-        WHEN 'range' THEN coalesce(value >= low_value, true) AND coalesce(value <= high_value, true)
-        WHEN 'match' THEN regexp_matches(term, '[\p{L}\p{N}]') AND contains(
-            ' ' || array_to_string(regexp_extract_all(lower(value), '[\p{L}\p{N}]+'), ' ') || ' ',
-            ' ' || array_to_string(regexp_extract_all(lower(term), '[\p{L}\p{N}]+'), ' ') || ' ')
-    END
+    WHERE NOT is_deleted AND ${search_holds}
 )

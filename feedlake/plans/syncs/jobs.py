@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.analytics.reports import compare_distributions
-from feedlake.operators.frames import pick
+from feedlake.operators.frames import pick, spread
+from feedlake.operators.search import compare_searches
 from feedlake.plans.inputs import logged_requests, working_store
-from feedlake.recall import KEY, TABLE_COLUMNS
+from feedlake.recall import KEY, TABLE_COLUMNS, active
 from feedlake.sources.pages import split_records
 from feedlake.sources.storage import work_folder
 from feedlake.sources.tables import load_table, table_path
 from feedlake.sync.configured import run_configured
+from feedlake.sync.exported import sync_exported
 from feedlake.sync.landed import sync
+from feedlake.sync.scheduled import sync_by_year
 from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
 from feedlake.sync.store import FETCH_ID, LOAD, POSITION, scan_table
 
@@ -60,3 +63,25 @@ def sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.recalls.read()
     sync(spark, table_path(data_dir, "feed_pages"), store.path, _EVERYTHING)
     return compare_distributions(before, scan_table(spark, store.path))
+
+
+def sync_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the matches of every saved search change by a full sync into the stored table."""
+    store = working_store(spark, data_dir, "sync-and-search")
+    before = active(store.recalls.read())
+    sync(spark, table_path(data_dir, "feed_pages"), store.path, _EVERYTHING)
+    after, requests = active(scan_table(spark, store.path)), load_table(spark, data_dir, "search_requests")
+    return compare_searches(before, after, requests, KEY).withColumnRenamed("top_count", "top_recalls")
+
+
+def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of a chain of yearly syncs into the stored table loaded, skipped, quarantined and changed."""
+    target = working_store(spark, data_dir, "sync-run-summary").path
+    return sync_by_year(spark, table_path(data_dir, "feed_pages"), target)
+
+
+def sync_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged sync carried out against what the remote feed held for it, with the feed's failures retried."""
+    runs, faults = load_table(spark, data_dir, "sync_runs"), load_table(spark, data_dir, "remote_faults")
+    records = spread(load_table(spark, data_dir, "remote_records"))
+    return sync_exported(working_store(spark, data_dir, "sync-remote"), runs, records, faults).drop("total_processed")

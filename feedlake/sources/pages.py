@@ -22,7 +22,8 @@ from feedlake.functions.json_cells import (
 from feedlake.functions.json_text import parse_json
 from feedlake.operators.frames import compute_once, spread
 from feedlake.operators.pagination import MAX_PAGE_LIMIT
-from feedlake.recall import CURSOR_FIELD, KEY
+from feedlake.recall import KEY
+from feedlake.sources.layout import RECALL_FEED, FeedLayout
 from feedlake.sources.tables import REQUEST_LOG_SCHEMA
 
 HTTP_OK = 200
@@ -30,6 +31,9 @@ HTTP_OK = 200
 PAGE_ORDER = ("fetched_at", "fetch_id")
 # The position given to a rejected page, which has no elements.
 WHOLE_PAGE = -1
+# The columns that hold a record's key and cursor field, whatever the feed calls them.
+RECORD_KEY = "record_key"
+RECORD_DAY = "record_day"
 
 SOURCE_FORMATS = ("parquet", "json")
 _PAGING_SCHEMA = "meta struct<results struct<skip bigint, limit int>>"
@@ -94,7 +98,9 @@ def _loads(key: Column, report_date: Column, since: Column | None) -> Column:
     return key.isNotNull() if since is None else key.isNotNull() & F.coalesce(report_date >= since, since.isNull())
 
 
-def summarize_responses(requests: DataFrame, since: Column | None = None) -> DataFrame:
+def summarize_responses(
+    requests: DataFrame, since: Column | None = None, layout: FeedLayout = RECALL_FEED
+) -> DataFrame:
     """Every answered request without its body, with what the body holds.
 
     That is `is_page`, `records` (all elements), `loaded` and `keys` (of those that load), `latest` (their latest
@@ -102,10 +108,12 @@ def summarize_responses(requests: DataFrame, since: Column | None = None) -> Dat
     """
 
     def key_and_date(head: Column) -> Column:
-        return F.struct(string_value(head[KEY]).alias("key"), string_value(head[CURSOR_FIELD]).alias("date"))
+        key, day = string_value(head[layout.key]), string_value(head[layout.cursor_field])
+        return F.struct(key.alias("key"), day.alias("date"))
 
     results = F.coalesce("envelope.results", F.array())
-    heads = F.transform(F.transform(results, lambda element: members(element, KEY, CURSOR_FIELD)), key_and_date)
+    heads = F.transform(results, lambda element: members(element, layout.key, layout.cursor_field))
+    heads = F.transform(heads, key_and_date)
     answered = _decode(requests).where(F.col("envelope").isNotNull())
     return (
         compute_once(answered, "loadable", F.filter(heads, lambda head: _loads(head["key"], head["date"], since)))
@@ -123,14 +131,34 @@ def summarize_responses(requests: DataFrame, since: Column | None = None) -> Dat
     )
 
 
-def split_records(requests: DataFrame, since: Column | None = None) -> DataFrame:
+def classified(elements: DataFrame, since: Column | None = None, layout: FeedLayout = RECALL_FEED) -> DataFrame:
+    """Say of each `element` cell whether it `loads`. One that must be quarantined gets a `reason` and its `raw` text.
+
+    RECORD_KEY and RECORD_DAY are filled where the record has them as strings.
+    """
+    element, head = F.col("element"), F.col("head")
+    key = head[layout.key]
+    reason = (
+        F.when(string_value(key).isNotNull(), None)
+        .when(head.isNull(), "not_an_object")
+        .when(key.isNull(), "missing_key")
+        .otherwise("key_not_text")
+    )
+    return (
+        compute_once(elements, "head", members(element, layout.key, layout.cursor_field))
+        .withColumns({RECORD_KEY: string_value(key), RECORD_DAY: string_value(head[layout.cursor_field])})
+        .withColumns({"reason": reason, "loads": _loads(F.col(RECORD_KEY), F.col(RECORD_DAY), since)})
+        .withColumn("raw", F.when(F.col("reason").isNotNull(), cell_json(element)))
+        .drop("head")
+    )
+
+
+def split_records(requests: DataFrame, since: Column | None = None, layout: FeedLayout = RECALL_FEED) -> DataFrame:
     """One row per element of every page, plus one row (at WHOLE_PAGE) for each 200 response without elements.
 
-    To the request's columns it adds `records` (null unless it is a page), `position` and the `element` cell.
-    The key and the report date are filled where they are strings, and `loads` tells whether the record is to be
-    loaded. What must be quarantined has a `reason` and its `raw` text.
+    To the request's columns it adds `records` (null unless it is a page), `position`, the `element` cell and the
+    columns of `classified`. An unreadable response has a `reason` too, and its body as `raw` text.
     """
-    element, key = F.col("element"), F.col("head")[KEY]
     elements = _decode(requests).select(
         *(name for name in requests.columns if name != "body"),
         F.when(F.col("envelope").isNull(), F.struct("body")).alias("unreadable"),
@@ -138,28 +166,13 @@ def split_records(requests: DataFrame, since: Column | None = None) -> DataFrame
         "envelope.results",
     )
     elements = elements.select("*", F.posexplode_outer("results").alias("position", "element")).drop("results")
-    reason = (
-        F.when(F.col("unreadable").isNotNull(), "unreadable_page")
-        .when(F.col("position").isNull() | string_value(key).isNotNull(), None)
-        .when(F.col("head").isNull(), "not_an_object")
-        .when(key.isNull(), "missing_key")
-        .otherwise("key_not_text")
-    )
-    raw = F.when(F.col("position") == WHOLE_PAGE, F.col("unreadable.body")).otherwise(cell_json(element))
-    return (
-        compute_once(elements, "head", members(element, KEY, CURSOR_FIELD))
-        .withColumns(
-            {
-                "position": F.coalesce("position", F.lit(WHOLE_PAGE)),
-                KEY: string_value(key),
-                CURSOR_FIELD: string_value(F.col("head")[CURSOR_FIELD]),
-                "reason": reason,
-            }
-        )
-        .withColumn("loads", _loads(F.col(KEY), F.col(CURSOR_FIELD), since))
-        .withColumn("raw", F.when(F.col("reason").isNotNull(), raw))
-        .drop("head", "unreadable")
-    )
+    is_element, is_unreadable = F.col("position").isNotNull(), F.col("unreadable").isNotNull()
+    of_whole_pages = {
+        "position": F.coalesce("position", F.lit(WHOLE_PAGE)),
+        "reason": F.when(is_element, F.col("reason")).when(is_unreadable, "unreadable_page"),
+        "raw": F.when(is_element, F.col("raw")).otherwise(F.col("unreadable.body")),
+    }
+    return classified(elements, since, layout).withColumns(of_whole_pages).drop("unreadable")
 
 
 def unwrap_results(requests: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.recall import CURSOR_FIELD
+
 # The feed's terms of use, and how patiently a page is asked for.
 REQUESTS_PER_MINUTE = 240
 REQUESTS_PER_DAY = 120_000
@@ -67,6 +69,7 @@ class RemoteFeed:
     api_key: str = field(repr=False)
     requests_per_minute: int = REQUESTS_PER_MINUTE
     connections: int = 4
+    cursor_field: str = CURSOR_FIELD
     get: Callable[[str], Response] = https_get
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.time
@@ -80,10 +83,10 @@ class RemoteFeed:
             raise ValueError("connections must lie between 1 and requests_per_minute")
 
     def page_url(self, skip: int, limit: int, since: date | None) -> str:
-        """The address of one page of the records reported on or after `since`."""
+        """The address of one page of the records whose cursor field is on or after `since`."""
         query = {"api_key": self.api_key, "limit": limit, "skip": skip}
         if since:
-            query["search"] = f"report_date:[{since.isoformat().replace('-', '')} TO *]"
+            query["search"] = f"{self.cursor_field}:[{since.isoformat().replace('-', '')} TO *]"
         return f"{self.url}?{urlencode(query, safe=':[]*')}"
 
     def fetch(self, spark: SparkSession, run_id: int, offsets: range, since: date | None) -> DataFrame:

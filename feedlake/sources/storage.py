@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from feedlake.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PLANNING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Nothing can need the shuffles behind a checkpoint again, so Spark is told to free their disk space at once.
     """
     shared_folder(rows.sparkSession)
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return rows.select("*").checkpoint()
+    # A frame reads the setting as it is made, so the setting need not hold while the frame is computed.
+    with _PLANNING, session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows = rows.select("*")
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as Parquet in a new work folder for the length of a block, whose actions read only what they need."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary() as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -75,9 +88,14 @@ class Folder:
         """The number of files anywhere below a subfolder, 0 if there is none."""
         return self._files.getContentSummary(self._path(name)).getFileCount() if self.has(name) else 0
 
-    def total_bytes(self) -> int:
-        """The size of everything in the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The address of a subfolder with a new random name, which is removed again after the block."""
+        path = self._path(f"temporary-{uuid.uuid4().hex}")
+        try:
+            yield path.toString()
+        finally:
+            self._files.delete(path, True)
 
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""

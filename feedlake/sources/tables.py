@@ -18,6 +18,8 @@ SCHEMAS = {
         "update_id bigint, issued_at timestamp, recall_number string, field_name string, new_value string"
     ),
     "recall_deletes": "delete_id bigint, issued_at timestamp, recall_number string",
+    "remote_records": "record_id bigint, run_id bigint, record string",
+    "remote_faults": "fault_id bigint, run_id bigint, page_skip bigint, attempt int, http_status int",
     "field_rules": (
         "field_name string, value_type string, value_format string, is_exact boolean, "
         "allowed_values array<string>, value_pattern string"

@@ -1,8 +1,8 @@
 """Parquet tables that a failed write cannot damage.
 
-Plain Parquet cannot be changed in place. Each write therefore goes to a new folder under `data/`, and only then is
-a small numbered file published under `_commits/`. It names the folders that make up the table and carries the
-job's saved state, so data and state change together or not at all. A table has one writer at a time.
+Plain Parquet cannot be changed in place. Each version is therefore written whole to a new folder under `data/`, and
+only then is a small numbered file published under `_commits/`. It names that folder and carries the job's saved
+state, so data and state change together or not at all. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,36 +10,29 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlake.operators.schema import widened_types
+from feedlake.operators.schema import union_widened
 from feedlake.sources.storage import Folder
 
-
-@dataclass(frozen=True)
-class Part:
-    """A Parquet folder or file that never changes. One that `overrides` hides earlier parts' rows of its keys.
-
-    The `path` of a table's own part is relative, so that the table can be moved.
-    """
-
-    path: str
-    schema: dict
-    size: int
-    overrides: bool = False
+State = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table after a commit. Number 0 is the table before its first."""
+    """A table after a commit. Number 0 is the table before its first.
+
+    The `folder` is relative if the table wrote it, so that the table can be moved.
+    """
 
     number: int = 0
-    parts: tuple[Part, ...] = ()
-    state: Mapping[str, object] = field(default_factory=dict)
+    folder: str | None = None
+    schema: dict | None = None
+    state: State = field(default_factory=dict)
 
 
 def _commit_name(number: int) -> str:
@@ -64,62 +57,48 @@ class VersionedTable:
         while not is_missing(beyond):
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if not number:
-            return Version()
-        saved = json.loads(self._folder.read_text(_commit_name(number)))
-        return Version(number, tuple(Part(**part) for part in saved["parts"]), saved["state"])
+        return Version(**json.loads(self._folder.read_text(_commit_name(number)))) if number else Version()
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version.number > 0
 
-    def read(self) -> DataFrame:
-        """The rows of this version. Later commits do not affect the returned frame."""
+    def location(self) -> str:
+        """The plain Parquet of this version. Other folders under `data/` are earlier versions or failed writes."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._assemble(self.version.parts)
+        folder = self.version.folder
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def folders(self) -> list[str]:
-        """Where this version's rows lie. Other folders under `data/` belong to earlier versions or failed writes."""
-        return [self._address(part) for part in self.version.parts]
-
-    def column_types(self) -> dict[str, str]:
-        """The columns of this version with their types; none before the first commit."""
-        return widened_types(StructType.fromJson(part.schema) for part in self.version.parts)
+    def read(self) -> DataFrame:
+        """The rows of this version, as one scan. Later commits do not affect the returned frame."""
+        location = self.location()
+        return self.spark.read.schema(StructType.fromJson(self.version.schema)).parquet(location)
 
-    def adopt(self, parquet_path: str, state: Mapping[str, object] | None = None) -> None:
+    def adopt(self, parquet_path: str, state: State | None = None) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         if self.exists:
             raise FileExistsError(f"There is a table at {self.path} already")
-        files, schema = Folder(self.spark, parquet_path), self.spark.read.parquet(parquet_path).schema
-        self._commit([Part(files.address, schema.jsonValue(), files.total_bytes())], state)
+        schema = self.spark.read.parquet(parquet_path).schema
+        self._commit(Folder(self.spark, parquet_path).address, schema.jsonValue(), state)
 
-    def replace(self, rows: DataFrame, state: Mapping[str, object] | None = None) -> None:
+    def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows`, which may be computed from this table, its next version."""
-        self._commit([self._write(rows)], state)
-
-    def save_state(self, state: Mapping[str, object]) -> None:
-        """Commit a new state with the same rows."""
-        self._commit(self.version.parts, state)
+        folder = f"data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._commit(folder, rows.schema.jsonValue(), state)
 
-    def _assemble(self, parts: Sequence[Part]) -> DataFrame:
-        (part,) = parts
-        return self._scan(part)
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Make the next version from `combine` of the table's rows, if it has any yet, and further `rows`."""
+        self.replace(combine(union_widened(self.read(), rows) if self.exists else rows))
 
-    def _address(self, part: Part) -> str:
-        return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
-
-    def _scan(self, part: Part) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(part.schema)).parquet(self._address(part))
-
-    def _write(self, rows: DataFrame) -> Part:
-        name = f"data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
-        return Part(name, rows.schema.jsonValue(), Folder(self.spark, f"{self.path}/{name}").total_bytes())
+    def save_state(self, state: State) -> None:
+        """Commit a new state with the same rows."""
+        self._commit(self.version.folder, self.version.schema, state)
 
-    def _commit(self, parts: Sequence[Part], state: Mapping[str, object] | None) -> None:
-        version = Version(self.version.number + 1, tuple(parts), self.version.state if state is None else state)
+    def _commit(self, folder: str, schema: dict, state: State | None) -> None:
+        version = Version(self.version.number + 1, folder, schema, self.version.state if state is None else state)
         self._folder.make("_commits")
         self._folder.publish_text(_commit_name(version.number), json.dumps(asdict(version)))
         self.version = version

@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from feedlake.operators.merge import first_per_key, with_keys
 from feedlake.operators.search import SavedSearches
 from feedlake.recall import DELIVERY_ORDER, KEY, is_class_one
-from feedlake.sources.keyed import KeyedTable
+from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.deliveries import delivery_schema
 from feedlake.streaming.landing import Landing
 
 CLASS_ONE_FIELDS = ("classification", "recalling_firm", "reason_for_recall")
 
 
-def class_one_alerts(spark: SparkSession, target: str) -> KeyedTable:
+def _earliest(deliveries: DataFrame) -> DataFrame:
+    return first_per_key(deliveries, [KEY], DELIVERY_ORDER)
+
+
+def _spans(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("request_id", KEY).agg(
+        F.min("first_matched_at").alias("first_matched_at"), F.max("last_matched_at").alias("last_matched_at")
+    )
+
+
+def class_one_alerts(spark: SparkSession, target: str) -> VersionedTable:
     """The table of each recall's earliest delivery in the gravest hazard class."""
-    return KeyedTable(spark, target, [KEY], lambda alerts: first_per_key(alerts, [KEY], DELIVERY_ORDER))
+    return VersionedTable(spark, target)
 
 
 def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataFrame, target: str) -> None:
@@ -27,41 +37,35 @@ def raise_class_one_alerts(spark: SparkSession, landing: Landing, recalls: DataF
     stored = recalls.select(KEY, is_class_one().eqNullSafe(True).alias("was_class_one"))
 
     def raise_batch(deliveries: DataFrame, _: int) -> None:
-        earliest = first_per_key(deliveries, [KEY], DELIVERY_ORDER)
         # An outer join with the whole stored table would shuffle it for every batch, however small.
-        compared = earliest.join(with_keys(stored, deliveries, [KEY]), KEY, "left")
-        alerts.merge(
-            compared.where(~F.col("was_class_one").eqNullSafe(True)).select(
-                KEY,
-                "delivery_id",
-                "received_at",
-                "recalling_firm",
-                "reason_for_recall",
-                F.col("was_class_one").isNotNull().alias("was_stored"),
-            )
+        compared = _earliest(deliveries).join(with_keys(stored, deliveries, [KEY]), KEY, "left")
+        raised = compared.where(~F.col("was_class_one").eqNullSafe(True)).select(
+            KEY,
+            "delivery_id",
+            "received_at",
+            "recalling_firm",
+            "reason_for_recall",
+            F.col("was_class_one").isNotNull().alias("was_stored"),
         )
+        alerts.merge(raised, _earliest)
 
     grave = landing.parquet(spark, delivery_schema(CLASS_ONE_FIELDS)).where(F.col(KEY).isNotNull() & is_class_one())
     landing.catch_up(grave, alerts, raise_batch)
 
 
-def search_hits(spark: SparkSession, target: str) -> KeyedTable:
+def search_hits(spark: SparkSession, target: str) -> VersionedTable:
     """The table of when each saved search first and last matched each recall."""
-    keys = ["request_id", KEY]
-
-    def span(hits: DataFrame) -> DataFrame:
-        return hits.groupBy(*keys).agg(
-            F.min("first_matched_at").alias("first_matched_at"), F.max("last_matched_at").alias("last_matched_at")
-        )
-
-    return KeyedTable(spark, target, keys, span)
+    return VersionedTable(spark, target)
 
 
 def record_search_hits(spark: SparkSession, landing: Landing, searches: SavedSearches, target: str) -> None:
     """Run the saved searches on every arriving delivery. A hit stays even if a later version no longer matches."""
     hits = search_hits(spark, target)
+
+    def record_batch(deliveries: DataFrame, _: int) -> None:
+        matches = searches.matches(deliveries, [KEY, "received_at"])
+        times = ("received_at AS first_matched_at", "received_at AS last_matched_at")
+        hits.merge(matches.selectExpr("request_id", KEY, *times), _spans)
+
     keyed = landing.parquet(spark, delivery_schema(searches.fields)).where(F.col(KEY).isNotNull())
-    matches = searches.matches(keyed, [KEY, "received_at"]).selectExpr(
-        "request_id", KEY, "received_at AS first_matched_at", "received_at AS last_matched_at"
-    )
-    landing.catch_up(matches, hits, lambda batch, _: hits.merge(batch))
+    landing.catch_up(keyed, hits, record_batch)

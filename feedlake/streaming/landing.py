@@ -17,6 +17,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark ignores a file that is a week older than the newest one it has seen. Here none is too old.
+_MAX_FILE_AGE = "1000000d"
 _STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -26,19 +28,19 @@ BatchWriter = Callable[[DataFrame, int], None]
 class Landing:
     """A folder in which complete files appear, at any depth, and how they are taken in.
 
-    A batch takes up to `files_per_batch` files and is shuffled into `partitions`, by default one per core. For a
-    stream with state, its first run fixes that number. With `poll_seconds`, a job does not stop when it has caught
-    up but keeps looking for new files. Spark ignores a file whose modification time lies more than a week before
-    that of the newest one it has seen.
+    A batch takes up to `files_per_batch` files, of any age. It is shuffled into the session's number of partitions,
+    which for a stream with state is fixed by its first run. With `poll_seconds`, a job does not stop when it has caught
+    up but keeps looking for new files.
     """
 
     path: str
     files_per_batch: int = 1000
-    partitions: int | None = None
     poll_seconds: int | None = None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True
+        )
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of new Parquet files. Only the columns in `schema` are read."""
@@ -57,7 +59,6 @@ class Landing:
         """
         spark = stream.sparkSession
         settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(self.partitions or spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_stream")
         # A stream copies the session's settings as it starts, so streams that share a session start in turn.

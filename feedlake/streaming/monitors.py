@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.dates import compact_date, utc_day, week_start
 from feedlake.operators.frames import text_cells
+from feedlake.operators.merge import upsert, with_keys
 from feedlake.recall import CURSOR_FIELD, DELIVERY_ORDER, DIMENSIONS, KEY, STATUSES, with_year
-from feedlake.sources.keyed import KeyedTable
 from feedlake.sources.storage import cached
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming.deliveries import delivery_schema
 from feedlake.streaming.landing import Landing
-from feedlake.sync.changes import newest_deliveries
 
 COUNTED_FIELDS = ("classification", "status", "state", "product_type", "voluntary_mandated", CURSOR_FIELD)
 WEEKLY_FIELDS = ("status", CURSOR_FIELD)
@@ -23,16 +22,16 @@ def keep_current_counts(spark: SparkSession, landing: Landing, target: str) -> N
     A batch is compared with the versions seen so far, and only the difference is applied to the counts.
     """
     counts = VersionedTable(spark, target)
-    versions = KeyedTable(spark, f"{target}/_versions", [KEY], newest_deliveries)
+    versions = VersionedTable(spark, f"{target}/_versions")
 
     def apply_batch(deliveries: DataFrame, number: int) -> None:
         arrived = with_year(deliveries)
-        known = versions.rows_held_for(arrived) if versions.exists else arrived.limit(0)
-        with cached(_replacements(arrived, known)) as replaced:
+        known = versions.read() if versions.exists else arrived.select(KEY, *DELIVERY_ORDER, *DIMENSIONS).limit(0)
+        with cached(_replacements(arrived, with_keys(known, arrived, [KEY]))) as replaced:
             # The counts go first, since they need the versions from before the batch. Only they cannot bear a repeat.
             if not _holds_batch(counts, number):
                 counts.replace(_moved_counts(counts, replaced), {"batch": number})
-            versions.merge(replaced.select(KEY, "new.*"))
+            versions.replace(upsert(known, replaced.select(KEY, "new.*"), [KEY]))
 
     keyed = landing.parquet(spark, delivery_schema(COUNTED_FIELDS)).where(F.col(KEY).isNotNull())
     landing.catch_up(keyed, counts, apply_batch)

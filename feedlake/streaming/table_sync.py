@@ -4,15 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.sources.layout import FeedLayout
 from feedlake.sources.pages import SOURCE_FORMATS, files_as_requests
-from feedlake.sources.storage import cached
+from feedlake.sources.storage import staged
 from feedlake.sources.tables import REQUEST_LOG_SCHEMA
 from feedlake.streaming.landing import Landing
 from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.store import RecallStore
 
 
-def sync_stream(spark: SparkSession, landing: Landing, target: str, source_format: str = "parquet") -> None:
+def sync_stream(
+    spark: SparkSession, landing: Landing, target: str, source_format: str = "parquet", layout: FeedLayout | None = None
+) -> None:
     """Merge newly landed pages into the table under `target`, without cursor or budget.
 
     Rows remember the page they came from, so a page that lands late cannot overwrite a newer record. Bodies stay
@@ -20,17 +23,17 @@ def sync_stream(spark: SparkSession, landing: Landing, target: str, source_forma
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"The source format must be one of {SOURCE_FORMATS}, not {source_format!r}")
-    store = RecallStore(spark, target)
+    store = RecallStore(spark, target, layout)
 
     def merge_batch(flat: DataFrame, number: int) -> None:
         if number == store.state.last_stream_batch:
             return
         state = replace(store.state, last_stream_batch=number)
-        with cached(flat):
-            load_records(store, flat, state.counted)
+        with staged(flat) as records:
+            load_records(store, records, state.counted)
 
     if source_format == "json":
         requests = files_as_requests(landing.whole_texts(spark))
     else:
         requests = landing.parquet(spark, REQUEST_LOG_SCHEMA)
-    landing.catch_up(flatten_records(requests), store.recalls, merge_batch)
+    landing.catch_up(flatten_records(requests, layout=store.state.layout), store.recalls, merge_batch)

@@ -11,7 +11,7 @@ from feedlake.operators.merge import cell_updates, last_per_key, overwrite_cells
 from feedlake.operators.schema import union_widened
 from feedlake.operators.shape import flatten
 from feedlake.recall import DELETED, DELIVERY_ORDER, KEY, SYNCED_AT, add_sync_metadata
-from feedlake.sync.store import RecallStore
+from feedlake.sync.store import AS_OF, BOOKKEEPING_COLUMNS, RecallStore
 
 _UPDATE_ORDER = ("issued_at", "update_id")
 # While a change log is replayed: when the row was last replaced as a whole, null if it was not.
@@ -29,7 +29,7 @@ def _delivered_rows(deliveries: DataFrame) -> DataFrame:
 
 def upsert_deliveries(recalls: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add new recalls and replace known ones, nulls included, with their newest delivery."""
-    return upsert(recalls, _delivered_rows(deliveries), [KEY])
+    return apply_change_log(recalls, deliveries=deliveries)
 
 
 def apply_updates(recalls: DataFrame, updates: DataFrame) -> DataFrame:
@@ -53,10 +53,26 @@ def apply_change_log(
     No key's history is replayed step by step. A delivery wipes out everything before it, so a row ends as its last
     delivery with the last update of each cell and the last delete, where these are not older than that delivery.
     """
+    rows = _replayed(recalls, deliveries, updates, deletes)
+    return rows if AS_OF in recalls.columns else rows.drop(AS_OF)
+
+
+def _with_deliveries(recalls: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    never = F.lit(None).cast("timestamp")
+    rows = recalls.withColumns({name: never for name in (AS_OF, _REPLACED_AT) if name not in recalls.columns})
     if deliveries is None:
-        rows = recalls.withColumn(_REPLACED_AT, F.lit(None).cast("timestamp"))
-    else:
-        rows = upsert(recalls, _delivered_rows(deliveries).withColumn(_REPLACED_AT, F.col(SYNCED_AT)), [KEY])
+        return rows
+    delivered = _delivered_rows(deliveries).withColumn(_REPLACED_AT, F.col(SYNCED_AT))
+    if AS_OF in recalls.columns:
+        delivered = delivered.join(recalls.select(KEY, AS_OF), KEY, "left")
+    return upsert(rows, delivered, [KEY], changed_keys=deliveries)
+
+
+def _replayed(
+    recalls: DataFrame, deliveries: DataFrame | None, updates: DataFrame | None, deletes: DataFrame | None
+) -> DataFrame:
+    """`apply_change_log`, with AS_OF advanced in every row that changes so that no older page can undo the change."""
+    rows = _with_deliveries(recalls, deliveries)
     columns = [name for name in rows.columns if name != _REPLACED_AT]
 
     def survives(issued_at: Column) -> Column:
@@ -73,7 +89,8 @@ def apply_change_log(
         deleted_at = F.when(survives(F.col("_deleted_at")), F.col("_deleted_at"))
         rows = rows.join(per_key, KEY, "left").withColumn(DELETED, F.col(DELETED) | deleted_at.isNotNull())
         touched_at = F.greatest(touched_at, deleted_at)
-    return pick(rows.withColumn(SYNCED_AT, F.coalesce(touched_at, SYNCED_AT)), columns)
+    stamps = {SYNCED_AT: F.coalesce(touched_at, SYNCED_AT), AS_OF: F.greatest(touched_at, AS_OF)}
+    return pick(rows.withColumns(stamps), columns)
 
 
 def keyless_operations(operations: DataFrame, kind: str) -> DataFrame:
@@ -92,15 +109,14 @@ def commit_changes(
     updates: DataFrame | None = None,
     deletes: DataFrame | None = None,
 ) -> DataFrame:
-    """Set keyless operations aside, write the next version of the store's table and return it."""
+    """Set keyless operations aside, write the store's next table and return it without its bookkeeping columns."""
     by_kind = {"delivery": deliveries, "update": updates, "delete": deletes}
     logs = {kind: log for kind, log in by_kind.items() if log is not None}
     if not logs:
         raise ValueError("Give deliveries, updates or deletes")
-    store.rejected_operations().merge(union_widened(*(keyless_operations(log, kind) for kind, log in logs.items())))
-    store.start_empty()
-    store.recalls.update(
-        affected=union_widened(*(log.select(KEY) for log in logs.values())),
-        change=lambda rows: apply_change_log(rows, deliveries, updates, deletes),
-    )
-    return store.recalls.read()
+    if store.state.layout.key != KEY:
+        raise ValueError(f"Changes name their rows by {KEY}, which is not the key of this table")
+    keyless = union_widened(*(keyless_operations(log, kind) for kind, log in logs.items()))
+    store.rejected_operations().merge(keyless, lambda rows: rows.dropDuplicates(["operation", "operation_id"]))
+    store.recalls.replace(_replayed(store.rows(), deliveries, updates, deletes), store.state.to_dict())
+    return store.rows().drop(*BOOKKEEPING_COLUMNS)

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import attach
-from feedlake.recall import KEY
-from feedlake.sources.pages import PAGE_ORDER
-from feedlake.sources.storage import cached, materialize
-from feedlake.sync.load import flatten_records, load_records
+from feedlake.sources.storage import materialize, staged
+from feedlake.sync.load import flatten_records, load_records, rows_won_by_run
 from feedlake.sync.paging import last_fetches, within_budget
 from feedlake.sync.settings import run_settings
 from feedlake.sync.store import RecallStore
@@ -20,16 +18,16 @@ def run_configured(store: RecallStore, runs: DataFrame, requests: DataFrame) ->
     (`rows_won`) and those of them that the table lacked (`rows_added`). The runs bring their own cursors, so the
     store's date cursor stays as it is.
     """
-    store.start_empty()
     settings = run_settings(runs)
     accepted = settings.where(F.col("problem").isNull()).select("run_id", "since", "budget")
-    with cached(flatten_records(attach(requests, accepted, ["run_id"]), F.col("since"))) as records:
+    requests = attach(requests, accepted, ["run_id"])
+    with staged(flatten_records(requests, F.col("since"), store.state.layout)) as records:
         taken = materialize(_taken_pages(records))
         records = attach(records, taken.select("fetch_id", F.lit(True).alias("taken")), ["fetch_id"], "left")
         # Responses that are no pages stay in, since the unreadable ones belong in the quarantine.
         records = records.where(F.col("taken") | F.col("records").isNull())
 
-        won = materialize(_rows_won(records.where("loads"), store.recalls.read().select(KEY)))
+        won = materialize(rows_won_by_run(records, store))
         load_records(store, records, store.state.counted)
 
     read = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("loaded").alias("loaded"))
@@ -43,13 +41,3 @@ def _taken_pages(records: DataFrame) -> DataFrame:
         .agg(F.count_if("loads").alias("loaded"))
     )
     return within_budget(last_fetches(pages))
-
-
-def _rows_won(loaded: DataFrame, known_keys: DataFrame) -> DataFrame:
-    return (
-        loaded.groupBy(KEY)
-        .agg(F.max_by("run_id", F.struct(*PAGE_ORDER, "position")).alias("run_id"))
-        .join(known_keys.withColumn("known", F.lit(True)), KEY, "left")
-        .groupBy("run_id")
-        .agg(F.count("*").alias("rows_won"), F.count_if(F.col("known").isNull()).alias("rows_added"))
-    )

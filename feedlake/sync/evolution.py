@@ -1,24 +1,33 @@
 """Schema evolution: from flattened records, whatever fields they bring, to typed rows of the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedlake.functions.columns import quoted, text_array
-from feedlake.functions.json_cells import column_type, stored_text
+from feedlake.functions.columns import quoted, sql_text
+from feedlake.functions.json_cells import column_type, json_type, stored_text
 from feedlake.functions.json_text import READER_OPTIONS
 from feedlake.operators.frames import literal_rows
 from feedlake.operators.schema import column_names, widest_type, widest_type_of
-from feedlake.recall import DELETED, KEY, SYNCED_AT, TEXT_COLUMNS
-from feedlake.sync.store import FETCH_ID, LOAD, ORIGIN_COLUMNS, POSITION
-
-# A feed that uses data as member names would widen the table without end. Once it has this many columns, the
-# rarest new fields go into one map column instead.
-MAX_COLUMNS = 1000
-OTHER_FIELDS = "_other_fields"
-_OWN_COLUMNS = (SYNCED_AT, DELETED, *ORIGIN_COLUMNS, OTHER_FIELDS)
+from feedlake.recall import DELETED, SYNCED_AT
+from feedlake.sources.layout import FeedLayout
+from feedlake.sources.pages import RECORD_KEY
+from feedlake.sync.store import AS_OF, FETCH_ID, LOAD, NUMBER_TEXTS, POSITION
+
+# A feed that uses data as member names would widen the table until Spark can no longer plan it.
+MAX_COLUMNS_SETTING = "spark.feedlake.maxColumns"
+DEFAULT_MAX_COLUMNS = 10_000
+_OWN_TYPES = {
+    SYNCED_AT: "timestamp",
+    DELETED: "boolean",
+    FETCH_ID: "bigint",
+    POSITION: "int",
+    LOAD: "int",
+    AS_OF: "timestamp",
+    NUMBER_TEXTS: "map<string,string>",
+}
 
 
 def field_types(flat: DataFrame) -> DataFrame:
@@ -57,42 +66,64 @@ def evolved_schema(flat: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def table_rows(flat: DataFrame, table_types: Mapping[str, str], load_number: int) -> DataFrame:
-    """Flattened records as rows with their origin, in columns wide enough for both them and the table."""
-    # The documented fields are text from the start, whatever the first records hold.
-    stored = dict.fromkeys(TEXT_COLUMNS, "string") | dict(table_types)
-    incoming, has_more = _incoming_fields(flat, stored)
-    fields = [field for field in dict.fromkeys([*TEXT_COLUMNS, *incoming]) if field != KEY]
-
-    sources = {KEY: KEY}
-    for index, (field, name) in enumerate(column_names(fields, stored.keys() - _OWN_COLUMNS).items()):
-        types = incoming.get(field, []) + ([stored[name]] if name in stored else [])
-        sources[name] = f"CAST(text_{index} AS {widest_type(types)})"
-    sources |= {SYNCED_AT: "fetched_at", DELETED: "false", FETCH_ID: "fetch_id", POSITION: "position"}
-    sources[LOAD] = str(load_number)
-
-    rows = flat.withColumn("texts", F.transform_values("cells", lambda _, cell: stored_text(cell)))
-    if has_more:
-        with_column = text_array([KEY, *fields])
-        rows = rows.withColumn("others", F.map_filter("texts", lambda name, _: ~F.array_contains(with_column, name)))
-        sources[OTHER_FIELDS] = "others"
-    rows = rows.select("*", _text_columns(F.col("texts"), fields))
-    return rows.selectExpr(*(f"{source} AS {quoted(name)}" for name, source in sources.items()))
-
-
-def _incoming_fields(flat: DataFrame, stored: Mapping[str, str]) -> tuple[dict[str, list[str]], bool]:
-    """The types of each field that gets a column, and whether there are further fields."""
-    is_stored = F.array_contains(text_array(stored), F.col("column_name"))
-    seen = (
-        field_types(flat)
-        .orderBy(is_stored.desc(), F.desc("filled"), "column_name")
-        .limit(max(MAX_COLUMNS, len(stored)) + 1)
-        .collect()
-    )
-    known = [row for row in seen if row.column_name in stored]
-    new = seen[len(known) :]
-    room = max(MAX_COLUMNS - len(stored), 0)
-    return {row.column_name: row.types for row in known + sorted(new[:room])}, len(new) > room
+class TableSchema:
+    """The columns that hold both a stored table and some flattened records: every field has its own, and none is lost.
+
+    Types and values do not depend on how records were split into loads. A column widens from the feed's own spelling
+    of its numbers, and `untyped` ones, which have held nothing but nulls, take the type of their first values.
+    Raises ValueError if the table would get more columns than MAX_COLUMNS_SETTING allows.
+    """
+
+    def __init__(self, stored: DataFrame, untyped: Collection[str], records: DataFrame, layout: FeedLayout) -> None:
+        most = int(stored.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
+        seen = field_types(records).select("column_name", "types").orderBy("column_name").limit(most + 1)
+        incoming = dict.fromkeys(layout.text_columns, ["string"])
+        incoming |= {field: types for field, types in seen.collect() if field not in incoming}
+        needed = {name: [] if name in untyped else [kind] for name, kind in stored.dtypes if name not in _OWN_TYPES}
+        self._key = layout.key
+        self._fields = {name: field for field, name in column_names(incoming, needed).items()}
+        self.new_fields = [field for name, field in self._fields.items() if name not in needed]
+        for name, field in self._fields.items():
+            needed[name] = needed.get(name, []) + incoming[field]
+        if len(needed) > most:
+            raise ValueError(f"The records need more than {most} columns; raise {MAX_COLUMNS_SETTING} to load them")
+
+        names = [*layout.text_columns, *sorted(needed.keys() - layout.text_columns)]
+        self._types = {name: widest_type(needed[name]) for name in names} | _OWN_TYPES
+        self.untyped_columns = tuple(name for name in names if not needed[name])
+
+    def widened(self, stored: DataFrame) -> DataFrame:
+        """The stored table in these columns."""
+        had = dict(stored.dtypes)
+        sources = {name: quoted(name) for name in had}
+        for name, field in self._fields.items():
+            if NUMBER_TEXTS in had and had.get(name, self._types[name]) != self._types[name]:
+                sources[name] = f"coalesce({NUMBER_TEXTS}[{sql_text(field)}], CAST({quoted(name)} AS string))"
+        return self._select(stored, sources)
+
+    def table_rows(self, records: DataFrame, load_number: int) -> DataFrame:
+        """Flattened records in these columns, with their origin."""
+        sources = {name: f"text_{index}" for index, name in enumerate(self._fields)} | {
+            self._key: RECORD_KEY,
+            SYNCED_AT: "fetched_at",
+            DELETED: "false",
+            FETCH_ID: "fetch_id",
+            POSITION: "position",
+            LOAD: str(load_number),
+            AS_OF: "fetched_at",
+            NUMBER_TEXTS: "numbers",
+        }
+        numbers = _texts(F.map_filter("cells", lambda _, cell: json_type(cell) == "number")).alias("numbers")
+        columns = _text_columns(_texts(F.col("cells")), list(self._fields.values()))
+        return self._select(records.select("*", numbers).select("*", columns), sources)
+
+    def _select(self, rows: DataFrame, sources: dict[str, str]) -> DataFrame:
+        cells = (f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in self._types.items())
+        return rows.selectExpr(*cells)
+
+
+def _texts(cells: Column) -> Column:
+    return F.transform_values(cells, lambda _, cell: stored_text(cell))
 
 
 def _text_columns(texts: Column, fields: Sequence[str]) -> Column:

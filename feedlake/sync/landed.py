@@ -1,15 +1,16 @@
 """Sync from pages that have already landed in storage."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import compact_text
+from feedlake.operators.joins import attach
 from feedlake.operators.ordered import OrderedGroups
-from feedlake.sources.pages import PAGE_ORDER, read_requests, summarize_responses
-from feedlake.sources.storage import Folder, cached, materialize
+from feedlake.sources.layout import FeedLayout
+from feedlake.sources.pages import HTTP_OK, PAGE_ORDER, read_requests, summarize_responses
+from feedlake.sources.storage import Folder, materialize, staged
 from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.settings import SyncSettings
 from feedlake.sync.state import LoadSummary, PageMark, SyncState
@@ -34,25 +35,40 @@ def sync(
     target: str,
     settings: SyncSettings = SyncSettings(),
     source_format: str = "parquet",
+    layout: FeedLayout | None = None,
 ) -> SyncResult:
-    """Merge the pages at `source` into the recall table under `target`, going on from its saved state.
+    """Merge the pages at `source` into the table under `target`, going on from its saved state.
 
     Whole pages are taken in the order they were fetched until the budget is reached. The next run continues with
-    the following page, and the run that takes the last one advances the date cursor.
+    the following page, and the run that takes the last one advances the date cursor. A page is passed over only if
+    it is on record as loaded, however late it lands. A new target takes a `layout` for records other than recalls.
     """
-    store = RecallStore(spark, target)
-    state = store.state.begin(Folder(spark, source).address, settings.mode)
-    since = F.lit(compact_text(state.since)) if state.since else None
+    requests = read_requests(spark, source, source_format)
+    return sync_requests(RecallStore(spark, target, layout), requests, Folder(spark, source).address, settings)
 
-    requests = _unread(read_requests(spark, source, source_format), state, settings.landing_delay)
-    next_page = None if settings.max_records is None else _first_page_over(settings.max_records, requests, since)
+
+def sync_requests(store: RecallStore, requests: DataFrame, source: str, settings: SyncSettings) -> SyncResult:
+    """`sync` for a request log, or the part of it that is due, that was read from the address `source`."""
+    state = store.state.begin(source, settings.mode)
+    requests = _unread(requests.where(F.col("http_status") == HTTP_OK), store, state)
+    next_page = None if settings.max_records is None else _first_page_over(settings.max_records, requests, state)
     if next_page:
         requests = requests.where(~_at_or_after(next_page))
 
     finished = next_page is None
-    with cached(flatten_records(requests, since)) as flat:
-        load = load_records(store, flat, lambda summary: state.after(summary, finished, next_page))
-    return SyncResult(load, finished, store.state)
+    with staged(flatten_records(requests, _since(state), state.layout)) as flat:
+
+        def next_state(load: LoadSummary) -> SyncState:
+            pages = flat.where(F.col("position") <= 0).select(*PAGE_ORDER)
+            if state.pages_read:
+                pages = pages.unionByName(store.page_list(state.pages_read)).distinct()
+            return replace(state.after(load, finished, next_page), pages_read=store.write_page_list(pages))
+
+        return SyncResult(load_records(store, flat, next_state), finished, store.state)
+
+
+def _since(state: SyncState) -> Column | None:
+    return F.lit(compact_text(state.since)) if state.since else None
 
 
 def _at_or_after(mark: PageMark) -> Column:
@@ -61,16 +77,20 @@ def _at_or_after(mark: PageMark) -> Column:
     return (fetched_at > instant) | ((fetched_at == instant) & (F.col("fetch_id") >= mark.fetch_id))
 
 
-def _unread(requests: DataFrame, state: SyncState, landing_delay: timedelta) -> DataFrame:
-    if state.next_page:
-        return requests.where(_at_or_after(state.next_page))
-    if state.since and state.read_until_micros is not None:
-        earliest = state.read_until_micros - landing_delay // timedelta(microseconds=1)
-        return requests.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest)))
-    return requests
+def _unread(requests: DataFrame, store: RecallStore, state: SyncState) -> DataFrame:
+    """The requests that the current pass still has to take. A pass without a date filter reads known pages again."""
+    if not state.pages_read or not (state.since or state.next_page):
+        return requests
+    done = store.page_list(state.pages_read)
+    if not state.since:
+        done = done.where(~_at_or_after(state.next_page))
+    due = materialize(requests.select(*PAGE_ORDER).distinct().join(done, list(PAGE_ORDER), "left_anti"))
+    # The bound lets the scan skip the bodies in files that hold only earlier pages.
+    earliest = F.timestamp_micros(F.lit(due.agg(F.min(F.unix_micros("fetched_at"))).first()[0]).cast("long"))
+    return attach(requests.where(F.col("fetched_at") >= earliest), due, PAGE_ORDER)
 
 
-def _first_page_over(budget: int, requests: DataFrame, since: Column | None) -> PageMark | None:
+def _first_page_over(budget: int, requests: DataFrame, state: SyncState) -> PageMark | None:
     """The first page that the budget leaves out, if any. A small budget does not decode a large backlog."""
     capacity = requests.agg(F.sum(F.greatest("page_limit", F.lit(1)))).first()[0]
     if not capacity:
@@ -79,14 +99,14 @@ def _first_page_over(budget: int, requests: DataFrame, since: Column | None) ->
     while share < 1:
         horizon = requests.agg(F.percentile_approx(F.unix_micros("fetched_at"), share)).first()[0]
         earliest = requests.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(horizon)))
-        if mark := _count_up_to(budget, earliest, since):
+        if mark := _count_up_to(budget, earliest, state):
             return mark
         share *= _HORIZON_GROWTH
-    return _count_up_to(budget, requests, since)
+    return _count_up_to(budget, requests, state)
 
 
-def _count_up_to(budget: int, requests: DataFrame, since: Column | None) -> PageMark | None:
-    pages = summarize_responses(requests, since).where("is_page").select(*PAGE_ORDER, "loaded")
+def _count_up_to(budget: int, requests: DataFrame, state: SyncState) -> PageMark | None:
+    pages = summarize_responses(requests, _since(state), state.layout).where("is_page").select(*PAGE_ORDER, "loaded")
     progress = OrderedGroups.of(materialize(pages), [], PAGE_ORDER).running({"total": "loaded"}).rows
     left_out = progress.where(F.col("total") - F.col("loaded") >= budget)
     first = left_out.agg(F.min(F.struct(F.unix_micros("fetched_at"), "fetch_id"))).first()[0]

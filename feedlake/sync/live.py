@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.pagination import MAX_PAGE_LIMIT
+from feedlake.sources.layout import FeedLayout
 from feedlake.sources.remote import RemoteFeed
-from feedlake.sources.storage import cached
+from feedlake.sources.storage import staged
+from feedlake.sync.landed import SyncResult
 from feedlake.sync.load import flatten_records, load_records
 from feedlake.sync.settings import SyncSettings
 from feedlake.sync.state import LoadSummary, SyncState
@@ -40,28 +42,29 @@ def sync_live(
     target: str,
     settings: SyncSettings = SyncSettings(),
     pages_per_checkpoint: int = PAGES_PER_CHECKPOINT,
-) -> SyncState:
+    layout: FeedLayout | None = None,
+) -> SyncResult:
     """Fetch pages from the saved offset until the feed or the budget ends, and merge them into `target`.
 
     The feed applies the date filter. Responses first land under `target`/landed as a request log, so that a
     retry of any later step asks the feed for nothing, and the request audits can be run on them.
     """
-    store = RecallStore(spark, target)
+    store = RecallStore(spark, target, layout)
+    feed = replace(feed, cursor_field=store.state.layout.cursor_field)
     limit = min(settings.page_limit, MAX_PAGE_LIMIT)
     budget = math.inf if settings.max_records is None else settings.max_records
-    while budget > 0:
+    total, stop = LoadSummary(), None
+    while total.loaded < budget and not stop:
         state = store.state.begin(feed.url, settings.mode)
-        pages = math.ceil(min(budget / limit, pages_per_checkpoint))
+        pages = math.ceil(min((budget - total.loaded) / limit, pages_per_checkpoint))
         offsets = range(state.last_cursor, state.last_cursor + pages * limit, limit)
         requests = _land(feed.fetch(spark, state.loads + 1, offsets, state.since), store)
         stop = _first_stop(requests)
-        budget -= _load(store, state, requests, stop, offsets.stop).loaded
+        total += _load(store, state, requests, stop, offsets.stop)
         if stop and stop.records is None:
             answer = f"status {stop.http_status}" if stop.http_status else "no answer"
             raise FeedUnavailable(f"No page at offset {stop.page_skip}: the last attempt got {answer}")
-        if stop:
-            break
-    return store.state
+    return SyncResult(total, stop is not None, store.state)
 
 
 def _land(requests: DataFrame, store: RecallStore) -> DataFrame:
@@ -89,5 +92,5 @@ def _load(store: RecallStore, state: SyncState, requests: DataFrame, stop: _Stop
         return after if finished else replace(after, last_cursor=next_offset)
 
     unbroken = requests.where(F.col("page_skip") <= next_offset).drop("records")
-    with cached(flatten_records(unbroken)) as flat:
+    with staged(flatten_records(unbroken, layout=state.layout)) as flat:
         return load_records(store, flat, next_state)

@@ -2,58 +2,99 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import as_column
 from feedlake.functions.dates import compact_date
 from feedlake.functions.json_cells import flat_entries
-from feedlake.recall import CURSOR_FIELD
-from feedlake.sources.pages import WHOLE_PAGE, split_records
-from feedlake.sync.evolution import table_rows
+from feedlake.operators.merge import last_per_key, upsert
+from feedlake.sources.layout import RECALL_FEED, FeedLayout
+from feedlake.sources.pages import PAGE_ORDER, RECORD_DAY, RECORD_KEY, WHOLE_PAGE, split_records
+from feedlake.sync.evolution import TableSchema
 from feedlake.sync.state import LoadSummary, SyncState
-from feedlake.sync.store import RecallStore
+from feedlake.sync.store import AS_OF, FETCH_ID, POSITION, RecallStore
 
 logger = logging.getLogger(__name__)
 
-# Roughly what a record takes in Parquet. It only decides when a merge rewrites the table.
-_STORED_BYTES_PER_RECORD = 100
+QUARANTINE_COLUMNS = ("fetch_id", "position", "run_id", "page_skip", "fetched_at", "reason", "raw")
+RECORD_ORDER = (*PAGE_ORDER, "position")
 
-QUARANTINE_COLUMNS = ("fetch_id", "position", "run_id", "fetched_at", "reason", "raw")
 
-
-def flatten_records(requests: DataFrame, since: Column | None = None) -> DataFrame:
-    """The rows of `split_records`, where each record that loads has `cells`: a map from flat name to cell."""
+def with_cells(records: DataFrame) -> DataFrame:
+    """Give each of the `classified` records that loads its `cells`: a map from flat name to cell."""
     cells = F.when(F.col("loads"), F.map_from_entries(flat_entries(F.col("element"))))
-    return split_records(requests, since).withColumn("cells", cells).drop("element")
+    return records.withColumn("cells", cells).drop("element")
+
+
+def flatten_records(requests: DataFrame, since: Column | None = None, layout: FeedLayout = RECALL_FEED) -> DataFrame:
+    """The rows of `split_records`, `with_cells`."""
+    return with_cells(split_records(requests, since, layout))
 
 
 def load_records(store: RecallStore, flat: DataFrame, next_state: Callable[[LoadSummary], SyncState]) -> LoadSummary:
-    """Load the result of `flatten_records`, which is read several times and should be cached, into a store.
+    """Load the result of `flatten_records`, which is read several times and should be `staged`, into a store.
 
     The quarantine is written first, then the table, and the state with the table's commit. Each step may be
     repeated, so a load that stops anywhere can simply be run again.
     """
-    summary = _summarize(flat)
-    state = next_state(summary)
+    stored, records, layout = store.rows(), flat.where("loads"), store.state.layout
+    schema = TableSchema(stored, store.state.untyped_columns, records, layout)
+    summary = replace(_summarize(flat), new_fields=len(schema.new_fields))
     if summary.quarantined:
-        store.quarantine().merge(flat.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
+        rejected = flat.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        store.quarantine().merge(rejected, lambda rows: rows.dropDuplicates(["fetch_id", "position"]))
+    state = replace(next_state(summary), untyped_columns=schema.untyped_columns)
     if summary.loaded or not store.recalls.exists:
-        rows = table_rows(flat.where("loads"), store.recalls.column_types(), state.loads)
-        store.recalls.merge(rows, state.to_dict(), summary.loaded * _STORED_BYTES_PER_RECORD)
+        stored = schema.widened(stored)
+        winners = _winners(records, stored, layout.key)
+        changed_keys = winners.select(F.col(RECORD_KEY).alias(layout.key))
+        merged = upsert(stored, schema.table_rows(winners, state.loads), [layout.key], changed_keys)
+        store.recalls.replace(merged, state.to_dict())
     else:
         store.recalls.save_state(state.to_dict())
     logger.info("Committed version %d of %s: %s", store.recalls.version.number, store.path, summary)
     return summary
 
 
+def _winners(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Per key the record that was fetched last, unless the stored row is as recent.
+
+    So pages may be loaded in any order and any number of times, and none undoes a later delivery, update or delete.
+    An adopted row yields to every record.
+    """
+    as_of, fetch_id = F.col(AS_OF), F.col(FETCH_ID)
+    changed = stored.where(as_of.isNotNull()).select(as_column(key).alias(RECORD_KEY), AS_OF, FETCH_ID, POSITION)
+    later_at_once = fetch_id.isNotNull() & (F.array("fetch_id", "position") > F.array(FETCH_ID, POSITION))
+    is_later = (F.col("fetched_at") > as_of) | ((F.col("fetched_at") == as_of) & later_at_once)
+    newest = last_per_key(records, [RECORD_KEY], RECORD_ORDER)
+    return newest.join(changed, RECORD_KEY, "left").where(as_of.isNull() | is_later).select(*records.columns)
+
+
+def rows_won_by_run(records: DataFrame, store: RecallStore) -> DataFrame:
+    """Per `run_id`, the keys whose newest record is that run's (`rows_won`), and those the table lacks (`rows_added`)."""
+    known = store.rows().select(as_column(store.state.layout.key).alias(RECORD_KEY), F.lit(True).alias("known"))
+    return (
+        records.where("loads")
+        .groupBy(RECORD_KEY)
+        .agg(F.max_by("run_id", F.struct(*RECORD_ORDER)).alias("run_id"))
+        .join(known, RECORD_KEY, "left")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("rows_won"), F.count_if(F.col("known").isNull()).alias("rows_added"))
+    )
+
+
 def _summarize(flat: DataFrame) -> LoadSummary:
+    is_element = F.col("position") != WHOLE_PAGE
     totals = flat.agg(
         F.count_if(F.col("records").isNotNull() & (F.col("position") <= 0)).alias("pages"),
-        F.count_if(F.col("position") != WHOLE_PAGE).alias("elements"),
+        F.count_if(is_element).alias("elements"),
         F.count_if("loads").alias("loaded"),
         F.count("reason").alias("quarantined"),
-        F.max(F.when(F.col("loads"), compact_date(CURSOR_FIELD))).alias("latest_report"),
-        F.max(F.unix_micros("fetched_at")).alias("latest_fetch_micros"),
+        F.count_if(~is_element & F.col("reason").isNotNull()).alias("unreadable_pages"),
+        F.count_distinct(F.when(F.col("loads"), F.col(RECORD_KEY))).alias("keys"),
+        F.max(F.when(F.col("loads"), compact_date(RECORD_DAY))).alias("latest_report"),
     )
     return LoadSummary(**totals.first().asDict())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_cells import cell_json
 from feedlake.recall import KEY
-from feedlake.sources.pages import split_records
-from feedlake.sources.storage import cached
+from feedlake.sources.pages import RECORD_KEY, split_records
+from feedlake.sources.storage import staged
 from feedlake.sources.versioned import publish
 
 
@@ -21,10 +21,9 @@ class SortedRecords(NamedTuple):
 
 def quarantine_malformed(requests: DataFrame, target: str) -> SortedRecords:
     """Write the loadable records to `target`/accepted and everything else, with a reason, to `target`/rejected."""
-    with cached(split_records(requests)) as records:
-        accepted = records.where(F.col(KEY).isNotNull()).select(
-            "fetch_id", "position", "run_id", "fetched_at", KEY, cell_json(F.col("element")).alias("record")
-        )
+    with staged(split_records(requests)) as records:
+        key, record = F.col(RECORD_KEY).alias(KEY), cell_json(F.col("element")).alias("record")
+        accepted = records.where("loads").select("fetch_id", "position", "run_id", "fetched_at", key, record)
         rejected = records.where(F.col("reason").isNotNull())
         # A group here is one response, which has already passed through one task as a single value.
         page_accepted = F.col("records") - F.expr("count(*) OVER (PARTITION BY fetch_id)")

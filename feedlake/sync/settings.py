@@ -1,7 +1,6 @@
 """The settings of a sync, for one run in Python and for a whole log of runs in Spark."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +23,11 @@ class SyncSettings:
     mode: 'incremental' loads records reported on or after the saved cursor, 'full' all of them.
     max_records: the run stops after the page that brings it to this many records; None for no budget.
     page_limit: the records to ask the remote feed for at once, of which it grants at most 1000.
-    landing_delay: how late a page may land. An incremental run skips the pages that were fetched more than this
-        before the newest one it has read; a full run skips none.
     """
 
     mode: str = INCREMENTAL
     max_records: int | None = DEFAULT_MAX_RECORDS
     page_limit: int = MAX_PAGE_LIMIT
-    landing_delay: timedelta = timedelta(days=7)
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -39,8 +35,6 @@ class SyncSettings:
         if self.max_records is not None:
             _require_integer("max_records", self.max_records, at_least=0)
         _require_integer("page_limit", self.page_limit, at_least=1)
-        if self.landing_delay < timedelta(0):
-            raise ValueError("landing_delay must not be negative")
 
 
 def _require_integer(name: str, value: object, at_least: int) -> None:
@@ -57,7 +51,7 @@ def run_settings(runs: DataFrame) -> DataFrame:
     """Interpret the settings and saved state of logged runs. The key itself is not carried on.
 
     `problem` says why a run must be refused, if it must. `outcome` is 'rejected', 'incremental' or 'full', and
-    `since` the first report date that an incremental run loads, as YYYYMMDD.
+    `since` the first report date that an incremental run loads, as YYYYMMDD. `limit` is the page size granted.
     """
     saved_day = leading_iso_date("last_sync_date")
     problem = (
@@ -66,12 +60,15 @@ def run_settings(runs: DataFrame) -> DataFrame:
         .when(~is_digits("max_records", _SETTING_DIGITS), "invalid_max_records")
     )
     incremental = (F.coalesce("sync_mode", F.lit(INCREMENTAL)) == INCREMENTAL) & saved_day.isNotNull()
+    page_limit = F.coalesce(digits_to_long("page_limit", _SETTING_DIGITS), F.lit(MAX_PAGE_LIMIT))
     return runs.select(
         "run_id",
+        "started_at",
         problem.alias("problem"),
         F.when(problem.isNotNull(), "rejected").when(incremental, INCREMENTAL).otherwise(FULL).alias("outcome"),
         F.when(incremental, F.replace(saved_day.cast("string"), F.lit("-"))).alias("since"),
         F.coalesce(digits_to_long("max_records", _SETTING_DIGITS), F.lit(DEFAULT_MAX_RECORDS)).alias("budget"),
+        F.least(F.greatest(page_limit, F.lit(1)), F.lit(MAX_PAGE_LIMIT)).alias("limit"),
         saved_day.alias("saved_day"),
         F.coalesce("total_processed", F.lit(0)).alias("saved_total"),
         F.coalesce("last_cursor", F.lit(0)).alias("saved_offset"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import Any, NamedTuple, TypeVar
+from typing import Any, NamedTuple
 
+from feedlake.sources.layout import RECALL_FEED, FeedLayout
 from feedlake.sync.settings import INCREMENTAL
 
-_Moment = TypeVar("_Moment", date, int)
 _DAYS = ("last_sync_date", "pending_max", "since")
 
 
@@ -22,14 +22,30 @@ class PageMark(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What one load found in its pages."""
+    """What one load found in its pages.
+
+    `quarantined` counts unloadable elements and `unreadable_pages`, `keys` the distinct keys of the records that were
+    `loaded`, and `new_fields` their flat names that the table lacked.
+    """
 
     pages: int = 0
     elements: int = 0
     loaded: int = 0
     quarantined: int = 0
+    unreadable_pages: int = 0
+    keys: int = 0
+    new_fields: int = 0
     latest_report: date | None = None
-    latest_fetch_micros: int | None = None
+
+    @property
+    def skipped(self) -> int:
+        """The sound records that lie before the date cursor."""
+        return self.elements - self.loaded - (self.quarantined - self.unreadable_pages)
+
+    def __add__(self, other: LoadSummary) -> LoadSummary:
+        """Two loads together. A key that both loaded counts twice."""
+        counts = {name: value + getattr(other, name) for name, value in asdict(self).items() if name != "latest_report"}
+        return LoadSummary(**counts, latest_report=_latest(self.latest_report, other.latest_report))
 
 
 @dataclass(frozen=True)
@@ -44,9 +60,12 @@ class SyncState:
     total_processed: int = 0
     loads: int = 0
     last_stream_batch: int | None = None
-    # Where pages were last read from, and when the newest of them was fetched.
+    layout: FeedLayout = RECALL_FEED
+    # The columns that are text only because no record has had a value in them yet.
+    untyped_columns: tuple[str, ...] = ()
+    # Where pages were last read from, and the store's list of those that have been loaded from there.
     source: str | None = None
-    read_until_micros: int | None = None
+    pages_read: str | None = None
     # The unfinished pass: its date filter, its offset, its next landed page and its latest report date so far.
     since: date | None = None
     last_cursor: int = 0
@@ -57,7 +76,7 @@ class SyncState:
         """The state to run with. Offsets count within one source and date filter; changing either starts a new pass."""
         since = self.last_sync_date if mode == INCREMENTAL else None
         if source != self.source:
-            return replace(self, source=source, read_until_micros=None)._new_pass(since)
+            return replace(self, source=source, pages_read=None)._new_pass(since)
         return self if since == self.since else self._new_pass(since)
 
     def counted(self, load: LoadSummary) -> SyncState:
@@ -68,7 +87,6 @@ class SyncState:
         """The state after a load of the current pass, which `finished` it or was cut off."""
         state = replace(
             self.counted(load),
-            read_until_micros=_latest(self.read_until_micros, load.latest_fetch_micros),
             last_cursor=self.last_cursor + load.elements,
             next_page=next_page,
             pending_max=_latest(self.pending_max, load.latest_report),
@@ -87,11 +105,14 @@ class SyncState:
 
     @staticmethod
     def from_dict(saved: Mapping[str, Any]) -> SyncState:
-        """The inverse of `to_dict`. An empty mapping gives the state of a first run."""
-        days = {name: date.fromisoformat(saved[name][:10]) for name in _DAYS if saved.get(name)}
-        next_page = PageMark(*saved["next_page"]) if saved.get("next_page") else None
-        return SyncState(**{**saved, **days, "next_page": next_page})
+        """The inverse of `to_dict`."""
+        restored = {name: date.fromisoformat(saved[name][:10]) for name in _DAYS if saved[name]} | {
+            "next_page": saved["next_page"] and PageMark(*saved["next_page"]),
+            "layout": FeedLayout(**saved["layout"] | {"documented": tuple(saved["layout"]["documented"])}),
+            "untyped_columns": tuple(saved["untyped_columns"]),
+        }
+        return SyncState(**{**saved, **restored})
 
 
-def _latest(*values: _Moment | None) -> _Moment | None:
+def _latest(*values: date | None) -> date | None:
     return max((value for value in values if value is not None), default=None)

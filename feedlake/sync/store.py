@@ -1,66 +1,77 @@
-"""The target folder of a sync: the recall table with its state, and what was set aside."""
+"""The target folder of a sync: the keyed table with its state, and what was set aside."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedlake.functions.columns import quoted
 from feedlake.operators.frames import literal_rows
-from feedlake.operators.merge import last_per_key
-from feedlake.recall import DELETED, KEY, SYNCED_AT, TEXT_COLUMNS
-from feedlake.sources.keyed import KeyedTable
+from feedlake.recall import DELETED, SYNCED_AT
+from feedlake.sources.layout import RECALL_FEED, FeedLayout
+from feedlake.sources.versioned import VersionedTable
 from feedlake.sync.state import SyncState
 
-# Where a row came from: its page, its position there, and the number of the load that wrote it.
+# Where a row's record came from: its page, its position there, and the number of the load that wrote it.
 FETCH_ID = "_fetch_id"
 POSITION = "_position"
 LOAD = "_load"
-ORIGIN_COLUMNS = (FETCH_ID, POSITION, LOAD)
+# The latest time of any page, delivery, update or delete that has changed a row; null in an adopted row.
+AS_OF = "_as_of"
+# How the feed spelt each number of a row's record, by flat name.
+NUMBER_TEXTS = "_number_texts"
+BOOKKEEPING_COLUMNS = (FETCH_ID, POSITION, LOAD, AS_OF, NUMBER_TEXTS)
 
-
-def newest_records(rows: DataFrame) -> DataFrame:
-    """Per key the record that was fetched last, so that pages may be loaded in any order and any number of times.
-
-    A row that came from no page yields to every record. Of two loads of one record the first stays.
-    """
-    return last_per_key(rows, [KEY], [F.col(FETCH_ID).isNotNull(), SYNCED_AT, FETCH_ID, POSITION, -F.col(LOAD)])
+_PAGE_LIST_SCHEMA = "fetched_at timestamp, fetch_id bigint"
 
 
 class RecallStore:
-    """The tables under one target folder."""
+    """The tables under one target folder. A new one holds recalls unless it is given another `layout`."""
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, layout: FeedLayout | None = None) -> None:
         if not target:
             raise ValueError("A sync needs a target folder")
         self.spark = spark
         self.path = target.rstrip("/")
-        self.recalls = KeyedTable(spark, f"{self.path}/recalls", [KEY], newest_records)
+        self.recalls = VersionedTable(spark, f"{self.path}/recalls")
+        self._first_state = SyncState(layout=layout or RECALL_FEED)
+        own = self.state.layout
+        if layout and (layout.key, layout.cursor_field) != (own.key, own.cursor_field):
+            raise ValueError(f"The table at {target} has the key {own.key} and the cursor field {own.cursor_field}")
 
     @property
     def state(self) -> SyncState:
         """The state that was committed with the table's current version."""
-        return SyncState.from_dict(self.recalls.version.state)
+        return SyncState.from_dict(self.recalls.version.state) if self.recalls.exists else self._first_state
+
+    def rows(self) -> DataFrame:
+        """The table, which before the first write is empty and has the documented columns."""
+        if self.recalls.exists:
+            return self.recalls.read()
+        texts = ", ".join(f"{quoted(name)} string" for name in self.state.layout.text_columns)
+        return literal_rows(self.spark, [], f"{texts}, {SYNCED_AT} timestamp, {DELETED} boolean").limit(0)
 
     def start_from(self, parquet_path: str, cursor: date | None = None) -> None:
         """Take over a flat table that earlier syncs left, along with their date cursor."""
-        self.recalls.adopt(parquet_path, SyncState(last_sync_date=cursor).to_dict())
-
-    def start_empty(self) -> None:
-        """Give a target without a table an empty one with the documented columns."""
-        if not self.recalls.exists:
-            texts = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
-            self.recalls.replace(literal_rows(self.spark, [], f"{texts}, {SYNCED_AT} timestamp, {DELETED} boolean"))
+        self.recalls.adopt(parquet_path, SyncState(last_sync_date=cursor, layout=self.state.layout).to_dict())
 
-    def quarantine(self) -> KeyedTable:
+    def quarantine(self) -> VersionedTable:
         """Unreadable pages and unloadable records, each once however often it was met."""
-        return self._set_aside("quarantine", ["fetch_id", "position"])
+        return VersionedTable(self.spark, f"{self.path}/quarantine")
 
-    def rejected_operations(self) -> KeyedTable:
+    def rejected_operations(self) -> VersionedTable:
         """Deliveries, updates and deletes that had no key, each once."""
-        return self._set_aside("rejected_operations", ["operation", "operation_id"])
+        return VersionedTable(self.spark, f"{self.path}/rejected_operations")
+
+    def page_list(self, name: str) -> DataFrame:
+        """The `fetched_at` and `fetch_id` in a list from `write_page_list`."""
+        return self.spark.read.schema(_PAGE_LIST_SCHEMA).parquet(f"{self.path}/{name}")
 
-    def _set_aside(self, name: str, keys: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, lambda rows: rows.dropDuplicates(keys))
+    def write_page_list(self, pages: DataFrame) -> str:
+        """Write a list of pages and return its name. It means nothing until a committed state names it."""
+        name = f"pages_read/{uuid.uuid4().hex}"
+        pages.write.parquet(f"{self.path}/{name}")
+        return name
 
 
 def scan_table(spark: SparkSession, location: str, view: str | None = None) -> DataFrame:

@@ -48,6 +48,11 @@ SCHEMAS = {
         **_texts(["recall_number", "field_name", "new_value"]),
     },
     "recall_deletes": {"delete_id": pa.int64(), "issued_at": _INSTANT, "recall_number": _TEXT},
+    "remote_records": {"record_id": pa.int64(), "run_id": pa.int64(), "record": _TEXT},
+    "remote_faults": {
+        **dict.fromkeys(["fault_id", "run_id", "page_skip"], pa.int64()),
+        **dict.fromkeys(["attempt", "http_status"], pa.int32()),
+    },
     "field_rules": {
         **_texts(["field_name", "value_type", "value_format"]),
         "is_exact": pa.bool_(),
@@ -249,6 +254,22 @@ class _Generator:
             for run in [*range(1, 20), 99]
         ]
 
+    def remote_records(self) -> list[dict]:
+        broken = [None, "", '{"recall_number": "cut', "{} x", '{"recall_number": 1, "recall_number": "B"}']
+        return [
+            {"record_id": number, "run_id": self.mostly(1, list(range(21)), 1 / 3)}
+            | {"record": self.mostly(json.dumps(self.element()), broken, 0.1)}
+            for number in range(1800, 0, -3)
+        ]
+
+    def remote_faults(self) -> list[dict]:
+        faults = [
+            {"fault_id": number, "run_id": self.pick(range(21)), "page_skip": self.pick([0, 0, 1, 2, 3, 4, 6])}
+            | {"attempt": self.pick([1, 1, 2, 3, 4])}
+            for number in range(200)
+        ]
+        return faults + faults[:20]
+
     def searches(self) -> list[dict]:
         conditions = [
             *(
@@ -303,4 +324,6 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
         sync_runs=generator.runs(),
         search_requests=generator.searches(),
         field_rules=_RULES,
+        remote_records=generator.remote_records(),
+        remote_faults=generator.remote_faults(),
     )

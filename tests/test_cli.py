@@ -12,14 +12,14 @@ from tests.made_up import at, delivery, record, request, stored, write_tables
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_adopt_sync_compact_and_report(spark, tmp_path, capsys):
+def test_adopt_sync_locate_and_report(spark, tmp_path, capsys):
     pages = [request(1, [record("B", "20240105", recalling_firm="Acme"), record("C", "20230101")])]
     data = write_tables(tmp_path / "data", recalls=[stored("A")], feed_pages=pages)
     target = str(tmp_path / "target")
 
     main(["adopt", "--table", f"{data}/recalls.parquet", "--cursor", "2024-01-01", "--target", target])
     main(["sync", "--source", f"{data}/feed_pages.parquet", "--target", target, "--max-records", "all"])
-    main(["compact", "--target", target])
+    main(["locate", "--target", target])
     _, state, folder = capsys.readouterr().out.splitlines()
     assert json.loads(state)["last_sync_date"] == "2024-01-05T00:00:00Z"
     assert spark.read.parquet(folder).count() == 2
@@ -28,6 +28,50 @@ def test_adopt_sync_compact_and_report(spark, tmp_path, capsys):
     assert "Acme" in capsys.readouterr().out
 
 
+def test_a_sync_tells_what_it_did_and_that_its_budget_cut_it_short(tmp_path, capsys):
+    pages = [request(1, [{"id": "A", "day": "20240105"}, 42]), request(2, [{"id": "B", "day": "20240106"}])]
+    data = write_tables(tmp_path / "data", feed_pages=pages)
+    command = ["sync", "--source", f"{data}/feed_pages.parquet", "--target", str(tmp_path / "target")]
+
+    main([*command, "--max-records", "1", "--key", "id", "--cursor-field", "day"])
+    told = capsys.readouterr()
+    assert json.loads(told.out).items() >= {"loaded": 1, "quarantined": 1, "finished": False}.items()
+    assert "cut this run short" in told.err
+    main(command)
+    told = json.loads(capsys.readouterr().out)
+    assert (told["loaded"], told["finished"], told["last_sync_date"]) == (1, True, "2024-01-06T00:00:00Z")
+
+
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("search --match reason_for_recall milk --skip 1 --show recall_number", [(1, 3, "B"), (2, 3, "C")]),
+        ("search --range state NC * --exact city Ely --limit 1 --show state", [(0, 2, "NC")]),
+        ("facet state", [("NC", 2), ("AL", 1), ("NM", 1)]),
+        ("facet reason_for_recall --by word --range state * NC", [("milk", 3), ("egg", 1)]),
+    ],
+)
+def test_a_table_can_be_searched_and_faceted(spark, tmp_path, command, expected):
+    recalls = [
+        stored("A", state="NC", city="Ely", reason_for_recall="Milk, milk"),
+        stored("B", state="NC", reason_for_recall="egg; milk"),
+        stored("C", state="AL", city="Ely", reason_for_recall="milk"),
+        stored("D", state="NM", city="Ely", reason_for_recall="milkfat"),
+        stored("E", state="NC", city="Ely", reason_for_recall="milk", _deleted=True),
+    ]
+    data, target, output = write_tables(tmp_path / "data", recalls=recalls), str(tmp_path / "lake"), str(tmp_path / "out")
+    main(["adopt", "--table", f"{data}/recalls.parquet", "--target", target])
+    main([*command.split(), "--table", target, "--output", output])
+    assert sorted(spark.read.parquet(output).collect()) == sorted(expected)
+
+
+def test_an_unknown_search_field_ends_with_a_message(tmp_path, capsys):
+    data = write_tables(tmp_path / "data")
+    with pytest.raises(SystemExit, match="1"):
+        main(["facet", "hue", "--table", f"{data}/recalls.parquet"])
+    assert "no text column hue" in capsys.readouterr().err
+
+
 def test_changes_apply_to_a_new_target(spark, tmp_path):
     deletes = [{"delete_id": 1, "issued_at": at(9), "recall_number": "A"}]
     data = write_tables(tmp_path / "data", recall_feed=[delivery(1, "A"), delivery(2, "B")], recall_deletes=deletes)

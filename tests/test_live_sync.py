@@ -98,14 +98,14 @@ def test_tasks_together_keep_to_the_quota(spark):
 
 def test_a_live_sync_resumes_at_its_offset_and_then_filters_by_date(spark, tmp_path):
     feed = Network(RECORDS).feed()
-    state = sync_live(spark, feed, str(tmp_path), SyncSettings(max_records=3, page_limit=2))
+    state = sync_live(spark, feed, str(tmp_path), SyncSettings(max_records=3, page_limit=2)).state
     assert (keys(spark, tmp_path), state.last_cursor, state.last_sync_date) == ("ABCD", 4, None)
 
-    state = sync_live(spark, feed, str(tmp_path), SyncSettings(page_limit=2), pages_per_checkpoint=1)
+    state = sync_live(spark, feed, str(tmp_path), SyncSettings(page_limit=2), pages_per_checkpoint=1).state
     assert (keys(spark, tmp_path), state.total_processed, state.last_sync_date) == ("ABCDEFG", 7, date(2024, 1, 10))
 
     grown = Network([*RECORDS, record("H", "20240111"), record("I", "20230101")]).feed()
-    state = sync_live(spark, grown, str(tmp_path), SyncSettings(page_limit=5000))
+    state = sync_live(spark, grown, str(tmp_path), SyncSettings(page_limit=5000)).state
     assert (keys(spark, tmp_path), state.total_processed, state.last_sync_date) == ("ABCDEFGH", 9, date(2024, 1, 11))
     assert spark.read.parquet(str(tmp_path / "landed")).selectExpr("max(page_limit)").first()[0] == 1000
 
@@ -117,5 +117,11 @@ def test_a_page_that_keeps_failing_stops_the_run_where_it_can_resume(spark, tmp_
     assert API_KEY not in str(failure.value)
     assert (keys(spark, tmp_path), RecallStore(spark, str(tmp_path)).state.last_sync_date) == ("AB", None)
 
-    assert sync_live(spark, Network(RECORDS).feed(), str(tmp_path), settings).total_processed == 7
+    assert sync_live(spark, Network(RECORDS).feed(), str(tmp_path), settings).state.total_processed == 7
     assert keys(spark, tmp_path) == "ABCDEFG"
+
+
+def test_a_run_reports_the_sum_of_its_checkpoints(spark, tmp_path):
+    settings = SyncSettings(max_records=4, page_limit=2)
+    result = sync_live(spark, Network(RECORDS).feed(), str(tmp_path), settings, pages_per_checkpoint=1)
+    assert (result.finished, result.load.pages, result.load.loaded, result.state.loads) == (False, 2, 4, 2)

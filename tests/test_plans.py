@@ -7,7 +7,7 @@ import pytest
 from feedlake.plans.catalog import named_jobs
 from feedlake.session import session_settings
 from feedlake.sources.tables import load_table
-from feedlake.sync.changes import newest_deliveries
+from feedlake.sync.changes import newest_deliveries, upsert_deliveries
 from tests.support import physical_plan
 
 
@@ -50,3 +50,8 @@ def test_a_date_range_reaches_the_scan(spark, plan_of):
 
 def test_version_comparisons_shuffle_once(plan_of):
     assert plan_of("field_changes").count("Exchange") == 1
+
+
+def test_an_upsert_ranks_the_feed_once(spark, sample_data):
+    tables = (load_table(spark, str(sample_data / "sf0.001"), name) for name in ("recalls", "recall_feed"))
+    assert physical_plan(upsert_deliveries(*tables)).count("Window [") == 1

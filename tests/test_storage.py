@@ -1,6 +1,5 @@
 """Versioned tables and the shared folder."""
 
-import random
 from types import SimpleNamespace
 
 import pytest
@@ -8,13 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedlake.operators.merge import last_per_key
-from feedlake.sources.keyed import KeyedTable
-from feedlake.sources.storage import SHARED_FOLDER_SETTING, shared_folder
+from feedlake.sources.storage import SHARED_FOLDER_SETTING, Folder, shared_folder, staged
 from feedlake.sources.versioned import VersionedTable
-
-
-def keyed(spark, path) -> KeyedTable:
-    return KeyedTable(spark, str(path), ["id"], lambda rows: last_per_key(rows, ["id"], ["age"]))
+from tests.support import physical_plan
 
 
 def session_with(master: str, settings: dict) -> SimpleNamespace:
@@ -65,39 +60,21 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, tmp_pat
     assert VersionedTable(spark, str(tmp_path)).read().count() == 5
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_small_merges_leave_the_bulk_of_the_table_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("feedlake.sources.keyed.MAX_CHANGE_PARTS", 2)
-    table = keyed(spark, tmp_path)
-    table.merge(spark.range(50_000).selectExpr("id", "1 AS age"))
-    (bulk,) = table.folders()
+def test_a_merged_table_is_one_scan_of_plain_parquet(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(50_000).selectExpr("id", "1 AS age"))
     for change in ("7L, 5", "7L, 3", "8L, 0", "-1L, 0"):
-        table.merge(spark.sql(f"SELECT *, 'new' AS note FROM VALUES ({change}) AS change(id, age)"))
-        assert table.folders()[0] == bulk and len(table.folders()) <= 3
-
-    expected = [(-1, 0, "new"), (7, 5, "new"), (8, 1, None)]
-    assert sorted(keyed(spark, tmp_path).read().where("id IN (-1, 7, 8)").collect()) == expected
-    table.compact()
-    compacted = spark.read.parquet(*table.folders())
-    assert (compacted.count(), sorted(compacted.where("id IN (-1, 7, 8)").collect())) == (50_001, expected)
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_merges_and_updates_may_alternate(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("feedlake.sources.keyed.MAX_CHANGE_PARTS", 3)
-    table, draw = keyed(spark, tmp_path), random.Random(2)
-    table.merge(spark.range(20_000).selectExpr("id", "50 AS age"))
-    (bulk,) = table.folders()
-
-    ages = {0: 50, 1: 50}
-    for _ in range(12):
-        key, age = draw.choice([-1, 0, 1]), draw.randrange(60)
-        row = spark.range(key, key + 1).withColumn("age", F.lit(age))
-        if draw.random() < 0.5:
-            table.merge(row)
-            ages[key] = max(ages.get(key, age), age)
-        else:
-            table.update(row, lambda rows, key=key: rows.withColumn("age", F.expr(f"IF(id = {key}, age - 30, age)")))
-            ages |= {key: ages[key] - 30} if key in ages else {}
-        assert sorted(table.read().where("id < 2").collect()) == sorted(ages.items())
-    assert table.folders()[0] == bulk
+        rows = spark.sql(f"SELECT *, 'new' AS note FROM VALUES ({change}) AS change(id, age)")
+        table.merge(rows, lambda both: last_per_key(both, ["id"], ["age"]))
+
+    plain, plan = spark.read.parquet(table.location()), physical_plan(table.read())
+    assert sorted(plain.where("id IN (-1, 7, 8)").collect()) == [(-1, 0, "new"), (7, 5, "new"), (8, 1, None)]
+    assert plain.count() == 50_001 and plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_staged_rows_are_removed_even_after_a_failure(spark):
+    with pytest.raises(OSError, match="stopped"), staged(spark.range(3)) as rows:
+        folder, _, name = rows.inputFiles()[0].rpartition("/")
+        assert rows.count() == 3 and Folder(spark, folder).has(name)
+        raise OSError("stopped")
+    assert not Folder(spark, folder).has(name)

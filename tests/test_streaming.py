@@ -1,6 +1,7 @@
 """Streams with late rows, repeats across batches, restarts and failures in mid-batch."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedlake.operators.search import SavedSearches
+from feedlake.session import session_settings
 from feedlake.sources.storage import Folder
 from feedlake.sources.versioned import VersionedTable
 from feedlake.streaming import alerts, monitors
@@ -31,8 +33,12 @@ def landing(tmp_path) -> Landing:
 def land(tmp_path, landing):
     def write(table: str, *rows: dict) -> None:
         folder = tmp_path / "landing"
-        write_file(tmp_path / "arriving.parquet", table, rows)
-        (tmp_path / "arriving.parquet").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+        number, arriving = len(list(folder.iterdir())), tmp_path / "arriving.parquet"
+        write_file(arriving, table, rows)
+        # Each file looks a year older than the one before, as it may after a copy that keeps file times.
+        modified = time.time() - number * 365 * 86_400
+        os.utime(arriving, (modified, modified))
+        arriving.rename(folder / f"{number}.parquet")
 
     return write
 
@@ -147,3 +153,10 @@ def test_hits_span_batches(spark, landing, land, target):
     assert rows_of(alerts.search_hits(spark, target).read()) == [
         {"request_id": 1, "recall_number": "A", "first_matched_at": at(1), "last_matched_at": at(5)}
     ]
+
+
+def test_a_stream_shuffles_as_the_session_says(spark, landing, land, target, tmp_path):
+    land("recall_feed", delivery(1, "A"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        monitors.keep_weekly_deliveries(spark, landing, target)
+    assert sorted(path.name for path in (tmp_path / "target/_stream/state/0").glob("[0-9]*")) == ["0", "1", "2"]

@@ -7,15 +7,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.session import session_settings
+from feedlake.sources.layout import FeedLayout
+from feedlake.sources.pages import read_requests
 from feedlake.sources.storage import Folder
-from feedlake.sync import evolution
+from feedlake.sync.changes import commit_changes
+from feedlake.sync.evolution import MAX_COLUMNS_SETTING, evolved_schema
+from feedlake.sync.exported import sync_exported
 from feedlake.sync.landed import sync
+from feedlake.sync.load import flatten_records
 from feedlake.sync.quarantine import quarantine_malformed
 from feedlake.sync.run_states import advance_states
+from feedlake.sync.scheduled import sync_by_year
 from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
 from feedlake.sync.state import LoadSummary, PageMark, SyncState
 from feedlake.sync.store import RecallStore, scan_table
-from tests.made_up import at, frame, record, request, stored, write_file
+from tests.made_up import at, delivery, frame, record, request, stored, write_file
 from tests.support import assert_same_rows, rows_of
 
 FIVE_RECORDS = [record(key, f"202401{day:02d}") for key, day in zip("ABCDE", (5, 1, 10, 2, 3), strict=True)]
@@ -127,11 +134,45 @@ def test_a_full_sync_fetches_what_the_cursor_hides(site, tmp_path):
     assert (site.rows()["A"]["city"], site.rows()["A"]["_deleted"]) == (None, False)
 
 
-def test_an_incremental_sync_skips_old_pages_but_takes_late_ones(site):
+def test_a_page_is_loaded_however_late_it_lands_and_then_passed_over(site):
     site.land(request(1, [record("A")]), request(2, [record("B")], fetched_at=at(30 * DAY)))
     site.sync()
-    site.land(request(3, [record("C")], fetched_at=at(29 * DAY)))
-    assert (site.sync().load.pages, sorted(site.rows())) == (2, list("ABC"))
+    site.land(request(3, [record("C"), 42], fetched_at=at(-365 * DAY)))
+    assert (site.sync().load.pages, sorted(site.rows())) == (1, list("ABC"))
+    assert site.store.quarantine().read().select("fetch_id", "position").collect() == [(3, 1)]
+    assert site.sync().load == LoadSummary()
+
+
+def test_a_page_that_lands_behind_a_cut_off_pass_is_part_of_it(site):
+    site.land(*THREE_PAGES)
+    site.sync(FULL, budget=3)
+    site.land(request(7, [record("F", "20200101")], fetched_at=at(-DAY)))
+    assert (site.sync(FULL).load.pages, sorted(site.rows())) == (2, list("ABCDEF"))
+
+
+def test_old_pages_undo_no_delivery_update_or_delete(spark, site):
+    site.land(request(5, [record(key, status="old") for key in "ABCDE"]))
+    site.sync()
+    # The changes of D and E are dated before the page, but were applied after it.
+    updates = [
+        {"update_id": second, "issued_at": at(second), "recall_number": key, "field_name": "status", "new_value": "set"}
+        for key, second in (("B", 100 * DAY), ("D", 1))
+    ]
+    deliveries = [delivery(1, "A", 100 * DAY, status="new"), delivery(2, "E", 1, status="new")]
+    commit_changes(site.store, frame(spark, "recall_feed", deliveries), frame(spark, "recall_updates", updates))
+    deletes = [{"delete_id": 1, "issued_at": at(101 * DAY), "recall_number": "C"}]
+    commit_changes(site.store, deletes=frame(spark, "recall_deletes", deletes))
+
+    changed = site.rows()
+    assert [(changed[key]["status"], changed[key]["_deleted"]) for key in "ABCDE"] == [
+        ("new", False), ("set", False), ("old", True), ("set", False), ("new", False)
+    ]
+    for mode in (INCREMENTAL, FULL):
+        site.sync(mode)
+        assert site.rows() == changed
+    site.land(request(6, [record("C", status="back")], fetched_at=at(102 * DAY)))
+    site.sync()
+    assert (site.rows()["C"]["status"], site.rows()["C"]["_deleted"]) == ("back", False)
 
 
 def test_a_stop_between_data_and_commit_is_replayed(site, monkeypatch):
@@ -160,7 +201,7 @@ def test_new_fields_get_typed_columns_that_widen(site):
     site.land(request(1, [record("A", event_id=7, cases=3, share=1, flag=True, note=None, desk={"line": 5})]))
     site.sync()
     types = {"event_id": "string", "cases": "bigint", "share": "bigint", "flag": "boolean", "note": "string"}
-    assert site.store.recalls.column_types().items() >= (types | {"desk_line": "bigint"}).items()
+    assert dict(site.store.rows().dtypes).items() >= (types | {"desk_line": "bigint"}).items()
 
     site.land(request(2, [record("B", share=0.5, flag="maybe", lots=[{"code": 1}])]))
     site.sync()
@@ -187,12 +228,93 @@ def test_awkward_field_names_lose_no_value(site):
     assert (rows["A"]["status"], rows["A"]["_deleted"]) == ("A status", False)
 
 
-def test_fields_beyond_the_widest_table_are_kept_in_a_map(site, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_COLUMNS", 47)
-    site.land(request(1, [record("A", common=1, rare=2.50, seldom=["x"]), record("B", common=2)]))
-    site.sync()
-    row = site.rows()["A"]
-    assert (row["common"], dict(row[evolution.OTHER_FIELDS])) == (1, {"rare": "2.5", "seldom": '["x"]'})
+@pytest.mark.parametrize("loads", [["ABCDE"], ["A", "BC", "D", "E"], ["CD", "E", "AB"]])
+def test_widening_does_not_depend_on_the_loads(site, loads):
+    values = {"A": None, "B": 7, "C": 9007199254740993, "D": 0.5, "E": "text"}
+    for number, keys in enumerate(loads):
+        site.land(request(number, [record(key, mixed=values[key], cases=None if key == "A" else 1) for key in keys]))
+        site.sync()
+    assert {key: (row["mixed"], row["cases"]) for key, row in site.rows().items()} == {
+        "A": (None, None), "B": ("7", 1), "C": ("9007199254740993", 1), "D": ("0.5", 1), "E": ("text", 1)
+    }
+
+
+def test_every_one_of_many_new_fields_gets_its_typed_column(spark, site):
+    fields = {f"field_{number}": number for number in range(1100)}
+    site.land(request(1, [record("A", **fields)]))
+    announced = evolved_schema(flatten_records(read_requests(spark, str(site.source))), site.store.rows())
+    assert site.sync().load.new_fields == 1100
+    assert site.rows()["A"].items() >= fields.items()
+    assert set(announced.select("column_name", "column_type").collect()) <= set(site.store.rows().dtypes)
+
+
+def test_too_wide_a_table_is_refused_before_anything_is_written(spark, site):
+    site.land(request(1, [record("A", one=1, two=2), 42]))
+    with session_settings(spark, {MAX_COLUMNS_SETTING: "47"}), pytest.raises(ValueError, match=MAX_COLUMNS_SETTING):
+        site.sync()
+    assert not os.path.exists(site.target)
+
+
+def test_another_feed_brings_its_own_key_and_cursor(spark, site):
+    def seat(position: str, day: str, **fields: object) -> dict:
+        return {"position": position, "changed.on": day, **fields}
+
+    site.land(request(1, [seat("1A", "20240105", price=1), seat("1A", "20240101", price=2), record("no seat")]))
+    first = sync(spark, str(site.source), site.target, layout=FeedLayout("position", "changed.on"))
+    assert (first.load.quarantined, first.state.last_sync_date) == (1, date(2024, 1, 5))
+    site.land(request(2, [seat("1B", "20240104"), seat("1C", "20240105")]))
+    assert site.sync().load.skipped == 1
+    assert sorted(site.store.rows().select("position", "price").collect()) == [("1A", 2), ("1C", None)]
+    assert "recall_number" not in site.store.rows().columns
+    with pytest.raises(ValueError, match="has the key position"):
+        sync(spark, str(site.source), site.target, layout=FeedLayout("price", "changed.on"))
+
+
+def test_yearly_runs_continue_from_each_other(spark, site, tmp_path):
+    site.store.start_from(write_file(tmp_path / "earlier.parquet", "recalls", [stored("A")]), date(2021, 6, 30))
+    site.land(
+        request(1, [record("A", "20210630"), record("B", "20211201", lot=1), record("B", "20211399"), 42]),
+        request(2, None, fetched_at=at(59)),
+        request(3, [record("C", "20211130"), record("B", "20211201", lot=2), record("D", None)], fetched_at=at(60)),
+        request(4, None, fetched_at=at(400 * DAY), http_status=500),
+    )
+    assert sorted(sync_by_year(spark, str(site.source), site.target).collect()) == [
+        (2021, 1, 1, 3, 0, 1, 1, 1, 2, 3, date(2021, 12, 1)),
+        (2022, 0, 0, 1, 2, 0, 1, 0, 2, 4, date(2021, 12, 1)),
+        (2023, 0, 0, 0, 0, 0, 0, 0, 2, 4, date(2021, 12, 1)),
+    ]
+
+
+def test_runs_against_an_export_retry_stop_and_save_their_states(spark, site):
+    feeds = {
+        1: [record("A", "20240301"), 42, record("B"), record("C")],
+        2: [record("A", status="second"), record("D"), record("E")],
+        3: [record("F"), record("G"), record("H"), record("I")],
+        4: [record("J", "20230101"), record("K", "20240202", lot=1.5)],
+        5: [record("L")],
+    }
+    own = {3: {"max_records": "1", "last_cursor": 1}, 4: {"last_sync_date": "2024-01-01"}, 5: {"api_key": ""}}
+    # The key is made up for the test.
+    runs = [{"run_id": run, "started_at": at(run), "api_key": "k", "page_limit": "2"} | own.get(run, {}) for run in feeds]
+    records = [
+        {"record_id": 100 - 10 * run + place, "run_id": run, "record": json.dumps(element)}
+        for run, elements in feeds.items()
+        for place, element in enumerate(elements)
+    ]
+    failing = [(1, 0, 1), (1, 0, 3), (1, 2, 2), (2, 2, 1), (2, 2, 2), (2, 2, 3)]
+    faults = [dict(zip(("run_id", "page_skip", "attempt"), fault, strict=True)) for fault in failing]
+    tables = {"sync_runs": runs, "remote_records": records, "remote_faults": faults}
+
+    assert sorted(sync_exported(site.store, *(frame(spark, *table) for table in tables.items())).collect()) == [
+        (1, "finished", 4, 3, 1, 0, date(2024, 3, 1), 2, 2, 3),
+        (2, "failed", 4, 2, 0, 2, None, 2, 2, 2),
+        (3, "budget", 1, 2, 0, 3, None, 2, 2, 2),
+        (4, "finished", 1, 1, 0, 0, date(2024, 2, 2), 1, 1, 1),
+        (5, "rejected", 0, 0, 0, 0, None, 0, 0, 0),
+    ]
+    rows = site.rows()
+    assert (sorted(rows), rows["A"]["status"], rows["K"]["lot"]) == (list("ABCDGHK"), "second", 1.5)
+    assert site.store.quarantine().read().selectExpr("run_id", "page_skip + position", "raw").collect() == [(1, 1, "42")]
 
 
 def test_pages_may_land_as_json_files(spark, site):
