@@ -22,7 +22,9 @@ def key_collisions(recalls: DataFrame, deliveries: DataFrame) -> DataFrame:
     stored = recalls.select(KEY, *_PRODUCT, F.lit(True).alias("is_stored"))
     delivered = deliveries.select("delivery_id", KEY, *_PRODUCT, F.lit(False).alias("is_stored")).distinct()
     versions = stored.unionByName(delivered.drop("delivery_id")).where(F.col(KEY).isNotNull())
-    products = versions.groupBy(KEY, *_PRODUCT).agg(F.count("*").alias("versions"), F.max("is_stored").alias("is_stored"))
+    products = versions.groupBy(KEY, *_PRODUCT).agg(
+        F.count("*").alias("versions"), F.max("is_stored").alias("is_stored")
+    )
     numbers = products.groupBy(KEY).agg(
         F.sum("versions").alias("versions"),
         F.count_if(F.col("event_id").isNotNull() & F.col("product_description").isNotNull()).alias("products"),

@@ -44,7 +44,7 @@ def _print_result(result: SyncResult, arguments: argparse.Namespace) -> None:
     counts = {name: getattr(result.load, name) for name in ("pages", "loaded", "skipped", "quarantined", "new_fields")}
     _print_state(arguments, finished=result.finished, **counts)
     if not result.finished:
-        print(f"The budget of {arguments.max_records} records cut this run short. Run it again to go on.", file=sys.stderr)
+        print(f"The budget of {arguments.max_records} records cut this run short; run it again.", file=sys.stderr)
 
 
 def _layout(arguments: argparse.Namespace) -> FeedLayout | None:

@@ -200,7 +200,8 @@ def compare_searches(before: DataFrame, after: DataFrame, requests: DataFrame, k
     ).toDF("request_id", "key", "was", "is", "value")
     was, is_now = F.col("was"), F.col("is")
     counted = {"matches_before": was, "matches_after": is_now, "gained": ~was, "lost": ~is_now}
-    by_value = sides.groupBy("request_id", "value").agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
+    counts = (F.count_if(test).alias(name) for name, test in counted.items())
+    by_value = sides.groupBy("request_id", "value").agg(*counts)
     top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("matches_after")).alias("fewer"), "value")))
     totals = by_value.groupBy("request_id").agg(
         *(F.sum(name).alias(name) for name in counted),

@@ -45,7 +45,7 @@ def _placed(served: DataFrame) -> DataFrame:
 
 
 def _requested_pages(placed: DataFrame, runs: DataFrame, faults: DataFrame) -> DataFrame:
-    """The pages that each run asks for until one fails or its budget is reached, with the `requests` that each takes."""
+    """The pages that each run asks for until one fails or its budget is reached, each with its `requests`."""
     filled = placed.groupBy(*_PAGE).agg(
         F.count("*").alias("records"),
         F.count_if("loads").alias("loaded"),
@@ -56,7 +56,8 @@ def _requested_pages(placed: DataFrame, runs: DataFrame, faults: DataFrame) -> D
     ends = sizes.where("count % limit = 0").selectExpr("run_id", "start + count AS page_skip")
     first_success = F.array_min(F.array_except(F.lit(list(range(1, ATTEMPTS + 1))), F.collect_set("attempt")))
     failing = faults.where(F.col("attempt").between(1, ATTEMPTS)).groupBy(*_PAGE)
-    attempts = failing.agg(first_success.isNull().alias("failed"), F.nvl(first_success, F.lit(ATTEMPTS)).alias("requests"))
+    requests = F.coalesce(first_success, F.lit(ATTEMPTS))
+    attempts = failing.agg(first_success.isNull().alias("failed"), requests.alias("requests"))
 
     pages = filled.unionByName(ends, allowMissingColumns=True).join(attempts, _PAGE, "left")
     pages = materialize(pages.fillna({"records": 0, "loaded": 0, "failed": False, "requests": 1}))
@@ -77,10 +78,10 @@ def _report(settings: DataFrame, requested: DataFrame, won: DataFrame) -> DataFr
     )
     runs = settings.join(tried, "run_id", "left").join(read, "run_id", "left").join(won, "run_id", "left")
     finished = F.col("finished")
-    outcome = F.when(F.col("problem").isNotNull(), "rejected").when(F.col("failed"), "failed").when(finished, "finished")
+    outcome = F.when(F.col("problem").isNotNull(), "rejected").when(F.col("failed"), "failed")
     return runs.fillna(0, ["requests", "records", "loaded", "rows_won", "rows_added"]).select(
         "run_id",
-        outcome.otherwise("budget").alias("outcome"),
+        outcome.when(finished, "finished").otherwise("budget").alias("outcome"),
         "requests",
         "loaded",
         (F.col("records") - F.col("loaded")).alias("quarantined"),

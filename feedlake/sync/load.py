@@ -74,7 +74,7 @@ def _winners(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def rows_won_by_run(records: DataFrame, store: RecallStore) -> DataFrame:
-    """Per `run_id`, the keys whose newest record is that run's (`rows_won`), and those the table lacks (`rows_added`)."""
+    """Per `run_id`, the keys whose newest record is the run's (`rows_won`), and the new ones (`rows_added`)."""
     known = store.rows().select(as_column(store.state.layout.key).alias(RECORD_KEY), F.lit(True).alias("known"))
     return (
         records.where("loads")

@@ -59,7 +59,8 @@ def test_a_table_can_be_searched_and_faceted(spark, tmp_path, command, expected)
         stored("D", state="NM", city="Ely", reason_for_recall="milkfat"),
         stored("E", state="NC", city="Ely", reason_for_recall="milk", _deleted=True),
     ]
-    data, target, output = write_tables(tmp_path / "data", recalls=recalls), str(tmp_path / "lake"), str(tmp_path / "out")
+    data = write_tables(tmp_path / "data", recalls=recalls)
+    target, output = str(tmp_path / "lake"), str(tmp_path / "out")
     main(["adopt", "--table", f"{data}/recalls.parquet", "--target", target])
     main([*command.split(), "--table", target, "--output", output])
     assert sorted(spark.read.parquet(output).collect()) == sorted(expected)

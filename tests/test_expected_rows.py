@@ -37,7 +37,7 @@ def search(number: int, kind: str | None, field: str, **rest: object) -> dict:
 def test_the_overview_report(run):
     recalls = [
         stored("a", report_date="20200101", status="Pending", city="not in the sample"),
-        stored("B", report_date="20200101", status="", city=" \t", code_info="é" * 101, _deleted=True),
+        stored("B", report_date="20200101", status="", city="\u00a0\t", code_info="é" * 101, _deleted=True),
         stored("A", report_date="N/A", classification="Class II", recalling_firm="Acme", product_description="x" * 100),
         stored("C", classification="Class I", status="Pending"),
         stored("D", report_date="2019", product_description=""),
@@ -80,7 +80,8 @@ def test_the_detail_report(run):
         stored("4", report_date="N/A", voluntary_mandated="N/A", city="[", _deleted=True),
     ]
     rows = run("detail_report", recalls=recalls)
-    assert section(rows, "columns")[-3:] == [("openfda_upc", "string"), ("_synced_at", "timestamp"), ("_deleted", "boolean")]
+    texts = [(name, "string") for name in FIELDS + IDENTIFIER_COLUMNS]
+    assert section(rows, "columns") == [*texts, ("_synced_at", "timestamp"), ("_deleted", "boolean")]
     assert section(rows, "state") == [("Z", 2), *((state, 1) for state in "ABCDEFGHI")]
     assert (section(rows, "product_type"), section(rows, "voluntary_mandated")) == ([("", 1)], [("N/A", 1)])
     assert section(rows, "year") == [("N/A", 1), ("2020", 2)]
@@ -152,14 +153,14 @@ def test_facets_by_whole_value(run):
 
 
 def test_facets_by_word(run):
-    recalls = [stored("A", code_info="Lot_7 lot café"), stored("B", code_info="LOT café"), stored("C", city="lot")]
+    recalls = [stored("A", code_info="Lot_7 lot café"), stored("B", code_info="LOT cafe\u0301"), stored("C", city="lot")]
     assert run("facet_tokens", recalls=[*recalls, stored("D", code_info="lot", _deleted=True)]) == [
         ("code_info", word, count) for word, count in (("7", 1), ("cafe", 1), ("café", 1), ("lot", 2))
     ]
 
 
 def test_the_column_profile(run):
-    recalls = [stored(key, city=city) for key, city in zip("ABCDE", (None, "", " \t", "N/A", "🌶" * 4), strict=True)]
+    recalls = [stored(key, city=city) for key, city in zip("ABCDE", (None, "", "\u00a0\t", "N/A", "🌶" * 4), strict=True)]
     rows = {row[0]: row[1:] for row in run("column_profile", recalls=recalls)}
     assert rows["city"] == (9, "string", 5, 4, 2, 1, 4)
     assert rows["state"] == (10, "string", 5, 0, 0, 0, None)
@@ -268,8 +269,8 @@ def test_the_weekly_trend(run):
 
 def test_key_collisions(run):
     milk, eggs = ({"event_id": "1", "product_description": product} for product in ("milk", "eggs"))
-    feed = [delivery(1, "A", **eggs), delivery(1, "A", **eggs), delivery(2, "B", **milk), delivery(3, "B", event_id="2")]
-    feed += [delivery(4, " c\n"), delivery(5, "é"), delivery(6, "É"), delivery(7, None)]
+    feed = [delivery(1, "A", **eggs), delivery(1, "A", **eggs), delivery(2, "B", **milk)]
+    feed += [delivery(3, "B", event_id="2"), delivery(4, " c\n"), delivery(5, "é"), delivery(6, "É"), delivery(7, None)]
     assert run("key_collisions", recalls=[stored(key, **milk) for key in "ABC"], recall_feed=feed) == [
         (" c\n", "C", 1, 0, 2, False),
         ("A", "A", 2, 2, 1, True),

@@ -295,7 +295,8 @@ def test_runs_against_an_export_retry_stop_and_save_their_states(spark, site):
     }
     own = {3: {"max_records": "1", "last_cursor": 1}, 4: {"last_sync_date": "2024-01-01"}, 5: {"api_key": ""}}
     # The key is made up for the test.
-    runs = [{"run_id": run, "started_at": at(run), "api_key": "k", "page_limit": "2"} | own.get(run, {}) for run in feeds]
+    usual = {"api_key": "made-up-key", "page_limit": "2"}
+    runs = [{"run_id": run, "started_at": at(run)} | usual | own.get(run, {}) for run in feeds]
     records = [
         {"record_id": 100 - 10 * run + place, "run_id": run, "record": json.dumps(element)}
         for run, elements in feeds.items()
@@ -314,7 +315,8 @@ def test_runs_against_an_export_retry_stop_and_save_their_states(spark, site):
     ]
     rows = site.rows()
     assert (sorted(rows), rows["A"]["status"], rows["K"]["lot"]) == (list("ABCDGHK"), "second", 1.5)
-    assert site.store.quarantine().read().selectExpr("run_id", "page_skip + position", "raw").collect() == [(1, 1, "42")]
+    quarantined = site.store.quarantine().read()
+    assert quarantined.selectExpr("run_id", "page_skip + position", "raw").collect() == [(1, 1, "42")]
 
 
 def test_pages_may_land_as_json_files(spark, site):
