@@ -1,53 +1,68 @@
 """Token ids for a batch of texts, from a vocabulary file of the `tokenizers` library."""
 
 import json
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from feedlake.llm.arrays import offsets_of, ranges, text_bytes
+from feedlake.llm.arrays import list_array, offsets_of, ranges, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-_MAX_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 130
-_CHUNKS_PER_CALL = 4096
+
+# How byte-level tokenizers split a text before merging, and the bytes that their vocabularies spell as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+# What stands between chunks that are encoded in one call. No chunk can hold it, since it would have been cut.
+_SEPARATOR = "\x00a\x01"
+_LONGEST_QUICK_CHUNK = 256
 
 _BYTES = np.arange(256)
 _IS_LETTER = (_BYTES | 0x20 >= ord("a")) & (_BYTES | 0x20 <= ord("z"))
-_IS_OTHER_ASCII = (_BYTES < 0x80) & ~_IS_LETTER
 _IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
-_IS_SEPARATOR = np.isin(_BYTES, list(b" \n"))
+# A text may be cut between two bytes where these tables share a bit.
+_MAY_END = (_IS_LETTER + 2 * _IS_VISIBLE).astype(np.uint8)
+_MAY_START = (((_BYTES < 0x80) & ~_IS_LETTER) + 2 * np.isin(_BYTES, list(b" \n"))).astype(np.uint8)
 
 
-def _splits_like_gpt2(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-    )
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer is plain byte-level BPE whose ids follow the order of merging."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splits_plainly = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+    if not splits_plainly or definition["normalizer"] or model["type"] != "BPE" or any(map(model.get, _MODEL_OPTIONS)):
+        return None
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=256))
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, byte_of), *merged]
+    if not ids.keys() >= set(tokens) or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
 
 
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
     A byte-level tokenizer never joins an ASCII letter with a following ASCII non-letter, nor a visible character with
-    following white space. Texts are cut there, and each distinct chunk is encoded once and remembered, which is
-    several times faster. Other tokenizers, and texts that hold an added token, are encoded in one piece.
+    following white space. Texts are cut there, and each distinct chunk of a batch is merged once, by `tiktoken` with
+    the same vocabulary, which is many times faster. Long chunks, texts that hold an added token, and all texts of
+    other kinds of tokenizer go through the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_like_gpt2(json.loads(definition))
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._merger, self._separator_id = None, self._tokenizer.get_vocab_size()
+        if ranks := _merge_ranks(json.loads(definition)):
+            self._merger = tiktoken.Encoding(
+                "own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self._separator_id}
+            )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. Null has none."""
@@ -55,33 +70,37 @@ class BatchEncoder:
         cuts = self._cuts(texts, data, text_offsets)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         chunks = chunks.dictionary_encode()
-        packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // ID_TYPE.itemsize
+        ids, starts, lengths = self._encode_chunks(chunks.dictionary.cast(pa.string()))
         indexes = chunks.indices.to_numpy()
-        lengths = np.diff(offsets)[indexes]
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)[ranges(offsets[indexes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        lengths = lengths[indexes]
+        return ids[ranges(starts[indexes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _stay_whole(self, texts: pa.Array) -> np.ndarray:
+        stays_whole = np.full(len(texts), self._merger is None)
+        for token in self._added_tokens:
+            stays_whole[pc.indices_nonzero(pc.match_substring(texts, token)).to_numpy()] = True
+        return stays_whole
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            before, after = data[:-1], data[1:]
-            is_cut[1:-1] = _IS_LETTER[before] & _IS_OTHER_ASCII[after] | _IS_VISIBLE[before] & _IS_SEPARATOR[after]
-            for token in self._added_tokens:
-                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    is_cut[offsets[row] : offsets[row + 1]] = False
+        is_cut[1:-1] = _MAY_END[data[:-1]] & _MAY_START[data[1:]]
+        for row in np.flatnonzero(self._stay_whole(texts)):
+            is_cut[offsets[row] : offsets[row + 1]] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        unknown = [chunk for chunk in chunks if chunk not in known]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            some = unknown[start : start + _CHUNKS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-            known.update(zip(some, packed, strict=True))
-            self._known_bytes += _BYTES_PER_ENTRY * len(some) + sum(map(len, chain(some, packed)))
-        return [known[chunk] for chunk in chunks]
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some ids, and where among them each chunk's start and how many they are."""
+        is_quick = ~self._stay_whole(chunks) & (pc.binary_length(chunks).to_numpy() <= _LONGEST_QUICK_CHUNK)
+        starts, lengths = np.zeros((2, len(chunks)), np.int64)
+        slow = chunks.filter(~is_quick).to_pylist()
+        parts = [np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, ID_TYPE) for chunk in slow]
+        offsets = offsets_of([len(part) for part in parts])
+        starts[~is_quick], lengths[~is_quick] = offsets[:-1], np.diff(offsets)
+        if is_quick.any():
+            joined = pc.binary_join(list_array(chunks.filter(is_quick), np.array([0, is_quick.sum()])), _SEPARATOR)
+            parts.append(self._merger.encode_to_numpy(joined[0].as_py() + _SEPARATOR, allowed_special="all"))
+            ends = np.flatnonzero(parts[-1] == self._separator_id)
+            lengths[is_quick] = np.diff(ends, prepend=-1) - 1
+            starts[is_quick] = offsets[-1] + ends - lengths[is_quick]
+        return np.concatenate([np.zeros(0, ID_TYPE), *parts]), starts, lengths

@@ -15,6 +15,7 @@ from feedlake.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpus import frame, ordered, prose
 
 PIECES = [*"aZé7 \n\t\r.'!\u00a0\u2003\x1f\x00🌶漢", "  ", "'s", "'ll", "the", " the", "\n\n", "<|endoftext|>", "<|end"]
+PIECES += ["\x00a\x01", "\x01", "long" * 70]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -22,8 +23,7 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_cutting_texts_into_chunks_changes_no_id(monkeypatch, vocabulary):
-    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 600_000)
+def test_cutting_texts_into_chunks_changes_no_id(vocabulary):
     definition, draw = Path(tokenizer_file()).with_name(vocabulary).read_text(encoding="utf-8"), random.Random(2)
     tokenizer, encoder = Tokenizer.from_str(definition), tokenizing.BatchEncoder(definition)
     for count in (0, 1, 1500, 1500, 1500):
