@@ -98,7 +98,7 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Learn the values of `lang` from `docs` (doc_id, text, lang); None if there is nothing to learn from.
 
-    The sample that is collected has at most `per_language` documents of a language, and at most `max_examples`
+    The sample that is collected has about `per_language` documents of a language, and at most `max_examples`
     documents and `max_bytes` of text in all. Rows with a null in any of the columns or without a letter are ignored.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))

@@ -52,13 +52,9 @@ def _words_in_equal_windows(windows: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """The number of words in repeated windows. Hashes rule most texts out; the rest compare the words themselves."""
     starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
-
-    def window_hashes(hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, REPEAT_WINDOW)))
-
-    hashed = bind(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW)))
     windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)))
-    may_repeat = F.size(F.array_distinct(hashed)) <= F.size(words) - REPEAT_WINDOW
+    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
     return F.when(may_repeat, _words_in_equal_windows(windows)).otherwise(0)
 
 
@@ -106,9 +102,9 @@ def text_statistics(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataF
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, per_label: int = 2_000) -> list[Rule]:
     """Learn rules that reject bad documents, from `labels` (doc_id, quality: 1 is good and 0 is bad).
 
-    The statistics of at most `per_label` good and as many bad documents are collected, without those that fail the
-    fixed rules anyway. Null labels and texts are ignored, and a document labelled both ways is good. Without examples
-    of both kinds there are no rules.
+    The statistics of about `per_label` documents of either kind, and of at most twice that many in all, are collected,
+    without those that fail the fixed rules anyway. Null labels and texts are ignored, and a document labelled both
+    ways is good. Without examples of both kinds there are no rules.
     """
     is_good = labels.select("doc_id", (F.col("quality") != 0).alias("label"))
     examples = text_statistics(labelled_texts(docs, is_good, per_label, 2 * per_label), keep=("turn", "label"))

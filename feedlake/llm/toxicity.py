@@ -132,8 +132,8 @@ def train_toxicity_model(
 ) -> ToxicityModel | None:
     """Learn from `labels` (doc_id, toxic: 0 or 1); None unless there are examples of both kinds.
 
-    The sample that is collected has at most `per_label` toxic and as many clean documents, and at most `max_bytes` of
-    text. Null labels and texts without words are ignored, and a document labelled both ways is toxic.
+    The sample that is collected has about `per_label` documents of either kind, at most twice that many in all, and at
+    most `max_bytes` of text. Null labels and texts without words are ignored; a document labelled both ways is toxic.
     """
     labels = labels.select("doc_id", (F.col("toxic") != 0).alias("label")).dropna().distinct()
     sample = labelled_texts(docs, labels, per_label, 2 * per_label).where(F.col("text").rlike(WORD))

@@ -9,28 +9,26 @@ from feedlake.sources.storage import materialize
 _LOT_SEED = 20_011
 
 
-def sample_labels(labels: DataFrame, per_label: int, key: str = "doc_id") -> DataFrame:
-    """At most `per_label` keys for each value of `label`, chosen by a hash of the key.
+def sample_labels(labels: DataFrame, per_label: int, max_rows: int, key: str = "doc_id") -> DataFrame:
+    """About `per_label` keys for each value of `label`, or all if it has no more, and at most `max_rows` together.
 
-    Rows with a null key or label are left out, and a key with several labels has the greatest. `turn` numbers the
-    keys of a label from 1, so taking rows in its order takes from all labels alike.
+    Keys are chosen by their hash, so no task has to rank the keys of a common label. `turn` is a key's expected rank
+    within its label: taking rows in its order takes from all labels alike. Rows with a null key or label are left
+    out, and a key with several labels has the greatest.
     """
     known = labels.select(key, "label").dropna().groupBy(key).agg(F.max("label").alias("label"))
-    order = [F.xxhash64(F.lit(_LOT_SEED), key), F.col(key)]
-    # Each range of keys passes on only its own first rows, so no task ranks all keys of a common label.
-    ranges = F.pmod(F.hash(key), F.lit(64))
-    for groups in (["label", ranges], ["label"]):
-        known = known.withColumn("turn", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-        known = known.where(F.col("turn") <= per_label)
-    return known
+    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
+    lot = F.xxhash64(F.lit(_LOT_SEED), key) / 2.0**64 + 0.5
+    drawn = known.join(F.broadcast(sizes), "label").select(key, "label", (lot * F.col("count")).alias("turn"))
+    return drawn.where(F.col("turn") <= per_label).orderBy("turn", key).limit(max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_rows: int) -> DataFrame:
-    """The `doc_id`, `label`, `turn` and `text` of at most `max_rows` documents from `sample_labels`.
+    """The `doc_id`, `label`, `turn` and `text` of the documents in `sample_labels`.
 
     The corpus is scanned but not shuffled. Null texts are left out; of several texts for one id the greatest counts.
     """
-    chosen = sample_labels(labels, per_label).orderBy("turn", "label").limit(max_rows)
+    chosen = sample_labels(labels, per_label, max_rows)
     found = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     return found.groupBy("doc_id", "label", "turn").agg(F.max("text").alias("text"))
 

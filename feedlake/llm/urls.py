@@ -103,11 +103,12 @@ def url_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def train_url_trees(labelled: DataFrame, per_label: int = 10_000) -> list[Split | float]:
-    """Fit trees to `labelled` (url, blocked: boolean), on the features of at most `per_label` URLs of either kind.
+    """Fit trees to `labelled` (url, blocked: boolean), on about `per_label` URLs of either kind.
 
-    Rows with a null are ignored, a repeated URL counts once, and one labelled both ways counts as blocked.
+    The features of at most twice that many are collected. Rows with a null are ignored, a repeated URL counts once, and
+    one labelled both ways counts as blocked.
     """
-    sample = sample_labels(labelled.select("url", F.col("blocked").alias("label")), per_label, key="url")
+    sample = sample_labels(labelled.select("url", F.col("blocked").alias("label")), per_label, 2 * per_label, "url")
     names = list(_lexical_features())
     examples = url_features(sample, ["label", "turn"]).select("label", "turn", *names).toArrow()
     examples = examples.sort_by([("turn", "ascending"), ("label", "ascending")])
