@@ -7,6 +7,7 @@ columns that they were given, extra ones included, and an empty table gives an e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.cli import main
 from feedlake.llm.documents import WORD
 from feedlake.llm.jaccard_join import drop_near_duplicates
 from feedlake.llm.jobs import END_ID, MIX_SETTINGS, SEQUENCE_LENGTH, source_weights, tokenizer_file
@@ -71,10 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder and read back from there."""
+    """Apply the stages to a folder's documents. Each result is written to the shared folder and read back."""
     docs, folder = load_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(job=run)

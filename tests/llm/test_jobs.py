@@ -5,6 +5,7 @@ import re
 import pytest
 
 from feedlake.llm import jobs
+from feedlake.llm.cli import main
 from feedlake.plans.catalog import result_sql
 from tests.support import assert_same_table, physical_plan, read_rows, rows_of, run_sql
 
@@ -30,7 +31,8 @@ def test_held_out_languages(spark, data_dir):
 
 
 def test_held_out_toxicity(spark, data_dir):
-    held_out = dict(jobs.toxicity_scores(spark, str(data_dir)).where("held_out").select("doc_id", "predicted").collect())
+    scores = jobs.toxicity_scores(spark, str(data_dir))
+    held_out = dict(scores.where("held_out").select("doc_id", "predicted").collect())
     labelled = [row for row in read_rows(data_dir, "labels") if row["doc_id"] in held_out]
     assert share([held_out[row["doc_id"]] for row in labelled if row["toxic"]]) >= 0.6
     assert share([held_out[row["doc_id"]] for row in labelled if not row["toxic"]]) <= 0.03
@@ -46,3 +48,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
 def test_judging_is_one_scan_without_shuffle_or_python(spark, sample_data, job):
     plan = physical_plan(job(spark, str(sample_data / "sf0.001")))
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow|Pandas", plan)
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["deduplicated_lines", "--data", str(data_dir), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(read_rows(data_dir, "documents"))
