@@ -13,6 +13,7 @@ from feedlake.llm.training import sigmoid
 
 HALF_WIDTH = 4
 _NGRAM_SIZES = (3, 5, 7)
+_LONGEST_WORD = 100
 _SLOT_BITS = 22
 _SLICE_BYTES = 1 << 17
 _MIN_SIGHTINGS = 3
@@ -30,8 +31,10 @@ class Rows(NamedTuple):
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words of texts in lower case, without punctuation at their ends."""
+    """The words of texts in lower case, without punctuation at their ends. An overlong word counts as several."""
     words = split_words(texts)
+    if pc.binary_length(words.vocabulary).to_numpy().max(initial=0) > _LONGEST_WORD:
+        words = split_words(pc.replace_substring_regex(texts, rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}", r"\0 "))
     plain = pc.ascii_trim(pc.utf8_lower(words.vocabulary), punctuation).cast(pa.string()).dictionary_encode()
     return Words(plain.dictionary, plain.indices.to_numpy()[words.ids], words.offsets)
 

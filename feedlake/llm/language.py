@@ -1,7 +1,7 @@
 """Language identification by error-correcting output codes.
 
 Every language has a codeword of signs. Each of its bits is predicted by a logistic classifier on hashed byte n-grams,
-and loss-weighted decoding (Escalera, Pujol and Radeva, 2010) finds the nearest codeword, so a few wrong bits do no harm.
+and loss-weighted decoding (Escalera, Pujol and Radeva, 2010) finds the nearest codeword despite a few wrong bits.
 """
 
 import math
@@ -41,10 +41,16 @@ def codewords(languages: int, random: np.random.Generator) -> np.ndarray:
 def _features(texts: pa.Array) -> np.ndarray:
     """For each whole text, the square roots of its n-grams' shares: a vector of length 1."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    cells = hashed_ngrams(data, offsets, _NGRAM_SIZES, _FEATURE_BITS) + (owners_of(offsets) << _FEATURE_BITS)
-    counts = np.bincount(cells.ravel(), minlength=len(texts) << _FEATURE_BITS).reshape(len(texts), -1)
-    totals = np.maximum(len(_NGRAM_SIZES) * np.diff(offsets), 1)
-    return np.sqrt(counts.astype(np.float32) / totals[:, None].astype(np.float32))
+    counts = np.zeros(len(texts) << _FEATURE_BITS, np.float32)
+    # A long text is counted in stretches, each with the bytes that its last n-grams reach into.
+    for start in range(0, len(data), _SLICE_BYTES):
+        stop = start + _SLICE_BYTES + max(_NGRAM_SIZES)
+        within = offsets.clip(start, stop) - start
+        ngrams = hashed_ngrams(data[start:stop], within, _NGRAM_SIZES, _FEATURE_BITS)
+        cells = ngrams + (owners_of(within) << _FEATURE_BITS)
+        counts += np.bincount(cells[:, :_SLICE_BYTES].ravel(), minlength=len(counts))
+    counts = counts.reshape(len(texts), -1)
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -134,4 +140,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, min_lead: f
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_predict(texts, model, min_lead) for texts in batches)
 
-    return docs.select("doc_id", predict("text").alias("prediction")).select("doc_id", "prediction.*")
+    prediction = predict(F.make_valid_utf8("text")).alias("prediction")
+    return docs.select("doc_id", prediction).select("doc_id", "prediction.*")

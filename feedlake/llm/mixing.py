@@ -158,7 +158,7 @@ class Mixture:
         self._sources = materialize(_targets(self._sizes, weights, settings))
 
     def pieces(self) -> DataFrame:
-        """The mix itself. At `offset` in a `slot` of a `shard` lie `length` words of `doc_id`, from its word `start`."""
+        """The mix: at `offset` in a `slot` of a `shard` lie `length` words of `doc_id`, from its word `start`."""
         placed = _slots(self._sources, self._settings).join(_blocks(self._sizes, self._settings), ["origin", "block"])
         return placed.select("shard", "slot", "offset", "origin.source", "epoch", "block", "doc_id", "start", "length")
 

@@ -84,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_l
     if sequence_length < 1:
         raise ValueError("A sequence needs at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     tokenized = materialize(texts.mapInArrow(lambda batches: _tokenize(batches, definition, end_id), _TOKENIZED))
     totals = dict(sorted(tokenized.groupBy("partition").sum("doc_tokens").collect()))
     partition_offsets = dict(zip(totals, accumulate(totals.values(), initial=0), strict=False))

@@ -114,7 +114,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, per_label: int = 2_0
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each row's `text_statistics`, the first learned rule that it is `rejected_by` (or null), and whether it is `kept`.
+    """Each row's `text_statistics`, the first rule that it is `rejected_by` (or null), and whether it is `kept`.
 
     A text fails the fixed rules with fewer than 20 words, as null and empty ones do, or with over 30% of its words in
     repeated windows. Every row gets a row, repeated or without an id too. Only `doc_id` and `text` are read.

@@ -32,7 +32,6 @@ _STEPS_PER_ROUND = 60
 _WINDOWS_PER_STEP = 64
 _NETWORK_RATE = 0.01
 _EMBEDDING_RATE = 0.02
-_WORD_DROPOUT = 0.1
 
 
 class _Windows:
@@ -95,7 +94,7 @@ def _texts_per_word(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _train_step(model: ToxicityModel, optimiser: Adam, vocabulary: pa.Array, ids: np.ndarray, targets: np.ndarray):
+def _learn(model: ToxicityModel, optimiser: Adam, vocabulary: pa.Array, ids: np.ndarray, targets: np.ndarray) -> None:
     """One step on the cross-entropy of some windows."""
     used = np.unique(ids[ids >= 0])
     words, places = vocabulary.take(used), np.where(ids >= 0, np.searchsorted(used, ids), -1)
@@ -123,7 +122,7 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, prior: float, seed: int) -> Toxi
     for done in range(_ROUNDS):
         worst = windows.highest(model.window_logits(windows) if done else badness)
         for rows in random.choice(len(texts), (_STEPS_PER_ROUND, _WINDOWS_PER_STEP), p=chances):
-            _train_step(model, optimiser, vocabulary, windows.word_ids(worst[rows]), is_toxic[rows])
+            _learn(model, optimiser, vocabulary, windows.word_ids(worst[rows]), is_toxic[rows])
     return model
 
 
@@ -154,7 +153,7 @@ def toxicity_score(text: ColumnOrName, model: ToxicityModel | None) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(model.scores(texts)) for texts in batches)
 
-    return score(text)
+    return score(F.make_valid_utf8(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:

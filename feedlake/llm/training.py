@@ -30,7 +30,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_rows:
     """
     chosen = sample_labels(labels, per_label, max_rows)
     found = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    return found.groupBy("doc_id", "label", "turn").agg(F.max("text").alias("text"))
+    return found.groupBy("doc_id", "label", "turn").agg(F.make_valid_utf8(F.max("text")).alias("text"))
 
 
 def within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:

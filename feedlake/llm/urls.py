@@ -61,7 +61,8 @@ def _entropy(text: Column) -> Column:
             return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
 
         count = F.size(characters)
-        return bind(F.filter(indexes(count), lambda i: ~characters[i].eqNullSafe(F.get(characters, i + 1))), of_run_ends)
+        run_ends = F.filter(indexes(count), lambda i: ~characters[i].eqNullSafe(F.get(characters, i + 1)))
+        return bind(run_ends, of_run_ends)
 
     return bind(F.sort_array(F.split(text, "")), of_sorted)
 

@@ -40,3 +40,8 @@ def ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as sorted tuples, nulls first."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def with_broken_byte(docs: DataFrame) -> DataFrame:
+    """The documents, deliberately corrupted with a last byte that is no valid UTF-8."""
+    return docs.withColumn("text", F.concat(F.col("text").cast("binary"), F.lit(b" \xff")).cast("string"))

@@ -25,7 +25,7 @@ def test_only_conversations_that_nothing_continues_are_rendered(spark, turns_per
     expected = {}
     for conv_id, turns in chats.items():
         equal = [other for other in chats if chats[other] == turns]
-        if conv_id == equal[0] and not any(len(own) > len(turns) and own[: len(turns)] == turns for own in chats.values()):
+        if conv_id == equal[0] and not any(own[: len(turns)] == turns != own for own in chats.values()):
             text = "".join(f"[{role}]{words}." for role, words in turns)
             expected[conv_id, len(equal)] = [text, [f"{words}." for role, words in turns if role == "bot"]]
 
@@ -39,8 +39,8 @@ def test_only_conversations_that_nothing_continues_are_rendered(spark, turns_per
 
 def test_odd_rows(spark):
     long_text = "w" * 500_000
-    rows = [(1, 1, "bot", "b"), (1, 1, "bot", "b"), (1, 1, "bot", "a"), (1, None, None, None), (None, 0, "user", "lost")]
-    rows += [(2, 0, "user", long_text + "x"), (3, 0, "user", long_text + "y")]
+    rows = [(1, 1, "bot", "b"), (1, 1, "bot", "b"), (1, 1, "bot", "a"), (1, None, None, None)]
+    rows += [(None, 0, "user", "lost"), (2, 0, "user", long_text + "x"), (3, 0, "user", long_text + "y")]
     assert ordered(format_chats(frame(spark, rows, TURNS), PLAIN)) == [
         (1, 0, 1, 3, "[].[bot]a.[bot]b.", [(8, 10), (15, 17)]),
         (2, 0, 1, 1, f"[user]{long_text}x.", []),

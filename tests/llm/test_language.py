@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from feedlake.llm import language
 from feedlake.llm.language import LanguageModel, codewords, identify_languages, train_language_model
-from tests.llm.corpus import frame, ordered, prose
+from tests.llm.corpus import frame, ordered, prose, with_broken_byte
 
 
 def corpus(languages: int) -> list[tuple]:
@@ -23,10 +25,11 @@ def corpus(languages: int) -> list[tuple]:
 def test_held_out_texts_get_their_language(spark, languages):
     rows = corpus(languages)
     known, held_out = rows[: 40 * languages], rows[40 * languages :]
-    model = train_language_model(frame(spark, [*known, (-1, None, "xx"), (-2, "12", "yy"), (-3, "ba")]), per_language=30)
+    useless = [(-1, None, "xx"), (-2, "12", "yy"), (-3, "ba")]
+    model = train_language_model(frame(spark, known + useless), per_language=30)
     predicted = ordered(identify_languages(frame(spark, [row[:2] for row in held_out]), model))
     assert len(model.languages) == languages
-    assert [row[:2] for row in predicted] == [(doc_id, language) for doc_id, _, language in held_out]
+    assert [row[:2] for row in predicted] == [row[::2] for row in held_out]
     assert all(0.5 < score <= 1 for _, _, score, _ in predicted)
 
 
@@ -39,6 +42,14 @@ def test_whole_texts_count_and_odd_rows_are_undetermined(spark):
         (None, "l0", False), (1, "l1", False), (2, "und", True), (3, "und", True), (3, "und", True), (4, "und", True)
     ]
     assert identify_languages(frame(spark, []), model).collect() == []
+    assert identify_languages(with_broken_byte(frame(spark, rows[:1])), model).first().lang_pred == "l0"
+
+
+def test_counting_in_stretches_changes_no_feature(monkeypatch):
+    texts = pa.array([text for _, text, _ in corpus(1)[:5]] + [None, "é"])
+    at_once = language._features(texts)
+    monkeypatch.setattr(language, "_SLICE_BYTES", 7)
+    assert (language._features(texts) == at_once).all()
 
 
 def test_without_examples_everything_is_undetermined(spark):
@@ -49,6 +60,6 @@ def test_without_examples_everything_is_undetermined(spark):
 def test_decoding_corrects_a_wrong_bit_and_flags_a_tie(spark):
     code = codewords(4, np.random.default_rng(0))
     model = LanguageModel(tuple("abcd"), code, np.zeros((1 << 13, 7), np.float32), np.full((4, 7), 1 / 7))
-    for language, word in enumerate(code):
-        assert (model.decode(3 * word * (1 - 2 * np.eye(7))).argmax(axis=1) == language).all()
+    for row, word in enumerate(code):
+        assert (model.decode(3 * word * (1 - 2 * np.eye(7))).argmax(axis=1) == row).all()
     assert identify_languages(frame(spark, [(1, "ba")]), model).collect() == [(1, "a", pytest.approx(0.25), True)]

@@ -33,7 +33,8 @@ def test_texts_equal_brute_force(spark, size):
 
 def test_overlapping_windows_merge_and_odd_rows_have_their_results(spark):
     first = (1, "a\nb\nc\nd")
-    rows = [first, first, (2, "x\na\n\nb\nc\nd\ny\na\nb\nc"), (3, "a\nb\nc"), (4, "a\nb"), (5, None), (6, ""), (None, "q")]
+    rows = [first, first, (2, "x\na\n\nb\nc\nd\ny\na\nb\nc"), (3, "a\nb\nc")]
+    rows += [(4, "a\nb"), (5, None), (6, ""), (None, "q")]
     result = remove_repeated_lines(frame(spark, rows))
     assert ordered(result.select("doc_id", "text", "removed_lines", "spans")) == [
         (*first, [], "extra"),

@@ -14,8 +14,8 @@ from feedlake.llm.jobs import END_ID, tokenizer_file
 from feedlake.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpus import frame, ordered, prose
 
-PIECES = [*"aZé7 \n\t\r.'!\u00a0\u2003\x1f\x00🌶漢", "  ", "'s", "'ll", "the", " the", "\n\n", "<|endoftext|>", "<|end"]
-PIECES += ["\x00a\x01", "\x01", "long" * 70]
+PIECES = [*"aZé7 \n\t\r.'!\u00a0\u2003\x1f\x00🌶漢", "  ", "'s", "'ll", "the", " the", "\n\n"]
+PIECES += ["<|endoftext|>", "<|end", "\x00a\x01", "\x01", "long" * 70]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -48,8 +48,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
         documents[-1][2].extend(unpacked(piece.ids))
         filled[piece.sequence_id] += piece.length
 
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]) for doc_id, text in rows]
-    assert ordered(documents) == ordered((doc_id, len(ids), ids) for doc_id, ids in expected)
+    expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
+    assert ordered(documents) == ordered((doc_id, len(ids) + 1, [*ids, END_ID]) for doc_id, ids in expected)
     assert list(filled.items())[:-1] == [(number, length) for number in range(len(filled) - 1)]
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from feedlake.llm.recurrent import backward, forward, initial_weights
 from feedlake.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpus import LABELS, frame, ordered, prose
+from tests.llm.corpus import LABELS, frame, ordered, prose, with_broken_byte
 
 INSULTS = ("zorkwit", "zorkface", "blatherx", "quxbrain")
 
@@ -34,7 +34,8 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     generator = np.random.default_rng(0)
     weights = {name: generator.normal(0, 0.5, own.shape) for name, own in initial_weights(3, 2, generator).items()}
-    inputs, is_real, pull = generator.normal(size=(5, 4, 3)), np.arange(5)[:, None] < [5, 3, 1, 4], generator.normal(size=4)
+    inputs, pull = generator.normal(size=(5, 4, 3)), generator.normal(size=4)
+    is_real = np.arange(5)[:, None] < [5, 3, 1, 4]
     gradients, d_inputs = backward(weights, forward(weights, inputs, is_real, for_training=True), pull)
     for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
         for place in np.ndindex(values.shape):
@@ -61,7 +62,9 @@ def test_insults_are_found_anywhere_in_a_long_text(model):
 
 def test_a_score_does_not_depend_on_the_texts_beside_it(model):
     texts = [text for _, text in labelled_rows(20, seed=4)[0]]
-    assert model.scores(pa.array(texts)) == pytest.approx([model.scores(pa.array([text]))[0] for text in texts], abs=1e-5)
+    texts += ["ba" * 50, "ba" * 100_000]
+    alone = [model.scores(pa.array([text]))[0] for text in texts]
+    assert model.scores(pa.array(texts)) == pytest.approx(alone, abs=1e-5)
 
 
 def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(spark, model):
@@ -71,6 +74,7 @@ def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(spark, model):
     assert scores[1][1] == scores[2][1] == 0
     assert ordered(drop_toxic(docs, model)) == ordered(docs.where("doc_id IS NOT NULL"))
     assert score_toxicity(frame(spark, []), model).collect() == []
+    assert drop_toxic(with_broken_byte(docs), model).count() == 5
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1, 1)]])
