@@ -88,25 +88,42 @@ class JaccardJoin:
         least_overlap = F.expr(f"(n_shingles * {above} + {below - 1}) DIV {below}")
         prefix = F.slice(F.flatten("segments"), 1, (F.col("n_shared") - least_overlap + 1).cast("int"))
         with_previous = F.arrays_zip(F.col("rank"), F.array_prepend("rank", F.lit(None)).alias("previous"))
-        steps = sets.withColumn("rank", prefix).select("doc_id", "component", "n_shared", F.posexplode(with_previous))
+        kept = ["doc_id", "component", "n_shingles", "n_shared"]
+        steps = sets.withColumn("rank", prefix).select(*kept, F.posexplode(with_previous))
         remaining = F.col("n_shared") - F.col("pos")
-        return steps.select("doc_id", "component", "col.*", remaining.alias("remaining")).dropna(subset="rank")
+        return steps.select(*kept, "col.*", remaining.alias("remaining")).dropna(subset="rank")
 
     def _contested(self, sets: DataFrame) -> DataFrame:
-        """The prefix rows of shingles that several components hold, with the `leader` that holds each most often."""
-        prefixes = self._prefixes(sets)
-        held = prefixes.groupBy("rank", "component").count()
+        """The prefix rows of shingles that several components hold, with the `leader` that holds each most often.
+
+        A row is left out if its document could not reach the threshold even with the holder that has the fewest
+        earlier shingles. So documents that merely share a long passage are never brought together.
+        """
+        prefixes, size, remaining = self._prefixes(sets), F.col("n_shingles"), F.col("remaining")
+        held = prefixes.groupBy("rank", "component").agg(
+            F.count("*").alias("count"), F.min(size - remaining).alias("earlier")
+        )
         contests = held.groupBy("rank").agg(
+            F.count("*").alias("components"),
             F.max(F.struct("count", "component"))["component"].alias("leader"),
-            F.ceil(F.sum("count") / self._tile).alias("holder_tiles"),
-            F.ceil((F.sum("count") - F.max("count")) / self._tile).alias("outsider_tiles"),
+            F.min("earlier").alias("fewest_earlier"),
+        )
+        contested = salted_join(prefixes, contests.where(F.col("components") > 1), ["rank"], "doc_id")
+        return contested.where(self._is_enough(remaining, size + remaining + F.col("fewest_earlier")))
+
+    def _holders(self, sets: DataFrame) -> DataFrame:
+        """The contested rows of shingles that someone outside the leader holds, with signatures and tile counts."""
+        contested = materialize(self._contested(sets))
+        tiles = contested.groupBy("rank").agg(
+            F.ceil(F.count("*") / self._tile).alias("holder_tiles"),
+            F.ceil(F.count_if(F.col("component") != F.col("leader")) / self._tile).alias("outsider_tiles"),
         )
-        contested = salted_join(prefixes, contests.where(F.col("outsider_tiles") > 0), ["rank"], "doc_id")
-        return contested.join(self._sets.select("doc_id", "n_shingles", "n_shared", "signature"), "doc_id")
+        holders = salted_join(contested, tiles.where(F.col("outsider_tiles") > 0), ["rank"], "doc_id")
+        return holders.join(self._sets.select("doc_id", "signature"), "doc_id")
 
     def _candidates_across(self, sets: DataFrame) -> DataFrame:
         """The pairs from different values of `component` that may be linked."""
-        holders = materialize(self._contested(sets))
+        holders = materialize(self._holders(sets))
         outsiders = holders.where(F.col("component") != F.col("leader"))
         meetings = _tiled(outsiders, "outsider", "holder").join(
             _tiled(holders, "holder", "outsider"), ["rank", "outsider_tile", "holder_tile"]

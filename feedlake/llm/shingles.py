@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ from feedlake.llm.arrays import (
     split_words,
     text_slices,
 )
+from feedlake.session import shuffle_partitions
 from feedlake.sources.storage import materialize
 
 HASH_BITS = 58
@@ -49,7 +50,7 @@ _SAMPLE_STEP = 32
 _MIN_HOT_SIGHTINGS = 4
 _MAX_HOT_SHINGLES = 500_000
 
-_POSTINGS = "bucket long, doc_ids array<long>, ranks array<long>"
+_POSTINGS = "bucket int, doc_ids array<long>, ranks array<long>"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -129,7 +130,7 @@ def _pack(buckets: np.ndarray, doc_ids: np.ndarray, ranks: np.ndarray) -> pa.Rec
     offsets = run_offsets(buckets[order])
     return pa.record_batch(
         {
-            "bucket": buckets[order[offsets[:-1]]],
+            "bucket": buckets[order[offsets[:-1]]].astype(np.int32),
             "doc_ids": list_array(doc_ids[order], offsets),
             "ranks": list_array(ranks[order], offsets),
         }
@@ -216,6 +217,12 @@ def ordered_sets(docs: DataFrame, width: int, min_shared: Fraction) -> DataFrame
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 yield _post(batch[part], width, layout)
 
-    by_shingle = docs.mapInArrow(post, _POSTINGS).groupBy("bucket")
-    by_document = by_shingle.applyInArrow(lambda rows: _return_shared(rows, buckets), _POSTINGS).groupBy("bucket")
-    return by_document.applyInArrow(lambda rows: _assemble(rows, min_shared), from_arrow_schema(_SETS))
+    def by_bucket(postings: DataFrame) -> GroupedData:
+        # Buckets are of equal size, so dealing them out in turn is more even than hashing them.
+        tasks = min(buckets, shuffle_partitions(postings.sparkSession))
+        return postings.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    counted = by_bucket(docs.mapInArrow(post, _POSTINGS))
+    # The checkpoint frees the disk from the one shuffle that holds all shingles before the next is written.
+    shared = materialize(counted.applyInArrow(lambda rows: _return_shared(rows, buckets), _POSTINGS))
+    return by_bucket(shared).applyInArrow(lambda rows: _assemble(rows, min_shared), from_arrow_schema(_SETS))

@@ -50,8 +50,9 @@ def varied_texts(draw: random.Random) -> list[str | None]:
         *(" ".join(draw.choices("xy", k=draw.randrange(1, 12))) for _ in range(40)),
         *chain,
         *(long_text, edited(draw, long_text, 300)),
+        *("É x", "é X", "é x", "one two", "one two three"),
         # Three of four shingles are exactly the usual threshold.
-        *("a b c d e f g", "A b\tc  d\ne f G h", "a b c d e f g i j", "É x", "é X", "é x", "one two", "one two three"),
+        *("a b c d e f g", "A b\tc  d\ne f G h", "a b c d e f g i j"),
         *(None, None, "", "", " \n"),
     ]
 
@@ -83,6 +84,18 @@ def test_a_large_group_of_near_copies_is_connected_by_few_comparisons(spark, mon
     assert sum(compared) < 3 * 1500
 
 
+def test_documents_that_only_share_a_long_passage_never_meet(spark, monkeypatch):
+    passage, met, find_holders = prose(random.Random(2), 100), [], JaccardJoin._holders
+
+    def counting(join: JaccardJoin, sets):
+        met.append((holders := find_holders(join, sets)).count())
+        return holders
+
+    monkeypatch.setattr(JaccardJoin, "_holders", counting)
+    rows = [(doc_id, passage + "".join(f" {doc_id}.{word}" for word in range(20))) for doc_id in range(500)]
+    assert JaccardJoin(frame(spark, rows)).links().count() == 0 and met == [0]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(2, "a b"), (1, "A B", "en"), (1, "A B", "en"), (3, "a b"), (3, "z"), (None, "y"), (4, None), (5, None)]
     docs = frame(spark, rows)
