@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, fitted on histograms and applied as a column expression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -31,7 +32,7 @@ def _as_column(tree: Split | float) -> Column:
     return F.when(F.col(tree.feature) <= tree.threshold, _as_column(tree.low)).otherwise(_as_column(tree.high))
 
 
-def probability(trees: list[Split | float]) -> Column:
+def probability(trees: Sequence[Split | float]) -> Column:
     """The probability of 'yes' that trees give, over columns named like their features. Without trees it is 0."""
     return 1 / (1 + F.exp(-reduce(add, map(_as_column, trees)))) if trees else F.lit(0.0)
 

@@ -15,7 +15,7 @@ from feedlake.llm.mixing import MixSettings, Mixture
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import judge_quality, learn_quality_rules
 from feedlake.llm.toxicity import score_toxicity, train_toxicity_model
-from feedlake.llm.urls import ALLOW, BLOCK, UrlRule, host_of, judge_urls, train_url_trees
+from feedlake.llm.urls import ALLOW, BLOCK, UrlRule, host_of, judge_urls, train_url_model
 from feedlake.sources.tables import load_table
 
 URL_RULES = (
@@ -75,7 +75,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the listed rules, or else by trees that learn what unwanted hosts look like."""
     pages = load_table(spark, data_dir, "pages")
     is_unwanted = F.arrays_overlap(F.split(host_of(F.col("url")), "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    return judge_urls(pages, train_url_trees(pages.select("url", is_unwanted.alias("blocked"))), URL_RULES)
+    return judge_urls(pages, train_url_model(pages.select("url", is_unwanted.alias("blocked"))), URL_RULES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

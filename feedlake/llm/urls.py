@@ -1,10 +1,12 @@
 """Filtering pages by their URL: listed rules first, then boosted trees on the look of the address.
 
 Parsing, features, rules and trees are all column expressions, so judging is one scan of the URLs with no shuffle.
+Rules are meant for a list of exceptions; a block list of millions of hosts serves better as labels for the trees.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -19,7 +21,6 @@ from feedlake.llm.training import sample_labels
 ALLOW, BLOCK = "allow", "block"
 # Host, path and query, from the first "://" on.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_ORIGINAL_SUFFIXES = ("com", "edu", "gov", "int", "mil", "net", "org")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,14 @@ class UrlRule:
             raise ValueError(f"A verdict is '{ALLOW}' or '{BLOCK}', not '{self.verdict}'")
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """Trees, and for each common host suffix the number of labelled URLs and the share of them that is blocked."""
+
+    trees: Sequence[Split | float] = ()
+    suffixes: Mapping[str, tuple[int, float]] = field(default_factory=dict)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(text_or_empty(url), _URL_PARTS, group)
 
@@ -44,6 +53,10 @@ def host_of(url: Column) -> Column:
     return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
@@ -67,9 +80,11 @@ def _entropy(text: Column) -> Column:
     return bind(F.sort_array(F.split(text, "")), of_sorted)
 
 
-def _lexical_features() -> dict[str, Column]:
+def _lexical_features(suffixes: Mapping[str, tuple[int, float]]) -> dict[str, Column]:
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
-    suffix, file_name = F.substring_index(host, ".", -1), F.substring_index(path, "/", -1)
+    suffix, file_name = _suffix(host), F.substring_index(path, "/", -1)
+    known = F.from_json(F.lit(json.dumps(suffixes)), "map<string, array<double>>")
+    of_suffix = F.coalesce(F.try_element_at(known, suffix), F.lit([0.0, 0.0]))
     return {
         "host_hyphens": _count(host, "-"),
         "host_length": F.length(host),
@@ -80,7 +95,8 @@ def _lexical_features() -> dict[str, Column]:
         "host_entropy": _entropy(host),
         "suffix_length": F.length(suffix),
         "suffix_digit_ratio": _share(suffix, "[0-9]"),
-        "suffix_is_original": suffix.isin(*_ORIGINAL_SUFFIXES),
+        "suffix_urls": of_suffix[0],
+        "suffix_blocked_share": of_suffix[1],
         "url_length": F.length(url),
         "url_digit_ratio": _share(url, "[0-9]"),
         "url_entropy": _entropy(url),
@@ -93,27 +109,34 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def url_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def url_features(rows: DataFrame, keep: Sequence[str], model: UrlModel = UrlModel()) -> DataFrame:
     """The columns `keep`, the `host` and `path` of `url`, and a double for each lexical feature."""
     url = F.col("url")
     parts = {"url": text_or_empty(url), "host": host_of(url), "path": _part(url, 2), "query": _part(url, 3)}
-    features = {name: value.cast("double") for name, value in _lexical_features().items()}
+    features = {name: value.cast("double") for name, value in _lexical_features(model.suffixes).items()}
     for kept, added in ((keep, parts), ([*keep, "host", "path"], features)):
         rows = rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in added.items())))))
     return rows
 
 
-def train_url_trees(labelled: DataFrame, per_label: int = 10_000) -> list[Split | float]:
+def train_url_model(labelled: DataFrame, per_label: int = 10_000, max_suffixes: int = 500) -> UrlModel:
     """Fit trees to `labelled` (url, blocked: boolean), on about `per_label` URLs of either kind.
 
-    The features of at most twice that many are collected. Rows with a null are ignored, a repeated URL counts once, and
-    one labelled both ways counts as blocked.
+    The features of at most twice that many are collected. Suffix statistics cover all rows, and are kept for the
+    `max_suffixes` commonest. Rows with a null are ignored. In the sample a repeated URL counts once, and one labelled
+    both ways counts as blocked.
     """
-    sample = sample_labels(labelled.select("url", F.col("blocked").alias("label")), per_label, 2 * per_label, "url")
-    names = list(_lexical_features())
-    examples = url_features(sample, ["label", "turn"]).select("label", "turn", *names).toArrow()
-    examples = examples.sort_by([("turn", "ascending"), ("label", "ascending")])
-    return fit_trees({name: examples[name].to_numpy() for name in names}, np.asarray(examples["label"], float))
+    labels = labelled.select("url", F.col("blocked").alias("label")).dropna()
+    by_suffix = labels.groupBy(_suffix(host_of(F.col("url"))).alias("suffix"))
+    counted = by_suffix.agg(F.count("*").alias("urls"), F.avg(F.col("label").cast("int")))
+    common = counted.orderBy(F.desc("urls"), "suffix").limit(max_suffixes).collect()
+    untrained = UrlModel(suffixes={suffix: (urls, blocked) for suffix, urls, blocked in common})
+
+    names, sample = list(_lexical_features({})), sample_labels(labels, per_label, 2 * per_label, "url")
+    examples = url_features(sample, ["label", "turn"], untrained).select("label", "turn", *names).toArrow()
+    examples = examples.sort_by("turn")
+    trees = fit_trees({name: examples[name].to_numpy() for name in names}, np.asarray(examples["label"], float))
+    return UrlModel(trees, untrained.suffixes)
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -126,17 +149,15 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return found
 
 
-def judge_urls(
-    pages: DataFrame, trees: list[Split | float], rules: Sequence[UrlRule] = (), threshold: float = 0.5
-) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Each row's `page_id`, `host`, `path`, fitting `rule` (or null), `verdict`, and the trees' `block_score`.
 
     The longest fitting rule decides, and a blocking one wins a tie. Without one, a score above `threshold` blocks;
     trees trained on nothing allow everything. A null URL or one without '://' has an empty host and path and is scored
     like any other. URLs count in full. Every row gets a row, repeated or without an id too; no other column is read.
     """
-    scored = url_features(pages, ["page_id"]).select(
-        "page_id", "host", "path", _longest_rule(rules).alias("listed"), probability(trees).alias("block_score")
+    scored = url_features(pages, ["page_id"], model).select(
+        "page_id", "host", "path", _longest_rule(rules).alias("listed"), probability(model.trees).alias("block_score")
     )
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("listed.verdict", learned).alias("verdict")

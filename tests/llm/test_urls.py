@@ -9,7 +9,7 @@ import pytest
 
 from feedlake.llm.boosting import fit_trees, probability
 from feedlake.llm.jobs import URL_RULES
-from feedlake.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, train_url_trees, url_features
+from feedlake.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model, url_features
 from tests.llm.corpus import frame, ordered, prose
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "blocked": pa.bool_()})
@@ -29,13 +29,13 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    judged = judge_urls(frame(spark, enumerate(cases), PAGES), [], URL_RULES)
+    judged = judge_urls(frame(spark, enumerate(cases), PAGES), UrlModel(), URL_RULES)
     assert [row[1:5] for row in ordered(judged)] == list(cases.values())
 
 
 def test_a_tie_blocks_and_repeated_rows_stay(spark):
     pages = frame(spark, [(None, "http://a.org/x")] * 2, PAGES)
-    judged = judge_urls(pages, [], [UrlRule(ALLOW, "a.org"), UrlRule(BLOCK, "a.org")])
+    judged = judge_urls(pages, UrlModel(), [UrlRule(ALLOW, "a.org"), UrlRule(BLOCK, "a.org")])
     assert judged.select("page_id", "verdict").collect() == [(None, BLOCK)] * 2
 
 
@@ -57,11 +57,20 @@ def test_trees_judge_urls_that_they_have_not_seen(spark):
         return number, url, numbered and parameters > 2
 
     pages = [page(number) for number in range(1200)]
-    trees = train_url_trees(frame(spark, [*pages[:900], (0, None, True), (0, "x", None)], PAGES), per_label=200)
-    verdicts = ordered(judge_urls(frame(spark, pages[900:], PAGES), trees).select("page_id", "verdict"))
+    model = train_url_model(frame(spark, [*pages[:900], (0, None, True), (0, "x", None)], PAGES), per_label=200)
+    verdicts = ordered(judge_urls(frame(spark, pages[900:], PAGES), model).select("page_id", "verdict"))
     assert sum((verdict == BLOCK) == pages[number][2] for number, verdict in verdicts) >= 294
 
 
+def test_suffixes_that_look_alike_are_told_apart_by_their_statistics(spark):
+    suffixes = enumerate(["bad", "dab", "dab", "dab"] * 20)
+    pages = [(number, f"http://h{number}.{suffix}/", suffix == "bad") for number, suffix in suffixes]
+    model = train_url_model(frame(spark, pages, PAGES))
+    assert model.suffixes == {"dab": (60, 0), "bad": (20, 1)}
+    judged = judge_urls(frame(spark, enumerate(["x://new.bad", "x://new.dab"]), PAGES), model)
+    assert ordered(judged.select("page_id", "verdict")) == [(0, BLOCK), (1, ALLOW)]
+
+
 def test_the_column_of_a_stump_is_its_newton_step(spark):
     trees = fit_trees({"x": np.array([0.0, 0, 4, 4])}, np.array([0.0, 0, 1, 1]), rounds=1, depth=1, rate=1)
     scores = spark.createDataFrame([(2.0,), (2.1,)], "x double").select(probability(trees)).collect()
@@ -70,4 +79,4 @@ def test_the_column_of_a_stump_is_its_newton_step(spark):
 
 def test_nothing_is_learned_from_or_said_of_an_empty_table(spark):
     nothing = frame(spark, [], PAGES)
-    assert train_url_trees(nothing) == [] and judge_urls(nothing, []).collect() == []
+    assert train_url_model(nothing) == UrlModel([]) and judge_urls(nothing, UrlModel()).collect() == []
