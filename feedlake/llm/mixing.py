@@ -27,7 +27,7 @@ class MixSettings:
 
     budget: float = 1.0
     max_epochs: int = 2
-    block_words: int = 256
+    block_words: int = 2048
     shard_blocks: int = 4096
     seed: int = 0
 
@@ -88,12 +88,11 @@ def _shard_draws(sources: DataFrame, settings: MixSettings) -> DataFrame:
     A slot draws a source with the probability of its share of all blocks. The draws are conditioned on every source's
     total, so chance decides the make-up of each shard but cannot miss a target or break the limit on epochs.
     """
-    size, draws = F.col("source_size"), F.col("draws")
+    size, quota, draws = F.col("source_size"), F.col("quota"), F.col("draws")
     blocks = _quotient(size + settings.block_words - 1, settings.block_words)
-    rest = F.round(F.col("target") % size / settings.block_words).cast("long")
-    quotas = sources.where(F.col("target") > 0).withColumns(
-        {"blocks": blocks, "draws": F.floor(F.col("target") / size) * blocks + rest}
-    )
+    rest = _quotient(quota % size + settings.block_words - 1, settings.block_words)
+    quotas = sources.withColumn("quota", F.round("target").cast("long")).where(quota > 0)
+    quotas = quotas.withColumns({"blocks": blocks, "draws": _quotient(quota, size) * blocks + rest})
     quotas = quotas.withColumns(
         {"first": F.sum(draws).over(Window.orderBy("origin")) - draws, "all": F.sum(draws).over(Window.partitionBy())}
     )
@@ -104,11 +103,11 @@ def _shard_draws(sources: DataFrame, settings: MixSettings) -> DataFrame:
     drawn = lots.withColumn("slot", permuted(F.col("first") + done + F.col("lot"), F.col("all"), F.lit(settings.seed)))
     shard = _quotient(F.col("slot"), settings.shard_blocks).alias("shard")
     slots = F.sort_array(F.collect_list(F.col("slot") % settings.shard_blocks)).alias("slots")
-    return drawn.groupBy("origin", "source_size", "blocks", shard).agg(slots, F.count("*").alias("count"))
+    return drawn.groupBy("origin", "source_size", "quota", "blocks", shard).agg(slots, F.count("*").alias("count"))
 
 
 def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The source, `epoch` and `block` of every `slot` of every `shard`."""
+    """The source, `epoch` and `block` of every `slot` of every `shard`, and the words that are still `due` by then."""
     counts = materialize(_shard_draws(sources, settings))
     counts = _with_sum_before(counts, "count", [F.col("shard")], F.shiftright("shard", _RANGE_BITS))
     slots = counts.select("*", F.posexplode("slots").alias("nth", "slot"))
@@ -118,7 +117,8 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     full_blocks = _quotient(F.col("source_size"), settings.block_words)
     key = F.xxhash64(F.lit(settings.seed), "origin", epoch)
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn)
-    return slots.select("shard", "slot", "origin", epoch.alias("epoch"), block.alias("block"))
+    due = F.col("quota") - epoch * F.col("source_size") - turn * settings.block_words
+    return slots.select("shard", "slot", "origin", epoch.alias("epoch"), block.alias("block"), due.alias("due"))
 
 
 def _blocks(sizes: DataFrame, settings: MixSettings) -> DataFrame:
@@ -143,8 +143,9 @@ class Mixture:
     """A mix of `docs` (doc_id, text, source) by `weights` (source, weight). A document's size is its number of words.
 
     Sources share the budget by weight. A target stops at `max_epochs` times its source's size, and the excess is
-    reshared. A source's words in the mix are within half a block of its target, however large its documents are.
-    The result depends only on the rows and the settings, not on their partitioning.
+    reshared. The last block that a source draws is cut short at its target, so the target is met to the word. The
+    result depends only on the rows and the settings, not on their partitioning. Targets are worked out in one task
+    from one row per source.
 
     Null is a source like any other. One without a positive weight gets nothing, and of several weights the greatest
     counts. Null and blank texts have size 0 and are never taken. Rows are documents as in `distinct_documents`, and
@@ -160,6 +161,7 @@ class Mixture:
     def pieces(self) -> DataFrame:
         """The mix: at `offset` in a `slot` of a `shard` lie `length` words of `doc_id`, from its word `start`."""
         placed = _slots(self._sources, self._settings).join(_blocks(self._sizes, self._settings), ["origin", "block"])
+        placed = placed.withColumn("length", F.least("length", F.col("due") - F.col("offset"))).where("length > 0")
         return placed.select("shard", "slot", "offset", "origin.source", "epoch", "block", "doc_id", "start", "length")
 
     def usage(self) -> DataFrame:

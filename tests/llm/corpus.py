@@ -15,6 +15,7 @@ CLASHING_NAMES = (
     "row", "rank", "salt", "first", "count", "size", "score", "length", "start", "words", "lines", "spans", "taken",
     "origin", "label", "kept", "component_id", "n_removed_lines", "bucket", "host", "turns", "part", "a.b",
 )
+_INSULTS = ("zorkwit", "zorkface", "blatherx", "quxbrain")
 _SYLLABLES = ("ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "sé")
 
 
@@ -26,6 +27,17 @@ def prose(draw: random.Random, words: int, syllables: tuple[str, ...] = _SYLLABL
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(words))
 
 
+def labelled_rows(count: int, seed: int) -> tuple[list[tuple], list[tuple]]:
+    """Documents of which every fifth has a few insults, and their labels."""
+    draw, rows = random.Random(seed), []
+    for doc_id in range(count):
+        words = prose(draw, draw.randint(10, 150)).split()
+        for insult in draw.choices(_INSULTS, k=3 * (doc_id % 5 == 0)):
+            words.insert(draw.randrange(len(words)), insult)
+        rows.append((doc_id, " ".join(words)))
+    return rows, [(doc_id, 1, int(doc_id % 5 == 0)) for doc_id in range(count)]
+
+
 def table(rows: Iterable[tuple], schema: pa.Schema = DOCUMENTS) -> pa.Table:
     """Rows whose missing last cells are null."""
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)

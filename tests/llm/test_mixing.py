@@ -45,7 +45,7 @@ def targets_of(sizes: Counter) -> dict:
         capped |= over
 
 
-def test_every_source_comes_within_half_a_block_of_its_target(mixture, rows):
+def test_every_source_meets_its_target_to_the_word(mixture, rows):
     sizes, taken, usage = Counter(), Counter(), ordered(mixture.usage())
     for _, text, _, source in rows:
         sizes[source] += len(words_in(text))
@@ -56,7 +56,7 @@ def test_every_source_comes_within_half_a_block_of_its_target(mixture, rows):
     for _, size, _, _, words, source in usage:
         assert 0 <= words <= 2 * size
         taken[source] += words
-    assert all(abs(taken[source] - target) <= SETTINGS.block_words / 2 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
 def test_slots_hold_whole_blocks_and_shards_vary_like_draws(pieces):

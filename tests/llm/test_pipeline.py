@@ -10,8 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING_NAMES, LABELS, prose, table, words_in
-from tests.llm.test_toxicity import labelled_rows
+from tests.llm.corpus import CLASHING_NAMES, LABELS, labelled_rows, prose, table, words_in
 
 DRAW = random.Random(11)
 PASSAGE, ORIGINAL = "\n".join(prose(DRAW, 20) for _ in range(3)), prose(DRAW, 300)
@@ -70,7 +69,7 @@ def test_one_document_of_each_group_stays(results):
 
 def test_the_mix_is_half_as_large_again_and_keeps_other_columns(results):
     before, after = (sum(len(words_in(row["text"])) for row in results[name]) for name in ("jaccard_join", "mixing"))
-    assert after == pytest.approx(1.5 * before, rel=0.01)
+    assert after == pytest.approx(1.5 * before, abs=2)
     assert ids(results["mixing"]) <= ids(results["jaccard_join"]) - {1006, 1007}
     assert all(row["n_chars"] == len(row["text"]) for row in results["mixing"])
     assert {row[name] for row in results["mixing"] for name in CLASHING_NAMES} == {"extra"}

@@ -8,20 +8,7 @@ import pytest
 
 from feedlake.llm.recurrent import backward, forward, initial_weights
 from feedlake.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpus import LABELS, frame, ordered, prose, with_broken_byte
-
-INSULTS = ("zorkwit", "zorkface", "blatherx", "quxbrain")
-
-
-def labelled_rows(count: int, seed: int) -> tuple[list[tuple], list[tuple]]:
-    """Documents of which every fifth has a few insults, and their labels."""
-    draw, rows = random.Random(seed), []
-    for doc_id in range(count):
-        words = prose(draw, draw.randint(10, 150)).split()
-        for insult in draw.choices(INSULTS, k=3 * (doc_id % 5 == 0)):
-            words.insert(draw.randrange(len(words)), insult)
-        rows.append((doc_id, " ".join(words)))
-    return rows, [(doc_id, 1, int(doc_id % 5 == 0)) for doc_id in range(count)]
+from tests.llm.corpus import LABELS, frame, labelled_rows, ordered, prose, with_broken_byte
 
 
 @pytest.fixture(scope="module")
