@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import attach
+from feedlake.operators.joins import attach, salted_join
 from feedlake.operators.ordered import OrderedGroups
 from feedlake.operators.pagination import PageRequest, paginate, take_pages
 from feedlake.session import session_settings
@@ -76,6 +76,16 @@ def test_a_hot_join_key_is_not_shuffled_into_one_task(spark):
         assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_a_plain_join_without_a_hot_task(spark, skewed, how):
+    lookup = spark.range(50, 500).selectExpr("IF(id >= 498, 'hot', string(id)) AS key", "id AS result")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(skewed, lookup, ["key"], "label", how)
+        assert_same_rows(joined, skewed.join(lookup, "key", how))
+        assert largest_task_share(joined) < 0.4
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_pages_of_any_depth(spark):
     rows = spark.range(2500).select(F.format_string("k%04d", "id").alias("key"), "id")
