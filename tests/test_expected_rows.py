@@ -276,3 +276,179 @@ def test_key_collisions(run):
         ("A", "A", 2, 2, 1, True),
         ("C", "C", 1, 1, 2, True),
     ]
+
+
+def test_daily_operation_counts(run):
+    feed = [delivery(1, "A"), delivery(2, "A", city=""), delivery(3, "B"), delivery(3, "B"), delivery(4, None)]
+    feed += [delivery(60, "B", openfda={"upc": ["1"]})]
+    updates = [{"update_id": 1, "issued_at": at(2 * DAY)}] * 2
+    rows = run("sync_operation_counts", recalls=[stored("A", _deleted=True)], recall_feed=feed, recall_updates=updates)
+    assert rows == [
+        (date(2021, 12, 31), 1, 1, 1, 1, 0, 0, 2),
+        (date(2022, 1, 1), 0, 0, 1, 0, 0, 0, 2),
+        (date(2022, 1, 2), 0, 0, 0, 0, 1, 0, 2),
+    ]
+
+
+def test_changes_that_the_cursor_misses(run):
+    feed = [
+        delivery(1, None, report_date="20211201"),
+        delivery(2, "B", report_date="20210630"),
+        delivery(60, "A", report_date="20211130", status=""),
+        delivery(61, "A", report_date="20211130", status="", city="not watched"),
+        delivery(62, "C", report_date="20211101"),
+        delivery(63, "D", report_date="20211201"),
+    ]
+    assert run("cursor_missed_changes", recalls=[stored("A")], recall_feed=feed) == [
+        (60, "A", "changed", date(2021, 12, 1), 1),
+        (62, "C", "new", date(2021, 12, 1), 30),
+    ]
+
+
+def test_field_changes(run):
+    feed = [delivery(2, "A", 5, city="Ely"), delivery(1, "A", 5, city="ely"), delivery(3, "B", city="first")]
+    assert run("field_changes", recalls=[stored("A", city="Ely", state="")], recall_feed=feed * 2) == [
+        (1, "city", "A", at(5), "Ely", "ely"),
+        (1, "state", "A", at(5), "", None),
+        (2, "city", "A", at(5), "ely", "Ely"),
+    ]
+
+
+def test_drift_from_the_dictionary(run):
+    kinds = {"a_b": "array", "c": "string", "d": None}
+    rules = [{"field_name": name, "value_type": kind} for name, kind in kinds.items()]
+    pages = [request(1, [{"a": {"b": "no list"}, "D": None}, 42]), request(2, [{"a": {"b": 1}, "a_b": []}])]
+    assert run("dictionary_drift", feed_pages=pages, field_rules=rules) == [
+        ("D", "undeclared", 1, None, at(1), at(1)),
+        ("a_b", "declared", 2, 1, at(1), at(2)),
+        ("c", "unseen", 0, 0, None, None),
+        ("d", "unseen", 0, None, None, None),
+    ]
+
+
+def test_broken_constraints(run):
+    rules = [
+        {"field_name": "status", "allowed_values": ["Pending"], "value_pattern": "[0-9]{5,4}"},
+        {"field_name": "openfda_upc", "value_pattern": "[0-9]+"},
+    ]
+    feed = [delivery(1, None, status="", openfda={"upc": ["1", "2\n", "x"]}), delivery(2, "A", openfda={"upc": [None]})]
+    feed += [*feed, delivery(3, "B", status="Pending")]
+    assert run("check_constraints", recall_feed=feed, field_rules=rules) == [
+        ("openfda_upc", "pattern", 1, 1, "2\n"),
+        ("status", "allowed_values", 2, 1, ""),
+    ]
+
+
+def test_values_that_look_nested(run):
+    cells = ("[1]", '{"a": NaN}', "[1] x", " [1]")
+    recalls = [stored(key, code_info=cell) for key, cell in zip("ACBD", cells, strict=True)]
+    assert run("detect_nested_values", recalls=recalls) == [("code_info", 2, 1, 1, "B", "[1] x...")]
+
+
+def test_non_blank_cells(run):
+    recalls = [stored("A", city=" \t", state="N/A", country="x" * 101, _synced_at=at(0.9))]
+    assert [row[1:] for row in run("non_blank_cells", recalls=recalls)] == [
+        ("_deleted", 48, "false", 5),
+        ("_synced_at", 47, "2021-12-31 23:59:00", 19),
+        ("country", 12, "x" * 100 + "...", 101),
+        ("recall_number", 1, "A", 1),
+        ("state", 10, "N/A", 3),
+    ]
+
+
+def test_the_ends_of_fixed_ranges(run):
+    recalls = [
+        stored("A", report_date="20040101", event_id="0300150", state="NC"),
+        stored("B", report_date="20131231", event_id="9" * 19, state="NM"),
+        stored("C", report_date="20100230", event_id="300149", state="NM "),
+        stored("D", report_date="20140101", event_id="+400000", state="nc"),
+    ]
+    assert [row[:2] for row in run("search_range", recalls=recalls)] == [
+        ("event_id", "A"), ("report_date", "A"), ("report_date", "B"), ("state", "A"), ("state", "B")
+    ]
+
+
+def test_facets_of_stored_lists(run):
+    recalls = [
+        stored("A", openfda_upc='["a,b", "a,b", null, 1, ""]', classification="Class I"),
+        stored("B", openfda_upc='["\\u0061,b"]', openfda_is_original_packager='["x"]'),
+        stored("C", openfda_upc='["a,b"'),
+    ]
+    assert run("facet_list_values", recalls=recalls) == [("openfda_upc", "", 1, 1), ("openfda_upc", "a,b", 2, 1)]
+
+
+def test_top_firms_by_year(run):
+    firms = [("z", "1"), ("z", "01"), ("z", "1a"), *((firm, None) for firm in ["", *"abcdefghi"])]
+    recalls = [
+        stored(str(number), recalling_firm=firm, event_id=event, report_date="2020")
+        for number, (firm, event) in enumerate(firms)
+    ]
+    rows = run("top_firms_by_year", recalls=[*recalls, stored("X", report_date="2020")])
+    assert rows[0] == ("2020", 1, "z", 3, 0, 2, 3 / 13)
+    assert [row[2] for row in rows[1:]] == ["", *"abcdefgh"]
+
+
+def test_repeat_events_count_the_year_before(run):
+    days = {"5": "20190101", "6": "20190102", "9": "20200102", "10": "20200102", "x": "20190601"}
+    recalls = [stored(key, recalling_firm="F", event_id=key, recall_initiation_date=day) for key, day in days.items()]
+    assert [(row[1], *row[4:]) for row in run("firm_repeat_events", recalls=recalls)] == [
+        ("10", 3, 365, 1), ("5", 1, None, 0), ("6", 2, 1, 1), ("9", 4, 0, 1)
+    ]
+
+
+def test_termination_times_take_ranks_without_interpolating(run):
+    ends = [*(f"202001{day:02d}" for day in range(1, 11)), "20191231", None]
+    recalls = [
+        stored(str(end), classification="", recall_initiation_date="20200101", termination_date=end) for end in ends
+    ]
+    assert run("termination_times", recalls=recalls) == [("", 2020, 12, 10, 4.5, 4, 8, 9)]
+
+
+def test_open_recalls_by_month(run):
+    spans = [("Class I", "20200131", "20200131"), ("Class I", "20200115", "x"), ("Class II", "20200229", "20200301")]
+    recalls = [
+        stored(opened, classification=hazard, recall_initiation_date=opened, termination_date=closed)
+        for hazard, opened, closed in [*spans, ("Class III", "20200601", "20200531")]
+    ]
+    assert [(row[0], row[1].month, *row[2:]) for row in run("open_recalls_by_month", recalls=recalls)] == [
+        *(("Class I", 1, 2, 1, 1), ("Class I", 2, 0, 0, 1), ("Class I", 3, 0, 0, 1)),
+        *(("Class II", 2, 1, 0, 1), ("Class II", 3, 0, 1, 0)),
+    ]
+
+
+def test_the_event_summary(run):
+    recalls = [
+        stored("A", event_id="7", recalling_firm="b", classification="Class III", report_date="20200101"),
+        stored("B", event_id="7", recalling_firm="a", classification="Class II", report_date="3", status="Terminated"),
+        stored("C", event_id="07", classification="class i"),
+        stored("D", event_id="7 "),
+    ]
+    assert run("event_summary", recalls=recalls) == [
+        ("07", 1, None, None, None, None, None, 1),
+        ("7", 2, "a", "Class II", None, date(2020, 1, 1), date(2020, 1, 1), 1),
+    ]
+
+
+def test_distribution_reach(run):
+    recalls = [stored("A", state="", distribution_pattern="in OR or OR; ZZ, NATIONWIDE"), stored("B", state="OR")]
+    recalls += [stored("C", state="IN"), stored("D", state="ZZ", _deleted=True)]
+    assert run("distribution_reach", recalls=recalls) == [("", "OR", 1, 0), ("", "nationwide", 1, 0)]
+
+
+def test_quantity_totals(run):
+    quantities = (" 1,250.5 Cases of 6", "2cases", "12,34 cases", "\t4 cases", "5", None)
+    recalls = [stored(str(quantity), product_quantity=quantity, report_date="20201") for quantity in quantities]
+    assert run("quantity_totals", recalls=recalls) == [
+        ("2020", "(unread)", 4, None, None),
+        ("2020", "cases", 2, 1252.5, 1250.5),
+    ]
+
+
+def test_the_cube_leaves_nulls_out_of_their_dimensions(run):
+    recalls = [stored("A", state="", status="x", recalling_firm="F"), stored("B", state="", recalling_firm="F")]
+    assert run("recall_cube", recalls=[*recalls, stored("C")]) == [
+        ("all", None, None, None, None, 3, 1),
+        ("state", None, "", None, None, 2, 1),
+        ("state,status", None, "", None, "x", 1, 1),
+        ("status", None, None, None, "x", 1, 1),
+    ]
