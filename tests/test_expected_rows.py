@@ -153,14 +153,15 @@ def test_facets_by_whole_value(run):
 
 
 def test_facets_by_word(run):
-    recalls = [stored("A", code_info="Lot_7 lot café"), stored("B", code_info="LOT cafe\u0301"), stored("C", city="lot")]
-    assert run("facet_tokens", recalls=[*recalls, stored("D", code_info="lot", _deleted=True)]) == [
+    recalls = [stored("A", code_info="Lot_7 lot café"), stored("B", code_info="LOT cafe\u0301")]
+    recalls += [stored("C", city="lot"), stored("D", code_info="lot", _deleted=True)]
+    assert run("facet_tokens", recalls=recalls) == [
         ("code_info", word, count) for word, count in (("7", 1), ("cafe", 1), ("café", 1), ("lot", 2))
     ]
 
 
 def test_the_column_profile(run):
-    recalls = [stored(key, city=city) for key, city in zip("ABCDE", (None, "", "\u00a0\t", "N/A", "🌶" * 4), strict=True)]
+    recalls = [stored(str(city), city=city) for city in (None, "", "\u00a0\t", "N/A", "🌶" * 4)]
     rows = {row[0]: row[1:] for row in run("column_profile", recalls=recalls)}
     assert rows["city"] == (9, "string", 5, 4, 2, 1, 4)
     assert rows["state"] == (10, "string", 5, 0, 0, 0, None)
