@@ -23,7 +23,6 @@ from feedlake.llm.arrays import (
     hash_texts,
     list_array,
     offsets_of,
-    owners_of,
     ranges,
     run_offsets,
     split_words,
