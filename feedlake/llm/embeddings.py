@@ -1,6 +1,5 @@
 """Trainable word vectors in two halves: one for the word as a whole, and one summed over its character n-grams."""
 
-from dataclasses import dataclass
 from string import punctuation
 from typing import NamedTuple
 
@@ -45,12 +44,17 @@ def _slots(words: pa.Array) -> Rows:
     return Rows(whole, hashed_ngrams(data, offsets, _NGRAM_SIZES, _SLOT_BITS), offsets)
 
 
-@dataclass(frozen=True)
 class Embeddings:
-    """A table of vectors, and the row of every hash slot. Row 0 stays zero and stands for all that is unknown."""
+    """A `table` with a vector for each of the `known` hash slots, after a row of zeros for all that is unknown."""
 
-    row_of_slot: np.ndarray
-    table: np.ndarray
+    def __init__(self, known: np.ndarray, table: np.ndarray) -> None:
+        self.known, self.table = known, table
+        self._row_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._row_of_slot[known] = np.arange(1, len(known) + 1)
+
+    def __reduce__(self) -> tuple:
+        """The index of all slots is quicker to build in each task than to send."""
+        return type(self), (self.known, self.table)
 
     @classmethod
     def from_counts(cls, words: pa.Array, counts: np.ndarray, random: np.random.Generator) -> "Embeddings":
@@ -69,20 +73,18 @@ class Embeddings:
                 for ngrams, is_new in zip(slots.ngrams, np.diff(slots.ngrams, axis=0, prepend=-1) != 0, strict=True):
                     np.add.at(of_class, ngrams[is_new], own[owners[is_new]])
         known = np.flatnonzero(sightings.sum(axis=0) >= _MIN_SIGHTINGS)
-        row_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
-        row_of_slot[known] = np.arange(1, len(known) + 1)
 
         usual = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
         evidence = np.log([1 - _TELLING_PURITY, _TELLING_PURITY] / usual) @ sightings[:, known]
         table = np.zeros((len(known) + 1, HALF_WIDTH), np.float32)
         table[1:] = random.normal(0, 0.01, (len(known), HALF_WIDTH))
         table[1:, 0] = sigmoid(evidence + _TELLING_LOG_ODDS)
-        return cls(row_of_slot, table)
+        return cls(known, table)
 
     def rows(self, words: pa.Array) -> Rows:
         """The rows of the table that words use."""
         slots = _slots(words)
-        return Rows(self.row_of_slot.take(slots.words), self.row_of_slot.take(slots.ngrams), slots.offsets)
+        return Rows(self._row_of_slot.take(slots.words), self._row_of_slot.take(slots.ngrams), slots.offsets)
 
     def vectors(self, rows: Rows) -> np.ndarray:
         """One vector per word."""

@@ -19,7 +19,7 @@ from feedlake.llm.arrays import Words, offsets_of, ranges, text_slices
 from feedlake.llm.documents import WORD
 from feedlake.llm.embeddings import HALF_WIDTH, Embeddings, plain_words
 from feedlake.llm.recurrent import Weights, backward, forward, initial_weights
-from feedlake.llm.training import Adam, labelled_texts, sigmoid, within_bytes
+from feedlake.llm.training import Adam, fit_in_task, labelled_texts, sigmoid, within_bytes
 
 THRESHOLD = 0.3
 WINDOW_WORDS = 64
@@ -107,12 +107,15 @@ def _learn(model: ToxicityModel, optimiser: Adam, vocabulary: pa.Array, ids: np.
     model.embeddings.move(words, -_EMBEDDING_RATE * d_vectors[:-1])
 
 
-def _fit(texts: pa.Array, is_toxic: np.ndarray, prior: float, seed: int) -> ToxicityModel:
-    random = np.random.default_rng(seed)
-    windows = _Windows(plain_words(texts))
+def _fit(examples: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray, Weights] | None:
+    """The slots and table of the trained embeddings, and the network's weights; None without both kinds of example."""
+    random, is_toxic = np.random.default_rng(seed), np.asarray(examples["label"], bool)
+    if is_toxic.all() or not is_toxic.any():
+        return None
+    windows = _Windows(plain_words(examples["text"].combine_chunks()))
     vocabulary = windows.words.vocabulary
     embeddings = Embeddings.from_counts(vocabulary, _texts_per_word(windows.words, is_toxic), random)
-    model = ToxicityModel(embeddings, initial_weights(2 * HALF_WIDTH, _HIDDEN, random), prior)
+    model = ToxicityModel(embeddings, initial_weights(2 * HALF_WIDTH, _HIDDEN, random), prior=0)
     optimiser = Adam(model.weights, _NETWORK_RATE)
     chances = 0.5 / np.bincount(is_toxic)[is_toxic.astype(int)]
 
@@ -121,9 +124,9 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, prior: float, seed: int) -> Toxi
     badness = np.concatenate([telling[ids].sum(axis=0) for ids in windows.passes()])
     for done in range(_ROUNDS):
         worst = windows.highest(model.window_logits(windows) if done else badness)
-        for rows in random.choice(len(texts), (_STEPS_PER_ROUND, _WINDOWS_PER_STEP), p=chances):
+        for rows in random.choice(len(examples), (_STEPS_PER_ROUND, _WINDOWS_PER_STEP), p=chances):
             _learn(model, optimiser, vocabulary, windows.word_ids(worst[rows]), is_toxic[rows])
-    return model
+    return embeddings.known, embeddings.table, model.weights
 
 
 def train_toxicity_model(
@@ -131,17 +134,16 @@ def train_toxicity_model(
 ) -> ToxicityModel | None:
     """Learn from `labels` (doc_id, toxic: 0 or 1); None unless there are examples of both kinds.
 
-    The sample that is collected has about `per_label` documents of either kind, at most twice that many in all, and at
+    One task fits the network to about `per_label` documents of either kind, at most twice that many in all, and at
     most `max_bytes` of text. Null labels and texts without words are ignored; a document labelled both ways is toxic.
     """
     labels = labels.select("doc_id", (F.col("toxic") != 0).alias("label")).dropna().distinct()
     sample = labelled_texts(docs, labels, per_label, 2 * per_label).where(F.col("text").rlike(WORD))
-    examples = within_bytes(sample, max_bytes).toArrow().sort_by("doc_id")
-    is_toxic = np.asarray(examples["label"], bool)
-    if is_toxic.all() or not is_toxic.any():
+    fitted = fit_in_task(within_bytes(sample, max_bytes), lambda examples: _fit(examples, seed))
+    if fitted is None:
         return None
-    counts = dict(labels.groupBy("label").count().collect())
-    return _fit(examples["text"].combine_chunks(), is_toxic, math.log(counts[True] / counts[False]), seed)
+    (known, table, weights), counts = fitted, dict(labels.groupBy("label").count().collect())
+    return ToxicityModel(Embeddings(known, table), weights, math.log(counts[True] / counts[False]))
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel | None) -> Column:

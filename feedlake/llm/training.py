@@ -1,12 +1,18 @@
 """Bounded, repeatable samples of labelled rows for fitting small models, and the optimiser that they share."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.sources.storage import materialize
 
 _LOT_SEED = 20_011
+_Fitted = TypeVar("_Fitted")
 
 
 def sample_labels(labels: DataFrame, per_label: int, max_rows: int, key: str = "doc_id") -> DataFrame:
@@ -41,6 +47,20 @@ def within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
     return examples.join(F.broadcast(totals.where(F.col("total") <= max_bytes)), "doc_id", "left_semi")
 
 
+def fit_in_task(examples: DataFrame, fit: Callable[[pa.Table], _Fitted]) -> _Fitted | None:
+    """The result of `fit` on a bounded sample in the order of doc_id; None if the sample is empty.
+
+    An executor does the work, so the caller needs memory only for the result, which must be plain values and arrays.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(batches).sort_by("doc_id")))]})
+
+    results = examples.repartition(1).mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(results[0].fitted) if results else None
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)
