@@ -6,13 +6,17 @@ the early turns many times, so only conversations that no other one continues ar
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.documents import text_or_empty
+from feedlake.llm.documents import indexes, text_or_empty
+from feedlake.operators.joins import attach
+from feedlake.operators.ordered import OrderedGroups
 from feedlake.sources.storage import materialize
 
 _HALVES = ("high", "low")
+_TURN_ORDER = ("turn", "role", "opening", "digest")
+_OPENING_CHARACTERS = 16
 
 
 @dataclass(frozen=True)
@@ -33,56 +37,41 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.after_text))
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct turns of each conversation in order, gathered by ranges of their numbers."""
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-    turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
-    logged = turns.where(F.col("conv_id").isNotNull()).select("conv_id", part.alias("part"), turn.alias("turn"))
-    return logged.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-
+def _digested(turns: DataFrame) -> DataFrame:
+    """The turns without nulls, each with the short columns that order and identify it."""
+    text = text_or_empty("text")
+    return turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
+        text_or_empty("role").alias("role"),
+        F.substring(text, 1, _OPENING_CHARACTERS).alias("opening"),
+        F.sha1(text).alias("digest"),
+        text.alias("text"),
+    )
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
-    """A 128-bit hash of every prefix of every conversation, and whether it `is_whole`.
 
-    The hash rolls by exclusive or over hashes of a turn and its position, so a part needs only one carried value from
-    the parts before it.
-    """
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    digests = F.transform("turns", lambda turn: F.sha2(F.to_json(turn.dropFields("number")), 256))
-    counted = parts.select("conv_id", "part", digests.alias("digests")).withColumns(
-        {
-            "before": F.coalesce(F.sum(F.size("digests")).over(earlier_parts), F.lit(0)),
-            "total": F.sum(F.size("digests")).over(Window.partitionBy("conv_id")),
-        }
-    )
+def _own_hash(half: str) -> Column:
+    """What a turn adds to one half of the rolling hash. Decimals let the sum grow without overflow."""
+    return F.xxhash64(F.lit(half), "position", "role", "digest").cast("decimal(20, 0)")
 
-    def placed(half: str) -> Column:
-        return F.transform("digests", lambda digest, i: F.xxhash64(F.lit(half), F.col("before") + i, digest))
 
-    def carried(half: str) -> Column:
-        of_part = F.aggregate(half, F.lit(0).cast("long"), lambda rolled, turn: rolled.bitwiseXOR(turn))
-        return F.coalesce(F.bit_xor(of_part).over(earlier_parts), F.lit(0))
+def _prefixes(digested: DataFrame) -> DataFrame:
+    """Each distinct turn's `position` from 1, and a 128-bit hash of its conversation up to there.
 
-    hashed = counted.withColumns({half: placed(half) for half in _HALVES})
-    hashed = hashed.withColumn("carry", F.struct(*(carried(half).alias(half) for half in _HALVES)))
-    steps = hashed.select("conv_id", "part", "before", "total", "carry", F.posexplode(F.arrays_zip(*_HALVES)))
-    # The explicit exchange keeps the parts of one conversation from staying in one task.
-    steps = steps.repartition("conv_id", "part")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("pos")
-    return steps.select(
-        "conv_id",
-        *(F.bit_xor(f"col.{half}").over(so_far).bitwiseXOR(F.col(f"carry.{half}")).alias(half) for half in _HALVES),
-        (F.col("before") + F.col("pos") + 1 == F.col("total")).alias("is_whole"),
-    )
+    The hash rolls as a running sum, so a conversation of any length can be hashed in slices.
+    """
+    distinct = materialize(digested.drop("text").distinct())
+    numbered = OrderedGroups.of(distinct, ["conv_id"], _TURN_ORDER).numbered("position")
+    return numbered.running({half: _own_hash(half) for half in _HALVES}).rows
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """The first of each set of equal conversations that no other continues. Both sides join with one row per hash."""
-    whole = prefixes.where("is_whole").groupBy(*_HALVES)
-    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where(~F.col("is_whole")).select(*_HALVES).distinct()
-    return distinct.join(continued, list(_HALVES), "left_anti").select("conv_id", "n_copies")
+    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HALVES)).alias("end"))
+    equal = ends.select("conv_id", "end.*").groupBy("position", *_HALVES)
+    whole = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.select(*((F.col(half) - _own_hash(half)).alias(half) for half in _HALVES)).distinct()
+    return whole.join(continued, list(_HALVES), "left_anti")
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
@@ -103,18 +92,24 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     Conversations are compared by their sequence of roles and whole texts, whatever the turn numbers. Of equal ones the
     smallest conv_id stays. Returns `conv_id`, `part`, `n_copies`, `n_turns`, `text` and `trained_spans`: the characters
     (from 0, `stop` excluded) of the trained role's texts with their end markers. A conversation is part 0 alone unless
-    its turn numbers reach `turns_per_part`; then it is its parts' texts in order, so that no row grows without bound.
+    it has more than `turns_per_part` turns; then it is its parts' texts in order, so that no row grows without bound.
 
-    A null role or text is empty and a null turn number is 0. Turns with one number are ordered by role and text, and
-    repeated rows count once. Rows without a conv_id are left out, and no other column is read.
+    A null role or text is empty and a null turn number is 0. Turns with one number are ordered by role, then by how
+    their text begins, then by its digest, and repeated rows count once. Rows without a conv_id are left out, and no
+    other column is read. Only rendering shuffles the texts.
     """
     if turns_per_part < 1:
         raise ValueError("A part needs at least one turn")
-    parts = materialize(_parts(turns, turns_per_part))
-    kept = _maximal(materialize(_prefix_hashes(parts)))
-    kept_parts = parts.select("conv_id", "part").join(kept, "conv_id")
+    digested, part = _digested(turns), F.floor((F.col("position") - 1) / turns_per_part)
+    prefixes = materialize(_prefixes(digested))
+    kept = _maximal(prefixes).select("conv_id", "n_copies", F.explode(indexes(part + 1)).alias("part"))
+
+    later = prefixes.where(part > 0).select("conv_id", *_TURN_ORDER, part.alias("part"))
+    placed = attach(digested, later, ["conv_id", *_TURN_ORDER], "left").fillna({"part": 0})
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
+    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     rendered = F.transform("turns", lambda turn: F.concat(template.head(turn), template.body(turn)))
-    return parts.join(kept_parts, ["conv_id", "part"]).select(
+    return parts.join(materialize(kept).hint("shuffle_hash"), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         "n_copies",

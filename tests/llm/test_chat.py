@@ -37,6 +37,16 @@ def test_only_conversations_that_nothing_continues_are_rendered(spark, turns_per
     assert found == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_huge_conversation_is_hashed_in_slices_and_rendered_in_bounded_parts(spark):
+    texts = [f"{number:04d}" for number in range(2500)]
+    rows = [(1, 10**12 * number, "bot", text) for number, text in enumerate(texts[:2000])]
+    rows += [(2, None, "bot", text) for text in texts] + [(3, 10**12 * number, "user", "hi") for number in range(2)]
+    result = ordered(format_chats(frame(spark, rows, TURNS), PLAIN))
+    assert [row[:4] for row in result] == [(2, 0, 1, 1024), (2, 1, 1, 1024), (2, 2, 1, 452), (3, 0, 1, 2)]
+    assert "".join(row[4] for row in result[:3]) == "".join(f"[bot]{text}." for text in texts)
+
+
 def test_odd_rows(spark):
     long_text = "w" * 500_000
     rows = [(1, 1, "bot", "b"), (1, 1, "bot", "b"), (1, 1, "bot", "a"), (1, None, None, None)]
