@@ -142,5 +142,6 @@ def flat_entries(cell: Column, separator: str = "_") -> Column:
     openings = (F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(opening)))) / len(opening)
     runs = F.array_repeat(F.lit(2), F.ceil(F.log2(openings + 1)).cast("int"))
     runs = F.transform(runs, lambda two, run: F.pow(two, run).cast("int"))
-    leaves = F.aggregate(runs, bind(_entries(cell), progress), lift_levels)["entries"]
+    lifted_entries = F.aggregate(runs, bind(_entries(cell), progress), lift_levels)["entries"]
+    leaves = F.when(cell.contains(opening), lifted_entries).otherwise(_entries(cell))
     return bind(F.filter(leaves, lambda entry: ~entry["value"].eqNullSafe("{}")), _last_of_each_name)
