@@ -1,5 +1,7 @@
 """Strict reading of JSON text, and the one spelling in which lists are stored."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,26 +13,24 @@ STRING_CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 # Spark's reader accepts more than JSON by default, and refuses very long strings.
 READER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# A name that no text can know, and so none can use to close a wrapper early. No result depends on its value.
+_END_MEMBER = secrets.token_hex(16)
+
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The value of a text that is, as a whole, one valid JSON value of `data_type`; otherwise null.
 
     `from_json` alone ignores whatever follows the first value and salvages parts of broken text. So the text is
-    read as the first member of a wrapper, and counts only if the reader arrives cleanly at the second. That member is
-    named by the text's digest, which no text can contain in order to close the wrapper early.
+    read as the first member of a wrapper, and counts only if the reader arrives cleanly at the second.
     """
+    wrapped = F.concat(F.lit('{"wrapper":{"value":'), as_column(text), F.lit(f',"{_END_MEMBER}":null}}}}'))
+    options = {**READER_OPTIONS, "columnNameOfCorruptRecord": "broken"}
 
-    def read(own_text: Column, end: Column) -> Column:
-        wrapped = F.concat(F.lit('{"wrapper":{"value":'), own_text, F.lit(',"'), end, F.lit('":null}}'))
-        options = {**READER_OPTIONS, "columnNameOfCorruptRecord": "broken"}
-
-        def checked(result: Column) -> Column:
-            whole = F.map_keys(result["wrapper"]) == F.array(F.lit("value"), end)
-            return F.when(result["broken"].isNull() & whole, result["wrapper"]["value"])
-
-        return bind(F.from_json(wrapped, f"wrapper map<string, {data_type}>, broken string", options), checked)
+    def checked(result: Column) -> Column:
+        whole = F.map_keys(result["wrapper"]) == F.lit(["value", _END_MEMBER])
+        return F.when(result["broken"].isNull() & whole, result["wrapper"]["value"])
 
-    return bind(as_column(text), lambda own_text: bind(F.sha1(own_text), lambda end: read(own_text, end)))
+    return bind(F.from_json(wrapped, f"wrapper map<string, {data_type}>, broken string", options), checked)
 
 
 def escape_non_ascii(json_text: Column) -> Column:
