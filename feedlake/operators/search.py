@@ -10,7 +10,7 @@ from feedlake.functions.columns import as_column, bind, quoted, string_columns,
 from feedlake.functions.dates import compact_date, compact_text
 from feedlake.functions.text import distinct_words, padded_form, words
 from feedlake.operators.facets import rank_by_count
-from feedlake.operators.frames import text_cells
+from feedlake.operators.frames import compute_once, text_cells
 from feedlake.operators.joins import attach, broadcast_limit, salted_join, total_bytes
 from feedlake.operators.pagination import granted_limit, granted_skip
 from feedlake.operators.slicing import SLICE, Cuts
@@ -143,18 +143,23 @@ def answer_searches(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame
     """Each search's `total` and the keys on its page (`page_skip`, `page_limit`), with their `result_offset`.
 
     A search whose page is empty still reports its total, in one row with offset -1 and no key. Matches are never
-    stored: one scan counts them per slice of the keys, and a second keeps only those in slices that a page touches.
+    stored: one scan counts them per slice of the keys, and a second searches only the slices that a page touches.
     """
     skip = granted_skip(F.col("page_skip")).cast("long")
     requests = requests.withColumns({"page_start": skip, "page_end": skip + granted_limit(F.col("page_limit"))})
     searches, rows = SavedSearches(requests, string_columns(rows)), rows.withColumn("_key", as_column(key))
     cuts = Cuts.find(rows, rows.count(), F.struct(F.lit(0).alias("group"), "_key"))
-    matches = searches.matches(cuts.with_slices(rows) if cuts else rows.withColumn(SLICE, F.lit(0)), ["_key", SLICE])
+    rows = cuts.with_slices(rows) if cuts else rows.withColumn(SLICE, F.lit(0))
 
     of_search, count, before = Window.partitionBy("request_id"), F.col("count"), F.col("before")
-    slices = matches.groupBy("request_id", "page_start", "page_end", SLICE).count()
+    slices = searches.matches(rows, ["_key", SLICE]).groupBy("request_id", "page_start", "page_end", SLICE).count()
     slices = materialize(slices.withColumn("before", F.sum(count).over(of_search.orderBy(SLICE)) - count))
     touched = slices.where(F.greatest(before, "page_start") < F.least(before + count, "page_end"))
+    if cuts:
+        # There are at most `MAX_SLICES`. Behind a generator, the filter does not repeat the search for a row's slice.
+        wanted = touched.agg(F.collect_set(SLICE)).first()[0]
+        rows = compute_once(rows, "_own_slice", F.col(SLICE)).where(F.col("_own_slice").isin(wanted))
+    matches = searches.matches(rows, ["_key", SLICE])
     offset = before + F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy("_key")) - 1
     on_page = (
         attach(matches, touched.select("request_id", SLICE, "before"), ["request_id", SLICE])

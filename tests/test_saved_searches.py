@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from feedlake.operators.search import SavedSearches
+from feedlake.operators.search import SavedSearches, answer_searches
 from tests.made_up import frame
 
 
@@ -40,3 +40,13 @@ def test_candidates_grow_with_the_hits_and_not_with_searches_times_rows(spark):
     rows = spark.range(20_000_000, 20_010_000).selectExpr("id", "CAST(id AS string) AS code")
     missing = [(str(20_010_000 + step), None) for step in range(100)] + [(None, f"1999{step}") for step in range(100)]
     assert ranges(spark, [*missing, ("20009990", None)]).candidates(rows, ["id"]).count() == 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("skip", [148, 5000])
+def test_a_page_in_few_slices_or_in_none_has_the_total_of_all(spark, skip):
+    rows = spark.range(600).selectExpr("format_string('%03d', id) AS key", "CAST(id % 2 AS string) AS code")
+    search = {"request_id": 1, "kind": "exact", "field_name": "code", "term": "0", "page_skip": skip, "page_limit": 30}
+    page = [(1, offset, 300, f"{2 * offset:03d}") for offset in range(300)[skip : skip + 30]]
+    answers = answer_searches(rows, frame(spark, "search_requests", [search]), "key")
+    assert sorted(answers.collect()) == (page or [(1, -1, 300, None)])
