@@ -74,10 +74,17 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
+def _type_name(data_type: pa.DataType) -> str:
+    """A type without what each engine spells its own way: time zones, nullability and the name of a list's items."""
+    if pa.types.is_list(data_type):
+        return f"list<{_type_name(data_type.value_type)}>"
+    if pa.types.is_struct(data_type):
+        return f"struct{[(field.name, _type_name(field.type)) for field in data_type]}"
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
