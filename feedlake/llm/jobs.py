@@ -15,7 +15,7 @@ from feedlake.llm.mixing import MixSettings, Mixture
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import judge_quality, learn_quality_rules
 from feedlake.llm.toxicity import score_toxicity, train_toxicity_model
-from feedlake.llm.urls import ALLOW, BLOCK, UrlRule, host_of, judge_urls, train_url_model
+from feedlake.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from feedlake.sources.tables import load_table
 
 URL_RULES = (
@@ -25,10 +25,6 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
-# Words in a host name that mark the usual block-list categories. They label the URLs that the trees learn from.
-UNWANTED_HOST_WORDS = (
-    "ads", "adult", "bet", "bets", "casino", "pharma", "pills", "poker", "porn", "spam", "tracker", "warez", "xxx"
-)
 # The weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = MixSettings(budget=1.5, max_epochs=2)
@@ -72,10 +68,9 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the listed rules, or else by trees that learn what unwanted hosts look like."""
-    pages = load_table(spark, data_dir, "pages")
-    is_unwanted = F.arrays_overlap(F.split(host_of(F.col("url")), "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    return judge_urls(pages, train_url_model(pages.select("url", is_unwanted.alias("blocked"))), URL_RULES)
+    """Allow or block every page by the listed rules, or else by trees that learn from the labelled URLs."""
+    model = train_url_model(load_table(spark, data_dir, "url_labels"))
+    return judge_urls(load_table(spark, data_dir, "pages"), model, URL_RULES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from feedlake.llm import jobs
@@ -19,7 +21,9 @@ def share(outcomes: list[bool]) -> float:
     return sum(outcomes) / len(outcomes)
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicate_components, jobs.exact_duplicate_groups])
+@pytest.mark.parametrize(
+    "job", [jobs.near_duplicate_components, jobs.exact_duplicate_groups, jobs.deduplicated_lines, jobs.formatted_chats]
+)
 def test_a_job_equals_its_sql(spark, data_dir, job):
     assert_same_table(job(spark, str(data_dir)).toArrow(), run_sql(result_sql(job), data_dir))
 
@@ -45,8 +49,13 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.quality_verdicts])
-def test_judging_is_one_scan_without_shuffle_or_python(spark, sample_data, job):
-    plan = physical_plan(job(spark, str(sample_data / "sf0.001")))
+def test_judging_is_one_scan_without_shuffle_or_python(spark, sample_data, tmp_path, job):
+    for name in ("pages", "documents", "labels"):
+        pq.write_table(pq.read_table(sample_data / "sf0.001" / f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    # The samples label no URLs, so these labels are made up for the test.
+    labels = [{"url": page["url"], "blocked": "?" in page["url"]} for page in read_rows(tmp_path, "pages")]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "url_labels.parquet")
+    plan = physical_plan(job(spark, str(tmp_path)))
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow|Pandas", plan)
 
 
