@@ -37,17 +37,17 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.after_text))
 
 
+def _sortable(number: Column, role: Column, text: Column) -> list[Column]:
+    """A turn as the short columns that order and identify it, followed by its text."""
+    order = (number, role, F.substring(text, 1, _OPENING_CHARACTERS), F.unhex(F.sha1(text)))
+    return [*(column.alias(name) for column, name in zip(order, _TURN_ORDER, strict=True)), text.alias("text")]
+
+
 def _digested(turns: DataFrame) -> DataFrame:
-    """The turns without nulls, each with the short columns that order and identify it."""
-    text = text_or_empty("text")
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
-        text_or_empty("role").alias("role"),
-        F.substring(text, 1, _OPENING_CHARACTERS).alias("opening"),
-        F.sha1(text).alias("digest"),
-        text.alias("text"),
-    )
+    """The turns of all identified conversations, sortable and without nulls."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
+    columns = _sortable(number, text_or_empty("role"), text_or_empty("text"))
+    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", *columns)
 
 
 def _own_hash(half: str) -> Column:
@@ -106,7 +106,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
 
     later = prefixes.where(part > 0).select("conv_id", *_TURN_ORDER, part.alias("part"))
     placed = attach(digested, later, ["conv_id", *_TURN_ORDER], "left").fillna({"part": 0})
-    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
+    # Digests do not compress, so they are made again after the shuffle instead of travelling with the texts.
+    said = F.collect_set(F.struct("turn", "role", "text"))
+    in_order = F.sort_array(F.transform(said, lambda own: F.struct(*_sortable(own["turn"], own["role"], own["text"]))))
     parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     rendered = F.transform("turns", lambda turn: F.concat(template.head(turn), template.body(turn)))
     return parts.join(materialize(kept).hint("shuffle_hash"), ["conv_id", "part"]).select(
