@@ -25,6 +25,16 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup once and, if it measures small, mark it so that a join leaves its other side unshuffled."""
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
 def attach(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly_facts: bool = False
 ) -> DataFrame:
@@ -36,7 +46,7 @@ def attach(
     materialised for it.
     """
     lookup, keys = materialize(lookup), list(keys)
-    if lookup.agg(total_bytes(lookup)).first()[0] <= broadcast_limit(facts.sparkSession):
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     if costly_facts:

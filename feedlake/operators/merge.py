@@ -40,7 +40,7 @@ def upsert(
     """Replace whole rows by `changes`, which has one row per non-null key, and add the new ones.
 
     The result has the columns of both sides. `changed_keys` may be any cheaper table with the same keys, repeated or
-    not, so that costly changes are computed only once.
+    not, so that costly changes are computed only once. It may leave out keys that the target lacks.
     """
     return union_widened(without_keys(target, changes if changed_keys is None else changed_keys, keys), changes)
 

@@ -21,6 +21,9 @@ from feedlake.sources.storage import Folder
 
 State = Mapping[str, object]
 
+# A scan splits files only between row groups. Small ones let many tasks rewrite what a single task has written.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Version:
@@ -86,7 +89,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows`, which may be computed from this table, its next version."""
         folder = f"data/{self.version.number + 1:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self.path}/{folder}")
         self._commit(folder, rows.schema.jsonValue(), state)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.columns import as_column
 from feedlake.functions.dates import compact_date
 from feedlake.functions.json_cells import flat_entries
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.merge import last_per_key, upsert
 from feedlake.sources.layout import RECALL_FEED, FeedLayout
 from feedlake.sources.pages import PAGE_ORDER, RECORD_DAY, RECORD_KEY, WHOLE_PAGE, split_records
@@ -51,6 +52,8 @@ def load_records(store: RecallStore, flat: DataFrame, next_state: Callable[[Load
         stored = schema.widened(stored)
         winners = _winners(records, stored, layout.key)
         changed_keys = winners.select(F.col(RECORD_KEY).alias(layout.key))
+        if store.recalls.exists:
+            changed_keys = _replaced_keys(changed_keys, stored, layout.key)
         merged = upsert(stored, schema.table_rows(winners, state.loads), [layout.key], changed_keys)
         store.recalls.replace(merged, state.to_dict())
     else:
@@ -73,6 +76,14 @@ def _winners(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return newest.join(changed, RECORD_KEY, "left").where(as_of.isNull() | is_later).select(*records.columns)
 
 
+def _replaced_keys(changed_keys: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The changed keys that are stored already, found from the table's key column alone.
+
+    While they fit a broadcast, the rows that stay go straight from the old files to the new, however many are added.
+    """
+    return broadcast_if_small(changed_keys.join(stored.select(as_column(key)), [key], "left_semi"))
+
+
 def rows_won_by_run(records: DataFrame, store: RecallStore) -> DataFrame:
     """Per `run_id`, the keys whose newest record is the run's (`rows_won`), and the new ones (`rows_added`)."""
     known = store.rows().select(as_column(store.state.layout.key).alias(RECORD_KEY), F.lit(True).alias("known"))

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedlake.operators.merge import last_per_key
+from feedlake.session import session_settings
 from feedlake.sources.storage import SHARED_FOLDER_SETTING, Folder, shared_folder, staged
 from feedlake.sources.versioned import VersionedTable
 from tests.support import physical_plan
@@ -72,6 +73,13 @@ def test_a_merged_table_is_one_scan_of_plain_parquet(spark, tmp_path):
     assert plain.count() == 50_001 and plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_what_one_task_wrote_is_read_by_several(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(300_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        assert table.read().select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_staged_rows_are_removed_even_after_a_failure(spark):
     with pytest.raises(OSError, match="stopped"), staged(spark.range(3)) as rows:
         folder, _, name = rows.inputFiles()[0].rpartition("/")

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from feedlake.session import session_settings
 from feedlake.sources.layout import FeedLayout
 from feedlake.sources.pages import read_requests
 from feedlake.sources.storage import Folder
+from feedlake.sources.versioned import VersionedTable
 from feedlake.sync.changes import commit_changes
 from feedlake.sync.evolution import MAX_COLUMNS_SETTING, evolved_schema
 from feedlake.sync.exported import sync_exported
@@ -23,7 +25,7 @@ from feedlake.sync.settings import FULL, INCREMENTAL, SyncSettings
 from feedlake.sync.state import LoadSummary, PageMark, SyncState
 from feedlake.sync.store import RecallStore, scan_table
 from tests.made_up import at, delivery, frame, record, request, stored, write_file
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 FIVE_RECORDS = [record(key, f"202401{day:02d}") for key, day in zip("ABCDE", (5, 1, 10, 2, 3), strict=True)]
 THREE_PAGES = [request(number, FIVE_RECORDS[2 * number : 2 * number + 2], page_skip=2 * number) for number in range(3)]
@@ -123,6 +125,26 @@ def test_repeating_a_sync_changes_no_row(site):
     assert site.store.quarantine().read().count() == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("replaced", "join"), [(2, "BroadcastHashJoin"), (150, "SortMergeJoin")])
+def test_stored_rows_are_shuffled_only_if_many_are_replaced(site, tmp_path, monkeypatch, replaced, join):
+    old, new = [f"old-{number}" for number in range(200)], [f"new-{number}" for number in range(200)]
+    site.store.start_from(write_file(tmp_path / "earlier.parquet", "recalls", [stored(key, city="Ely") for key in old]))
+    site.land(request(1, [record(key, city="Rye") for key in old[:replaced] + new]))
+    plans, replace = [], VersionedTable.replace
+
+    def note_plan(table: VersionedTable, rows, state) -> None:
+        plans.append(physical_plan(rows))
+        replace(table, rows, state)
+
+    monkeypatch.setattr(VersionedTable, "replace", note_plan)
+    site.sync()
+    cities = {key: row["city"] for key, row in site.rows().items()}
+    assert cities == dict.fromkeys(old, "Ely") | dict.fromkeys(old[:replaced] + new, "Rye")
+    assert site.store.rows().count() == 400
+    assert [re.findall(r"(\w+Join) .*LeftAnti", plan) for plan in plans] == [[join]]
+
+
 def test_a_full_sync_fetches_what_the_cursor_hides(site, tmp_path):
     earlier = write_file(tmp_path / "earlier.parquet", "recalls", [stored("A", city="Ely", _deleted=True), stored("B")])
     site.store.start_from(earlier, date(2024, 1, 1))
